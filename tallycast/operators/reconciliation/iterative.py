@@ -1,0 +1,131 @@
+"""The solver for hierarchies with too many regions for a dense region-by-region matrix.
+
+It runs preconditioned conjugate gradients on one multiplier per total, for all horizons and periods
+at once. Every matrix product is a join and an aggregate, so it needs no memory to speak of, but it
+makes a pass over the data at each step.
+"""
+
+from __future__ import annotations
+
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallycast.functions.keys import NODE, ancestor_labels
+from tallycast.operators.hierarchy import is_bottom
+from tallycast.operators.stored import to_rows
+from tallycast.relational import SALTS, pack
+from tallycast.session import checkpoint
+
+TOLERANCE = 1e-12
+MAX_STEPS = 5000
+SYSTEM = ("horizon", "period")
+
+
+def solve_iteratively(paths: DataFrame) -> DataFrame:
+    """The bottom paths, with one ``pull`` per point."""
+    points = to_rows(paths.select(*NODE, "node_level", "horizon", "points"))
+    candidates = _covering_totals(points.where(is_bottom()))
+    state = checkpoint(_initial_state(points.where(~is_bottom()), candidates))
+    edges = checkpoint(_to_members(candidates, state).drop("forecast"))
+
+    for _ in range(MAX_STEPS):
+        state = checkpoint(_with_image(state, edges))
+        steps = checkpoint(_step_sizes(state))
+        if steps.where(~F.col("converged")).isEmpty():
+            break
+        state = _advance(state, steps)
+    else:
+        raise RuntimeError(f"reconciliation did not converge in {MAX_STEPS} steps")
+
+    pulls = _pull_on_bottom(edges, state, "multiplier").select("bottom.*", *SYSTEM, "pull")
+    per_path = pack(pulls, [*NODE, "horizon"], ["period", "pull"], "pulls")
+    by_period = per_path.withColumn("pulls", F.map_from_entries("pulls"))
+    pull = F.transform(
+        "points", lambda point: F.coalesce(F.try_element_at("pulls", point["period"]), F.lit(0.0))
+    )
+    solved = paths.where(is_bottom()).join(by_period, [*NODE, "horizon"], "left")
+    return solved.select(*paths.columns, pull.alias("pull"))
+
+
+def _covering_totals(bottom: DataFrame) -> DataFrame:
+    """Pair each bottom point with the seven totals that could cover it, salted for the big ones."""
+    patterns = (kept for size in range(len(NODE)) for kept in combinations(NODE, size))
+    totals = F.array(*(F.struct(*ancestor_labels(kept)) for kept in patterns))
+    return bottom.select(
+        *(*SYSTEM, "forecast", "variance"),
+        F.struct(*NODE).alias("bottom"),
+        F.pmod(F.hash(*NODE), F.lit(SALTS)).alias("salt"),
+        F.explode(totals).alias("total"),
+    )
+
+
+def _initial_state(totals: DataFrame, candidates: DataFrame) -> DataFrame:
+    members = candidates.groupBy(*SYSTEM, "total").agg(
+        F.sum("forecast").alias("bottom_up"),
+        F.sum("variance").alias("member_variance"),
+        F.collect_set("salt").alias("salts"),
+    )
+    gap = F.col("forecast") - F.col("bottom_up")
+    diagonal = F.col("variance") + F.col("member_variance")
+    return (
+        totals.withColumn("total", F.struct(*NODE))
+        .join(members, [*SYSTEM, "total"])
+        .select(
+            *(*SYSTEM, "total", "salts", "variance"),
+            diagonal.alias("diagonal"),
+            (TOLERANCE * (F.abs(gap) + F.sqrt(diagonal))).alias("tolerance"),
+            F.lit(0.0).alias("multiplier"),
+            gap.alias("residual"),
+            (gap / diagonal).alias("direction"),
+        )
+    )
+
+
+def _to_members(edges: DataFrame, state: DataFrame, *columns: str) -> DataFrame:
+    """Keep the edges whose total exists, with some of that total's columns."""
+    copies = state.select(*SYSTEM, "total", F.explode("salts").alias("salt"), *columns)
+    return edges.join(copies, [*SYSTEM, "total", "salt"])
+
+
+def _pull_on_bottom(edges: DataFrame, state: DataFrame, column: str) -> DataFrame:
+    members = _to_members(edges, state, column)
+    return members.groupBy(*SYSTEM, "bottom").agg(F.sum(column).alias("pull"))
+
+
+def _with_image(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``image``: the system's matrix times the search direction."""
+    through_members = (
+        edges.join(_pull_on_bottom(edges, state, "direction"), [*SYSTEM, "bottom"])
+        .groupBy(*SYSTEM, "total")
+        .agg(F.sum(F.col("variance") * F.col("pull")).alias("image"))
+    )
+    image = F.col("image") + F.col("variance") * F.col("direction")
+    return state.join(through_members, [*SYSTEM, "total"]).withColumn("image", image)
+
+
+def _step_sizes(state: DataFrame) -> DataFrame:
+    residual, image, diagonal = F.col("residual"), F.col("image"), F.col("diagonal")
+    converged = F.bool_and(F.abs(residual) <= F.col("tolerance"))
+    curvature = F.sum(F.col("direction") * image)
+    alpha = F.try_divide(F.sum(residual * F.col("direction")), curvature)
+    overlap = alpha * F.sum(image * image / diagonal) - F.sum(residual * image / diagonal)
+    return state.groupBy(*SYSTEM).agg(
+        converged.alias("converged"),
+        F.when(converged, 0.0).otherwise(alpha).alias("alpha"),
+        F.when(converged, 0.0).otherwise(F.try_divide(overlap, curvature)).alias("beta"),
+    )
+
+
+def _advance(state: DataFrame, steps: DataFrame) -> DataFrame:
+    alpha, direction = F.col("alpha"), F.col("direction")
+    residual = F.col("residual") - alpha * F.col("image")
+    moved = {
+        "multiplier": F.col("multiplier") + alpha * direction,
+        "residual": residual,
+        "direction": residual / F.col("diagonal") + F.col("beta") * direction,
+    }
+    # There is one row of step sizes per horizon and period.
+    joined = state.join(F.broadcast(steps), list(SYSTEM))
+    return joined.withColumns(moved).drop("image", "converged", "alpha", "beta")
