@@ -19,6 +19,8 @@ COVARIATE_SCALE = 0.3
 EVENT_SCALE = 2.0
 # Labels are limited to this many standard deviations, so that one outlier cannot steer the fit.
 LABEL_LIMIT = 2.5
+# An input is spared the shrinkage if it explains the residuals by this many standard errors.
+CLEAR_EFFECT = 4.0
 
 
 def lag_windows(values: np.ndarray, lags: int) -> np.ndarray:
@@ -82,6 +84,25 @@ def ridge_path(inputs: np.ndarray, labels: np.ndarray, first: int) -> np.ndarray
     return np.hstack([start.mT, updates]).cumsum(axis=1)
 
 
+def _release_clearest(path: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Fit the residuals by the input that explains them best, if its effect is beyond doubt.
+
+    Most inputs are noise and need the heavy penalty, which would also hide the one that matters.
+    """
+
+    def running(terms: np.ndarray) -> np.ndarray:
+        return terms.cumsum(axis=1)[:, -path.shape[1] :]
+
+    # At a ridge solution, an input's product with the residuals is its penalised coefficient.
+    leftover = PENALTY * path
+    correction = _divide(leftover, running(inputs**2))
+    explained = (path * (running(inputs * labels[:, :, None]) + leftover)).sum(axis=2)
+    noise = _divide(running(labels**2) - explained, running(inputs.any(axis=2)))
+    gain = leftover * correction
+    clearest = gain.argmax(axis=2, keepdims=True) == np.arange(inputs.shape[2])
+    return path + correction * (clearest & (gain > CLEAR_EFFECT**2 * noise[:, :, None]))
+
+
 def fit(backtest: Backtest) -> None:
     """Refit at every origin on the rows whose label is known there, and forecast from it."""
     config = backtest.config
@@ -95,7 +116,8 @@ def fit(backtest: Backtest) -> None:
 
         origin_of = np.maximum(np.arange(n) - steps, 0)
         labels = _divide(history.values - level[origin_of], scale[origin_of])
-        path = ridge_path(design[:, :n], labels.clip(-LABEL_LIMIT, LABEL_LIMIT), first)
+        labels = labels.clip(-LABEL_LIMIT, LABEL_LIMIT)
+        path = _release_clearest(ridge_path(design[:, :n], labels, first), design[:, :n], labels)
 
         origins = np.arange(first - 1, n)
         predicted = (design[steps - 1, origins + steps] * path).sum(axis=2)

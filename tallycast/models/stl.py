@@ -66,7 +66,9 @@ def decompose(values: np.ndarray, season: int) -> tuple[np.ndarray, np.ndarray]:
 
     # Measuring from the first value keeps a constant series exactly constant.
     shifted = values - values[0]
-    trend = np.zeros_like(shifted)
+    # Starting from the mean yearly growth keeps a slope from leaking into the season.
+    growth = (shifted[season:] - shifted[:-season]).cumsum(axis=0)[-1] / (n - season)
+    trend = np.arange(n)[:, None] * (growth / season)
     cycle = np.empty((n + 2 * season, values.shape[1]))
     for _ in range(PASSES):
         detrended = shifted - trend

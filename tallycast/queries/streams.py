@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallycast.operators.intervals import with_intervals
-from tallycast.plans.coherent import hierarchy_paths
 from tallycast.queries.defaults import MONTHLY, read_preferred
 from tallycast.session import new_work_folder
 from tallycast.sources.inputs import stream_table
@@ -18,8 +15,6 @@ from tallycast.streaming.observations import (
 )
 from tallycast.streaming.progress import RunProgress
 
-ALERT_COVERAGE = 0.95
-
 
 def stream_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current observations, kept up to date as new, late and restated rows arrive."""
@@ -41,9 +36,7 @@ def stream_rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_interval_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for actuals outside the 95% interval that was forecast a month before."""
-    paths = hierarchy_paths(read_preferred(spark, data_dir).where(F.col("horizon") == 1))
-    intervals = with_intervals(paths, MONTHLY).where(F.col("coverage") == ALERT_COVERAGE)
-    job = IntervalAlerts(intervals, new_work_folder(spark, "alerts"), MONTHLY)
+    job = IntervalAlerts(read_preferred(spark, data_dir), new_work_folder(spark, "alerts"), MONTHLY)
     return job.catch_up(stream_table(spark, data_dir, "observations"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from tallycast.functions.keys import AGGREGATE_LEVELS, NODE, node_id
 from tallycast.functions.numbers import array_sum
 from tallycast.operators.features import with_horizons
 from tallycast.operators.hierarchy import is_bottom, roll_up, with_nodes
+from tallycast.operators.intervals import with_intervals
 from tallycast.operators.observations import CELL_PRECEDENCE, current_cells, target_cells
+from tallycast.plans.coherent import hierarchy_paths
 from tallycast.plans.maintenance import cell_table
 from tallycast.relational import latest_per_key, pack
 from tallycast.session import checkpoint
@@ -112,22 +116,26 @@ class RollingForecasts(StreamJob):
 
 
 class IntervalAlerts(StreamJob):
-    """Keeps an alert for every actual outside the interval that was forecast for its node.
+    """Keeps an alert for every actual outside the interval that was forecast a period before.
 
-    ``intervals`` has one row per node and period. Actuals inside their interval are stored too,
-    with a null ``side``: that is how a restatement withdraws an alert.
+    ``forecasts`` holds one method per node. Actuals inside their interval are stored too, with a
+    null ``side``: that is how a restatement withdraws an alert.
     """
 
     SCHEMA = """product string, line string, region string, period date, value double,
                 forecast double, lower_bound double, upper_bound double, side string,
                 loaded_at timestamp_ntz"""
 
-    def __init__(self, intervals: DataFrame, folder: str, config: ForecastConfig):
+    def __init__(
+        self, forecasts: DataFrame, folder: str, config: ForecastConfig, coverage: float = 0.95
+    ):
         super().__init__(folder)
         self.config = config
+        paths = hierarchy_paths(forecasts.where(F.col("horizon") == 1))
+        intervals = with_intervals(paths, replace(config, coverages=(coverage,)))
         bounded = intervals.select(*NODE, "period", "forecast", "lower_bound", "upper_bound")
         self.intervals = checkpoint(bounded.dropna().withColumn("series_id", node_id()))
-        spark, keys = intervals.sparkSession, [*NODE, "period"]
+        spark, keys = forecasts.sparkSession, [*NODE, "period"]
         self.checked = KeyedTable(spark, f"{folder}/alerts", self.SCHEMA, keys, CELL_PRECEDENCE)
 
     def update(self, batch: DataFrame) -> None:

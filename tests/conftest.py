@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallycast.session import get_spark
+from tests.dirty_tables import write_dirty_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -29,3 +31,10 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("dirty")
+    write_dirty_tables(folder)
+    return str(folder)
