@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,13 +43,19 @@ def node_id(kept: Sequence[str] = NODE, separator: str = SEPARATOR) -> Column:
     return F.concat_ws(separator, *ancestor_labels(kept))
 
 
+def level_of_pattern(summed: Column) -> Column:
+    """The level whose summed-over labels are the bits of ``summed``, with the product highest."""
+    bits = {name: 2**bit for bit, name in enumerate(reversed(NODE))}
+    levels = [None] * 2 ** len(NODE)
+    for level, kept in enumerate(LEVELS):
+        levels[sum(bit for name, bit in bits.items() if name not in kept)] = level
+    return F.get(F.lit(levels), summed.cast("int"))
+
+
 def node_level() -> Column:
     """The index in LEVELS of the row's labels; null for other patterns or a null label."""
-    matches = (
-        F.when(reduce(and_, ((F.col(name) != TOTAL) == (name in kept) for name in NODE)), level)
-        for level, kept in enumerate(LEVELS)
-    )
-    return F.coalesce(*matches)
+    bits = ((F.col(name) == TOTAL).cast("int") * 2**bit for bit, name in enumerate(reversed(NODE)))
+    return level_of_pattern(sum(bits))
 
 
 def report_label() -> Column:

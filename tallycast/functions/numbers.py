@@ -27,9 +27,8 @@ def array_sum(values: Column, term: Callable[[Column], Column] = lambda value: v
 
 
 def array_mean(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
-    """Mean of the non-null values of ``term`` over an array; null if there are none."""
-    count = F.size(F.filter(values, lambda value: term(value).isNotNull()))
-    return F.try_divide(array_sum(values, term), count)
+    """Mean of ``term`` over an array without nulls; null if it is empty."""
+    return F.try_divide(array_sum(values, term), F.size(values))
 
 
 def sorted_quantile(ascending: Column, probability: Column) -> Column:

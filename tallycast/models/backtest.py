@@ -72,10 +72,10 @@ class Backtest:
             self._params[rows[i]] = {name: np.ravel(value[i]) for name, value in params.items()}
 
     def result(self, row: int) -> dict:
-        """One series' forecasts (by origin, then horizon), forms (by origin) and parameters."""
+        """One series' forecasts (by horizon, then origin), forms (by origin) and parameters."""
         n_origins = self.lengths[row] - self.first_origins[row] + 1
         return {
-            "forecasts": self._forecasts[row, :n_origins].ravel(),
+            "forecasts": self._forecasts[row, :n_origins].T.ravel(),
             "forms": self._forms[row, :n_origins].tolist(),
             "params": self._params[row],
         }

@@ -89,15 +89,14 @@ def _release_clearest(path: np.ndarray, inputs: np.ndarray, labels: np.ndarray)
 
     Most inputs are noise and need the heavy penalty, which would also hide the one that matters.
     """
-
-    def running(terms: np.ndarray) -> np.ndarray:
-        return terms.cumsum(axis=1)[:, -path.shape[1] :]
+    first = labels.shape[1] - path.shape[1] + 1
+    is_known = np.tri(path.shape[1], labels.shape[1], first - 1)
 
     # At a ridge solution, an input's product with the residuals is its penalised coefficient.
     leftover = PENALTY * path
-    correction = _divide(leftover, running(inputs**2))
-    explained = (path * (running(inputs * labels[:, :, None]) + leftover)).sum(axis=2)
-    noise = _divide(running(labels**2) - explained, running(inputs.any(axis=2)))
+    correction = _divide(leftover, is_known @ inputs**2)
+    squared_residuals = ((labels[:, None] - path @ inputs.mT) ** 2 * is_known).sum(axis=2)
+    noise = _divide(squared_residuals, inputs.any(axis=2) @ is_known.T)
     gain = leftover * correction
     clearest = gain.argmax(axis=2, keepdims=True) == np.arange(inputs.shape[2])
     return path + correction * (clearest & (gain > CLEAR_EFFECT**2 * noise[:, :, None]))

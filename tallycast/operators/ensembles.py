@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,57 +11,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallycast.functions.arrays import count_until, zip_fields
 from tallycast.functions.keys import NODE
 from tallycast.functions.numbers import array_sum, clamp, square
 from tallycast.models.simplex import best_mix
 from tallycast.operators.methods import ENSEMBLE
+from tallycast.operators.paths import residuals, to_rows
 
-MIX_TYPE = pa.struct({"weights": pa.list_(pa.float64()), "mse": pa.float64()})
+MIX_TYPE = pa.struct({"weights": pa.list_(pa.float64()), "n_cases": pa.int64(), "mse": pa.float64()})
 
 
-def _single_methods(forecasts: DataFrame, validation_end: date) -> DataFrame:
-    """The single methods' rows with their validation ``error``, each node in one partition.
+def _single_methods(paths: DataFrame, validation_end: date) -> DataFrame:
+    """The single methods' paths with their validation ``errors``, each node in one partition.
 
-    A clean node has one row per method, horizon and period, so this is balanced, and every later
-    grouping by node reuses the partitioning.
+    A node has one path per method and horizon, so this is balanced, and every later grouping by
+    node reuses the partitioning.
     """
-    error = F.when(F.col("period") < validation_end, F.col("actual") - F.col("forecast"))
-    singles = forecasts.where(F.col("method") != ENSEMBLE).withColumn("error", error)
-    return singles.repartition(*NODE)
+    n_points = count_until(F.col("points.period"), F.lit(validation_end - timedelta(days=1)))
+    return (
+        paths.where(F.col("method") != ENSEMBLE)
+        .repartition(*NODE)
+        .withColumn("residuals", F.slice(residuals(), 1, n_points))
+        .withColumn("errors", F.array_compact("residuals"))
+    )
 
 
-def rank_methods(forecasts: DataFrame, validation_end: date) -> DataFrame:
+def rank_methods(paths: DataFrame, validation_end: date) -> DataFrame:
     """Rank each node's methods: most rows scored first, then lowest error, then by name."""
-    # Summing in sorted order gives equal errors an equal mean, so that ties fall to the name.
-    errors = F.sort_array(F.collect_list(F.abs("error")))
+    # Summing in a fixed order gives equal errors an equal mean, so that ties fall to the name.
+    total = array_sum(F.sort_array(F.collect_list(array_sum(F.col("errors"), F.abs))))
+    n_scored = F.sum(F.size("errors"))
     ranking = Window.partitionBy(*NODE).orderBy(F.desc("n_scored"), "mae", "method")
     return (
-        _single_methods(forecasts, validation_end)
+        _single_methods(paths, validation_end)
         .groupBy(*NODE, "method")
-        .agg(
-            F.count("error").alias("n_scored"),
-            F.try_divide(array_sum(errors), F.count("error")).alias("mae"),
-        )
+        .agg(n_scored.alias("n_scored"), F.try_divide(total, n_scored).alias("mae"))
         .withColumn("position", F.row_number().over(ranking))
         .withColumn("is_best", (F.col("position") == 1).cast("int"))
     )
 
 
-def inverse_error_ensemble(forecasts: DataFrame, validation_end: date) -> DataFrame:
+def inverse_error_ensemble(paths: DataFrame, validation_end: date) -> DataFrame:
     """Average each node's methods with weights of one over their validation mean squared error.
 
     Only methods with a score and a forecast take part, and flawless ones share all the weight.
     """
+    per_method = Window.partitionBy(*NODE, "method")
+    squares = F.sum(array_sum(F.col("errors"), square)).over(per_method)
+    scored = _single_methods(paths, validation_end).withColumn(
+        "mse", F.try_divide(squares, F.sum(F.size("errors")).over(per_method))
+    )
     mse = F.col("mse")
     member = F.when(mse.isNotNull(), F.col("forecast"))
     weight = F.when(member.isNotNull(), F.try_divide(F.lit(1.0), mse))
     mean = F.coalesce(
         F.avg(F.when(mse == 0, member)), F.try_divide(F.sum(weight * member), F.sum(weight))
     )
-    per_method = Window.partitionBy(*NODE, "method")
     return (
-        _single_methods(forecasts, validation_end)
-        .withColumn("mse", F.avg(square(F.col("error"))).over(per_method))
+        to_rows(scored)
         .groupBy(*NODE, "period", "horizon")
         .agg(
             F.count(member).cast("int").alias("n_methods"),
@@ -69,41 +77,51 @@ def inverse_error_ensemble(forecasts: DataFrame, validation_end: date) -> DataFr
     )
 
 
-def fit_ensemble_weights(forecasts: DataFrame, validation_end: date) -> DataFrame:
+def fit_ensemble_weights(paths: DataFrame, validation_end: date) -> DataFrame:
     """Learn, per node with several methods, the mix with the least squared validation error.
 
     A *case* is a period and horizon for which all of the node's methods have an error.
     """
-    methods = F.col("methods")
-    all_methods = F.sort_array(F.array_distinct(F.flatten(F.collect_set("errors.method"))))
-    complete = F.filter("cases", lambda case: F.size(F.array_compact(case)) == F.size(methods))
+    days = F.slice("points.period", 1, F.size("residuals")).alias("days")
     return (
-        _single_methods(forecasts, validation_end)
-        .groupBy(*NODE, "period", "horizon")
-        .agg(F.sort_array(F.collect_list(F.struct("method", "error"))).alias("errors"))
+        _single_methods(paths, validation_end)
+        .groupBy(*NODE, "method")
+        .agg(F.sort_array(F.collect_list(F.struct("horizon", days, "residuals"))).alias("paths"))
         .groupBy(*NODE)
-        .agg(all_methods.alias("methods"), F.collect_list("errors.error").alias("cases"))
-        .withColumn("cases", F.sort_array(complete))
-        .where((F.size(methods) > 1) & (F.size("cases") > 0))
-        .withColumn("mix", _best_mix(F.col("cases")))
-        .withColumns({"method": methods, "weight": F.col("mix.weights")})
+        .agg(F.sort_array(F.collect_list(F.struct("method", "paths"))).alias("methods"))
+        .where(F.size("methods") > 1)
+        .withColumn("mix", _best_mix(F.col("methods.paths")))
         .select(
             *NODE,
-            F.inline(F.arrays_zip("method", "weight")),
-            F.size("cases").cast("bigint").alias("n_cases"),
-            "mix.mse",
+            F.inline(zip_fields(method=F.col("methods.method"), weight=F.col("mix.weights"))),
+            *("mix.n_cases", "mix.mse"),
         )
     )
 
 
-def _best_mix(cases: Column) -> Column:
+def _cases(paths: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """One method's errors, and before them an ascending number for each one's horizon and day."""
+    days = paths.field("days")
+    horizons = np.repeat(paths.field("horizon").to_numpy(), days.value_lengths()).astype(np.int64)
+    numbers = (horizons << 32) + days.flatten().cast(pa.int32()).to_numpy()
+    errors = paths.field("residuals").flatten().to_numpy(zero_copy_only=False)
+    return numbers[~np.isnan(errors)], errors[~np.isnan(errors)]
+
+
+def _best_mix(paths_by_method: Column) -> Column:
+    """A node's weights, number of shared cases and mean squared error; null without a case."""
+
+    def mix(node: pa.ListScalar) -> tuple | None:
+        methods = [_cases(paths.values) for paths in node]
+        shared = reduce(np.intersect1d, (numbers for numbers, _ in methods))
+        if not shared.size:
+            return None
+        errors = np.column_stack([own[numbers.searchsorted(shared)] for numbers, own in methods])
+        weights = best_mix(errors)
+        return weights, len(errors), np.mean((errors @ weights) ** 2)
+
     @F.arrow_udf(from_arrow_type(MIX_TYPE))
     def solve(nodes: pa.Array) -> pa.Array:
-        mixes = []
-        for node in nodes:
-            errors = node.values.flatten().to_numpy().reshape(len(node), -1)
-            weights = best_mix(errors)
-            mixes.append((weights, np.mean((errors @ weights) ** 2)))
-        return pa.array(mixes, MIX_TYPE)
-
-    return solve.asNondeterministic()(cases)
+        return pa.array([mix(node) for node in nodes], MIX_TYPE)
+
+    return solve.asNondeterministic()(paths_by_method)

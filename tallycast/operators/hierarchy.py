@@ -17,6 +17,7 @@ from tallycast.functions.keys import (
     NODE,
     TOTAL,
     is_well_formed,
+    level_of_pattern,
     node_id,
     node_level,
     split_series_id,
@@ -51,11 +52,6 @@ def roll_up(
     levels: Sequence[int] = ALL_LEVELS,
 ) -> DataFrame:
     """Aggregate bottom rows by ``keys`` at each of ``levels``; summed-over labels read 'Total'."""
-
-    def grouping_id(level: int) -> int:
-        return sum(2**bit for bit, name in enumerate(reversed(NODE)) if name not in LEVELS[level])
-
-    level = F.coalesce(*(F.when(F.col("_set") == grouping_id(level), level) for level in levels))
     labels = {
         name: F.when(F.getbit("_set", F.lit(bit)) == 1, TOTAL).otherwise(F.col(name))
         for bit, name in enumerate(reversed(NODE))
@@ -63,7 +59,7 @@ def roll_up(
     return (
         bottom.groupingSets([[*keys, *LEVELS[level]] for level in levels], *keys, *NODE)
         .agg(F.grouping_id().alias("_set"), *measures)
-        .withColumns({**labels, "node_level": level})
+        .withColumns({**labels, "node_level": level_of_pattern(F.col("_set"))})
         .drop("_set")
     )
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
 from tallycast.functions.numbers import sorted_quantile
-from tallycast.operators.stored import to_rows
+from tallycast.operators.paths import (
+    known_errors,
+    point_fields,
+    to_rows,
+    with_error_history,
+    with_point_fields,
+)
 
 
 def with_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -16,37 +22,25 @@ def with_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
     The width is that quantile of the path's absolute errors in the periods up to the point's
     origin, and is null until ``min_errors`` are known. Bounds are not clipped at zero.
     """
+    return _intervals(with_error_history(paths), config)
 
-    def error(point: Column) -> Column:
-        size = F.abs(point["actual"] - point["forecast"])
-        return F.when(size.isNotNull(), F.struct(size.alias("size"), point["period"].alias("at")))
 
-    def with_origin(point: Column) -> Column:
-        return point.withField("origin", config.frequency.shift(point["period"], -F.col("horizon")))
+def current_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
+    """``with_intervals`` for the latest period of each path."""
+    latest = {name: F.slice(values, -1, 1) for name, values in point_fields(paths).items()}
+    return _intervals(with_point_fields(with_error_history(paths), **latest), config)
 
-    # Errors are sorted once per path; picking those known at an origin keeps their order.
-    prepared = paths.withColumns(
-        {
-            "errors": F.sort_array(F.array_compact(F.transform("points", error))),
-            "points": F.transform("points", with_origin),
-        }
-    )
-    known = F.filter("errors", lambda past: past["at"] <= F.col("origin"))["size"]
-    errors, width = F.col("errors"), F.col("width")
-    quantile = sorted_quantile(errors, F.col("coverage"))
+
+def _intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
+    known, width = F.col("known"), F.col("width")
+    quantile = sorted_quantile(known, F.col("coverage"))
     return (
-        to_rows(prepared)
-        .withColumn("errors", known)
+        to_rows(paths)
+        .withColumn("known", F.sort_array(known_errors(F.col("period"), config.frequency)))
         .withColumn("coverage", F.explode(F.lit(list(config.coverages))))
-        .withColumn("width", F.when(F.size(errors) >= config.min_errors, quantile))
+        .withColumn("width", F.when(F.size(known) >= config.min_errors, quantile))
         .withColumns(
             {"lower_bound": F.col("forecast") - width, "upper_bound": F.col("forecast") + width}
         )
-        .drop("errors", "origin")
+        .drop("periods", "errors", "known")
     )
-
-
-def current_widths(paths: DataFrame, config: ForecastConfig) -> DataFrame:
-    """``with_intervals`` for the latest period of each path."""
-    marked = paths.withColumn("latest", F.element_at("points", -1)["period"])
-    return with_intervals(marked, config).where(F.col("period") == F.col("latest")).drop("latest")

@@ -64,7 +64,7 @@ def first_backtest_origin(config: ForecastConfig) -> Column:
 def fit_method(method: Method, config: ForecastConfig) -> Column:
     """Backtest a method on every series whose route uses it; null for the others.
 
-    The result is a struct of ``forecasts`` (by origin, then horizon), ``forms`` (by origin) and the
+    The result is a struct of ``forecasts`` (by horizon, then origin), ``forms`` (by origin) and the
     ``params`` fitted to the whole history, or else of the ``error`` that this series raised.
     """
 
@@ -137,7 +137,7 @@ def backtest_method(series: DataFrame, method: Method, config: ForecastConfig) -
         .where(F.col("route").isin(*method.routes))
         .withColumn("fit", fit_method(method, config))
     )
-    cell = (known - first) * config.max_horizon + F.col("horizon") - 1
+    cell = (F.col("horizon") - 1) * F.size("fit.forms") + known - first
     stand_in = trailing_mean(F.col("values"), known, config.rolling_window)
     return with_actuals(with_origins(fitted, first, config), config).withColumns(
         {

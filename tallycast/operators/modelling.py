@@ -6,7 +6,7 @@ The result is the *model table*, with one row per series, failed or not:
 ``failed``, ``step``,      whether a fit raised an error, and the first one that did
 ``message``
 ``models``                 (method, form, params, error) for each method, on the whole history
-``backtests``              (method, is_best, is_preferred, forecasts by origin and horizon)
+``backtests``              (method, is_best, is_preferred, forecasts by horizon, then origin)
 ``first_origin``,          where the backtest starts, and the target from the next period on
 ``actuals``
 =========================  ======================================================================
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
+from tallycast.functions.arrays import zip_fields
 from tallycast.functions.keys import NODE, artifact_name
 from tallycast.functions.numbers import array_sum, clamp, square, trailing_mean
 from tallycast.operators.features import with_routes
@@ -106,11 +107,10 @@ def _with_fits(routed: DataFrame, config: ForecastConfig, methods: Sequence[Meth
         return trailing_mean(F.col("values"), known, config.rolling_window)
 
     origins = F.sequence(first_backtest_origin(config), "n_periods")
-    by_origin = F.transform(origins, lambda n: F.array_repeat(mean_at(n), config.max_horizon))
     average = _fit(
         ROLLING_AVERAGE,
         "RollingAverage",
-        forecasts=F.flatten(by_origin),
+        forecasts=F.flatten(F.array_repeat(F.transform(origins, mean_at), config.max_horizon)),
         form=F.lit(f"mean of {config.rolling_window}"),
         params=F.create_map(F.lit("level"), F.array(mean_at(F.col("n_periods")))),
         error=F.lit(None).cast("string"),
@@ -120,6 +120,11 @@ def _with_fits(routed: DataFrame, config: ForecastConfig, methods: Sequence[Meth
     return routed.withColumns(results).withColumn("fits", F.array_compact(fits))
 
 
+def _padded(actuals: Column, config: ForecastConfig) -> Column:
+    """Add nulls for the future, so that every horizon can cut out one value per origin."""
+    return F.concat(actuals, F.array_repeat(F.lit(None).cast("double"), config.max_horizon))
+
+
 def _with_validation_errors(fitted: DataFrame, config: ForecastConfig) -> DataFrame:
     """Add ``best_method`` by absolute validation error, and each fit's ``squared_errors``.
 
@@ -129,23 +134,26 @@ def _with_validation_errors(fitted: DataFrame, config: ForecastConfig) -> DataFr
     end = config.frequency.between("first_origin", "test_start") - 1
     held_out = F.transform("actuals", lambda value, i: F.when((i >= begin) & (i < end), value))
 
-    def from_origin(origin: Column) -> Column:
-        return F.array(*(F.get("held_out", origin + step) for step in range(config.max_horizon)))
-
     def errors(fit: Column) -> Column:
-        return F.zip_with("outcomes", fit["forecasts"], lambda actual, forecast: actual - forecast)
-
-    def rank(fit: Column) -> Column:
-        return F.struct(array_sum(errors(fit), F.abs).alias("error"), fit["method"].alias("method"))
-
-    origins = F.sequence(F.lit(0), F.size("actuals"))
+        pairs = F.zip_with("outcomes", fit["forecasts"], lambda actual, forecast: actual - forecast)
+        return F.array_compact(pairs)
+
+    horizons = F.sequence(F.lit(1), F.lit(config.max_horizon))
+    outcomes = F.zip_with(
+        horizons,
+        F.array_repeat(_padded(held_out, config), config.max_horizon),
+        lambda horizon, values: F.slice(values, horizon, F.size("actuals") + 1),
+    )
+    ranks = zip_fields(
+        error=F.transform("errors", lambda own: array_sum(own, F.abs)), method=F.col("fits.method")
+    )
     return (
-        fitted.withColumn("held_out", held_out)
-        .withColumn("outcomes", F.flatten(F.transform(origins, from_origin)))
+        fitted.withColumn("outcomes", F.flatten(outcomes))
+        .withColumn("errors", F.transform("fits", errors))
         .withColumns(
             {
-                "best_method": F.array_min(F.transform("fits", rank))["method"],
-                "squared_errors": F.transform("fits", lambda fit: array_sum(errors(fit), square)),
+                "best_method": F.array_min(ranks)["method"],
+                "squared_errors": F.transform("errors", lambda own: array_sum(own, square)),
             }
         )
     )
@@ -186,23 +194,23 @@ def _with_ensemble(scored: DataFrame) -> DataFrame:
 
 def backtest_paths(models: DataFrame, config: ForecastConfig) -> DataFrame:
     """The forecasts in a model table, as one path per succeeded series, method and horizon."""
-    horizon = F.col("horizon")
-
-    def point(origin: Column) -> Column:
-        return F.struct(
-            config.frequency.shift("first_origin", origin + horizon).alias("period"),
-            F.get("actuals", origin + horizon - 1).alias("actual"),
-            F.col("forecasts")[origin * config.max_horizon + horizon - 1].alias("forecast"),
-        )
-
+    horizon, n_origins = F.col("horizon"), F.size("actuals") + 1
+    steps = F.sequence(F.lit(1), n_origins + config.max_horizon)
+    periods = F.transform(steps, lambda step: config.frequency.shift("first_origin", step))
+    points = F.struct(
+        F.slice("periods", horizon, n_origins).alias("period"),
+        F.slice(_padded(F.col("actuals"), config), horizon, n_origins).alias("actual"),
+        F.slice("forecasts", (horizon - 1) * n_origins + 1, n_origins).alias("forecast"),
+    )
     return (
         with_nodes(models)
+        .withColumn("periods", periods)
         .select("*", F.inline("backtests"))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(config.max_horizon))))
         .select(
             *("series_id", *NODE, "node_level", "route", "last_period", "init_time"),
             *("method", "is_best", "is_preferred", "horizon"),
-            F.transform(F.sequence(F.lit(0), F.size("actuals")), point).alias("points"),
+            points.alias("points"),
         )
     )
 

@@ -37,10 +37,14 @@ def usable_rows(observations: DataFrame, config: ForecastConfig) -> DataFrame:
     )
 
 
+def resolve_cells(rows: DataFrame) -> DataFrame:
+    """The winning row of each cell among ``usable_rows``."""
+    return latest_per_key(rows, CELL, CELL_PRECEDENCE).select(*rows.columns)
+
+
 def current_cells(observations: DataFrame, config: ForecastConfig) -> DataFrame:
     """Resolve one domain's late, repeated and restated rows to one row per cell."""
-    rows = usable_rows(observations, config)
-    return latest_per_key(rows, CELL, CELL_PRECEDENCE).select(*rows.columns)
+    return resolve_cells(usable_rows(observations, config))
 
 
 def target_cells(observations: DataFrame, config: ForecastConfig) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
+from tallycast.functions.arrays import with_every_step
 from tallycast.functions.keys import NODE
 from tallycast.functions.numbers import finite, trailing_mean
 from tallycast.functions.periods import fiscal_quarter
 from tallycast.operators.hierarchy import roll_up
-from tallycast.operators.series import fill_axis
 from tallycast.relational import pack
 from tallycast.session import checkpoint
 
@@ -59,8 +59,9 @@ def revenue_outlook(sales: DataFrame, config: ForecastConfig) -> DataFrame:
     past = bottom.withColumn("t", frequency.between(origin, "period")).where(F.col("t") <= 0)
     nodes = pack(roll_up(past, ["t"], [value]), ["node_level", *NODE], ["t", "value"], "cells")
     first, t = F.col("cells")[0]["t"], F.col("t")
+    filled = with_every_step(F.col("cells"), first, F.lit(0), value=F.lit(0.0))
     return (
-        nodes.withColumn("values", fill_axis(F.col("cells"), first, F.lit(0), 0.0))
+        nodes.withColumn("values", filled["value"])
         .withColumn("mean", trailing_mean(F.col("values"), F.size("values"), config.rolling_window))
         .withColumn("t", F.explode(F.sequence(first, F.lit(config.max_horizon))))
         .withColumn("period", frequency.shift(origin, t))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.keys import NODE, ancestor_labels
 from tallycast.operators.hierarchy import is_bottom
-from tallycast.operators.stored import to_rows
+from tallycast.operators.paths import to_rows
 from tallycast.relational import SALTS, pack
 from tallycast.session import checkpoint
 
@@ -24,7 +24,7 @@ SYSTEM = ("horizon", "period")
 
 
 def solve_iteratively(paths: DataFrame) -> DataFrame:
-    """The bottom paths, with one ``pull`` per point."""
+    """The bottom paths, with one ``solution`` per point."""
     points = to_rows(paths.select(*NODE, "node_level", "horizon", "points"))
     candidates = _covering_totals(points.where(is_bottom()))
     state = checkpoint(_initial_state(points.where(~is_bottom()), candidates))
@@ -42,11 +42,14 @@ def solve_iteratively(paths: DataFrame) -> DataFrame:
     pulls = _pull_on_bottom(edges, state, "multiplier").select("bottom.*", *SYSTEM, "pull")
     per_path = pack(pulls, [*NODE, "horizon"], ["period", "pull"], "pulls")
     by_period = per_path.withColumn("pulls", F.map_from_entries("pulls"))
-    pull = F.transform(
-        "points", lambda point: F.coalesce(F.try_element_at("pulls", point["period"]), F.lit(0.0))
-    )
+
+    def move(period: Column, variance: Column) -> Column:
+        return variance * F.coalesce(F.try_element_at("pulls", period), F.lit(0.0))
+
+    moves = F.zip_with("points.period", "points.variance", move)
+    solution = F.zip_with("points.forecast", moves, lambda base, change: base + change)
     solved = paths.where(is_bottom()).join(by_period, [*NODE, "horizon"], "left")
-    return solved.select(*paths.columns, pull.alias("pull"))
+    return solved.select(*paths.columns, solution.alias("solution"))
 
 
 def _covering_totals(bottom: DataFrame) -> DataFrame:
@@ -54,7 +57,8 @@ def _covering_totals(bottom: DataFrame) -> DataFrame:
     patterns = (kept for size in range(len(NODE)) for kept in combinations(NODE, size))
     totals = F.array(*(F.struct(*ancestor_labels(kept)) for kept in patterns))
     return bottom.select(
-        *(*SYSTEM, "forecast", "variance"),
+        *SYSTEM,
+        *(F.when(F.col("held"), 0.0).otherwise(F.col(c)).alias(c) for c in ("forecast", "variance")),
         F.struct(*NODE).alias("bottom"),
         F.pmod(F.hash(*NODE), F.lit(SALTS)).alias("salt"),
         F.explode(totals).alias("total"),

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from tallycast.functions.keys import node_id
 from tallycast.functions.numbers import array_mean, square
 from tallycast.functions.periods import Frequency
-from tallycast.operators.stored import to_rows
-
-
-def _squared_error(point: Column) -> Column:
-    return square(point["actual"] - point["forecast"])
+from tallycast.operators.paths import (
+    known_errors,
+    point_fields,
+    residuals,
+    to_rows,
+    with_error_history,
+    with_point_fields,
+)
 
 
 def _positive(variance: Column) -> Column:
@@ -32,12 +35,17 @@ def with_error_stats(paths: DataFrame) -> DataFrame:
 
     Without residuals, the mean square of the forecasts stands in for the error.
     """
-    points = F.col("points")
-    residuals = F.filter(points, lambda point: _squared_error(point).isNotNull())
-    mean_square = array_mean(points, lambda point: square(point["forecast"]))
-    return paths.withColumns(
-        {"n_residuals": F.size(residuals).cast("bigint"), "mse": array_mean(points, _squared_error)}
-    ).withColumn("variance", F.coalesce("mse", mean_square))
+    mean_square = array_mean(F.array_compact("points.forecast"), square)
+    stats = {
+        "n_residuals": F.size("residuals").cast("bigint"),
+        "mse": array_mean(F.col("residuals"), square),
+    }
+    return (
+        paths.withColumn("residuals", F.array_compact(residuals()))
+        .withColumns(stats)
+        .withColumn("variance", F.coalesce("mse", mean_square))
+        .drop("residuals")
+    )
 
 
 def with_variances(scored: DataFrame) -> DataFrame:
@@ -47,13 +55,9 @@ def with_variances(scored: DataFrame) -> DataFrame:
     """
     own = _positive(F.col("variance"))
     floors = scored.groupBy("horizon").agg(F.min(own).alias("floor"))
-    points = F.transform("points", lambda point: point.withField("variance", F.col("variance")))
-    return (
-        _join_horizons(scored, floors)
-        .withColumn("variance", F.coalesce(own, "floor", F.lit(1.0)))
-        .withColumn("points", points)
-        .drop("floor")
-    )
+    variance = F.coalesce(own, "floor", F.lit(1.0))
+    floored = _join_horizons(scored, floors).withColumn("variance", variance).drop("floor")
+    return with_point_fields(floored, variance=F.array_repeat("variance", F.size("points.period")))
 
 
 def with_past_errors(paths: DataFrame, frequency: Frequency) -> DataFrame:
@@ -62,13 +66,13 @@ def with_past_errors(paths: DataFrame, frequency: Frequency) -> DataFrame:
     Without any, the square of its own forecast stands in.
     """
 
-    def with_variance(point: Column, origin: Column) -> Column:
-        known = F.filter("points", lambda other: other["period"] <= origin)
-        mse = F.coalesce(array_mean(known, _squared_error), square(point["forecast"]))
-        return point.withField("variance", mse)
+    def variance(errors: Column, forecast: Column) -> Column:
+        return F.coalesce(array_mean(errors, square), square(forecast))
 
-    origins = F.transform("points", lambda p: frequency.shift(p["period"], -F.col("horizon")))
-    return paths.withColumn("points", F.zip_with("points", origins, with_variance))
+    known = F.transform("periods", lambda period: known_errors(period, frequency))
+    variances = F.zip_with(known, "points.forecast", variance)
+    scored = with_point_fields(with_error_history(paths), variance=variances)
+    return scored.drop("periods", "errors")
 
 
 def with_past_variances(scored: DataFrame) -> DataFrame:
@@ -81,22 +85,21 @@ def with_past_variances(scored: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("period", "floor"))).alias("floors"))
     )
 
-    def floored(point: Column) -> Column:
-        floor = F.col("floors")[point["period"]]
-        return point.withField("variance", F.coalesce(_positive(point["variance"]), floor))
+    def floored(variance: Column, period: Column) -> Column:
+        return F.coalesce(_positive(variance), F.col("floors")[period])
 
-    joined = _join_horizons(scored, floors)
-    return joined.withColumn("points", F.transform("points", floored)).drop("floors")
+    variances = F.zip_with("points.variance", "points.period", floored)
+    return with_point_fields(_join_horizons(scored, floors), variance=variances).drop("floors")
 
 
 def _period_counts(paths: DataFrame) -> DataFrame:
     """Per horizon, ``n_nodes`` and for each of its ``periods`` the number with a forecast."""
     return (
-        paths.select("horizon", F.posexplode("points").alias("index", "point"))
-        .groupBy("horizon", "point.period")
+        to_rows(paths.withColumn("start", F.get("points.period", 0)))
+        .groupBy("horizon", "period")
         .agg(
-            F.count("point.forecast").alias("n_forecast"),
-            F.count_if(F.col("index") == 0).alias("n_starting"),
+            F.count("forecast").alias("n_forecast"),
+            F.count_if(F.col("period") == F.col("start")).alias("n_starting"),
         )
         .groupBy("horizon")
         .agg(
@@ -114,13 +117,18 @@ def incomplete_periods(paths: DataFrame) -> DataFrame:
 
 def drop_periods(paths: DataFrame, incomplete: DataFrame) -> DataFrame:
     """Remove the points of ``incomplete_periods``."""
-    points = F.filter("points", lambda point: ~F.array_contains("incomplete", point["period"]))
-    return _join_horizons(paths, incomplete).withColumn("points", points).drop("incomplete")
+    is_kept = F.transform("points.period", lambda period: ~F.array_contains("incomplete", period))
+    marked = _join_horizons(paths, incomplete).withColumn("is_kept", is_kept)
+    kept = {
+        name: F.filter(values, lambda _, index: F.col("is_kept")[index])
+        for name, values in point_fields(paths).items()
+    }
+    return with_point_fields(marked, **kept).drop("incomplete", "is_kept")
 
 
 def period_completeness(paths: DataFrame) -> DataFrame:
     """Per horizon and period, whether it ``is_complete`` and the id of the ``first_missing``."""
-    forecast = F.filter("points", lambda point: point["forecast"].isNotNull())["period"]
+    forecast = F.filter("points.period", lambda _, i: F.col("points.forecast")[i].isNotNull())
     missing = (
         _join_horizons(paths, incomplete_periods(paths))
         .withColumn("period", F.explode(F.array_except("incomplete", forecast)))

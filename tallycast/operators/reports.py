@@ -10,6 +10,7 @@ from tallycast.functions.keys import AGGREGATE_LEVELS, BOTTOM, NODE, report_labe
 from tallycast.functions.numbers import array_sum
 from tallycast.functions.periods import Frequency, fiscal_quarter, fiscal_quarter_start
 from tallycast.operators.hierarchy import is_bottom, roll_up, with_nodes
+from tallycast.operators.paths import to_rows
 from tallycast.relational import exact_median
 from tallycast.session import checkpoint
 
@@ -18,7 +19,7 @@ LAUNCH_WINDOW = 6
 MIN_BASELINE = 1.0
 
 
-def horizon_matrix(forecasts: DataFrame, max_horizon: int) -> DataFrame:
+def horizon_matrix(paths: DataFrame, max_horizon: int) -> DataFrame:
     """One row per node and period, one column per horizon, and how far the forecast moved."""
     names = [f"h_{horizon}" for horizon in range(1, max_horizon + 1)]
     cells = (
@@ -27,7 +28,8 @@ def horizon_matrix(forecasts: DataFrame, max_horizon: int) -> DataFrame:
     )
     moves = F.transform("made", lambda value, index: F.abs(value - F.get("made", index - 1)))
     return (
-        forecasts.groupBy(*NODE, "period")
+        to_rows(paths.repartition(*NODE))
+        .groupBy(*NODE, "period")
         .agg(F.max("actual").alias("actual"), *cells)
         .withColumn("made", F.array_compact(F.array(*names)))
         .withColumn("total_revision", F.when(F.size("made") > 1, array_sum(moves)))

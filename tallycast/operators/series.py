@@ -1,4 +1,4 @@
-"""From cells to the series table: one row per series, on a gap-free time axis.
+"""From observations to the series table: one row per series, on a gap-free time axis.
 
 ====================  ===========================================================================
 ``verdict``           'kept', or why the series is not forecast
@@ -19,13 +19,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
+from tallycast.functions.arrays import with_every_step
 from tallycast.functions.numbers import array_sum
 from tallycast.functions.periods import Frequency
-from tallycast.operators.observations import current_cells
+from tallycast.operators.observations import CELL_PRECEDENCE, resolve_cells, usable_rows
+from tallycast.relational import pack, thin_out
 
 # A Monday that also starts a quarter; periods are numbered from it while series are assembled.
 PERIOD_ZERO = date(2001, 1, 1)
@@ -43,97 +45,80 @@ def is_event(config: ForecastConfig) -> Column:
     return F.col("feature").contains(config.event_marker)
 
 
-def build_series(cells: DataFrame, config: ForecastConfig) -> DataFrame:
+def build_series(observations: DataFrame, config: ForecastConfig) -> DataFrame:
     """Assemble, trim and judge every series, at the frequency of the input."""
-    frequency = config.input_frequency
-    start, end, events_start = F.col("start"), F.col("end"), F.col("events_start")
-    in_span = F.transform(
-        "features",
-        lambda track: track.withField(
-            "cells", F.filter(track["cells"], lambda cell: cell["t"].between(start, end))
-        ),
-    )
-    trimmed = _gather_tracks(cells, config).withColumns(
-        {
-            "features": F.filter(in_span, lambda track: F.size(track["cells"]) > 0),
-            "n_periods": F.coalesce(end - start + 1, F.lit(0)),
-        }
-    )
+    target, event = F.col("feature") == config.target, is_event(config)
+    in_panel = F.col("in_span") & ~event
+    screened = target if config.screen_target_only else in_panel
+    filled = F.transform("values", lambda value: F.coalesce(value, F.lit(config.fill_value)))
 
-    target = F.filter("features", lambda track: track["feature"] == config.target)
-    total = array_sum(
-        target if config.screen_target_only else F.col("features"),
-        lambda track: array_sum(track["cells"]["value"]),
-    )
+    start, end = F.max(F.when(target, F.col("start"))), F.max(F.when(target, F.col("end")))
+    total = F.sum(F.when(screened, array_sum(F.col("values"))))
     verdict = (
         F.when(start.isNull(), "no_target")
-        .when((F.col("n_periods") == 1) & (F.size("features") == 1), "singleton")
+        .when((start == end) & (F.count_if(in_panel) == 1), "singleton")
         .when(F.abs(total) <= ZERO_SUM_TOLERANCE, "zero_sum")
         .otherwise("kept")
     )
-    return trimmed.select(
-        "series_id",
-        verdict.alias("verdict"),
-        frequency.shift(F.lit(PERIOD_ZERO), start).alias("first_period"),
-        frequency.shift(F.lit(PERIOD_ZERO), end).alias("last_period"),
-        "n_periods",
-        F.size("features").alias("n_features"),
-        F.get(_lay_out(target, start, end, config.fill_value), 0)["values"].alias("values"),
-        _lay_out(F.col("features"), start, end, config.fill_value).alias("features"),
-        frequency.shift(F.lit(PERIOD_ZERO), events_start).alias("calendar_start"),
-        _lay_out(F.col("events"), events_start, F.col("events_end"), None).alias("events"),
-    )
 
+    def period(t: Column) -> Column:
+        return config.input_frequency.shift(F.lit(PERIOD_ZERO), t)
 
-def _gather_tracks(cells: DataFrame, config: ForecastConfig) -> DataFrame:
-    """One row per series with its corrected cells by feature. Both groupings share one shuffle."""
-    value = F.col("value")
-    for feature, period, corrected in config.corrections:
-        matches = (F.col("feature") == feature) & (F.col("period") == period)
-        value = F.when(matches, corrected).otherwise(value)
-    t = config.input_frequency.between(F.lit(PERIOD_ZERO), "period")
+    def by_feature(wanted: Column, values: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct("feature", values.alias("values")))))
 
-    target, event = F.col("feature") == config.target, is_event(config)
-    first, last = F.element_at("cells", 1)["t"], F.element_at("cells", -1)["t"]
-    track = F.struct("feature", "cells")
     return (
-        cells.select("series_id", "feature", t.alias("t"), value.alias("value"))
-        .repartition("series_id")
-        .groupBy("series_id", "feature")
-        .agg(F.sort_array(F.collect_list(F.struct("t", "value"))).alias("cells"))
+        _lay_out(_tracks(observations, config), config)
         .groupBy("series_id")
         .agg(
-            F.min(F.when(target, first)).alias("start"),
-            F.max(F.when(target, last)).alias("end"),
-            F.min(F.when(event, first)).alias("events_start"),
-            F.max(F.when(event, last)).alias("events_end"),
-            F.sort_array(F.collect_list(F.when(~event, track))).alias("features"),
-            F.sort_array(F.collect_list(F.when(event, track))).alias("events"),
+            verdict.alias("verdict"),
+            period(start).alias("first_period"),
+            period(end).alias("last_period"),
+            F.coalesce(end - start + 1, F.lit(0)).alias("n_periods"),
+            F.count_if(in_panel).cast("int").alias("n_features"),
+            F.any_value(F.when(target, filled), True).alias("values"),
+            by_feature(in_panel, filled).alias("features"),
+            period(F.max(F.when(event, F.col("start")))).alias("calendar_start"),
+            by_feature(event, F.col("values")).alias("events"),
         )
     )
 
 
-def _lay_out(tracks: Column, start: Column, end: Column, fill: float | None) -> Column:
-    return F.transform(
-        tracks,
-        lambda track: F.struct(
-            track["feature"].alias("feature"),
-            fill_axis(track["cells"], start, end, fill).alias("values"),
-        ),
+def _tracks(observations: DataFrame, config: ForecastConfig) -> DataFrame:
+    """One row per series and feature with its corrected ``rows``; a cell's winner comes last."""
+    rows = usable_rows(observations, config)
+    sizes = rows.groupBy("series_id").agg(F.count("*").alias("n_rows"))
+    value = F.col("value")
+    for feature, period, corrected in config.corrections:
+        matches = (F.col("feature") == feature) & (F.col("period") == period)
+        value = F.when(matches, corrected).otherwise(value)
+    numbered = thin_out(rows, sizes, resolve_cells).withColumns(
+        {"t": config.input_frequency.between(F.lit(PERIOD_ZERO), "period"), "value": value}
     )
+    return pack(numbered, ["series_id", "feature"], ["t", *CELL_PRECEDENCE], "rows")
 
 
-def fill_axis(cells: Column, start: Column, end: Column, fill: float | None) -> Column:
-    """Spread sorted (t, value) cells over ``start..end``, with ``fill`` for missing values."""
-    filler = F.lit(fill).cast("double")
+def _lay_out(tracks: DataFrame, config: ForecastConfig) -> DataFrame:
+    """Give each track ``values`` from ``start`` to ``end``: the target's span, or the calendar's."""
+    start, end = F.col("start"), F.col("end")
+    sets_span = is_event(config) | (F.col("feature") == config.target)
+    alike = Window.partitionBy("series_id", is_event(config))
+    span = {
+        "start": F.min(F.when(sets_span, F.element_at("rows", 1)["t"])).over(alike),
+        "end": F.max(F.when(sets_span, F.element_at("rows", -1)["t"])).over(alike),
+    }
 
-    def with_gap_before(cell: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(cells, index - 1)["t"], start - 1)
-        gap = F.array_repeat(filler, cell["t"] - previous - 1)
-        return F.concat(gap, F.array(F.coalesce(cell["value"], filler)))
+    def is_current(row: Column, index: Column) -> Column:
+        return row["t"].between(start, end) & ~row["t"].eqNullSafe(F.get("axis", index + 1)["t"])
 
-    tail = F.array_repeat(filler, end - F.element_at(cells, -1)["t"])
-    return F.concat(F.flatten(F.transform(cells, with_gap_before)), tail)
+    axis = with_every_step(F.col("rows"), start, end, loaded_at=F.lit(None), value=F.lit(None))
+    in_span = F.exists("rows", lambda row: row["t"].between(start, end))
+    return (
+        tracks.repartition("series_id")
+        .withColumns(span)
+        .withColumns({"axis": axis, "in_span": in_span})
+        .withColumn("values", F.filter("axis", is_current)["value"])
+    )
 
 
 def kept_series(series: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -147,7 +132,7 @@ def prepare_series(
 ) -> DataFrame:
     """From raw observations to the kept series. Leaving the events out saves shuffling them."""
     rows = observations if with_events else observations.where(~is_event(config))
-    return kept_series(build_series(current_cells(rows, config), config), config)
+    return kept_series(build_series(rows, config), config)
 
 
 def _to_quarters(monthly: DataFrame) -> DataFrame:

@@ -1,105 +1,120 @@
 """Reading the append-only forecast table, in which reruns and retried writes pile up.
 
-What counts for a node (its latest run, its preferred method) is decided on a summary with a few
-rows per node, and then joined to the forecasts. No window runs over the raw rows. The joins are
-written after the aggregate that merges repeats, so a much-repeated row collapses before it is
-shuffled; when the summary is small enough to broadcast, Spark moves the join down to the scan.
+A first pass sums the table up to one row per node, run and method. That summary decides what counts
+for a node and shows where rows crowd together. The second pass packs the rows into paths before
+they are shuffled, and merges repeats inside each path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.functions.arrays import split_runs
 from tallycast.functions.keys import NODE, node_id, node_level
 from tallycast.functions.numbers import finite, recorded_actual
 from tallycast.operators.methods import ENSEMBLE
-from tallycast.relational import broadcast_if_small, join_null_safe, latest_per_key, pack
+from tallycast.operators.paths import as_points, to_rows
+from tallycast.relational import is_small, join_null_safe, pack, thin_out
+from tallycast.session import checkpoint
 
 # A point forecast is stored once per interval level; this level is the one that is read.
 POINT_COVERAGE = 0.8
 RUN = (*NODE, "start_time")
-POINT = ("period", "actual", "forecast")
+MODEL = (*RUN, "method")
+AMOUNTS = ("actual", "forecast")
 
 
-def point_rows(stored: DataFrame) -> DataFrame:
-    return stored.where(F.col("coverage") == POINT_COVERAGE)
-
-
-def _merge_repeats(stored: DataFrame) -> DataFrame:
-    return (
-        point_rows(stored)
-        .groupBy(*RUN, "method", "horizon", "period")
-        .agg(
-            F.max(recorded_actual(F.col("actual"))).alias("actual"),
-            F.max(finite(F.col("forecast"))).alias("forecast"),
-            F.coalesce(F.max("is_best"), F.lit(0)).alias("is_best"),
-        )
+def _point_rows(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("coverage") == POINT_COVERAGE).select(
+        *(*MODEL, "horizon", "period"),
+        recorded_actual(F.col("actual")).alias("actual"),
+        finite(F.col("forecast")).alias("forecast"),
+        "is_best",
     )
 
 
-def _runs(stored: DataFrame) -> DataFrame:
-    """Each node's runs, with the start of the run before and of the run after."""
-    in_order = Window.partitionBy(*NODE).orderBy("start_time")
-    neighbours = {
-        "previous_start_time": F.lag("start_time").over(in_order),
-        "next_start_time": F.lead("start_time").over(in_order),
-    }
-    return point_rows(stored).select(*RUN).distinct().withColumns(neighbours)
-
-
-def latest_forecasts(stored: DataFrame) -> DataFrame:
-    """One clean point forecast per node, method, horizon and period; a rerun replaces its node."""
-    replaced = _runs(stored).where(F.col("next_start_time").isNotNull()).select(*RUN)
-    latest = join_null_safe(_merge_repeats(stored), broadcast_if_small(replaced), RUN, "left_anti")
-    return latest.drop("start_time").withColumn("node_level", node_level())
-
-
-def preferred_methods(stored: DataFrame) -> DataFrame:
-    """Per node, its latest run and ``method`` to use: the ensemble, else the best, else null."""
-    method = F.col("method")
-    choice = F.coalesce(
-        F.max(F.when(method == ENSEMBLE, method)), F.min(F.when(F.col("marked"), method))
+def _summarise(stored: DataFrame) -> DataFrame:
+    """One row per node, run and method: its size, its neighbouring runs, and if it is preferred."""
+    method, start = F.col("method"), F.col("start_time")
+    runs = Window.partitionBy(*NODE).orderBy("run_number")
+    this_run = runs.rangeBetween(0, 0)
+    preferred = F.coalesce(
+        F.max(F.when(method == ENSEMBLE, method)).over(this_run),
+        F.min(F.when(F.col("is_marked"), method)).over(this_run),
     )
-    per_run = (
-        point_rows(stored)
-        .groupBy(*RUN, "method")
-        .agg(F.bool_or(F.col("is_best") == 1).alias("marked"))
-        .repartition(*NODE)
-        .groupBy(*RUN)
-        .agg(choice.alias("method"))
+    return checkpoint(
+        _point_rows(stored)
+        .groupBy(*MODEL)
+        .agg(F.count("*").alias("n_rows"), F.bool_or(F.col("is_best") == 1).alias("is_marked"))
+        .withColumn("run_number", F.dense_rank().over(Window.partitionBy(*NODE).orderBy(start)))
+        .withColumns(
+            {
+                "previous_start_time": F.max(start).over(runs.rangeBetween(-1, -1)),
+                "next_start_time": F.max(start).over(runs.rangeBetween(1, 1)),
+                "is_preferred": method == preferred,
+            }
+        )
+        .withColumn("model_id", F.monotonically_increasing_id())
     )
-    return latest_per_key(per_run, NODE, order=["start_time"])
 
 
-def preferred_forecasts(stored: DataFrame) -> DataFrame:
-    """``latest_forecasts`` for each node's preferred method only."""
-    chosen = broadcast_if_small(preferred_methods(stored))
-    rows = join_null_safe(_merge_repeats(stored), chosen, [*RUN, "method"], "left_semi")
-    return rows.drop("start_time", "is_best").withColumn("node_level", node_level())
+def _read_paths(
+    stored: DataFrame, summary: DataFrame, wanted: Column, fields: Sequence[str]
+) -> DataFrame:
+    """The paths of the ``wanted`` summary rows. Repeats merge into the largest of each field."""
+
+    def collapse(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*MODEL, "horizon", "period").agg(*(F.max(f).alias(f) for f in fields))
+
+    def merge(repeats: Column) -> Column:
+        return F.struct(*(F.array_max(repeats[f]).alias(f) for f in ("period", *fields)))
+
+    rows = _point_rows(stored).select(*MODEL, "horizon", "period", *fields)
+    rows = thin_out(rows, summary.select(*MODEL, "n_rows"), collapse)
+    models, point = summary.where(wanted).select(*MODEL, "model_id"), ["period", *fields]
+    if is_small(models):
+        # Unwanted rows drop out at the scan, and a number stands in for the others' long labels.
+        numbered = join_null_safe(rows, F.broadcast(models), MODEL, "inner")
+        packed = pack(numbered, ["model_id", "horizon"], point, "points")
+        paths = packed.join(F.broadcast(models), "model_id")
+    else:
+        packed = pack(rows, [*MODEL, "horizon"], point, "points")
+        paths = join_null_safe(packed, models, MODEL, "left_semi")
+
+    points, periods = F.col("points"), F.col("periods")
+    merged = F.transform(split_runs(points, periods), merge)
+    has_repeats = F.size(F.array_distinct(periods)) < F.size(periods)
+    return (
+        paths.withColumns({"periods": points["period"], "node_level": node_level()})
+        .withColumn("points", F.when(has_repeats, merged).otherwise(points))
+        .withColumn("points", as_points(points, point))
+        .select(*MODEL, "node_level", "horizon", "points")
+    )
 
 
-def to_paths(forecasts: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
-    """Pack clean forecasts into one row per node (or other ``keys``) and horizon."""
-    paths = pack(forecasts, [*keys, "horizon"], POINT, "points")
-    return paths.withColumn("node_level", node_level())
+def latest_paths(stored: DataFrame, fields: Sequence[str] = AMOUNTS) -> DataFrame:
+    """One clean path per node, method and horizon. A rerun replaces its node whole."""
+    is_latest = F.col("next_start_time").isNull()
+    return _read_paths(stored, _summarise(stored), is_latest, fields).drop("start_time")
 
 
-def to_rows(paths: DataFrame) -> DataFrame:
-    """Unpack paths into one row per point."""
-    # A plain inline would have Spark compute the points twice more, to filter out empty arrays.
-    rows = paths.select("*", F.inline_outer("points")).drop("points")
-    return rows.where(F.col("period").isNotNull())
+def preferred_paths(stored: DataFrame) -> DataFrame:
+    """``latest_paths`` of one method per node: the ensemble, or else the first one marked best."""
+    is_chosen = F.col("next_start_time").isNull() & F.col("is_preferred")
+    return _read_paths(stored, _summarise(stored), is_chosen, AMOUNTS).drop("start_time")
 
 
 def rerun_changes(stored: DataFrame) -> DataFrame:
     """Compare each of a node's runs with the one before, over cells with a finite forecast."""
     previous, start = F.col("previous_start_time"), F.col("start_time")
     following = F.col("next_start_time")
-    reruns = broadcast_if_small(_runs(stored).where(previous.isNotNull() | following.isNotNull()))
-    cells = join_null_safe(_merge_repeats(stored), reruns, RUN, "left_semi")
+    summary = _summarise(stored)
+    has_rerun = previous.isNotNull() | following.isNotNull()
+    reruns = summary.where(has_rerun).select(*MODEL, previous, following)
+    paths = _read_paths(stored, summary, has_rerun, ["forecast"])
 
     # A run is the later side of one comparison and the earlier side of the next.
     forecast, nothing = F.col("forecast"), F.lit(None).cast("double")
@@ -110,7 +125,7 @@ def rerun_changes(stored: DataFrame) -> DataFrame:
     )
     old, new = F.col("old"), F.col("new")
     return (
-        join_null_safe(cells, reruns, RUN, "inner")
+        to_rows(join_null_safe(paths, reruns, MODEL, "inner"))
         .select(*NODE, "method", "horizon", "period", F.inline(F.array(*sides)))
         .where(previous.isNotNull() & start.isNotNull())
         .groupBy(*RUN, previous, "method", "horizon", "period")

@@ -12,9 +12,10 @@ from tallycast.functions.keys import NODE
 from tallycast.functions.periods import Frequency, fiscal_quarter
 from tallycast.operators.evaluation import flag_for_evaluation, nearest_horizons
 from tallycast.operators.intervals import with_intervals
+from tallycast.operators.paths import on_standard_levels, to_rows
 from tallycast.operators.reconciliation import weights
 from tallycast.operators.reconciliation.solve import reconcile
-from tallycast.operators.stored import preferred_forecasts, to_paths, to_rows
+from tallycast.operators.stored import preferred_paths
 from tallycast.plans.runs import Run, RunStore
 from tallycast.session import checkpoint
 
@@ -24,11 +25,6 @@ PUBLISHED_COLUMNS = (
 )
 
 
-def hierarchy_paths(forecasts: DataFrame) -> DataFrame:
-    """The paths of the nodes on the five standard levels, from one method's forecasts each."""
-    return to_paths(forecasts.where(F.col("node_level").isNotNull()))
-
-
 def weigh(paths: DataFrame, complete_only: bool = True) -> DataFrame:
     """Weigh each path by its errors over all periods, ready for reconciliation.
 
@@ -73,5 +69,5 @@ def run_reconciliation(
     stored: DataFrame, store: RunStore, run: Run, as_of: date, config: ForecastConfig
 ) -> DataFrame:
     """Run the whole job on an append-only forecast table; return this run's published rows."""
-    weighted = weigh(hierarchy_paths(preferred_forecasts(stored)))
+    weighted = weigh(on_standard_levels(preferred_paths(stored)))
     return publish(reconcile(weighted), store, run, as_of, config)

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallycast.config import ForecastConfig
-from tallycast.operators.observations import current_cells
 from tallycast.operators.series import build_series, calendar_rows, kept_series, screening_counts
 from tallycast.session import checkpoint
 
@@ -26,7 +25,7 @@ class Prepared:
 
 def prepare(observations: DataFrame, config: ForecastConfig) -> Prepared:
     """Build the series once, and report how many are left after each filter."""
-    series = checkpoint(build_series(current_cells(observations, config), config))
+    series = checkpoint(build_series(observations, config))
     counts = series.agg(*screening_counts()).first().asDict()
     log.info("series: %s", ", ".join(f"{count} {stage}" for stage, count in counts.items()))
     calendar = calendar_rows(series, config.input_frequency).drop("index", "values")

@@ -58,20 +58,19 @@ def _as_outcomes(models: DataFrame, run: Run, config: ForecastConfig) -> DataFra
     """A model table in the layout of the outcome table, with the forecasts from the last period."""
 
     def forecasts(backtest: Column) -> Column:
-        def at_horizon(forecast: Column, index: Column) -> Column:
+        def at_horizon(horizon: Column) -> Column:
             point = (
-                config.frequency.shift("last_period", index + 1).alias("period"),
-                (index + 1).cast("string").alias("horizon"),
+                config.frequency.shift("last_period", horizon).alias("period"),
+                horizon.cast("string").alias("horizon"),
                 F.lit(None).cast("double").alias("actual"),
-                forecast.alias("forecast"),
+                backtest["forecasts"][horizon * (F.size("actuals") + 1) - 1].alias("forecast"),
                 backtest["method"].alias("method"),
                 backtest["is_best"].alias("is_best"),
             )
             levels = (F.lit(level).alias("coverage") for level in config.coverages)
             return F.array(*(F.struct(*point, level) for level in levels))
 
-        latest = F.slice(backtest["forecasts"], -config.max_horizon, config.max_horizon)
-        return F.flatten(F.transform(latest, at_horizon))
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(config.max_horizon)), at_horizon))
 
     return models.select(
         "series_id",

@@ -35,10 +35,10 @@ def read_series(spark: SparkSession, data_dir: str, with_events: bool = False) -
 
 
 def read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored point forecasts of every method, from each node's latest run."""
-    return stored.latest_forecasts(read_table(spark, data_dir, "stored_forecasts"))
+    """The stored forecast paths of every method, from each node's latest run."""
+    return stored.latest_paths(read_table(spark, data_dir, "stored_forecasts"))
 
 
 def read_preferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored point forecasts of each node's preferred method."""
-    return stored.preferred_forecasts(read_table(spark, data_dir, "stored_forecasts"))
+    """The stored forecast paths of each node's preferred method."""
+    return stored.preferred_paths(read_table(spark, data_dir, "stored_forecasts"))

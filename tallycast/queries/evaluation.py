@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.keys import NODE
 from tallycast.functions.periods import fiscal_quarter
 from tallycast.operators import evaluation
+from tallycast.operators.paths import on_standard_levels, to_rows
 from tallycast.operators.series import target_rows
 from tallycast.queries.defaults import AS_OF, MONTHLY, read_latest, read_preferred, read_series
 from tallycast.queries.selection import prediction_intervals
@@ -18,7 +19,7 @@ WORST_PER_REGION = 10
 
 def use_for_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preferred forecasts in past and future fiscal quarters, flagged for evaluation."""
-    forecasts = read_preferred(spark, data_dir)
+    forecasts = to_rows(read_preferred(spark, data_dir))
     nearest = evaluation.nearest_horizons(forecasts)
     return evaluation.flag_for_evaluation(forecasts, nearest, AS_OF, MONTHLY).select(
         *(*NODE, "period", "horizon", "actual", "forecast"),
@@ -29,12 +30,14 @@ def use_for_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every method's errors by hierarchy level and horizon."""
-    return evaluation.accuracy(read_latest(spark, data_dir), ["node_level", "method", "horizon"])
+    forecasts = to_rows(read_latest(spark, data_dir))
+    return evaluation.accuracy(forecasts, ["node_level", "method", "horizon"])
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the relative error over all nodes: pooled interval widths for new series."""
-    quantiles = evaluation.relative_error_quantiles(read_latest(spark, data_dir), ERROR_PROBABILITIES)
+    forecasts = to_rows(read_latest(spark, data_dir))
+    quantiles = evaluation.relative_error_quantiles(forecasts, ERROR_PROBABILITIES)
     return quantiles.select("method", "horizon", "probability", "n_errors", "relative_error")
 
 
@@ -45,14 +48,14 @@ def interval_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's error relative to repeating the same month of the year before."""
-    forecasts = read_preferred(spark, data_dir).where(F.col("node_level").isNotNull())
+    forecasts = on_standard_levels(to_rows(read_preferred(spark, data_dir)))
     targets = target_rows(read_series(spark, data_dir), MONTHLY.frequency)
     return evaluation.skill_against_last_year(forecasts, targets, MONTHLY)
 
 
 def worst_forecast_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bottom series of each region with the most error one month ahead."""
-    next_month = read_preferred(spark, data_dir).where(F.col("horizon") == 1)
+    next_month = to_rows(read_preferred(spark, data_dir)).where(F.col("horizon") == 1)
     return evaluation.worst_nodes(next_month, WORST_PER_REGION).select(
         "region", "position", "product", "line", "abs_error", "error_share"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.keys import NODE
 from tallycast.operators import grouped, methods, orders, pooled, saved_models
 from tallycast.operators.grouped import SeriesContext
+from tallycast.operators.paths import to_rows
 from tallycast.queries.defaults import MONTHLY, RUN, new_store, read_preferred, read_series
 from tallycast.session import checkpoint
 from tallycast.sources.inputs import read_table
@@ -122,7 +123,7 @@ def apply_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     function that returns a table for each group.
     """
     error = (F.col("forecast") - F.col("actual")).alias("error")
-    errors = read_preferred(spark, data_dir).select(*NODE, "horizon", "period", error)
+    errors = to_rows(read_preferred(spark, data_dir)).select(*NODE, "horizon", "period", error)
     return grouped.apply_per_group(
         errors.dropna(subset="error"),
         [*NODE, "horizon"],

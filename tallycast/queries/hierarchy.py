@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallycast.functions.keys import NODE
 from tallycast.operators import evaluation, hierarchy, reports
 from tallycast.operators.observations import usable_rows
+from tallycast.operators.paths import on_standard_levels, to_rows
 from tallycast.operators.reconciliation import solve, weights
 from tallycast.operators.series import target_rows
-from tallycast.operators.stored import to_paths, to_rows
 from tallycast.plans import coherent
 from tallycast.queries.defaults import AS_OF, MONTHLY, RUN, new_store, read_preferred, read_series
 from tallycast.session import checkpoint
@@ -24,7 +24,7 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coherent.hierarchy_paths(read_preferred(spark, data_dir))
+    return on_standard_levels(read_preferred(spark, data_dir))
 
 
 def hierarchy_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def aggregate_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_coherence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each total's own forecast beside the sum of its members' forecasts."""
-    return evaluation.coherence_gaps(read_preferred(spark, data_dir)).select(
+    return evaluation.coherence_gaps(to_rows(checkpoint(_paths(spark, data_dir)))).select(
         *NODE, "node_level", "period", "horizon", "forecast", "bottom_up", "n_members", "is_coherent"
     )
 
@@ -103,7 +103,7 @@ def reconcile_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_crossed_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coherent forecasts that also heed totals outside the five levels, like product by region."""
-    paths = to_paths(read_preferred(spark, data_dir).dropna(subset=list(NODE)))
+    paths = read_preferred(spark, data_dir).dropna(subset=list(NODE))
     reconciled = solve.reconcile(coherent.weigh(paths))
     return to_rows(reconciled).select(*BOTTOM_ROW, "base_forecast", "forecast")
 

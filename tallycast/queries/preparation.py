@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallycast.operators import features
 from tallycast.operators.features import LONG_ROW
-from tallycast.operators.observations import current_cells
 from tallycast.operators.series import (
     build_series,
     calendar_rows,
@@ -36,9 +35,9 @@ def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its span, and why it is kept for forecasting or dropped."""
-    cells = current_cells(read_table(spark, data_dir, "observations"), MONTHLY)
+    observations = read_table(spark, data_dir, "observations")
     n_months = F.col("n_periods").alias("n_months")
-    return build_series(cells, MONTHLY).select(
+    return build_series(observations, MONTHLY).select(
         "series_id", "first_period", "last_period", n_months, "n_features", "verdict"
     )
 
@@ -53,7 +52,7 @@ def route_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _event_series(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "observations").where(is_event(MONTHLY))
-    return build_series(current_cells(events, MONTHLY), MONTHLY)
+    return build_series(events, MONTHLY)
 
 
 def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

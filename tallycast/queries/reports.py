@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallycast.functions.keys import NODE
 from tallycast.operators import reports, stored
 from tallycast.operators.hierarchy import is_bottom
-from tallycast.operators.intervals import current_widths
+from tallycast.operators.intervals import current_intervals
+from tallycast.operators.paths import to_rows
 from tallycast.queries.defaults import MONTHLY, read_latest, read_preferred, read_series
 from tallycast.session import new_work_folder
 from tallycast.sources.inputs import read_table
@@ -23,7 +24,7 @@ def horizon_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store product forecasts with a column per region, and return that table as long rows."""
     table = WideTable(spark, new_work_folder(spark, "region_matrix"), "region", "forecast")
-    bottom = read_preferred(spark, data_dir).where(is_bottom())
+    bottom = to_rows(read_preferred(spark, data_dir)).where(is_bottom())
     table.write(bottom, ["product", "horizon", "period"], F.sum)
     return table.melt()
 
@@ -31,8 +32,8 @@ def region_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def method_width_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current interval widths with a column per method, and return them as long rows."""
     table = WideTable(spark, new_work_folder(spark, "method_widths"), "method", "width")
-    paths = stored.to_paths(read_latest(spark, data_dir), [*NODE, "method"])
-    table.write(current_widths(paths, MONTHLY), [*NODE, "horizon", "coverage"], F.max)
+    widths = current_intervals(read_latest(spark, data_dir), MONTHLY)
+    table.write(widths, [*NODE, "horizon", "coverage"], F.max)
     return table.melt().withColumn("is_narrowest", reports.is_narrowest())
 
 

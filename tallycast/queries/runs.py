@@ -11,7 +11,6 @@ from tallycast.config import ForecastConfig
 from tallycast.functions.keys import NODE
 from tallycast.operators import outcomes
 from tallycast.operators.modelling import describe_models
-from tallycast.operators.observations import current_cells
 from tallycast.operators.series import build_series
 from tallycast.plans import outcomes as outcome_jobs
 from tallycast.plans.base_forecasts import run_base_forecasts, save_models
@@ -136,5 +135,5 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = outcomes.newest_run(read_table(spark, data_dir, "forecast_runs"))
     attempts = read_table(spark, data_dir, "series_outcomes")
     status = outcomes.run_status(attempts, newest.run_id if newest else None)
-    cells = current_cells(read_table(spark, data_dir, "observations"), MONTHLY)
-    return outcomes.count_stages(build_series(cells, MONTHLY), status)
+    series = build_series(read_table(spark, data_dir, "observations"), MONTHLY)
+    return outcomes.count_stages(series, status)

@@ -8,7 +8,8 @@ from tallycast.functions.keys import NODE
 from tallycast.operators import ensembles
 from tallycast.operators.intervals import with_intervals
 from tallycast.operators.observations import target_cells
-from tallycast.operators.stored import to_paths
+from tallycast.operators.paths import to_rows
+from tallycast.operators.stored import AMOUNTS, latest_paths
 from tallycast.plans.maintenance import store_refreshed_actuals
 from tallycast.queries.defaults import MONTHLY, VALIDATION_END, read_latest, read_preferred
 from tallycast.session import new_work_folder
@@ -19,19 +20,20 @@ POINT_FORECAST = (*NODE, "node_level", "period", "horizon", "method", "actual",
 
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean point forecast per node, month, horizon and method, from the node's latest run."""
-    return read_latest(spark, data_dir).select(*POINT_FORECAST, "is_best")
+    paths = latest_paths(read_table(spark, data_dir, "stored_forecasts"), [*AMOUNTS, "is_best"])
+    return to_rows(paths).select(*POINT_FORECAST, "is_best").fillna({"is_best": 0})
 
 
 def select_preferred_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """One method's forecasts per node: the ensemble if there is one, else the one marked best."""
-    return read_preferred(spark, data_dir).select(*POINT_FORECAST)
+    return to_rows(read_preferred(spark, data_dir)).select(*POINT_FORECAST)
 
 
 def refresh_stored_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preferred forecasts with the actuals that arrived or were restated after their run."""
     targets = target_cells(read_table(spark, data_dir, "observations"), MONTHLY)
     folder = new_work_folder(spark, "refreshed")
-    return store_refreshed_actuals(read_preferred(spark, data_dir), targets, folder)
+    return store_refreshed_actuals(to_rows(read_preferred(spark, data_dir)), targets, folder)
 
 
 def best_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +54,7 @@ def fitted_ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """80% and 95% intervals for every base forecast, from the errors known when it was made."""
-    paths = to_paths(read_latest(spark, data_dir), [*NODE, "method"])
-    return with_intervals(paths, MONTHLY).select(
+    return with_intervals(read_latest(spark, data_dir), MONTHLY).select(
         *(*NODE, "method", "period", "horizon", "coverage"),
         *("actual", "forecast", "width", "lower_bound", "upper_bound"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallycast.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_ROWS_TO_PACK = 10_000
 SALTS = 1024
 
 
@@ -28,11 +29,28 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def pack(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
     """One row per key, with ``fields`` as a sorted array of structs.
 
-    Each group becomes a single row, so use it only where something like the calendar bounds the
-    group. Nothing is reduced, so the rows are shuffled as they are instead of as partial lists.
+    Rows are gathered before the shuffle, so long keys travel once per group and not once per row.
+    Use it only on groups of bounded size; ``thin_out`` bounds those of raw data.
     """
     packed = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
-    return rows.repartition(*keys).groupBy(*keys).agg(packed)
+    # Spark gathers lists by sorting. A leading hash lets it compare eight bytes and not the keys.
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(packed).drop("_hash")
+
+
+def thin_out(
+    rows: DataFrame, sizes: DataFrame, collapse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Pass the groups that are too large to ``pack`` through the aggregate ``collapse``.
+
+    ``sizes`` has the group keys and ``n_rows``. A hot group shrinks in parallel, before any
+    shuffle, while the ordinary ones are spared the extra aggregate.
+    """
+    crowded = sizes.where(F.col("n_rows") > MAX_ROWS_TO_PACK).drop("n_rows")
+    if crowded.isEmpty():
+        return rows
+    keys, crowded = crowded.columns, broadcast_if_small(checkpoint(crowded))
+    ordinary = join_null_safe(rows, crowded, keys, "left_anti")
+    return ordinary.unionByName(collapse(join_null_safe(rows, crowded, keys, "left_semi")))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -42,14 +60,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure a join side, and mark it for broadcast only if it proves small.
+def is_small(rows: DataFrame) -> bool:
+    """Measure a stored or cheap table, and tell whether it may be broadcast."""
+    (size,) = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it proves small.
 
     Adaptive execution would find that out too, but only after shuffling the large side.
     """
-    rows = checkpoint(rows)
-    (size,) = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def with_group_stats(

@@ -14,7 +14,7 @@ from tallycast.operators.features import with_horizons
 from tallycast.operators.hierarchy import is_bottom, roll_up, with_nodes
 from tallycast.operators.intervals import with_intervals
 from tallycast.operators.observations import CELL_PRECEDENCE, current_cells, target_cells
-from tallycast.plans.coherent import hierarchy_paths
+from tallycast.operators.paths import on_standard_levels
 from tallycast.plans.maintenance import cell_table
 from tallycast.relational import latest_per_key, pack
 from tallycast.session import checkpoint
@@ -118,7 +118,7 @@ class RollingForecasts(StreamJob):
 class IntervalAlerts(StreamJob):
     """Keeps an alert for every actual outside the interval that was forecast a period before.
 
-    ``forecasts`` holds one method per node. Actuals inside their interval are stored too, with a
+    ``paths`` holds one method per node. Actuals inside their interval are stored too, with a
     null ``side``: that is how a restatement withdraws an alert.
     """
 
@@ -127,15 +127,15 @@ class IntervalAlerts(StreamJob):
                 loaded_at timestamp_ntz"""
 
     def __init__(
-        self, forecasts: DataFrame, folder: str, config: ForecastConfig, coverage: float = 0.95
+        self, paths: DataFrame, folder: str, config: ForecastConfig, coverage: float = 0.95
     ):
         super().__init__(folder)
         self.config = config
-        paths = hierarchy_paths(forecasts.where(F.col("horizon") == 1))
-        intervals = with_intervals(paths, replace(config, coverages=(coverage,)))
+        next_period = on_standard_levels(paths.where(F.col("horizon") == 1))
+        intervals = with_intervals(next_period, replace(config, coverages=(coverage,)))
         bounded = intervals.select(*NODE, "period", "forecast", "lower_bound", "upper_bound")
         self.intervals = checkpoint(bounded.dropna().withColumn("series_id", node_id()))
-        spark, keys = forecasts.sparkSession, [*NODE, "period"]
+        spark, keys = paths.sparkSession, [*NODE, "period"]
         self.checked = KeyedTable(spark, f"{folder}/alerts", self.SCHEMA, keys, CELL_PRECEDENCE)
 
     def update(self, batch: DataFrame) -> None:

@@ -29,7 +29,7 @@ def run(kernel, *series, config=CONFIG) -> list[dict]:
 
 
 def forecasts(kernel, series, config=CONFIG) -> np.ndarray:
-    return run(kernel, series, config=config)[0]["forecasts"].reshape(-1, config.max_horizon)
+    return run(kernel, series, config=config)[0]["forecasts"].reshape(config.max_horizon, -1).T
 
 
 @every_kernel
@@ -72,7 +72,7 @@ def test_nothing_after_the_origin_matters(kernel, n):
 def test_other_series_in_the_batch_do_not_change_a_single_bit(kernel):
     batch = [seasonal_sales(n, seed) for seed, n in enumerate([91, 91, 75, 40, 26, 14, 91, 3, 88])]
     for series, together in zip(batch, run(kernel, *batch)):
-        np.testing.assert_array_equal(together["forecasts"], forecasts(kernel, series).ravel())
+        np.testing.assert_array_equal(together["forecasts"], forecasts(kernel, series).T.ravel())
 
 
 @every_kernel
@@ -93,7 +93,7 @@ def test_arima_recovers_an_autoregression():
     assert result["forms"][-1] == "ARIMA(2,0,0)"
     assert result["params"]["ar"] == pytest.approx([0.9, -0.5], abs=0.05)
     next_value = 50 + 0.9 * values[-1] - 0.5 * values[-2]
-    assert result["forecasts"][[-12, -1]] == pytest.approx([next_value, 50], abs=0.15)
+    assert forecasts(arima, values + 50)[-1, [0, -1]] == pytest.approx([next_value, 50], abs=0.15)
 
 
 def test_arima_recovers_the_airline_model():

@@ -7,12 +7,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tallycast.functions.keys import node_level
+from tallycast.operators.paths import to_paths, to_rows
 from tallycast.operators.reconciliation import solve
 from tallycast.operators.reconciliation.direct import DirectSolver
 from tallycast.operators.reconciliation.iterative import solve_iteratively
-from tallycast.operators.stored import to_rows
-from tallycast.relational import pack
 from tallycast.session import checkpoint
 from tests import brute_force
 from tests.brute_force import NODE, SYSTEM, assert_close
@@ -29,8 +27,7 @@ def one_period(rows) -> pd.DataFrame:
 
 def as_paths(spark, base: pd.DataFrame):
     rows = spark.createDataFrame(pa.Table.from_pandas(base.astype({"horizon": "int32"})))
-    paths = pack(rows, [*NODE, "horizon"], ["period", "forecast", "variance"], "points")
-    return checkpoint(paths.withColumn("node_level", node_level()))
+    return checkpoint(to_paths(rows, ["period", "forecast", "variance"]))
 
 
 def reconciled(paths, solver=None) -> pd.DataFrame:

@@ -11,9 +11,9 @@ from tallycast.models import regression
 from tallycast.models.backtest import History
 from tallycast.operators.features import supervised_dataset
 from tallycast.operators.intervals import with_intervals
+from tallycast.operators.paths import to_paths
 from tallycast.operators.series import feature_columns, prepare_series
 from tallycast.plans.preparation import prepare
-from tallycast.relational import pack
 from tests.builders import CONFIG, frame, month, readings, seasonal_sales
 from tests.comparison import tuples
 
@@ -91,9 +91,10 @@ def test_the_regression_kernel_sees_the_rows_of_the_supervised_dataset(spark):
 
 
 def test_interval_widths_use_only_the_errors_known_at_the_origin(spark):
-    rows = [(1, month(t), actual, 10.0) for t, actual in enumerate([12, 6, 11, 3, None])]
-    points = frame(spark, "horizon int, period date, actual double, forecast double", rows)
-    paths = pack(points, ["horizon"], ["period", "actual", "forecast"], "points")
+    rows = [("A", "A1", "E", 1, month(t), y, 10.0) for t, y in enumerate([12, 6, 11, 3, None])]
+    schema = """product string, line string, region string, horizon int, period date,
+                actual double, forecast double"""
+    paths = to_paths(frame(spark, schema, rows))
     found = tuples(with_intervals(paths, replace(CONFIG, min_errors=2)), "coverage", "period", "width")
     expected = [None, None, 3.6, 3.2, 5.2, None, None, 3.9, 3.8, 6.55]
     assert [width for _, _, width in found] == pytest.approx(expected)
