@@ -20,8 +20,8 @@ from tallycast.plans.cycle import run_cycle
 from tallycast.plans.resume import resume_run
 from tallycast.plans.runs import Run, RunStore, utc_now
 from tallycast.queries.catalog import all_queries
-from tallycast.session import get_spark
-from tallycast.sources.inputs import read_table
+from tallycast.session import checkpoint, get_spark
+from tallycast.sources.inputs import conform, read_table
 from tallycast.sources.jdbc import SETTING_PREFIX, Database
 
 JOBS = {
@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallycast", description="Forecasts that add up.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, summary in JOBS.items():
-        _add_job_options(commands.add_parser(name, help=summary, description=summary))
+        _add_job_options(name, commands.add_parser(name, help=summary, description=summary))
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(action=_list)
     query = commands.add_parser("query", help="run a ready-made query")
@@ -54,11 +54,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_job_options(job: argparse.ArgumentParser) -> None:
+def _add_job_options(name: str, job: argparse.ArgumentParser) -> None:
     defaults, now = ForecastConfig(), utc_now().replace(microsecond=0)
     per_year = {"type": int, "choices": [int(frequency) for frequency in Frequency]}
     option = job.add_argument
-    option("--data", required=True, help="folder of the input tables")
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of the input tables")
+    if name != "resume":
+        source.add_argument("--input-query", help="SQL that gives the input table from the database")
     option("--out", required=True, help="folder of the result tables; earlier runs are kept")
     option("--frequency", default=defaults.frequency, help="periods per year", **per_year)
     option("--source-frequency", help="periods per year in the input, if different", **per_year)
@@ -72,8 +75,8 @@ def _add_job_options(job: argparse.ArgumentParser) -> None:
         default=now,
         help="UTC start of the run; give that of a stopped run to finish it",
     )
-    option("--export-table", help=f"also append the result to this table at {SETTING_PREFIX}.url")
-    job.set_defaults(action=_job)
+    option("--export-table", help="database table to append the result to as well")
+    job.set_defaults(action=_job, input_query=None)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -92,13 +95,21 @@ def _query(args: argparse.Namespace) -> None:
 def _job(args: argparse.Namespace) -> None:
     spark = get_spark()
     database = Database.from_session(spark)
-    if args.export_table and not database:
-        raise SystemExit(f"--export-table needs the Spark setting {SETTING_PREFIX}.url")
+    if (args.input_query or args.export_table) and not database:
+        raise SystemExit(f"name the database in the Spark setting {SETTING_PREFIX}.url")
     result = _run_job(spark, args)
     if args.export_table:
         database.append(args.export_table, result)
 
 
+def _read_input(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
+    if not args.input_query:
+        return read_table(spark, args.data, table)
+    # The jobs read their input more than once, and must see the same rows each time.
+    rows = conform(Database.from_session(spark).query(spark, args.input_query), table)
+    return checkpoint(rows.repartition(spark.sparkContext.defaultParallelism))
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     config = ForecastConfig(
         frequency=args.frequency,
@@ -109,11 +120,11 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
     store, run = RunStore(spark, args.out), Run(args.run_time)
     if args.command == "reconcile":
-        stored = read_table(spark, args.data, "stored_forecasts")
+        stored = _read_input(spark, args, "stored_forecasts")
         return run_reconciliation(stored, store, run, args.as_of, config)
 
     is_weekly = config.frequency == Frequency.WEEKLY
-    observations = read_table(spark, args.data, "weekly_observations" if is_weekly else "observations")
+    observations = _read_input(spark, args, "weekly_observations" if is_weekly else "observations")
     if args.command == "cycle":
         return run_cycle(observations, store, run, args.as_of, config)
     if args.command == "forecast":

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
 from tallycast.functions.keys import AGGREGATE_LEVELS, BOTTOM, NODE, node_id
-from tallycast.functions.numbers import square
+from tallycast.functions.numbers import array_mean, square
 from tallycast.functions.periods import is_past
 from tallycast.operators.hierarchy import is_bottom, roll_up
+from tallycast.operators.paths import residuals, to_rows
 
 BOUND_TOLERANCE = 1e-6
 # A total counts as coherent within this amount plus this share of itself.
@@ -29,6 +30,15 @@ def _scored(forecasts: DataFrame) -> DataFrame:
     return forecasts.dropna(subset=["actual", "forecast"])
 
 
+def standardised_residuals(paths: DataFrame) -> DataFrame:
+    """Actual minus forecast at every scored point, also in units of its path's typical error."""
+    rmse = F.sqrt(array_mean(F.col("known"), square))
+    rows = to_rows(paths.withColumn("known", F.array_compact(residuals())).withColumn("rmse", rmse))
+    residual = F.col("actual") - F.col("forecast")
+    scores = {"residual": residual, "standardised": F.try_divide(residual, "rmse")}
+    return _scored(rows).withColumns(scores).drop("known", "rmse")
+
+
 def nearest_horizons(forecasts: DataFrame) -> DataFrame:
     """Per period, the smallest horizon at which any node forecasts it."""
     return forecasts.groupBy("period").agg(F.min("horizon").alias("nearest_horizon"))

@@ -9,7 +9,6 @@ from itertools import pairwise
 from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,7 +33,7 @@ class SeriesContext:
 
 
 Step = Callable[[SeriesContext], None]
-GroupFunction = Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, Sequence]]
+GroupFunction = Callable[[dict[str, np.ndarray]], Mapping[str, Sequence]]
 
 
 def as_floats(values: pa.ListScalar) -> np.ndarray:
@@ -96,11 +95,11 @@ def apply_per_group(
 ) -> DataFrame:
     """Call ``function`` on each group and stack the tables that it returns, with their keys.
 
-    The function gets the group's other columns as a pandas frame, sorted by them from left to
-    right, and returns a frame or a mapping with the columns declared in the DDL ``results``.
+    The function gets the group's other columns as NumPy arrays by name, sorted by them from left to
+    right. It returns a mapping or a pandas frame with the columns declared in the DDL ``results``.
     A group must fit in a task's memory, so choose keys that bound it, such as node and horizon.
 
-    Unlike ``applyInPandas``, this converts thousands of small groups in one Arrow batch.
+    ``applyInPandas`` spends about a millisecond on each group; this moves thousands in one batch.
     """
     fields = [column for column in rows.columns if column not in keys]
     result_fields = StructType.fromDDL(results)
@@ -109,21 +108,22 @@ def apply_per_group(
 
     def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = pa.RecordBatch.from_struct_array(batch["members"].flatten()).to_pandas()
-            bounds = np.append(0, batch["members"].value_lengths().to_numpy().cumsum())
-            tables = [function(_group(members, start, end)) for start, end in pairwise(bounds)]
+            tables = [function(group) for group in _groups(batch["members"])]
             sizes = [len(table[arrow_results.names[0]]) for table in tables]
+            filled = [table for table, size in zip(tables, sizes) if size]
+            if not filled:
+                continue
             stacked = batch.drop_columns("members").take(np.repeat(np.arange(len(sizes)), sizes))
             for column in arrow_results:
-                values = [value for table in tables for value in table[column.name]]
-                array = pa.array(values, column.type, from_pandas=True)
-                stacked = stacked.append_column(column, array)
+                values = np.concatenate([table[column.name] for table in filled])
+                stacked = stacked.append_column(column, pa.array(values, from_pandas=True).cast(column.type))
             yield stacked
 
     return pack(rows, keys, fields, "members").mapInArrow(run_batches, schema)
 
 
-def _group(members: pd.DataFrame, start: int, end: int) -> pd.DataFrame:
-    group = members.iloc[start:end].copy(deep=False)
-    group.index = pd.RangeIndex(end - start)
-    return group
+def _groups(members: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    rows = pa.RecordBatch.from_struct_array(members.flatten())
+    columns = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.column_names}
+    for start, end in pairwise([0, *members.value_lengths().to_numpy().cumsum()]):
+        yield {name: values[start:end] for name, values in columns.items()}

@@ -32,13 +32,18 @@ def run_status(outcomes: DataFrame, run_id: int | None) -> DataFrame:
 
 
 def flatten_forecasts(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
-    """The successful final attempts as flat base forecast rows, stamped with their run's times."""
+    """The successful final attempts as flat base forecast rows, stamped with their run's times.
+
+    ``row_id`` tells equal forecasts of an attempt apart, and is the same whenever it is computed.
+    """
     return (
         final_attempts(outcomes, "failed", "forecasts")
         .where(~F.col("failed"))
         .join(broadcast_if_small(runs), "run_id", "left")
         .withColumns(split_series_id("series_id"))
-        .select(*ATTEMPT, *NODE, F.inline("forecasts"), "start_time", "end_time")
+        .select("*", F.posexplode("forecasts").alias("index", "element"))
+        .withColumn("row_id", F.xxhash64(*ATTEMPT, "index"))
+        .select("row_id", *ATTEMPT, *NODE, "element.*", "start_time", "end_time")
         .withColumns(
             {"horizon": parse_count(F.col("horizon")), "actual": recorded_actual(F.col("actual"))}
         )

@@ -107,6 +107,17 @@ def preferred_paths(stored: DataFrame) -> DataFrame:
     return _read_paths(stored, _summarise(stored), is_chosen, AMOUNTS).drop("start_time")
 
 
+def period_bounds(paths: DataFrame) -> DataFrame:
+    """Per node and horizon, the first and last period of any method, and the ensemble's first."""
+    first, last = F.array_min("points.period"), F.array_max("points.period")
+    return paths.groupBy(*NODE, "horizon").agg(
+        F.count("*").alias("n_methods"),
+        F.min(first).alias("first_period"),
+        F.max(last).alias("last_period"),
+        F.min(F.when(F.col("method") == ENSEMBLE, first)).alias("first_ensemble_period"),
+    )
+
+
 def rerun_changes(stored: DataFrame) -> DataFrame:
     """Compare each of a node's runs with the one before, over cells with a finite forecast."""
     previous, start = F.col("previous_start_time"), F.col("start_time")

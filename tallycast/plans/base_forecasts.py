@@ -59,7 +59,7 @@ def forecast_rows(
 
 
 def store_results(models: DataFrame, rows: DataFrame, store: RunStore, part: str) -> DataFrame:
-    """Append a model table's failures and its forecast ``rows``, where there are any."""
+    """Append a model table's failures and, unless no series succeeded, its forecast ``rows``."""
     counts = dict(models.groupBy("failed").count().collect())
     n_failed, n_succeeded = counts.get(True, 0), counts.get(False, 0)
     log.info("run %s: %d series failed, %d succeeded", part, n_failed, n_succeeded)

@@ -28,6 +28,12 @@ def use_for_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The residuals behind the reconciliation weights, to find the months that dominate them."""
+    rows = evaluation.standardised_residuals(on_standard_levels(read_preferred(spark, data_dir)))
+    return rows.select(*NODE, "period", "horizon", "actual", "forecast", "residual", "standardised")
+
+
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every method's errors by hierarchy level and horizon."""
     forecasts = to_rows(read_latest(spark, data_dir))

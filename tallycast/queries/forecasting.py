@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,8 +102,8 @@ def guarded_series_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.apply_guarded(series, steps, "growth double, n_launches int")
 
 
-def _bias_streaks(errors: pd.DataFrame) -> dict[str, np.ndarray]:
-    period, error = errors["period"].to_numpy(), errors["error"].to_numpy()
+def _bias_streaks(group: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    period, error = group["period"], group["error"]
     sign = np.sign(error)
     starts = np.flatnonzero(np.append(True, sign[1:] != sign[:-1]))
     ends = np.append(starts[1:], len(error))
@@ -119,7 +118,7 @@ def _bias_streaks(errors: pd.DataFrame) -> dict[str, np.ndarray]:
 def apply_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaks in which a node was forecast too high, too low or exactly, per horizon.
 
-    A long streak betrays bias that an average would hide. The streaks are found by a plain pandas
+    A long streak betrays bias that an average would hide. The streaks are found by a plain Python
     function that returns a table for each group.
     """
     error = (F.col("forecast") - F.col("actual")).alias("error")

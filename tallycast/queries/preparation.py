@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallycast.operators.features import LONG_ROW
 from tallycast.operators.series import (
     build_series,
     calendar_rows,
+    feature_columns,
     is_event,
     panel_rows,
     prepare_series,
@@ -18,6 +21,8 @@ from tallycast.plans.preparation import prepare
 from tallycast.queries.defaults import MONTHLY, WEEKLY, read_series
 from tallycast.sources.inputs import read_table
 
+PLANNING_COVARIATES = ("Units", "Price", "Promo Spend", "Channel Stock", "Covid")
+
 
 def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, gap-free monthly series: one row per kept series, feature and month."""
@@ -25,6 +30,13 @@ def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_rows(prepared.series, MONTHLY.frequency).select(*LONG_ROW)
 
 
+def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly panel with one row per series and month, and a column per planning feature."""
+    names = (MONTHLY.target, *PLANNING_COVARIATES)
+    wide = feature_columns(read_series(spark, data_dir), names, MONTHLY.frequency)
+    return wide.withColumnsRenamed({name: re.sub(r"\W", "_", name.lower()) for name in names})
+
+
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, gap-free weekly series; ``position`` numbers each series' weeks from 1."""
     observations = read_table(spark, data_dir, "weekly_observations")

@@ -37,6 +37,11 @@ def method_width_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.melt().withColumn("is_narrowest", reports.is_narrowest())
 
 
+def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that each node's stored forecasts span at each horizon, and its ensemble's."""
+    return stored.period_bounds(read_latest(spark, data_dir))
+
+
 def rerun_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rerun added to, removed from and changed in a node's stored forecasts."""
     return stored.rerun_changes(read_table(spark, data_dir, "stored_forecasts"))

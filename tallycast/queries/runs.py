@@ -32,13 +32,27 @@ from tallycast.sources.inputs import read_table
 from tallycast.sources.jdbc import Database
 
 
+def _cycle(observations: DataFrame, config: ForecastConfig) -> DataFrame:
+    store = new_store(observations.sparkSession)
+    return run_cycle(observations, store, RUN, AS_OF, config).select(*PUBLISHED_COLUMNS)
+
+
 def forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monthly job, from raw observations to published coherent forecasts.
 
     Models, failures, base forecasts and the result are all stored along the way.
     """
-    observations = read_table(spark, data_dir, "observations")
-    return run_cycle(observations, new_store(spark), RUN, AS_OF, MONTHLY).select(*PUBLISHED_COLUMNS)
+    return _cycle(read_table(spark, data_dir, "observations"), MONTHLY)
+
+
+def weekly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job on weekly observations: coherent forecasts for the next twelve weeks."""
+    return _cycle(read_table(spark, data_dir, "weekly_observations"), WEEKLY)
+
+
+def quarterly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job on months summed to quarters: coherent forecasts for the next three years."""
+    return _cycle(read_table(spark, data_dir, "observations"), QUARTERLY)
 
 
 def forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,10 @@
+-- uses: prepare_panel
+SELECT series_id, period,
+       max(value) FILTER (feature = 'Sell-Thru') AS sell_thru,
+       max(value) FILTER (feature = 'Units') AS units,
+       max(value) FILTER (feature = 'Price') AS price,
+       max(value) FILTER (feature = 'Promo Spend') AS promo_spend,
+       max(value) FILTER (feature = 'Channel Stock') AS channel_stock,
+       max(value) FILTER (feature = 'Covid') AS covid
+FROM prepare_panel
+GROUP BY series_id, period

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallycast.session import checkpoint
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_ROWS_TO_PACK = 10_000
+MAX_LISTED_GROUPS = 1000
 SALTS = 1024
 
 
@@ -43,14 +44,17 @@ def thin_out(
     """Pass the groups that are too large to ``pack`` through the aggregate ``collapse``.
 
     ``sizes`` has the group keys and ``n_rows``. A hot group shrinks in parallel, before any
-    shuffle, while the ordinary ones are spared the extra aggregate.
+    shuffle, while the ordinary ones are spared the extra aggregate. If there are too many large
+    groups to list, all rows are collapsed.
     """
-    crowded = sizes.where(F.col("n_rows") > MAX_ROWS_TO_PACK).drop("n_rows")
-    if crowded.isEmpty():
+    group = F.xxhash64(*sizes.drop("n_rows").columns)
+    crowded = sizes.where(F.col("n_rows") > MAX_ROWS_TO_PACK).select(group)
+    listed = [number for (number,) in crowded.take(MAX_LISTED_GROUPS + 1)]
+    if len(listed) > MAX_LISTED_GROUPS:
+        return collapse(rows)
+    if not listed:
         return rows
-    keys, crowded = crowded.columns, broadcast_if_small(checkpoint(crowded))
-    ordinary = join_null_safe(rows, crowded, keys, "left_anti")
-    return ordinary.unionByName(collapse(join_null_safe(rows, crowded, keys, "left_semi")))
+    return rows.where(~group.isin(listed)).unionByName(collapse(rows.where(group.isin(listed))))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _OBSERVATIONS = """
     series_id string, domain string, period date, feature string, value double,
@@ -52,6 +54,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Give rows from another source, such as a database, the declared columns and types of a table.
+
+    A value that cannot be converted becomes null.
+    """
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int = 1000
 ) -> DataFrame:

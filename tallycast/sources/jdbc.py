@@ -35,19 +35,19 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside the Spark process, for trying things out in local mode."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"executors cannot share an embedded database; set {SETTING_PREFIX}.url")
         folder = urlparse(new_work_folder(spark, "database"))
-        in_process = spark.sparkContext.master.partition("[")[0] == "local"
-        if not in_process or folder.scheme not in ("", "file"):
-            raise RuntimeError(
-                f"executors cannot share an embedded database; set {SETTING_PREFIX}.url"
-            )
-        return cls(f"jdbc:derby:{folder.path};create=true")
+        storage = "directory" if folder.scheme in ("", "file") else "memory"
+        # Derby inserts into a table one row at a time, so more connections would only queue up.
+        return cls(f"jdbc:derby:{storage}:{folder.path};create=true", max_connections=2)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append in parallel, creating the table if need be.
 
         Many databases reject NaN and infinity, so those are stored as null. Each connection commits
-        on its own, and a task that is retried after its commit repeats its rows.
+        on its own, so a task that is lost after its commit repeats its rows: give the rows a key
+        that readers can drop repeats by.
         """
         amounts = {name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
         writer = rows.withColumns(amounts).write.option("batchsize", ROWS_PER_CALL)

@@ -65,7 +65,7 @@ class AppendTable:
         if not parts:
             if schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.folder}")
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*map(self._location, parts))
 

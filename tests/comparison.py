@@ -22,6 +22,10 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return connection.sql(sql.statement(name)).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as plain tuples, sorted with nulls first."""
     selected = rows.select(*columns) if columns else rows

@@ -6,6 +6,8 @@ import pytest
 from tallycast.session import get_spark
 from tests.dirty_tables import write_dirty_tables
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,7 +15,12 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs finish sooner than the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
         }
     )

@@ -4,10 +4,11 @@ import pytest
 
 from tallycast.queries import sql
 from tallycast.queries.catalog import all_queries
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 QUERIES = all_queries()
 RESTATED = [name for name in QUERIES if name in sql.names()]
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
@@ -16,4 +17,7 @@ def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(name, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, expected)
+    plan = physical_plan(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]

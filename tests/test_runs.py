@@ -141,14 +141,14 @@ def quarterly_targets(data_dir: str) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize(
-    ("query", "read_targets", "year", "step", "long_from"),
+    ("query", "cycle_query", "read_targets", "year", "step", "long_from"),
     [
-        (runs.weekly_forecast_run, weekly_targets, 52, pd.DateOffset(weeks=1), 105),
-        (runs.quarterly_forecast_run, quarterly_targets, 4, pd.DateOffset(months=3), 24),
+        (runs.weekly_forecast_run, runs.weekly_forecast_cycle, weekly_targets, 52, pd.DateOffset(weeks=1), 105),
+        (runs.quarterly_forecast_run, runs.quarterly_forecast_cycle, quarterly_targets, 4, pd.DateOffset(months=3), 24),
     ],
     ids=["weekly", "quarterly"],
 )
-def test_other_frequencies(spark, sample_dir, query, read_targets, year, step, long_from):
+def test_other_frequencies(spark, sample_dir, query, cycle_query, read_targets, year, step, long_from):
     targets = read_targets(sample_dir).sort_values("period")[["series_id", "period", "value"]]
     n = targets.groupby("series_id").value.transform("size")
     route = np.select([n <= year, n <= 2 * year, n < 6 * year], ["avg", "tsnostl", "tsall"], "ml")
@@ -172,6 +172,12 @@ def test_other_frequencies(spark, sample_dir, query, read_targets, year, step, l
     sums = errors.groupby(scored.series_id).sum()
     assert (sums.forecast / sums.value).median() < (0.9 if year == 4 else 1.1)
 
+    nodes = run_sql("hierarchy_nodes", sample_dir).to_pandas().dropna(subset="node_level")
+    coherent = brute_force.reconcile(brute_force.with_variances(points.merge(nodes)))
+    published = cycle_query(spark, sample_dir).toPandas()
+    assert_close(published[published.coverage == 0.8], coherent, ["actual", "forecast"], atol=1e-3)
+    brute_force.assert_intervals(published, NODE, step)
+
 
 @pytest.fixture
 def picky_methods() -> list[Method]:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallycast.operators.outcomes import flatten_forecasts
 from tallycast.plans import maintenance, outcomes
 from tallycast.session import shared_folder
 from tallycast.sources.inputs import read_table
@@ -15,7 +16,7 @@ from tallycast.sources.jdbc import Database
 from tallycast.sources.tables import AppendTable, KeyedTable
 from tallycast.sources.wide import WideTable
 from tests.builders import CONFIG, LOADED, frame, month
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, run_sql, tuples
 
 PAIRS = "key string, value int"
 
@@ -130,6 +131,15 @@ def test_the_database_keeps_values_and_runs_the_query(spark):
     ]
 
 
+def test_forecasts_that_reach_the_database_twice_are_read_once(spark, dirty_dir):
+    attempts, runs = (read_table(spark, dirty_dir, name) for name in ("series_outcomes", "forecast_runs"))
+    database = Database.embedded(spark)
+    for _ in range(2):
+        outcomes.export_forecasts(flatten_forecasts(attempts, runs), database, "base")
+    points = outcomes.import_point_forecasts(spark, database, "base", max_horizon=12)
+    assert_same_rows(points, run_sql("database_round_trip", dirty_dir))
+
+
 def test_credentials_stay_out_of_logs():
     # The address and the password are made up for this test.
     assert "s3cret" not in repr(Database("jdbc:postgresql://db/x?password=s3cret", "me", "s3cret"))

@@ -46,7 +46,8 @@ def test_growth_and_launch_counts(spark, dirty_dir, sample_dir):
 
 
 def test_groups_come_sorted_and_may_return_any_number_of_rows(spark):
-    def rises(group: pd.DataFrame) -> pd.DataFrame:
+    def rises(columns: dict) -> pd.DataFrame:
+        group = pd.DataFrame(columns)
         return group.assign(rise=group.value.diff(), first=group.loc[0, "value"]).query("rise > 0")
 
     values = [("a", 3, 9.0), ("a", 1, 1.0), ("a", 2, 4.0), ("b", 1, 5.0)]
