@@ -61,7 +61,7 @@ def _add_job_options(name: str, job: argparse.ArgumentParser) -> None:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of the input tables")
     if name != "resume":
-        source.add_argument("--input-query", help="SQL that gives the input table from the database")
+        source.add_argument("--input-query", help="SQL that reads the input from the database")
     option("--out", required=True, help="folder of the result tables; earlier runs are kept")
     option("--frequency", default=defaults.frequency, help="periods per year", **per_year)
     option("--source-frequency", help="periods per year in the input, if different", **per_year)

@@ -24,7 +24,7 @@ def count_until(days: Column, day: Column) -> Column:
 
 
 def split_runs(items: Column, keys: Column) -> Column:
-    """Cut ``items`` into the arrays of neighbours that are equal in the sorted, parallel ``keys``."""
+    """Cut ``items`` into arrays of neighbours that are equal in the sorted, parallel ``keys``."""
     is_last = F.transform(keys, lambda key, i: F.when(~key.eqNullSafe(F.get(keys, i + 1)), i + 1))
 
     def cut(ends: Column) -> Column:
@@ -39,4 +39,5 @@ def with_every_step(cells: Column, start: Column, end: Column, **fields: Column)
     """Sort structs of ``t`` and ``fields``, adding one for each ``t`` missing in ``start..end``."""
     missing = F.array_except(F.sequence(start, end), cells["t"])
     filler = [value.alias(name) for name, value in fields.items()]
-    return F.sort_array(F.concat(cells, F.transform(missing, lambda t: F.struct(t.alias("t"), *filler))))
+    added = F.transform(missing, lambda t: F.struct(t.alias("t"), *filler))
+    return F.sort_array(F.concat(cells, added))

@@ -18,7 +18,9 @@ from tallycast.models.simplex import best_mix
 from tallycast.operators.methods import ENSEMBLE
 from tallycast.operators.paths import residuals, to_rows
 
-MIX_TYPE = pa.struct({"weights": pa.list_(pa.float64()), "n_cases": pa.int64(), "mse": pa.float64()})
+MIX_TYPE = pa.struct(
+    {"weights": pa.list_(pa.float64()), "n_cases": pa.int64(), "mse": pa.float64()}
+)
 
 
 def _single_methods(paths: DataFrame, validation_end: date) -> DataFrame:

@@ -116,7 +116,8 @@ def apply_per_group(
             stacked = batch.drop_columns("members").take(np.repeat(np.arange(len(sizes)), sizes))
             for column in arrow_results:
                 values = np.concatenate([table[column.name] for table in filled])
-                stacked = stacked.append_column(column, pa.array(values, from_pandas=True).cast(column.type))
+                array = pa.array(values, from_pandas=True).cast(column.type)
+                stacked = stacked.append_column(column, array)
             yield stacked
 
     return pack(rows, keys, fields, "members").mapInArrow(run_batches, schema)

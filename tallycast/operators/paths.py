@@ -1,6 +1,6 @@
 """Path tables: one row per node and horizon, with its forecasts over time in ``points``.
 
-``points`` is a struct of parallel arrays, sorted by period: ``period``, ``actual``, ``forecast`` and
+``points`` is a struct of parallel arrays in time order: ``period``, ``actual``, ``forecast`` and
 whatever a step adds. Errors, weights and intervals look only along a path, so in this shape they
 need no window and no shuffle, and plain arrays move through Spark and Arrow as blocks of bytes.
 """
@@ -29,7 +29,8 @@ def as_points(rows: Column, fields: Sequence[str]) -> Column:
 def to_paths(forecasts: DataFrame, fields: Sequence[str] = POINT) -> DataFrame:
     """Pack rows that are unique by node, horizon and period. ``fields`` starts with the period."""
     packed = pack(forecasts, [*NODE, "horizon"], fields, "points")
-    return packed.withColumns({"points": as_points(F.col("points"), fields), "node_level": node_level()})
+    points = as_points(F.col("points"), fields)
+    return packed.withColumns({"points": points, "node_level": node_level()})
 
 
 def to_rows(paths: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def with_point_fields(paths: DataFrame, **arrays: Column) -> DataFrame:
 
 def residuals() -> Column:
     """Actual minus forecast at each point of a path; null where either is missing."""
-    return F.zip_with("points.actual", "points.forecast", lambda actual, forecast: actual - forecast)
+    return F.zip_with("points.actual", "points.forecast", lambda actual, made: actual - made)
 
 
 def with_error_history(paths: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tallycast.functions.keys import NODE, ancestor_labels
 from tallycast.operators.hierarchy import is_bottom
 from tallycast.operators.paths import to_rows
 from tallycast.relational import SALTS, pack
-from tallycast.session import checkpoint
+from tallycast.session import checkpoint, checkpoint_step
 
 TOLERANCE = 1e-12
 MAX_STEPS = 5000
@@ -30,12 +30,12 @@ def solve_iteratively(paths: DataFrame) -> DataFrame:
     state = checkpoint(_initial_state(points.where(~is_bottom()), candidates))
     edges = checkpoint(_to_members(candidates, state).drop("forecast"))
 
-    for _ in range(MAX_STEPS):
-        state = checkpoint(_with_image(state, edges))
-        steps = checkpoint(_step_sizes(state))
-        if steps.where(~F.col("converged")).isEmpty():
+    for step in range(MAX_STEPS):
+        state = checkpoint_step(_with_image(state, edges), step)
+        sizes = checkpoint(_step_sizes(state))
+        if sizes.where(~F.col("converged")).isEmpty():
             break
-        state = _advance(state, steps)
+        state = _advance(state, sizes)
     else:
         raise RuntimeError(f"reconciliation did not converge in {MAX_STEPS} steps")
 
@@ -58,7 +58,8 @@ def _covering_totals(bottom: DataFrame) -> DataFrame:
     totals = F.array(*(F.struct(*ancestor_labels(kept)) for kept in patterns))
     return bottom.select(
         *SYSTEM,
-        *(F.when(F.col("held"), 0.0).otherwise(F.col(c)).alias(c) for c in ("forecast", "variance")),
+        F.when(F.col("held"), 0.0).otherwise(F.col("forecast")).alias("forecast"),
+        F.when(F.col("held"), 0.0).otherwise(F.col("variance")).alias("variance"),
         F.struct(*NODE).alias("bottom"),
         F.pmod(F.hash(*NODE), F.lit(SALTS)).alias("salt"),
         F.explode(totals).alias("total"),
@@ -122,7 +123,7 @@ def _step_sizes(state: DataFrame) -> DataFrame:
     )
 
 
-def _advance(state: DataFrame, steps: DataFrame) -> DataFrame:
+def _advance(state: DataFrame, sizes: DataFrame) -> DataFrame:
     alpha, direction = F.col("alpha"), F.col("direction")
     residual = F.col("residual") - alpha * F.col("image")
     moved = {
@@ -131,5 +132,5 @@ def _advance(state: DataFrame, steps: DataFrame) -> DataFrame:
         "direction": residual / F.col("diagonal") + F.col("beta") * direction,
     }
     # There is one row of step sizes per horizon and period.
-    joined = state.join(F.broadcast(steps), list(SYSTEM))
+    joined = state.join(F.broadcast(sizes), list(SYSTEM))
     return joined.withColumns(moved).drop("image", "converged", "alpha", "beta")

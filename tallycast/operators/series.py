@@ -65,7 +65,8 @@ def build_series(observations: DataFrame, config: ForecastConfig) -> DataFrame:
         return config.input_frequency.shift(F.lit(PERIOD_ZERO), t)
 
     def by_feature(wanted: Column, values: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(wanted, F.struct("feature", values.alias("values")))))
+        track = F.struct("feature", values.alias("values"))
+        return F.sort_array(F.collect_list(F.when(wanted, track)))
 
     return (
         _lay_out(_tracks(observations, config), config)
@@ -99,7 +100,7 @@ def _tracks(observations: DataFrame, config: ForecastConfig) -> DataFrame:
 
 
 def _lay_out(tracks: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Give each track ``values`` from ``start`` to ``end``: the target's span, or the calendar's."""
+    """Give each track ``values`` from ``start`` to ``end``: the target's or the calendar's span."""
     start, end = F.col("start"), F.col("end")
     sets_span = is_event(config) | (F.col("feature") == config.target)
     alike = Window.partitionBy("series_id", is_event(config))

@@ -80,4 +80,5 @@ def run_base_forecasts(
     With ``preferred_only``, just each series' ensemble, or else its best method, is stored.
     """
     models = save_models(observations, store, run, config, methods)
-    return store_results(models, forecast_rows(models, run, config, preferred_only), store, run.name)
+    rows = forecast_rows(models, run, config, preferred_only)
+    return store_results(models, rows, store, run.name)

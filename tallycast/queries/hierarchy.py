@@ -52,7 +52,8 @@ def aggregate_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_coherence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each total's own forecast beside the sum of its members' forecasts."""
     return evaluation.coherence_gaps(to_rows(checkpoint(_paths(spark, data_dir)))).select(
-        *NODE, "node_level", "period", "horizon", "forecast", "bottom_up", "n_members", "is_coherent"
+        *(*NODE, "node_level", "period", "horizon"),
+        *("forecast", "bottom_up", "n_members", "is_coherent"),
     )
 
 
@@ -120,7 +121,7 @@ def reconciliation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fiscal_quarter_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per node and fiscal quarter, from actuals or coherent forecasts, and a year before."""
+    """Revenue per node and fiscal quarter from actuals or coherent forecasts, and a year before."""
     reconciled = to_rows(solve.reconcile(coherent.weigh(_paths(spark, data_dir))))
     return reports.quarter_outlook(reconciled, MONTHLY).select(
         *(*NODE, "node_level", "quarter_start", "fiscal_quarter", "amount", "forecast_amount"),

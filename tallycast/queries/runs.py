@@ -84,7 +84,8 @@ def quarterly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_artifact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save every series' models, and list them as they are read back."""
-    models = save_models(read_table(spark, data_dir, "observations"), new_store(spark), RUN, MONTHLY)
+    observations = read_table(spark, data_dir, "observations")
+    models = save_models(observations, new_store(spark), RUN, MONTHLY)
     return describe_models(models).select(
         *("series_id", "method", "route"),
         F.lit(RUN.name).alias("run_name"),

@@ -1,5 +1,6 @@
 -- uses: hierarchy_membership
-SELECT series_id, if(len(string_split(series_id, '||')) = 3, 'unlisted_pattern', 'bad_key') AS problem
+SELECT series_id,
+       if(len(string_split(series_id, '||')) = 3, 'unlisted_pattern', 'bad_key') AS problem
 FROM hierarchy_nodes WHERE node_level IS NULL
 UNION ALL
 SELECT series_id, 'no_members' FROM hierarchy_nodes

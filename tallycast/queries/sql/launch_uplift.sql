@@ -1,7 +1,9 @@
 -- uses: panel_targets, event_calendar, hierarchy_nodes
 WITH events AS (
   SELECT series_id, product, feature, e.period AS launch, avg(t.value) AS baseline
-  FROM event_calendar e JOIN hierarchy_nodes USING (series_id) JOIN panel_targets t USING (series_id)
+  FROM event_calendar e
+  JOIN hierarchy_nodes USING (series_id)
+  JOIN panel_targets t USING (series_id)
   WHERE node_level = 4 AND e.value > 0 AND date_diff('month', t.period, e.period) BETWEEN 7 AND 18
   GROUP BY ALL
   HAVING count(*) = 12 AND baseline >= 1

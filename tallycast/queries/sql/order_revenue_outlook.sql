@@ -23,14 +23,17 @@ WITH sales AS (
 ), months AS (
   SELECT *, if(period <= origin, coalesce(revenue, 0), NULL) AS actual
   FROM (
-    SELECT *, unnest(generate_series(first_month, origin + INTERVAL 1 YEAR, INTERVAL 1 MONTH))::DATE AS period
+    SELECT *, unnest(generate_series(first_month, origin + INTERVAL 1 YEAR, INTERVAL 1 MONTH))::DATE
+              AS period
     FROM nodes
   )
   LEFT JOIN sums USING (node_level, product, line, region, period)
 )
 SELECT node_level, product, line, region, period,
-       strftime(period + INTERVAL 6 MONTH, 'FY%y-Q') || quarter(period + INTERVAL 6 MONTH) AS fiscal_quarter,
+       strftime(period + INTERVAL 6 MONTH, 'FY%y-Q') || quarter(period + INTERVAL 6 MONTH)
+         AS fiscal_quarter,
        actual, if(period > origin, date_diff('month', origin, period), NULL)::INT AS horizon,
        CASE WHEN period > origin THEN avg(actual) FILTER (period > origin - INTERVAL 3 MONTH)
-                                      OVER (PARTITION BY node_level, product, line, region) END AS forecast
+                                      OVER (PARTITION BY node_level, product, line, region)
+       END AS forecast
 FROM months

@@ -1,7 +1,9 @@
 -- uses: series_screening, final_attempts
-SELECT unnest(['read', 'with_target', 'not_singleton', 'kept', 'succeeded', 'failed', 'pending']) AS stage,
+SELECT unnest(['read', 'with_target', 'not_singleton', 'kept',
+               'succeeded', 'failed', 'pending']) AS stage,
        unnest([count(*), count(*) FILTER (verdict <> 'no_target'),
-               count(*) FILTER (verdict IN ('zero_sum', 'kept')), count(*) FILTER (verdict = 'kept'),
+               count(*) FILTER (verdict IN ('zero_sum', 'kept')),
+               count(*) FILTER (verdict = 'kept'),
                count(*) FILTER (verdict = 'kept' AND NOT failed),
                count(*) FILTER (verdict = 'kept' AND failed),
                count(*) FILTER (verdict = 'kept' AND failed IS NULL)]) AS n_series

@@ -2,7 +2,8 @@
 WITH targets AS (
   SELECT * FROM current_observations WHERE feature = 'Sell-Thru'
 ), axis AS (
-  SELECT series_id, unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH))::DATE AS period
+  SELECT series_id,
+         unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH))::DATE AS period
   FROM targets GROUP BY series_id
 ), months AS (
   SELECT series_id, period, value, count(value) OVER w AS stretch,

@@ -12,7 +12,8 @@ WITH past AS (
   SELECT w.series_id, w.period, list_sort(list(DISTINCT w.feature)) AS events,
          list(value ORDER BY w.feature, later) AS leads
   FROM wanted w
-  LEFT JOIN event_calendar c ON c.series_id = w.series_id AND c.feature = w.feature AND c.period = later
+  LEFT JOIN event_calendar c
+    ON c.series_id = w.series_id AND c.feature = w.feature AND c.period = later
   GROUP BY w.series_id, w.period
 )
 SELECT series_id, origin, horizon, period, actual, split, features, lags,

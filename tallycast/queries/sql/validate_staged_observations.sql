@@ -1,9 +1,9 @@
 WITH typed AS (
   SELECT DISTINCT staged_id, domain, hierarchy AS series_id, feature,
          trim(date_index, ' ') AS date_text, trim(value, ' ') AS value_text,
-         CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND date_text >= '0001'
+         CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2}') AND date_text >= '0001'
               THEN try_cast(date_text AS DATE) END AS period,
-         CASE WHEN regexp_full_match(value_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         CASE WHEN regexp_full_match(value_text, '[+-]?(\d+[.]?\d*|[.]\d+)([eE][+-]?\d+)?')
                AND isfinite(try_cast(value_text AS DOUBLE))
               THEN try_cast(value_text AS DOUBLE) END AS amount
   FROM staged_observations

@@ -19,5 +19,7 @@ WITH cells AS (
 SELECT series_id, feature, monday AS period,
        row_number() OVER (PARTITION BY series_id, feature ORDER BY monday)::INT AS position,
        coalesce(amount, 0) AS value
-FROM (SELECT *, unnest(generate_series(first_week, last_week, INTERVAL 7 DAY))::DATE AS monday FROM kept)
+FROM (
+  SELECT *, unnest(generate_series(first_week, last_week, INTERVAL 7 DAY))::DATE AS monday FROM kept
+)
 LEFT JOIN cells USING (series_id, feature, monday)

@@ -1,6 +1,7 @@
 -- uses: select_preferred_method
 SELECT region,
-       row_number() OVER (PARTITION BY region ORDER BY abs_error DESC, product, line)::INT AS position,
+       row_number() OVER (
+         PARTITION BY region ORDER BY abs_error DESC, product, line)::INT AS position,
        product, line, abs_error,
        abs_error / nullif(sum(abs_error) OVER (PARTITION BY region), 0) AS error_share
 FROM (

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STEPS_PER_TABLE = 6
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,3 +55,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that losing an executor loses nothing."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_step(rows: DataFrame, step: int) -> DataFrame:
+    """``checkpoint`` for the state of a loop.
+
+    A checkpoint keeps the size estimate of its plan, and a join squares that number at every step
+    until planning takes longer than the work. Now and then a written table brings it back down.
+    """
+    if (step + 1) % STEPS_PER_TABLE:
+        return checkpoint(rows)
+    folder = new_work_folder(rows.sparkSession, "state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -40,6 +40,11 @@ SCHEMAS = {
 }
 
 
+def escape_glob(path: str) -> str:
+    """Make a path match only itself where Spark expects a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema.
 
@@ -68,9 +73,8 @@ def stream_table(
 ) -> DataFrame:
     """Follow a table as a stream with its declared schema; new files are new rows."""
     # The file source takes a plain path for a folder; a pattern matches a single file as well.
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files_per_batch)
-        .parquet(f"{literal_folder}/{{{name}.parquet}}")
+        .parquet(f"{escape_glob(folder)}/{{{name}.parquet}}")
     )

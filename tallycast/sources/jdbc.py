@@ -36,7 +36,7 @@ class Database:
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside the Spark process, for trying things out in local mode."""
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"executors cannot share an embedded database; set {SETTING_PREFIX}.url")
+            raise RuntimeError(f"a cluster needs a database server; set {SETTING_PREFIX}.url")
         folder = urlparse(new_work_folder(spark, "database"))
         storage = "directory" if folder.scheme in ("", "file") else "memory"
         # Derby inserts into a table one row at a time, so more connections would only queue up.

@@ -1,8 +1,8 @@
 """Parquet result tables whose writes appear whole or not at all, and can safely be repeated.
 
-A write goes to a hidden folder and is then renamed into place. This needs what Structured
-Streaming's checkpoints need too: a file system with atomic renames, and one writer per table.
-Nothing is ever deleted or overwritten.
+Every write goes to a folder of its own and counts only once Spark has put its ``_SUCCESS`` marker
+there. Nothing is ever renamed, overwritten or deleted, so this works on object stores too. A table
+must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.relational import latest_per_key
+from tallycast.sources.inputs import escape_glob
 
 
 class AppendTable:
-    """An append-only table made of named parts, stored as ``<folder>/<label>=<part>``.
+    """An append-only table of named parts, stored as ``<folder>/<label>=<part>/write=<id>``.
 
     Any Parquet reader sees an ordinary partitioned table.
     """
@@ -27,25 +28,17 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, label: str = "run"):
         self.spark = spark
         self.folder = folder
-        self._prefix = f"{label}="
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.label = label
 
     def parts(self) -> list[str]:
         """The names of the finished parts, sorted."""
-        folder = self._path(self.folder)
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else ()
-        names = sorted(entry.getPath().getName() for entry in entries)
-        return [name.removeprefix(self._prefix) for name in names if name.startswith(self._prefix)]
+        return sorted(self._finished())
 
     def append(self, part: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a part, unless it is already there, and return the stored part."""
-        target = self._path(self._location(part))
-        if not self._files.exists(target):
-            staging = f"{self.folder}/_staging/{uuid.uuid4().hex}"
-            rows.write.parquet(staging)
-            if not self._files.rename(self._path(staging), target):
-                raise OSError(f"could not move {staging} to {self._location(part)}")
+        if part not in self._finished():
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(f"{self.folder}/{self.label}={part}/write={uuid.uuid4()}")
         return self.read([part], rows.schema)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,16 +54,22 @@ class AppendTable:
         self, parts: Sequence[str] | None = None, schema: StructType | str | None = None
     ) -> DataFrame:
         """Read some parts, or all. A table without parts needs ``schema`` and reads as empty."""
-        parts = self.parts() if parts is None else parts
-        if not parts:
+        finished = self._finished()
+        locations = [finished[part] for part in (finished if parts is None else parts)]
+        if not locations:
             if schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.folder}")
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*map(self._location, parts))
-
-    def _location(self, part: str) -> str:
-        return f"{self.folder}/{self._prefix}{part}"
+        return reader.parquet(*map(escape_glob, locations))
+
+    def _finished(self) -> dict[str, str]:
+        """Where the successful write of each part is."""
+        pattern = f"{escape_glob(self.folder)}/{self.label}=*/write=*/_SUCCESS"
+        markers = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        writes = (status.getPath().getParent().toString() for status in files.globStatus(markers))
+        return {write.split("/")[-2].partition("=")[2]: write for write in writes}
 
 
 class KeyedTable:

@@ -41,7 +41,8 @@ def assert_same_rows(
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
-        _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name, atol)
+        found, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()
+        _assert_same_values(found, wanted, name, atol)
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
@@ -58,7 +59,7 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, atol: f
         _assert_same_values(actual.flatten(), expected.flatten(), name, atol)
         return
     assert actual.type == expected.type, name
-    found, wanted = (array.drop_null().to_numpy(zero_copy_only=False) for array in (actual, expected))
+    found, wanted = np.asarray(actual.drop_null()), np.asarray(expected.drop_null())
     if pa.types.is_floating(actual.type):
         np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=atol, err_msg=name)
     else:

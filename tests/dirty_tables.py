@@ -44,7 +44,7 @@ def write_dirty_tables(folder: Path, seed: int = 0) -> None:
         "value_corrections": _corrections(rng),
         "stored_forecasts": _stored(rng, nodes[:25]),
         "series_outcomes": _outcomes(rng, ids),
-        "forecast_runs": [(7, RUN_TIMES[0], RUN_TIMES[1]), (9, RUN_TIMES[2], None), (8, RUN_TIMES[2], None)],
+        "forecast_runs": [(7, *RUN_TIMES[:2]), (9, RUN_TIMES[2], None), (8, RUN_TIMES[2], None)],
         **_orders(rng),
     }
     for name, rows in tables.items():
@@ -68,7 +68,8 @@ def _observations(rng: random.Random, ids: list[str], period, last: int) -> list
     features = ("Sell-Thru", "Covid", "Ünits", "prelaunch", "sell-thru", "Launch A", "RivalLaunch")
     rows = []
     for series_id in ids:
-        length, end = rng.choice((1, 2, 4, 12, 13, 24, 25, 71, 72, last)), last - rng.choice((0, 0, 7))
+        length = rng.choice((1, 2, 4, 12, 13, 24, 25, 71, 72, last))
+        end = last - rng.choice((0, 0, 7))
         for feature in features:
             if rng.random() < (0.08 if feature == "Sell-Thru" else 0.5):
                 continue
@@ -80,7 +81,8 @@ def _observations(rng: random.Random, ids: list[str], period, last: int) -> list
                     keys = (series_id, _sometimes(rng, "devices", ("Devices",)), day, feature)
                     delay = timedelta(rng.choice((20, 58, 62)))
                     loaded_at = datetime.combine(period(t), datetime.min.time()) + delay
-                    rows.append((*(_sometimes(rng, key, share=0.01) for key in keys), value, loaded_at))
+                    keys = (_sometimes(rng, key, share=0.01) for key in keys)
+                    rows.append((*keys, value, loaded_at))
     for t, value in enumerate((5.0, -5.0)):
         rows.append(("cancels||out||North", "devices", period(t), "Sell-Thru", value, RUN_TIMES[0]))
     return _with_copies(rng, rows)
@@ -161,7 +163,8 @@ def _orders(rng: random.Random) -> dict[str, list[tuple]]:
     def key(count: int) -> int | None:
         return _sometimes(rng, rng.randrange(count + 1))
 
-    days = [datetime(1999, rng.choice((1, 2, 5, 6, 7, 10)), rng.randint(1, 28), 23) for _ in range(60)]
+    months = (1, 2, 5, 6, 7, 10)
+    days = [datetime(1999, rng.choice(months), rng.randint(1, 28), 23) for _ in range(60)]
     lines = [(rng.randrange(61), key(12), _amount(rng), _sometimes(rng, 0.25)) for _ in range(300)]
     return {
         "lineitem": _with_copies(rng, lines),

@@ -29,7 +29,8 @@ def test_a_query_can_be_written_out(spark, tmp_path, dirty_dir):
 
 
 def test_a_quarterly_cycle_from_database_to_database(spark, tmp_path, database):
-    rows = readings("A||A1||E", [1.0] * 6, "Units") + readings("Total||Total||Total", [3.0] * 6, "Units")
+    rows = readings("A||A1||E", [1.0] * 6, "Units")
+    rows += readings("Total||Total||Total", [3.0] * 6, "Units")
     database.append("sales", frame(spark, "observations", rows))
     options = "--frequency 4 --source-frequency 12 --horizons 2 --target Units --as-of 2014-08-01"
     source = ["--input-query", "SELECT * FROM sales"]
@@ -41,7 +42,8 @@ def test_a_quarterly_cycle_from_database_to_database(spark, tmp_path, database):
         # No error is known at this horizon, so the squared forecasts 9 and 81 are the variances.
         ("2014-Q4", 2, pytest.approx(3 + 6 * 9 / 90)),
     ]
-    assert tuples(spark.read.parquet(f"{tmp_path}/models"), "last_period") == [(date(2014, 4, 1),)] * 2
+    models = spark.read.parquet(f"{tmp_path}/models")
+    assert tuples(models, "last_period") == [(date(2014, 4, 1),)] * 2
 
 
 def test_database_options_need_a_database(spark, tmp_path):

@@ -65,7 +65,8 @@ def test_finalize_forecasts(spark, sample_dir, coherent):
 
 def test_reconcile_all_levels(spark, sample_dir, all_levels):
     result = hierarchy.reconcile_all_levels(spark, sample_dir).toPandas()
-    assert_close(result, all_levels, ["node_level", "n_members", "forecast", "base_forecast", "actual"])
+    columns = ["node_level", "n_members", "forecast", "base_forecast", "actual"]
+    assert_close(result, all_levels, columns)
     joined = result["product"] + "_" + result.line + "_" + result.region
     labels = ["Total_Total", result["product"] + "_All", "All_" + result.line, joined, joined]
     assert (result.label == np.choose(result.node_level, labels)).all()
@@ -129,7 +130,7 @@ def test_reconciliation_backtest(spark, sample_dir, preferred):
     assert_close(result, expected, ["actual", "forecast"])
 
 
-def test_reconcile_nonnegative_meets_the_conditions_for_an_optimum(spark, sample_dir, base, coherent):
+def test_the_nonnegative_forecasts_are_an_optimum(spark, sample_dir, base, coherent):
     result = hierarchy.reconcile_nonnegative(spark, sample_dir).toPandas()
     assert_close(result, coherent, ["base_forecast"])
     assert coherent.forecast.min() < 0 and result.forecast.min() == 0

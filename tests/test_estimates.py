@@ -45,7 +45,8 @@ def test_fitted_weights_attain_the_least_error(spark, request, tables):
         assert set(mix.n_cases) == {len(cases)}
         assert mix.weight.min() >= 0 and mix.weight.sum() == pytest.approx(1, abs=1e-12)
         attained = np.mean((errors @ mix.weight) ** 2)
-        assert [*set(mix.mse), attained] == pytest.approx([least_mse(errors)] * 2, rel=1e-8, abs=1e-7)
+        least = pytest.approx(least_mse(errors), rel=1e-8, abs=1e-7)
+        assert [*set(mix.mse), attained] == [least, least]
     assert not found
 
 

@@ -14,8 +14,8 @@ from tallycast.models.backtest import Backtest, History
 from tallycast.models.simplex import best_mix
 from tests.builders import CONFIG, seasonal_sales
 
-every_kernel = pytest.mark.parametrize("kernel", [arima, ets, stl, regression], ids=lambda k: k.__name__)
-seasonal_kernels = pytest.mark.parametrize("kernel", [arima, ets, stl], ids=lambda k: k.__name__)
+every_kernel = pytest.mark.parametrize("kernel", [arima, ets, stl, regression])
+seasonal_kernels = pytest.mark.parametrize("kernel", [arima, ets, stl])
 examples = settings(max_examples=40, deadline=None, derandomize=True, database=None)
 amounts = st.integers(-(10**10), 10**10).map(lambda cents: cents / 100) | st.just(0.0)
 
@@ -101,7 +101,8 @@ def test_arima_recovers_the_airline_model():
     changes = np.convolve(shocks, np.convolve([1, -0.55], [1, *[0] * 11, -0.5]), "valid")
     values = changes.cumsum().reshape(-1, 12).cumsum(axis=0).ravel()
     params = run(arima, values)[0]["params"]
-    assert [params[name][0] for name in ("d", "ma", "seasonal_d", "seasonal_ma")] == [1, -0.55, 1, -0.5]
+    found = [params[name][0] for name in ("d", "ma", "seasonal_d", "seasonal_ma")]
+    assert found == [1, -0.55, 1, -0.5]
 
 
 def test_smoothing_chooses_its_form_from_the_data():
@@ -166,4 +167,5 @@ def test_the_best_mix_is_as_good_as_that_of_any_subset(seed, n_cases, n_methods)
             rest = np.linalg.lstsq((np.array(subset) - subset[0])[1:].T, -subset[0])[0]
             mix = np.append(1 - rest.sum(), rest)
             if mix.min() >= 0:
-                assert np.sum((errors @ weights) ** 2) <= np.sum((mix @ subset) ** 2) * (1 + 1e-9) + 1e-18
+                loss = np.sum((mix @ subset) ** 2)
+                assert np.sum((errors @ weights) ** 2) <= loss * (1 + 1e-9) + 1e-18

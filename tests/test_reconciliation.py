@@ -117,7 +117,8 @@ def best_nonnegative(nodes: pd.DataFrame) -> pd.DataFrame:
     design, target = covers * scale[:, None], nodes.forecast.to_numpy() * scale
     n_bottom = is_bottom.sum()
     candidates = []
-    for free in (list(c) for size in range(n_bottom + 1) for c in combinations(range(n_bottom), size)):
+    subsets = (free for size in range(n_bottom + 1) for free in combinations(range(n_bottom), size))
+    for free in map(list, subsets):
         values = np.zeros(n_bottom)
         values[free] = np.linalg.lstsq(design[:, free], target)[0]
         if values.min() >= 0:
@@ -126,7 +127,9 @@ def best_nonnegative(nodes: pd.DataFrame) -> pd.DataFrame:
     return nodes[is_bottom].assign(forecast=best)
 
 
-def test_the_nonnegative_solution_is_the_optimum_and_not_a_clipped_one(spark):
+@pytest.mark.parametrize("full_exchanges", [solve.FULL_EXCHANGES, 0])
+def test_the_nonnegative_solution_is_optimal_not_just_clipped(spark, monkeypatch, full_exchanges):
+    monkeypatch.setattr(solve, "FULL_EXCHANGES", full_exchanges)
     base = ragged_hierarchy(5, (2, 2, 2))
     result = to_rows(solve.reconcile_nonnegative(as_paths(spark, base))).toPandas()
     expected = pd.concat(best_nonnegative(nodes) for _, nodes in base.groupby(SYSTEM))

@@ -31,6 +31,8 @@ ROUTE_METHODS = {
 }
 POINT = ["series_id", "period", "horizon"]
 MONTH = pd.DateOffset(months=1)
+WEEKLY_QUERIES = (runs.weekly_forecast_run, runs.weekly_forecast_cycle)
+QUARTERLY_QUERIES = (runs.quarterly_forecast_run, runs.quarterly_forecast_cycle)
 
 
 def series_methods(data_dir: str) -> pd.DataFrame:
@@ -52,7 +54,8 @@ class Cycle:
 
 @pytest.fixture(scope="module", params=["sample_dir", "dirty_dir"])
 def cycle(spark, request, tmp_path_factory) -> Cycle:
-    return Cycle(spark, request.getfixturevalue(request.param), str(tmp_path_factory.mktemp("runs")))
+    folder = str(tmp_path_factory.mktemp("runs"))
+    return Cycle(spark, request.getfixturevalue(request.param), folder)
 
 
 def test_every_series_gets_the_methods_of_its_route_from_its_last_25_origins(cycle):
@@ -75,7 +78,8 @@ def test_a_method_gives_the_same_forecasts_on_its_own(spark, cycle):
 def test_the_best_method_has_the_lowest_validation_error(cycle):
     routes = run_sql("route_series", cycle.data_dir).to_pandas(date_as_object=False)
     rows = cycle.points.query("method != 'ensembleCombo'").merge(routes, on="series_id")
-    is_validation = pd.to_datetime(rows.period).between(rows.validation_start, rows.test_start, "left")
+    period = pd.to_datetime(rows.period)
+    is_validation = period.between(rows.validation_start, rows.test_start, "left")
     rows["error"] = (rows.actual - rows.forecast).abs().where(is_validation)
     scores = rows.sort_values(POINT).groupby(["series_id", "method"], as_index=False).error.mean()
     best = scores.sort_values(["error", "method"]).drop_duplicates("series_id")
@@ -84,7 +88,8 @@ def test_the_best_method_has_the_lowest_validation_error(cycle):
 
 
 def test_the_ensemble_lies_between_its_members(cycle):
-    table = cycle.points.query("route == 'ml'").pivot(index=POINT, columns="method", values="forecast")
+    longest = cycle.points.query("route == 'ml'")
+    table = longest.pivot(index=POINT, columns="method", values="forecast")
     ensemble = table.pop("ensembleCombo")
     assert ensemble.between(table.min(axis=1), table.max(axis=1)).all()
 
@@ -92,7 +97,8 @@ def test_the_ensemble_lies_between_its_members(cycle):
 def test_the_published_forecasts_reconcile_those_that_the_run_stored(cycle):
     nodes = run_sql("hierarchy_nodes", cycle.data_dir).to_pandas().dropna(subset="node_level")
     points = cycle.points[cycle.points.series_id.isin(nodes.series_id)]
-    chosen = points[np.where(points.route == "ml", points.method == "ensembleCombo", points.is_best == 1)]
+    is_ensemble, is_best = points.method == "ensembleCombo", points.is_best == 1
+    chosen = points[np.where(points.route == "ml", is_ensemble, is_best)]
     expected = brute_force.reconcile(brute_force.with_variances(chosen))
     published = cycle.published[cycle.published.coverage == 0.95]
     assert_close(published, expected, ["actual", "forecast"], atol=1e-3)
@@ -143,12 +149,14 @@ def quarterly_targets(data_dir: str) -> pd.DataFrame:
 @pytest.mark.parametrize(
     ("query", "cycle_query", "read_targets", "year", "step", "long_from"),
     [
-        (runs.weekly_forecast_run, runs.weekly_forecast_cycle, weekly_targets, 52, pd.DateOffset(weeks=1), 105),
-        (runs.quarterly_forecast_run, runs.quarterly_forecast_cycle, quarterly_targets, 4, pd.DateOffset(months=3), 24),
+        (*WEEKLY_QUERIES, weekly_targets, 52, pd.DateOffset(weeks=1), 105),
+        (*QUARTERLY_QUERIES, quarterly_targets, 4, pd.DateOffset(months=3), 24),
     ],
     ids=["weekly", "quarterly"],
 )
-def test_other_frequencies(spark, sample_dir, query, cycle_query, read_targets, year, step, long_from):
+def test_other_frequencies(
+    spark, sample_dir, query, cycle_query, read_targets, year, step, long_from
+):
     targets = read_targets(sample_dir).sort_values("period")[["series_id", "period", "value"]]
     n = targets.groupby("series_id").value.transform("size")
     route = np.select([n <= year, n <= 2 * year, n < 6 * year], ["avg", "tsnostl", "tsall"], "ml")
@@ -197,7 +205,7 @@ def observations(spark):
     return observations_of(spark, sound | {"bad": -seasonal_sales(80, seed=1)})
 
 
-def test_a_failing_series_fails_alone_and_keeps_its_models(spark, tmp_path, observations, picky_methods):
+def test_a_failing_series_fails_alone_and_is_saved(spark, tmp_path, observations, picky_methods):
     store = RunStore(spark, str(tmp_path))
     base = run_base_forecasts(observations, store, RUN, CONFIG, picky_methods)
     assert tuples(base.select("series_id").distinct()) == [("a",), ("b",), ("c",)]
@@ -205,7 +213,8 @@ def test_a_failing_series_fails_alone_and_keeps_its_models(spark, tmp_path, obse
         ("bad", "ml", "FitModel", "picky: ValueError: negative sales")
     ]
     models = describe_models(store.models.read()).where("series_id = 'bad'")
-    assert tuples(models, "method", "failed") == [("ensembleCombo", True), ("ets", False), ("picky", True)]
+    failed = dict(tuples(models, "method", "failed"))
+    assert failed == {"ets": False, "picky": True, "ensembleCombo": True}
 
     only_bad = observations.where("series_id = 'bad'")
     later = Run(datetime(2021, 9, 15, 8, 30, 5))
@@ -227,7 +236,9 @@ def test_a_cycle_can_be_repeated_and_ignores_earlier_runs(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/published").count() == 12
 
 
-def test_restarts_neither_lose_nor_repeat_rows(spark, tmp_path, monkeypatch, observations, picky_methods):
+def test_restarts_neither_lose_nor_repeat_rows(
+    spark, tmp_path, monkeypatch, observations, picky_methods
+):
     def attempt(series_id: str, run_id: int, minute: int, failed: bool) -> tuple:
         return (series_id, run_id, datetime(2021, 8, 15, 0, minute), failed, "ml", None, None, None)
 

@@ -1,4 +1,4 @@
-"""What keeps the jobs sound on large and skewed data: the shape of plans, and the fallback paths."""
+"""What keeps the jobs sound on large and skewed data: plan shapes, and the fallback paths."""
 
 import re
 from statistics import median
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallycast import relational
 from tallycast.operators.observations import resolve_cells
 from tallycast.queries.catalog import all_queries
+from tallycast.session import STEPS_PER_TABLE, checkpoint_step
 from tests.builders import month
 from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 
@@ -75,6 +76,14 @@ def test_a_much_restated_series_is_reduced_before_it_is_packed(skewed):
     assert thinned.count() == 30_001 - 10_400
 
 
+def test_size_estimates_do_not_explode_in_a_loop(spark):
+    state = spark.range(10).select((F.col("id") + 1).alias("key"))
+    for step in range(STEPS_PER_TABLE):
+        state = checkpoint_step(state.join(state, "key"), step)
+    assert state.count() == 10
+    assert int(state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 10**5
+
+
 @pytest.mark.parametrize(
     ("name", "listed_groups"),
     [("prepare_panel", 1000), ("latest_forecasts", 1000), ("rerun_changes", 1), ("best_method", 1)],

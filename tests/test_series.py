@@ -43,7 +43,8 @@ def test_screening_trims_fills_counts_and_keeps_every_calendar(observations):
         ("single_wide", month(0), [5]),
         ("zero_target", month(0), [0, 0]),
     ]
-    assert tuples(prepared.calendar, "period", "value") == [(month(6), 1), (month(7), None), (month(8), 0)]
+    calendar = tuples(prepared.calendar, "period", "value")
+    assert calendar == [(month(6), 1), (month(7), None), (month(8), 0)]
 
 
 def test_screening_by_the_target_alone_and_another_fill_value(observations):
@@ -53,7 +54,8 @@ def test_screening_by_the_target_alone_and_another_fill_value(observations):
 
 
 def test_features_as_columns(observations):
-    wide = feature_columns(prepare_series(observations, CONFIG), ["Units", "Price"], CONFIG.frequency)
+    series = prepare_series(observations, CONFIG)
+    wide = feature_columns(series, ["Units", "Price"], CONFIG.frequency)
     assert tuples(wide.where("period = '2014-02-01'")) == [
         ("gap", month(1), 2, None),
         ("zero_target", month(1), None, 1),
@@ -86,7 +88,8 @@ def test_the_regression_kernel_sees_the_rows_of_the_supervised_dataset(spark):
     leads = regression.lead_windows(history, 32, 6)
     number = {month(t): t for t in range(32)}
     for row in supervised_dataset(series, CONFIG).collect():
-        np.testing.assert_array_equal(np.array(row.lags, float), lags[:, number[row.origin]].ravel())
+        in_kernel = lags[:, number[row.origin]].ravel()
+        np.testing.assert_array_equal(np.array(row.lags, float), in_kernel)
         assert [lead or 0 for lead in row.leads] == leads[number[row.period]].tolist()
 
 
@@ -95,6 +98,7 @@ def test_interval_widths_use_only_the_errors_known_at_the_origin(spark):
     schema = """product string, line string, region string, horizon int, period date,
                 actual double, forecast double"""
     paths = to_paths(frame(spark, schema, rows))
-    found = tuples(with_intervals(paths, replace(CONFIG, min_errors=2)), "coverage", "period", "width")
+    intervals = with_intervals(paths, replace(CONFIG, min_errors=2))
+    found = tuples(intervals, "coverage", "period", "width")
     expected = [None, None, 3.6, 3.2, 5.2, None, None, 3.9, 3.8, 6.55]
     assert [width for _, _, width in found] == pytest.approx(expected)

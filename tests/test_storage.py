@@ -33,7 +33,8 @@ def test_an_append_is_all_or_nothing_and_happens_once(spark, tmp_path):
     assert table.parts() == ["one"]
     for _ in range(2):
         table.append("two", frame(spark, PAIRS, [("b", 2)]))
-    assert tuples(spark.read.parquet(str(tmp_path))) == [("a", 1, "one"), ("b", 2, "two")]
+    plain = spark.read.parquet(str(tmp_path))
+    assert tuples(plain, "key", "value", "run") == [("a", 1, "one"), ("b", 2, "two")]
 
 
 def test_upserts_follow_precedence_and_survive_compaction(spark, tmp_path):
@@ -94,9 +95,11 @@ def test_a_delivery_can_be_received_and_merged_twice(spark, tmp_path):
     table.replace(frame(spark, table.schema.toDDL(), [("a", month(0), "Units", 1.0, LOADED)]))
     for actions in ([("inserted",), ("updated",)], []):
         accepted, rejected = maintenance.receive_delivery(staged, str(tmp_path))
-        assert tuples(rejected, "raw_date", "raw_value", "reject_reason") == [("2014-02-30", " 1,5", "bad_date")]
+        quarantined = tuples(rejected, "raw_date", "raw_value", "reject_reason")
+        assert quarantined == [("2014-02-30", " 1,5", "bad_date")]
         assert tuples(maintenance.merge_delivery(table, accepted, CONFIG), "action") == actions
-        assert tuples(table.read(), "period", "value", "loaded_at") == [(month(0), 7, sent), (month(1), None, sent)]
+        cells = tuples(table.read(), "period", "value", "loaded_at")
+        assert cells == [(month(0), 7, sent), (month(1), None, sent)]
 
 
 def test_a_second_refresh_changes_no_stored_value(spark, tmp_path):
@@ -106,15 +109,18 @@ def test_a_second_refresh_changes_no_stored_value(spark, tmp_path):
     cells = [("A||E", month(t), value) for t, value in enumerate([1.5, 2.5, None])]
     targets = frame(spark, "series_id string, period date, value double", cells)
     once = maintenance.store_refreshed_actuals(forecasts, targets, str(tmp_path))
-    assert tuples(once, "actual", "status") == [(1.5, "restated"), (2.5, "filled"), (3, "unchanged")]
+    actuals = dict(tuples(once, "status", "actual"))
+    assert actuals == {"restated": 1.5, "filled": 2.5, "unchanged": 3}
     assert tuples(maintenance.store_refreshed_actuals(once, targets, str(tmp_path))) == tuples(once)
 
 
 def test_publishing_keeps_earlier_runs_and_does_not_repeat_them(spark, tmp_path, dirty_dir):
-    attempts, runs = (read_table(spark, dirty_dir, name) for name in ("series_outcomes", "forecast_runs"))
+    attempts = read_table(spark, dirty_dir, "series_outcomes")
+    runs = read_table(spark, dirty_dir, "forecast_runs")
     at_once = outcomes.publish_forecasts(attempts, runs, f"{tmp_path}/at_once")
     outcomes.publish_forecasts(attempts.where("run_id <= 8"), runs, f"{tmp_path}/stepwise")
-    stepwise = outcomes.publish_forecasts(attempts.where("run_id >= 8"), runs, f"{tmp_path}/stepwise")
+    later = attempts.where("run_id >= 8")
+    stepwise = outcomes.publish_forecasts(later, runs, f"{tmp_path}/stepwise")
     assert tuples(stepwise.groupBy("run_id").count()) == tuples(at_once.groupBy("run_id").count())
 
 
@@ -132,7 +138,8 @@ def test_the_database_keeps_values_and_runs_the_query(spark):
 
 
 def test_forecasts_that_reach_the_database_twice_are_read_once(spark, dirty_dir):
-    attempts, runs = (read_table(spark, dirty_dir, name) for name in ("series_outcomes", "forecast_runs"))
+    attempts = read_table(spark, dirty_dir, "series_outcomes")
+    runs = read_table(spark, dirty_dir, "forecast_runs")
     database = Database.embedded(spark)
     for _ in range(2):
         outcomes.export_forecasts(flatten_forecasts(attempts, runs), database, "base")

@@ -18,7 +18,9 @@ from tests.builders import CONFIG
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = {
-    "stream_observation_upsert": lambda spark, folder, _: CurrentObservations(spark, folder, CONFIG),
+    "stream_observation_upsert": lambda spark, folder, _: CurrentObservations(
+        spark, folder, CONFIG
+    ),
     "stream_level_totals": lambda spark, folder, _: LevelTotals(spark, folder, CONFIG),
     "stream_rolling_forecast": lambda spark, folder, _: RollingForecasts(spark, folder, CONFIG),
     "stream_interval_alerts": lambda spark, folder, data_dir: IntervalAlerts(

@@ -17,10 +17,12 @@ def test_the_first_error_ends_only_its_own_series(spark):
         series.results["total"] = series.values.sum()
 
     def describe(series):
-        series.results["last"] = "not a number" if series.series_id == "mistyped" else series.values[-1]
+        is_mistyped = series.series_id == "mistyped"
+        series.results["last"] = "not a number" if is_mistyped else series.values[-1]
 
     series = series_of(spark, {"good": [1, 2, 4], "negative": [-1, 5], "mistyped": [1, 1]})
-    rows = apply_guarded(series, {"Check": check, "Describe": describe}, "total double, last double")
+    steps = {"Check": check, "Describe": describe}
+    rows = apply_guarded(series, steps, "total double, last double")
     good, mistyped, negative = tuples(rows)
     assert good == ("good", False, None, None, 7, 4)
     assert negative == ("negative", True, "Check", "KeyError", None, None)
@@ -72,4 +74,5 @@ def test_bias_streaks(spark, dirty_dir):
         )
     )
     result = forecasting.apply_per_group(spark, dirty_dir).toPandas()
-    assert_close(result, expected, ["n_periods", "total_error"], [*keys, "first_period", "last_period"])
+    streak = [*keys, "first_period", "last_period"]
+    assert_close(result, expected, ["n_periods", "total_error"], streak)
