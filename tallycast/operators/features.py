@@ -15,7 +15,8 @@ def with_routes(series: DataFrame, config: ForecastConfig) -> DataFrame:
     """Add each series' ``route`` and the starts of its validation and test periods.
 
     The route follows from the length: 'avg' up to one year, 'tsnostl' up to two, 'tsall' below six
-    and 'ml' from there on. Validation and test each hold a fifth of the series, at most a year.
+    and 'ml' from there on. Validation and test each hold a fifth of the series, but at most a year
+    and at most half of the backtest, which would otherwise not reach the validation periods.
     """
     n, year = F.col("n_periods"), int(config.frequency)
     route = (
@@ -24,7 +25,8 @@ def with_routes(series: DataFrame, config: ForecastConfig) -> DataFrame:
         .when(n < 6 * year, "tsall")
         .otherwise("ml")
     )
-    held_out = F.nullif(F.least(F.lit(year), (n / 5).cast("int")), F.lit(0))
+    longest = min(year, (config.backtest_origins - 1) // 2)
+    held_out = F.nullif(F.least(F.lit(longest), (n / 5).cast("int")), F.lit(0))
     return series.withColumns(
         {
             "route": route,
@@ -70,7 +72,18 @@ def with_actuals(origins: DataFrame, config: ForecastConfig) -> DataFrame:
 
 def horizon_dataset(series: DataFrame, config: ForecastConfig) -> DataFrame:
     """The origins and horizons of every modelled series, each in its ``split``."""
-    return _label_splits(_training_origins(series, config), config)
+    modelled = with_routes(series, config).where(F.col("route") != "avg")
+    burn_in = F.least(F.lit(int(config.frequency)), (F.col("n_periods") / 3).cast("int"))
+    period = F.col("period")
+    split = (
+        F.when(period > F.col("last_period"), "future")
+        .when(period >= F.col("test_start"), "test")
+        .when(period >= F.col("validation_start"), "validation")
+        .otherwise("train")
+    )
+    return with_actuals(with_origins(modelled, burn_in, config), config).withColumns(
+        {"string_index": config.frequency.label(period), "split": split}
+    )
 
 
 def supervised_dataset(series: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -80,44 +93,28 @@ def supervised_dataset(series: DataFrame, config: ForecastConfig) -> DataFrame:
     ``leads`` holds, for each of ``events``, the values after the period being forecast.
     """
 
-    def around(tracks: str, index: Column, steps: range) -> Column:
-        def window(values: Column) -> Column:
-            return F.array(*(F.get(values, index + step) for step in steps))
+    def windows(tracks: str, indexes: Column, steps: range) -> Column:
+        """For each index, the values of all tracks at these steps from it."""
 
-        return F.flatten(F.transform(f"{tracks}.values", window))
+        def at(index: Column) -> Column:
+            def window(values: Column) -> Column:
+                return F.array(*(F.get(values, index + step) for step in steps))
 
-    known = F.col("known")
-    calendar_offset = config.frequency.between("calendar_start", "first_period")
-    origins = _training_origins(series, config).withColumns(
-        {
-            "features": F.col("features.feature"),
-            "lags": around("features", known - 1, range(0, -config.feature_lags, -1)),
-            "origin_in_calendar": calendar_offset + known - 1,
-        }
-    )
-    in_calendar = F.col("origin_in_calendar") + F.col("horizon")
-    return _label_splits(origins, config).withColumns(
-        {
-            "events": F.col("events.feature"),
-            "leads": around("events", in_calendar, range(1, config.event_leads + 1)),
-        }
-    )
-
-
-def _training_origins(series: DataFrame, config: ForecastConfig) -> DataFrame:
-    modelled = with_routes(series, config).where(F.col("route") != "avg")
-    burn_in = F.least(F.lit(int(config.frequency)), (F.col("n_periods") / 3).cast("int"))
-    return with_origins(modelled, burn_in, config)
+            return F.flatten(F.transform(f"{tracks}.values", window))
 
+        return F.transform(indexes, at)
 
-def _label_splits(origins: DataFrame, config: ForecastConfig) -> DataFrame:
-    period = F.col("period")
-    split = (
-        F.when(period > F.col("last_period"), "future")
-        .when(period >= F.col("test_start"), "test")
-        .when(period >= F.col("validation_start"), "validation")
-        .otherwise("train")
-    )
-    return with_actuals(origins, config).withColumns(
-        {"string_index": config.frequency.label(period), "split": split}
+    # Many rows share an origin or a period, so each window is cut once and then looked up.
+    n, known = F.col("n_periods"), F.col("known")
+    in_calendar = F.coalesce(config.frequency.between("calendar_start", "first_period"), F.lit(0))
+    origins = F.sequence(F.lit(0), n - 1)
+    periods = F.sequence(in_calendar, in_calendar + n + config.max_horizon - 1)
+    with_windows = series.withColumns(
+        {
+            "lags": windows("features", origins, range(0, -config.feature_lags, -1)),
+            "leads": windows("events", periods, range(1, config.event_leads + 1)),
+        }
+    ).withColumns({"features": F.col("features.feature"), "events": F.col("events.feature")})
+    return horizon_dataset(with_windows, config).withColumns(
+        {"lags": F.col("lags")[known - 1], "leads": F.col("leads")[known + F.col("horizon") - 1]}
     )

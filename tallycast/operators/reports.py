@@ -76,9 +76,9 @@ def quarter_outlook(reconciled: DataFrame, config: ForecastConfig) -> DataFrame:
 
 
 def launch_uplift(series: DataFrame, frequency: Frequency) -> DataFrame:
-    """Per product, event and ``offset`` from it, the target relative to its earlier baseline."""
+    """Per product, event and ``offset`` from it, the bottom series against their baseline."""
     keys = ["product", "feature", "offset"]
-    around = checkpoint(_around_launches(with_nodes(series).where(is_bottom()), frequency))
+    around = checkpoint(_around_launches(with_nodes(series), frequency))
     totals = around.groupBy(*keys).agg(
         F.count("*").alias("n_events"), (F.sum("value") / F.sum("baseline")).alias("uplift")
     )
@@ -92,8 +92,10 @@ def _around_launches(series: DataFrame, frequency: Frequency) -> DataFrame:
     has_baseline = (baseline_start >= 0) & (baseline_start + year <= F.col("n_periods"))
     baseline = array_sum(F.slice("values", baseline_start + 1, year)) / year
     offsets = F.sequence(F.lit(-LAUNCH_WINDOW), F.lit(LAUNCH_WINDOW))
+    # As a filter, this test would be pushed down to split the id of every raw observation.
+    events = F.when(is_bottom(), F.col("events"))
     return (
-        series.withColumn("event", F.explode_outer("events"))
+        series.withColumn("event", F.explode_outer(events))
         .select("*", F.posexplode("event.values").alias("index", "size"))
         .where(F.col("size") > 0)
         .withColumn("at", frequency.between("first_period", "calendar_start") + F.col("index"))

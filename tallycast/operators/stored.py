@@ -36,13 +36,13 @@ def _point_rows(stored: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(stored: DataFrame) -> DataFrame:
+def _summarise(stored: DataFrame, first_choice: str = ENSEMBLE) -> DataFrame:
     """One row per node, run and method: its size, its neighbouring runs, and if it is preferred."""
     method, start = F.col("method"), F.col("start_time")
     runs = Window.partitionBy(*NODE).orderBy("run_number")
     this_run = runs.rangeBetween(0, 0)
     preferred = F.coalesce(
-        F.max(F.when(method == ENSEMBLE, method)).over(this_run),
+        F.max(F.when(method == first_choice, method)).over(this_run),
         F.min(F.when(F.col("is_marked"), method)).over(this_run),
     )
     return checkpoint(
@@ -101,10 +101,11 @@ def latest_paths(stored: DataFrame, fields: Sequence[str] = AMOUNTS) -> DataFram
     return _read_paths(stored, _summarise(stored), is_latest, fields).drop("start_time")
 
 
-def preferred_paths(stored: DataFrame) -> DataFrame:
-    """``latest_paths`` of one method per node: the ensemble, or else the first one marked best."""
+def preferred_paths(stored: DataFrame, first_choice: str = ENSEMBLE) -> DataFrame:
+    """``latest_paths`` of one method per node: ``first_choice``, or else the first marked best."""
+    summary = _summarise(stored, first_choice)
     is_chosen = F.col("next_start_time").isNull() & F.col("is_preferred")
-    return _read_paths(stored, _summarise(stored), is_chosen, AMOUNTS).drop("start_time")
+    return _read_paths(stored, summary, is_chosen, AMOUNTS).drop("start_time")
 
 
 def period_bounds(paths: DataFrame) -> DataFrame:

@@ -104,6 +104,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # The id holds the partition in its upper bits and the row's index there in its lower 33.
     ranged = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition, index = F.shiftright("_id", 33).cast("int"), F.col("_id") % 2**33
+    # Only one count per partition is collected.
     sizes = dict(ranged.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     return ranged.withColumn("position", F.get(F.lit(list(starts)), partition) + index).drop("_id")

@@ -39,6 +39,8 @@ class Database:
             raise RuntimeError(f"a cluster needs a database server; set {SETTING_PREFIX}.url")
         folder = urlparse(new_work_folder(spark, "database"))
         storage = "directory" if folder.scheme in ("", "file") else "memory"
+        if storage == "directory":
+            spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
         # Derby inserts into a table one row at a time, so more connections would only queue up.
         return cls(f"jdbc:derby:{storage}:{folder.path};create=true", max_connections=2)
 

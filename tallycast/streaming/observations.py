@@ -59,6 +59,7 @@ class LevelTotals(StreamJob):
         bottom = with_nodes(target_cells(batch, self.config)).where(is_bottom())
         # Files sorted by period let later batches skip the periods that they do not touch.
         arrived = self.cells.upsert(bottom.sortWithinPartitions("period"))
+        # The calendar bounds this list, and as literals it reaches the Parquet reader.
         periods = [period for (period,) in arrived.select("period").distinct().collect()]
         touched = with_nodes(self.cells.read().where(F.col("period").isin(periods)))
         measures = [

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import Executor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.queries import sql
 from tallycast.sources.inputs import SCHEMAS
@@ -59,8 +61,19 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, atol: f
         _assert_same_values(actual.flatten(), expected.flatten(), name, atol)
         return
     assert actual.type == expected.type, name
+    if actual.equals(expected):
+        return
     found, wanted = np.asarray(actual.drop_null()), np.asarray(expected.drop_null())
     if pa.types.is_floating(actual.type):
         np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=atol, err_msg=name)
     else:
         np.testing.assert_array_equal(found, wanted, name)
+
+
+def start_queries(background: Executor, spark: SparkSession, data_dir: str, queries: Iterable):
+    """Start the queries, and return a function that waits for one's result as a pandas frame."""
+    running = {
+        query: background.submit(lambda query: query(spark, data_dir).toPandas(), query)
+        for query in queries
+    }
+    return lambda query: running[query].result()

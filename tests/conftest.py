@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,11 @@ import pytest
 from tallycast.session import get_spark
 from tests.dirty_tables import write_dirty_tables
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny jobs finish sooner than the optimising compiler would pay off.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:MetaspaceSize=1g "
+    "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +20,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs finish sooner than the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
@@ -29,6 +33,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def background(spark):
+    """Threads that let a module start its queries together; a small query keeps few cores busy."""
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""

@@ -11,13 +11,28 @@ RESTATED = [name for name in QUERIES if name in sql.names()]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
-@pytest.mark.parametrize("name", RESTATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name: str, data_dir: str) -> None:
     expected = run_sql(name, data_dir)
     assert expected.num_rows > 0
     result = QUERIES[name](spark, data_dir)
     assert_same_rows(result, expected)
     plan = physical_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, background, request) -> dict:
+    """The selected cases, all started at once."""
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    return {
+        (case["name"], case["tables"]): background.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir"])
+@pytest.mark.parametrize("name", RESTATED)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

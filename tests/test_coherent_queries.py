@@ -10,7 +10,22 @@ from tallycast.functions.keys import LEVELS
 from tallycast.queries import hierarchy
 from tests import brute_force
 from tests.brute_force import NODE, SYSTEM, assert_close
-from tests.comparison import run_sql
+from tests.comparison import run_sql, start_queries
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, background, sample_dir):
+    queries = (
+        hierarchy.coherent_forecasts,
+        hierarchy.finalize_forecasts,
+        hierarchy.reconcile_all_levels,
+        hierarchy.reconciliation_gain,
+        hierarchy.fiscal_quarter_outlook,
+        hierarchy.reconcile_crossed_levels,
+        hierarchy.reconciliation_backtest,
+        hierarchy.reconcile_nonnegative,
+    )
+    return start_queries(background, spark, sample_dir, queries)
 
 
 @pytest.fixture(scope="module")
@@ -44,16 +59,16 @@ def all_levels(base, coherent) -> pd.DataFrame:
     return sums.merge(own, how="left")
 
 
-def test_coherent_forecasts(spark, sample_dir, coherent):
-    result = hierarchy.coherent_forecasts(spark, sample_dir).toPandas()
+def test_coherent_forecasts(result_of, coherent):
+    result = result_of(hierarchy.coherent_forecasts)
     assert_close(result, coherent, ["actual", "forecast"])
     assert (coherent.forecast - coherent.base_forecast).abs().max() > 1000
     july = result[result.period == date(2020, 7, 1)]
     assert set(zip(july.numeric_index, july.fiscal_quarter)) == {(2020.5, "FY21-Q1")}
 
 
-def test_finalize_forecasts(spark, sample_dir, coherent):
-    result = hierarchy.finalize_forecasts(spark, sample_dir).toPandas()
+def test_finalize_forecasts(result_of, coherent):
+    result = result_of(hierarchy.finalize_forecasts)
     for coverage in (0.8, 0.95):
         assert_close(result[result.coverage == coverage], coherent, ["actual", "forecast"])
     brute_force.assert_intervals(result, NODE, pd.DateOffset(months=1))
@@ -63,8 +78,8 @@ def test_finalize_forecasts(spark, sample_dir, coherent):
     assert (result.string_index == result.period.map(lambda day: f"{day:%Y-%m}")).all()
 
 
-def test_reconcile_all_levels(spark, sample_dir, all_levels):
-    result = hierarchy.reconcile_all_levels(spark, sample_dir).toPandas()
+def test_reconcile_all_levels(result_of, all_levels):
+    result = result_of(hierarchy.reconcile_all_levels)
     columns = ["node_level", "n_members", "forecast", "base_forecast", "actual"]
     assert_close(result, all_levels, columns)
     joined = result["product"] + "_" + result.line + "_" + result.region
@@ -72,7 +87,7 @@ def test_reconcile_all_levels(spark, sample_dir, all_levels):
     assert (result.label == np.choose(result.node_level, labels)).all()
 
 
-def test_reconciliation_gain(spark, sample_dir, all_levels):
+def test_reconciliation_gain(result_of, all_levels):
     scored = all_levels.dropna(subset=["actual", "base_forecast"])
     expected = (
         scored.assign(
@@ -89,11 +104,11 @@ def test_reconciliation_gain(spark, sample_dir, all_levels):
         )
         .eval("mae_ratio = reconciled_mae / base_mae")
     )
-    result = hierarchy.reconciliation_gain(spark, sample_dir).toPandas()
+    result = result_of(hierarchy.reconciliation_gain)
     assert_close(result, expected, expected.columns[2:], ["node_level", "horizon"])
 
 
-def test_fiscal_quarter_outlook(spark, sample_dir, coherent):
+def test_fiscal_quarter_outlook(result_of, coherent):
     nearest = coherent.sort_values("horizon").drop_duplicates([*NODE, "period"])
     months = nearest.assign(
         quarter_start=pd.to_datetime(nearest.period).dt.to_period("Q").dt.start_time.dt.date,
@@ -111,27 +126,27 @@ def test_fiscal_quarter_outlook(spark, sample_dir, coherent):
         prior_year_amount=quarters.amount,
     )
     expected = quarters.merge(year_later, how="left")
-    result = hierarchy.fiscal_quarter_outlook(spark, sample_dir).toPandas()
+    result = result_of(hierarchy.fiscal_quarter_outlook)
     assert_close(result, expected, expected.columns[len(keys) :], keys)
 
 
-def test_reconcile_crossed_levels(spark, sample_dir, preferred):
+def test_reconcile_crossed_levels(result_of, preferred):
     labelled = preferred.dropna(subset=NODE)
     assert labelled.node_level.isna().any()
     crossed = brute_force.complete_periods(brute_force.with_variances(labelled))
-    result = hierarchy.reconcile_crossed_levels(spark, sample_dir).toPandas()
+    result = result_of(hierarchy.reconcile_crossed_levels)
     assert_close(result, brute_force.reconcile(crossed), ["base_forecast", "forecast"])
 
 
-def test_reconciliation_backtest(spark, sample_dir, preferred):
+def test_reconciliation_backtest(result_of, preferred):
     weighted = brute_force.with_past_variances(preferred.dropna(subset="node_level"))
     expected = brute_force.reconcile(brute_force.complete_periods(weighted))
-    result = hierarchy.reconciliation_backtest(spark, sample_dir).toPandas()
+    result = result_of(hierarchy.reconciliation_backtest)
     assert_close(result, expected, ["actual", "forecast"])
 
 
-def test_the_nonnegative_forecasts_are_an_optimum(spark, sample_dir, base, coherent):
-    result = hierarchy.reconcile_nonnegative(spark, sample_dir).toPandas()
+def test_the_nonnegative_forecasts_are_an_optimum(result_of, base, coherent):
+    result = result_of(hierarchy.reconcile_nonnegative)
     assert_close(result, coherent, ["base_forecast"])
     assert coherent.forecast.min() < 0 and result.forecast.min() == 0
 

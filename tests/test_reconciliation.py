@@ -85,7 +85,7 @@ def test_large_products_are_split_over_blocks_and_tiers(spark):
     is_large = base["product"].isin([T, "product_0", "product_1", "product_2"])
     base = base[is_large | base.line.isin([T, "line_0"])]
     paths = as_paths(spark, base)
-    solver = DirectSolver(paths, nodes_per_block=8, fan_in=3)
+    solver = DirectSolver.plan(paths, nodes_per_block=8, fan_in=3)
     assert solver.n_split == 3
     assert_close(reconciled(paths, solver), brute_force.reconcile(base), atol=1e-9)
 

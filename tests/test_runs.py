@@ -21,7 +21,7 @@ from tallycast.sources.inputs import SCHEMAS, read_table
 from tests import brute_force
 from tests.brute_force import NODE, assert_close
 from tests.builders import CONFIG, frame, observations_of, seasonal_sales
-from tests.comparison import run_sql, tuples
+from tests.comparison import run_sql, start_queries, tuples
 
 ROUTE_METHODS = {
     "avg": ["rollingAverage"],
@@ -41,9 +41,11 @@ def series_methods(data_dir: str) -> pd.DataFrame:
 
 
 class Cycle:
-    """One full cycle on a set of tables, with what it stored."""
+    """One cycle on a set of tables, with what it stored and the queries to set beside it."""
 
-    def __init__(self, spark, data_dir: str, folder: str):
+    def __init__(self, spark, background, data_dir: str, folder: str):
+        related = (forecasting.regression_forecast, runs.resume_forecast_run, runs.forecast_panel)
+        self.result_of = start_queries(background, spark, data_dir, related)
         self.data_dir = data_dir
         self.store = RunStore(spark, folder)
         observations = read_table(spark, data_dir, "observations")
@@ -53,9 +55,9 @@ class Cycle:
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "dirty_dir"])
-def cycle(spark, request, tmp_path_factory) -> Cycle:
+def cycle(spark, background, request, tmp_path_factory) -> Cycle:
     folder = str(tmp_path_factory.mktemp("runs"))
-    return Cycle(spark, request.getfixturevalue(request.param), folder)
+    return Cycle(spark, background, request.getfixturevalue(request.param), folder)
 
 
 def test_every_series_gets_the_methods_of_its_route_from_its_last_25_origins(cycle):
@@ -70,11 +72,17 @@ def test_every_series_gets_the_methods_of_its_route_from_its_last_25_origins(cyc
     brute_force.assert_intervals(cycle.base, ["series_id", "method"], MONTH)
 
 
-def test_a_method_gives_the_same_forecasts_on_its_own(spark, cycle):
-    alone = forecasting.regression_forecast(spark, cycle.data_dir).toPandas()
+def test_a_method_gives_the_same_forecasts_on_its_own(cycle):
+    alone = cycle.result_of(forecasting.regression_forecast)
     assert_close(cycle.points.query("method == 'regression'"), alone, keys=POINT, atol=0)
 
 
+def test_the_base_job_gives_the_same_rows_on_its_own(cycle):
+    keys = [*POINT, *NODE, "method", "coverage", "is_best"]
+    amounts = ["actual", "forecast", "width", "lower_bound", "upper_bound"]
+    assert_close(cycle.result_of(runs.forecast_panel), cycle.base, amounts, keys, atol=0)
+
+
 def test_the_best_method_has_the_lowest_validation_error(cycle):
     routes = run_sql("route_series", cycle.data_dir).to_pandas(date_as_object=False)
     rows = cycle.points.query("method != 'ensembleCombo'").merge(routes, on="series_id")
@@ -114,7 +122,7 @@ def test_the_run_is_stored_under_its_name_and_stamped(cycle):
     assert (cycle.published.end_time >= cycle.base.end_time.max()).all()
 
 
-def test_resuming_gives_what_an_uninterrupted_run_gives(spark, cycle):
+def test_resuming_gives_what_an_uninterrupted_run_gives(cycle):
     newest = pd.read_parquet(f"{cycle.data_dir}/forecast_runs.parquet")
     run_id = newest.sort_values(["start_time", "run_id"]).run_id.iloc[-1]
     attempts = run_sql("final_attempts", cycle.data_dir).drop_columns("forecasts").to_pandas()
@@ -122,7 +130,7 @@ def test_resuming_gives_what_an_uninterrupted_run_gives(spark, cycle):
     latest = cycle.points.sort_values("period").groupby(["series_id", "method", "horizon"]).tail(1)
     reason = latest.series_id.map(failed.map({True: "failed", False: "done"})).fillna("not_started")
     expected = latest.assign(reason=reason, run_id=run_id).query("reason != 'done'")
-    result = runs.resume_forecast_run(spark, cycle.data_dir).toPandas()
+    result = cycle.result_of(runs.resume_forecast_run)
     assert set(result.reason) == {"failed", "not_started"}
     assert_close(result, expected, keys=[*POINT, "method", "reason", "run_id"], atol=0)
 
@@ -135,6 +143,11 @@ def test_saved_models_are_listed_with_their_fitted_values(spark, dirty_dir):
     assert all(model["form"] and model["params"] for model in map(json.loads, result.params))
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, background, sample_dir):
+    return start_queries(background, spark, sample_dir, WEEKLY_QUERIES + QUARTERLY_QUERIES)
+
+
 def weekly_targets(data_dir: str) -> pd.DataFrame:
     return run_sql("weekly_panel", data_dir).to_pandas().query("feature == 'Sell-Thru'")
 
@@ -155,7 +168,7 @@ def quarterly_targets(data_dir: str) -> pd.DataFrame:
     ids=["weekly", "quarterly"],
 )
 def test_other_frequencies(
-    spark, sample_dir, query, cycle_query, read_targets, year, step, long_from
+    result_of, sample_dir, query, cycle_query, read_targets, year, step, long_from
 ):
     targets = read_targets(sample_dir).sort_values("period")[["series_id", "period", "value"]]
     n = targets.groupby("series_id").value.transform("size")
@@ -167,11 +180,12 @@ def test_other_frequencies(
         for h in range(1, 13)
     ).merge(targets.rename(columns={"value": "actual"}), how="left")
 
-    result = query(spark, sample_dir).toPandas()
+    result = result_of(query)
     points = result[result.coverage == 0.8]
     assert_close(points, expected, ["actual"], [*POINT, "route"])
     assert_close(points.query("route == 'avg'"), expected.query("route == 'avg'"), keys=POINT)
     assert (result.groupby("series_id").method.nunique() == 1).all()
+    assert result[result.route == "tsall"].method.nunique() == 3
     assert ((result.route == "ml") == (result.method == "ensembleCombo")).all()
     brute_force.assert_intervals(result, ["series_id"], step)
 
@@ -182,7 +196,7 @@ def test_other_frequencies(
 
     nodes = run_sql("hierarchy_nodes", sample_dir).to_pandas().dropna(subset="node_level")
     coherent = brute_force.reconcile(brute_force.with_variances(points.merge(nodes)))
-    published = cycle_query(spark, sample_dir).toPandas()
+    published = result_of(cycle_query)
     assert_close(published[published.coverage == 0.8], coherent, ["actual", "forecast"], atol=1e-3)
     brute_force.assert_intervals(published, NODE, step)
 

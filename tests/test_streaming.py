@@ -30,8 +30,8 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_with_a_stop_after_the_writes(spark, tmp_path, dirty_dir, name):
+def run_with_a_stop(spark, tmp_path, dirty_dir, name):
+    """Deliver the rows shuffled, in three overlapping files, and stop once after the writes."""
     table = "series_outcomes" if name == "stream_run_progress" else "observations"
     rows = pq.read_table(f"{dirty_dir}/{table}.parquet")
     arrivals = tmp_path / "in" / f"{table}.parquet"
@@ -55,4 +55,18 @@ def test_shuffled_batches_with_a_stop_after_the_writes(spark, tmp_path, dirty_di
         job.catch_up(deliver(1))
 
     restarted = JOBS[name](spark, f"{tmp_path}/out", dirty_dir)
-    assert_same_rows(restarted.catch_up(deliver(2)), run_sql(name, dirty_dir))
+    return restarted.catch_up(deliver(2))
+
+
+@pytest.fixture(scope="module")
+def running(spark, background, tmp_path_factory, dirty_dir) -> dict:
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
+    return {
+        name: background.submit(run_with_a_stop, spark, folder, dirty_dir, name)
+        for name, folder in folders.items()
+    }
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_stopped_and_restarted_stream_gives_the_batch_answer(running, dirty_dir, name):
+    assert_same_rows(running[name].result(), run_sql(name, dirty_dir))
