@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,12 +73,25 @@ class AppendTable:
         return {write.split("/")[-2].partition("=")[2]: write for write in writes}
 
 
+class _Version(NamedTuple):
+    """A write that stands for all writes from ``since`` on; ``depth`` counts its merges."""
+
+    number: int
+    since: int
+    depth: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}_{self.since:08d}_{self.depth}"
+
+
 class KeyedTable:
     """A table with one row per key that can be replaced or upserted into.
 
-    An upsert writes only its own rows, and readers merge them with the last full copy. A new full
-    copy is written once ``max_upserts`` have piled up. Of two rows for a key, the one that is
-    larger in the ``precedence`` columns wins, and then the one written later.
+    An upsert writes only its own rows, and readers merge the versions. Of two rows for a key, the
+    one that is larger in the ``precedence`` columns wins, and then the one written later. Every
+    ``merge_every`` versions of the same depth are merged into one, which keeps reads short without
+    rewriting the whole table every few batches.
     """
 
     def __init__(
@@ -87,47 +101,51 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
-        max_upserts: int = 16,
+        merge_every: int = 8,
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = keys
         self.precedence = precedence
-        self.max_upserts = max_upserts
-        self._versions = AppendTable(spark, folder, label="version")
-
-    def exists(self) -> bool:
-        return bool(self._versions.parts())
+        self.merge_every = merge_every
+        self._files = AppendTable(spark, folder, label="version")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        live = self._live_versions()
-        if len(live) <= 1:
-            return self._versions.read(live, self.schema)
-        versions = (
-            self._versions.read([version], self.schema).withColumn("_age", F.lit(age))
-            for age, version in enumerate(live)
-        )
-        rows = reduce(DataFrame.union, versions)
-        latest = latest_per_key(rows, self.keys, [*self.precedence, "_age"])
-        return latest.select(*self.schema.names)
+        return self._merge(self._live_versions())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write("full", rows)
+        self._write(rows, since=0)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge in rows with distinct keys and return them as stored. Repeating it is harmless."""
-        written = self._write("upsert", rows)
-        if len(self._live_versions()) > self.max_upserts:
-            self.replace(self.read())
-        return written
-
-    def _write(self, kind: str, rows: DataFrame) -> DataFrame:
-        versions = self._versions.parts()
-        number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
-        return self._versions.append(f"{number:08d}-{kind}", rows.select(*self.schema.names))
-
-    def _live_versions(self) -> list[str]:
-        versions = self._versions.parts()
-        full_copies = [i for i, version in enumerate(versions) if version.endswith("full")]
-        return versions[max(full_copies, default=0) :]
+        written = self._write(rows)
+        while True:
+            newest = self._live_versions()[-self.merge_every :]
+            if [version.depth for version in newest] != [newest[0].depth] * self.merge_every:
+                return written
+            self._write(self._merge(newest), newest[0].since, newest[0].depth + 1)
+
+    def _write(self, rows: DataFrame, since: int | None = None, depth: int = 0) -> DataFrame:
+        number = max((version.number + 1 for version in self._live_versions()), default=0)
+        version = _Version(number, number if since is None else since, depth)
+        return self._files.append(version.name, rows.select(*self.schema.names))
+
+    def _live_versions(self) -> list[_Version]:
+        """The versions that no later one stands for, oldest first."""
+        live: list[_Version] = []
+        for name in reversed(self._files.parts()):
+            version = _Version(*map(int, name.split("_")))
+            if not live or version.number < live[0].since:
+                live.insert(0, version)
+        return live
+
+    def _merge(self, versions: Sequence[_Version]) -> DataFrame:
+        if len(versions) <= 1:
+            return self._files.read([version.name for version in versions], self.schema)
+        numbered = (
+            self._files.read([version.name], self.schema).withColumn("_n", F.lit(version.number))
+            for version in versions
+        )
+        rows = reduce(DataFrame.union, numbered)
+        return latest_per_key(rows, self.keys, [*self.precedence, "_n"]).select(*self.schema.names)

@@ -25,7 +25,7 @@ ALERT_TOLERANCE = 0.001
 
 
 class CurrentObservations(StreamJob):
-    """Keeps the table of current observations. A batch costs only its own size."""
+    """Keeps the table of current observations. A batch is written without reading the table."""
 
     def __init__(self, spark: SparkSession, folder: str, config: ForecastConfig):
         super().__init__(folder)

@@ -37,11 +37,11 @@ def test_an_append_is_all_or_nothing_and_happens_once(spark, tmp_path):
     assert tuples(plain, "key", "value", "run") == [("a", 1, "one"), ("b", 2, "two")]
 
 
-def test_upserts_follow_precedence_and_survive_compaction(spark, tmp_path):
-    largest = KeyedTable(spark, f"{tmp_path}/largest", PAIRS, ["key"], ["value"], max_upserts=2)
-    latest = KeyedTable(spark, f"{tmp_path}/latest", PAIRS, ["key"], max_upserts=2)
+def test_upserts_follow_precedence_and_survive_merging(spark, tmp_path):
+    largest = KeyedTable(spark, f"{tmp_path}/largest", PAIRS, ["key"], ["value"], merge_every=2)
+    latest = KeyedTable(spark, f"{tmp_path}/latest", PAIRS, ["key"], merge_every=2)
     assert tuples(latest.read()) == []
-    for rows in ([("a", 5), (None, 1)], [("a", 9)], [("a", None), ("b", 2)], [(None, 0)]):
+    for rows in ([("a", 5), (None, 1)], [("a", 9)], [("b", 2)], [("a", None)], [(None, 0)]):
         largest.upsert(frame(spark, PAIRS, rows))
         latest.upsert(frame(spark, PAIRS, rows))
     assert tuples(largest.read()) == [(None, 1), ("a", 9), ("b", 2)]
