@@ -53,36 +53,31 @@ def flatten_forecasts(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
 def failures_with_recovery(outcomes: DataFrame) -> DataFrame:
     """Every failed attempt, with the time of the series' next success as ``recovered_at``.
 
-    The search runs within each day and then over a summary by day, so that a series with a great
-    many attempts is still spread over tasks.
+    The search runs within each minute and then over a summary by minute, so that a series with a
+    great many attempts is still spread over tasks.
     """
+    minute = F.substring(F.col("init_time").cast("string"), 1, len("yyyy-MM-dd HH:mm"))
     attempts = (
         outcomes.select(*ATTEMPT, "failed", "route", "step", "message")
         .distinct()
-        .withColumns(
-            {
-                "day": F.col("init_time").cast("date"),
-                "success": F.when(~F.col("failed"), F.col("init_time")),
-            }
-        )
+        .withColumns({"minute": minute, "success": F.when(~F.col("failed"), F.col("init_time"))})
     )
     later = (Window.unboundedPreceding, -1)
-    later_days = Window.partitionBy("series_id").orderBy(F.desc("day")).rowsBetween(*later)
+    later_minutes = Window.partitionBy("series_id").orderBy(F.desc("minute")).rowsBetween(*later)
     # A success at the very same time is no recovery, so failures sort ahead of it.
-    later_today = (
-        Window.partitionBy("series_id", "day")
+    rest_of_minute = (
+        Window.partitionBy("series_id", "minute")
         .orderBy(F.desc("init_time"), F.desc("failed"))
         .rowsBetween(*later)
     )
-    days = (
-        attempts.groupBy("series_id", "day")
+    minutes = (
+        attempts.groupBy("series_id", "minute")
         .agg(F.min("success").alias("success"))
-        .select("series_id", "day", F.min("success").over(later_days).alias("on_later_day"))
+        .select("series_id", "minute", F.min("success").over(later_minutes).alias("afterwards"))
     )
-    recovered_at = F.coalesce(F.min("success").over(later_today), "on_later_day")
     return (
-        attempts.join(days, ["series_id", "day"])
-        .withColumn("recovered_at", recovered_at)
+        attempts.join(minutes, ["series_id", "minute"])
+        .withColumn("recovered_at", F.coalesce(F.min("success").over(rest_of_minute), "afterwards"))
         .where("failed")
         .select(*ATTEMPT, "route", "step", "message", "recovered_at")
     )

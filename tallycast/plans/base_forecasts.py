@@ -41,7 +41,7 @@ def save_models(
     methods: Sequence[Method] = METHODS,
 ) -> DataFrame:
     """Fit every kept series, save the model table under the run's name, and read it back."""
-    if run.name in store.models.parts():
+    if store.models.has(run.name):
         log.info("run %s already has models; reusing them", run.name)
         return store.models.read([run.name])
     prepared = prepare(observations, config)

@@ -34,7 +34,7 @@ def resume_run(
     missing for every part, so no further stop can lose or repeat a row.
     """
     prefix = f"{run.name}_{run.run_id}_restart"
-    parts = [part for part in store.models.parts() if part.startswith(prefix)]
+    parts = store.models.parts(prefix)
     attempts = run_status(outcomes, run.run_id).union(
         store.models.read(parts, "series_id string, failed boolean")
     )
@@ -50,8 +50,8 @@ def resume_run(
         models = store.models.read([part], fitted.schema)
         store_results(models, forecast_rows(models, run, config), store, part)
         store.outcomes.append(part, _as_outcomes(models, run, config))
-    with_forecasts = [part for part in store.base_forecasts.parts() if part in parts]
-    return store.base_forecasts.read(with_forecasts, forecast_rows(fitted, run, config).schema)
+    schema = forecast_rows(fitted, run, config).schema
+    return store.base_forecasts.read(store.base_forecasts.parts(prefix), schema)
 
 
 def _as_outcomes(models: DataFrame, run: Run, config: ForecastConfig) -> DataFrame:

@@ -30,14 +30,24 @@ class AppendTable:
         self.spark = spark
         self.folder = folder
         self.label = label
+        self._locations: dict[str, str] = {}
 
-    def parts(self) -> list[str]:
-        """The names of the finished parts, sorted."""
-        return sorted(self._finished())
+    def parts(self, prefix: str = "") -> list[str]:
+        """The sorted names of the finished parts, or of those that start with ``prefix``."""
+        pattern = escape_glob(f"{self.folder}/{self.label}={prefix}") + "*/write=*/_SUCCESS"
+        markers = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        writes = (status.getPath().getParent().toString() for status in files.globStatus(markers))
+        found = {write.split("/")[-2].partition("=")[2]: write for write in writes}
+        self._locations |= found
+        return sorted(found)
+
+    def has(self, part: str) -> bool:
+        return part in self._locations or part in self.parts(part)
 
     def append(self, part: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a part, unless it is already there, and return the stored part."""
-        if part not in self._finished():
+        if not self.has(part):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(f"{self.folder}/{self.label}={part}/write={uuid.uuid4()}")
         return self.read([part], rows.schema)
@@ -55,8 +65,10 @@ class AppendTable:
         self, parts: Sequence[str] | None = None, schema: StructType | str | None = None
     ) -> DataFrame:
         """Read some parts, or all. A table without parts needs ``schema`` and reads as empty."""
-        finished = self._finished()
-        locations = [finished[part] for part in (finished if parts is None else parts)]
+        parts = self.parts() if parts is None else parts
+        if missing := [part for part in parts if not self.has(part)]:
+            raise FileNotFoundError(f"{self.folder} has no part {', '.join(missing)}")
+        locations = [self._locations[part] for part in parts]
         if not locations:
             if schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.folder}")
@@ -64,14 +76,6 @@ class AppendTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*map(escape_glob, locations))
 
-    def _finished(self) -> dict[str, str]:
-        """Where the successful write of each part is."""
-        pattern = f"{escape_glob(self.folder)}/{self.label}=*/write=*/_SUCCESS"
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        writes = (status.getPath().getParent().toString() for status in files.globStatus(markers))
-        return {write.split("/")[-2].partition("=")[2]: write for write in writes}
-
 
 class _Version(NamedTuple):
     """A write that stands for all writes from ``since`` on; ``depth`` counts its merges."""
@@ -108,6 +112,7 @@ class KeyedTable:
         self.precedence = precedence
         self.merge_every = merge_every
         self._files = AppendTable(spark, folder, label="version")
+        self._live: list[_Version] = []
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
@@ -133,12 +138,12 @@ class KeyedTable:
 
     def _live_versions(self) -> list[_Version]:
         """The versions that no later one stands for, oldest first."""
-        live: list[_Version] = []
-        for name in reversed(self._files.parts()):
-            version = _Version(*map(int, name.split("_")))
-            if not live or version.number < live[0].since:
-                live.insert(0, version)
-        return live
+        # After the first listing, only the next number is looked for, however long the history is.
+        while newer := self._files.parts(f"{self._live[-1].number + 1:08d}_" if self._live else ""):
+            for name in newer:
+                version = _Version(*map(int, name.split("_")))
+                self._live = [*(old for old in self._live if old.number < version.since), version]
+        return self._live
 
     def _merge(self, versions: Sequence[_Version]) -> DataFrame:
         if len(versions) <= 1:

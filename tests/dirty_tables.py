@@ -141,7 +141,7 @@ def _outcomes(rng: random.Random, ids: list[str]) -> list[tuple]:
     messages = (None, "", " only 7 points ", "only 12 points", "Only 3 points", "ü\n" * 900)
     rows = []
     for series_id, run_id in product(ids, (7, 8, 9, 10)):
-        for minute in rng.sample((0, 9, 10, 11, 1500, 4000), rng.randint(0, 3)):
+        for minute in rng.sample((0, 0.25, 0.5, 9.99, 10, 1500, 4000), rng.randint(0, 3)):
             elements = [
                 (
                     _sometimes(rng, month(91), (None, date(1900, 1, 1)), 0.1),

@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tallycast.operators.paths import to_paths, to_rows
 from tallycast.operators.reconciliation import solve
@@ -101,6 +103,14 @@ def test_nested_totals_with_next_to_no_variance_stay_accurate(spark):
     assert_close(reconciled(as_paths(spark, base)), brute_force.reconcile_exactly(base), atol=1e-6)
 
 
+def test_an_overflowed_variance_stops_the_job_and_names_its_node(spark):
+    base = one_period([(T, T, T, 100, 4), ("A", "A1", "E", 1e200, np.inf), ("A", "A1", "W", 50, 5)])
+    # Spark wraps the error when it fails two stages at once.
+    errors = (PySparkException, Py4JJavaError)
+    with pytest.raises(errors, match=r"too large to reconcile in A\|\|A1\|\|E"):
+        solve.reconcile(as_paths(spark, base)).collect()
+
+
 def test_the_iterative_solver_takes_over_when_there_are_too_many_regions(spark, monkeypatch):
     base = ragged_hierarchy(4, (2, 1, 2), n_periods=1)
     paths = as_paths(spark, base)
