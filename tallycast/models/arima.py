@@ -52,10 +52,10 @@ class _Filtered:
         terms = np.stack(np.broadcast_arrays(self.constant[t], *lags))
         return terms[:, None] * terms
 
-    def forecast(
+    def changes_ahead(
         self, known: int, rows: np.ndarray, pick: np.ndarray, terms: np.ndarray, horizons: int
     ) -> np.ndarray:
-        """Continue each row's autoregression, and undo the filter ``pick`` on the result."""
+        """Continue each row's autoregression and undo the filter ``pick``, from the last value."""
         constant, ar_1, ar_2 = terms
         season, ma = self.season, MA[pick]
         last_year = np.maximum(np.arange(known - season, known), 0)[:, None]
@@ -67,7 +67,7 @@ class _Filtered:
             output.append(constant / (1 + ma) + ar_1 * output[-1] + ar_2 * output[-2])
             yearly.append(output[-1] + ma * output[-2] + D[pick] * yearly[-1])
             values.append(yearly[-1] + carried + SEASONAL_D[pick] * values[-season])
-        return np.stack(values[season:], axis=1)
+        return np.stack(values[season:], axis=1) - values[season - 1][:, None]
 
 
 def _seasonal_ma(year: int) -> np.ndarray:
@@ -104,7 +104,9 @@ def _forms(season: int) -> np.ndarray:
 def fit(backtest: Backtest) -> None:
     """Choose orders and coefficients anew at every origin, and forecast from it."""
     season = backtest.season
-    filtered = _Filtered(backtest.values, season)
+    # Measuring from the first value keeps a high level from drowning the moments in rounding noise.
+    offsets = backtest.values[:, :1]
+    filtered = _Filtered(backtest.values - offsets, season)
     forms = _forms(season)
     moments = np.zeros_like(filtered.moments(0))
     first_scored = summed_to = 1
@@ -128,6 +130,7 @@ def fit(backtest: Backtest) -> None:
         order, pick = np.divmod(score.reshape(len(rows), -1).argmin(axis=1), len(D))
         terms = fits[:3, np.arange(len(rows)), order, pick]
         params = {
+            "offset": offsets[rows],
             "constant": terms[0],
             "ar": terms[1:].T,
             "d": D[pick],
@@ -135,5 +138,6 @@ def fit(backtest: Backtest) -> None:
             "seasonal_d": SEASONAL_D[pick],
             "seasonal_ma": SEASONAL_MA[pick],
         }
-        forecasts = filtered.forecast(known, rows, pick, terms, backtest.horizons)
+        changes = filtered.changes_ahead(known, rows, pick, terms, backtest.horizons)
+        forecasts = backtest.values[rows, known - 1, None] + changes
         backtest.record(rows, known, forecasts, forms[order, pick], params)

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallycast import Frequency
@@ -41,6 +41,7 @@ def test_a_constant_history_gives_exactly_that_constant(kernel, n, level):
 
 @seasonal_kernels
 @examples
+@example(year=[1e6] * 11 + [1e6 + 0.01])
 @given(year=st.lists(amounts, min_size=12, max_size=12))
 def test_a_repeating_year_is_continued(kernel, year):
     values = np.tile(year, 8)
