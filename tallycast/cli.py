@@ -105,9 +105,9 @@ def _job(args: argparse.Namespace) -> None:
 def _read_input(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
     if not args.input_query:
         return read_table(spark, args.data, table)
+    rows = Database.from_session(spark).query_in_ranges(spark, args.input_query, "period")
     # The jobs read their input more than once, and must see the same rows each time.
-    rows = conform(Database.from_session(spark).query(spark, args.input_query), table)
-    return checkpoint(rows.repartition(spark.sparkContext.defaultParallelism))
+    return checkpoint(conform(rows, table))
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Deliveries of observations that are still text: typing them and merging them in."""
+"""Deliveries of observations that are still text: typing them and merging them in.
+
+A delivery is about a few recent periods, so only the cells of those periods are joined with it.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
 from tallycast.functions.text import is_blank, parse_date, parse_decimal
-from tallycast.operators.observations import CELL
+from tallycast.operators.observations import CELL, in_periods_of
 from tallycast.relational import latest_per_key
 
 # Texts that say a value is missing, which is not an error.
@@ -43,10 +46,11 @@ def effective_changes(cells: DataFrame, accepted: DataFrame, config: ForecastCon
         config.input_frequency.floor("period").alias("period"),
         *("feature", "value", "sent_at", "staged_id"),
     )
+    stored = cells.where(in_periods_of(records)).select(*CELL, "loaded_at")
     is_new = F.col("loaded_at").isNull()
     return (
         latest_per_key(records, CELL, order=["sent_at", "staged_id"])
-        .join(cells.select(*CELL, "loaded_at"), list(CELL), "left")
+        .join(stored, list(CELL), "left")
         .where(is_new | (F.col("sent_at") > F.col("loaded_at")))
         .select(
             *CELL,
@@ -59,4 +63,14 @@ def effective_changes(cells: DataFrame, accepted: DataFrame, config: ForecastCon
 
 def apply_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
     """The table of cells with ``changes`` put in."""
-    return cells.join(changes, list(CELL), "left_anti").unionByName(changes.select(*cells.columns))
+    touched = in_periods_of(changes)
+    kept = cells.where(touched).join(changes, list(CELL), "left_anti")
+    return cells.where(~touched).unionByName(kept).unionByName(changes.select(*cells.columns))
+
+
+def with_actions(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add to each cell the ``action`` of its change, or 'kept'."""
+    touched = in_periods_of(changes)
+    marked = merged.where(touched).join(changes.select(*CELL, "action"), list(CELL), "left")
+    cells = marked.unionByName(merged.where(~touched), allowMissingColumns=True)
+    return cells.fillna({"action": "kept"})

@@ -52,6 +52,15 @@ def target_cells(observations: DataFrame, config: ForecastConfig) -> DataFrame:
     return current_cells(observations.where(F.col("feature") == config.target), config)
 
 
+def in_periods_of(rows: DataFrame) -> Column:
+    """A test for the periods that occur in ``rows``, to keep a small change away from a big table.
+
+    The calendar bounds the list, and as literals it reaches the Parquet reader.
+    """
+    periods = rows.select("period").distinct().collect()
+    return F.col("period").isin([period for (period,) in periods])
+
+
 def apply_corrections(
     cells: DataFrame, corrections: DataFrame, config: ForecastConfig
 ) -> DataFrame:

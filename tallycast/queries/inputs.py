@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.operators import observations
-from tallycast.operators.deliveries import validate_delivery
-from tallycast.operators.observations import CELL
+from tallycast.operators.deliveries import validate_delivery, with_actions
 from tallycast.plans.maintenance import cell_table, merge_delivery, receive_delivery
 from tallycast.queries.defaults import MONTHLY
 from tallycast.session import new_work_folder
@@ -41,8 +40,7 @@ def merge_staged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(current_observations(spark, data_dir))
     records = validate_delivery(read_table(spark, data_dir, "staged_observations"))
     changes = merge_delivery(table, records.where(F.col("reject_reason").isNull()), MONTHLY)
-    merged = table.read().join(changes.select(*CELL, "action"), list(CELL), "left")
-    return merged.fillna({"action": "kept"})
+    return with_actions(table.read(), changes)
 
 
 def observation_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,14 @@ class Database:
             )
         return reader.jdbc(self.url, f"({sql}) AS result_rows", properties=self._credentials())
 
+    def query_in_ranges(self, spark: SparkSession, sql: str, column: str) -> DataFrame:
+        """As ``query``, split by a column whose bounds the database is asked for first."""
+        stored_names = {name.lower(): name for name in self.query(spark, sql).columns}
+        quoted = self.quote(spark, stored_names.get(column, column))
+        bounds = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM ({sql}) AS all_rows"
+        low, high = self.query(spark, bounds).first()
+        return self.query(spark, sql, None if low is None else (column, low, high))
+
     def quote(self, spark: SparkSession, column: str) -> str:
         """A column name quoted the way Spark quoted it when it created the table."""
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

@@ -13,7 +13,12 @@ from tallycast.functions.numbers import array_sum
 from tallycast.operators.features import with_horizons
 from tallycast.operators.hierarchy import is_bottom, roll_up, with_nodes
 from tallycast.operators.intervals import with_intervals
-from tallycast.operators.observations import CELL_PRECEDENCE, current_cells, target_cells
+from tallycast.operators.observations import (
+    CELL_PRECEDENCE,
+    current_cells,
+    in_periods_of,
+    target_cells,
+)
 from tallycast.operators.paths import on_standard_levels
 from tallycast.plans.maintenance import cell_table
 from tallycast.relational import latest_per_key, pack
@@ -59,9 +64,7 @@ class LevelTotals(StreamJob):
         bottom = with_nodes(target_cells(batch, self.config)).where(is_bottom())
         # Files sorted by period let later batches skip the periods that they do not touch.
         arrived = self.cells.upsert(bottom.sortWithinPartitions("period"))
-        # The calendar bounds this list, and as literals it reaches the Parquet reader.
-        periods = [period for (period,) in arrived.select("period").distinct().collect()]
-        touched = with_nodes(self.cells.read().where(F.col("period").isin(periods)))
+        touched = with_nodes(self.cells.read().where(in_periods_of(arrived)))
         measures = [
             F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"),
             F.count("value").alias("n_series"),

@@ -46,6 +46,21 @@ def test_a_quarterly_cycle_from_database_to_database(spark, tmp_path, database):
     assert tuples(models, "last_period") == [(date(2014, 4, 1),)] * 2
 
 
+def test_the_partial_jobs_fill_their_tables(spark, background, tmp_path, data_root):
+    expected = {
+        "forecast": {"models", "failures", "base_forecasts"},
+        "reconcile": {"published"},
+        "resume": {"models", "failures", "base_forecasts", "outcomes"},
+    }
+
+    def tables_after(command: str) -> set[str]:
+        out = tmp_path / command
+        main([command, "--data", str(data_root / "sf0.001"), "--out", str(out)])
+        return {table.name for table in out.iterdir()}
+
+    assert list(background.map(tables_after, expected)) == list(expected.values())
+
+
 def test_database_options_need_a_database(spark, tmp_path):
     with pytest.raises(SystemExit, match="spark.tallycast.jdbc.url"):
         main(["forecast", "--input-query", "SELECT 1", "--out", str(tmp_path)])

@@ -130,7 +130,9 @@ def test_the_database_keeps_values_and_runs_the_query(spark):
     long_label = "Søndvarre " * 5000
     database.append("t", frame(spark, schema, [(1, long_label, date(1999, 12, 31), math.nan)]))
     database.append("t", frame(spark, schema, [(None, None, None, 0.1), (99, "", None, -math.inf)]))
-    assert tuples(database.query(spark, "SELECT * FROM t", split_by=("id", 0, 10))) == [
+    rows = database.query_in_ranges(spark, "SELECT * FROM t", "id")
+    assert rows.rdd.getNumPartitions() == database.max_connections
+    assert tuples(rows) == [
         (None, None, None, 0.1),
         (1, long_label, date(1999, 12, 31), None),
         (99, "", None, None),

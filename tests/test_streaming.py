@@ -14,8 +14,8 @@ from tallycast.streaming.observations import (
     RollingForecasts,
 )
 from tallycast.streaming.progress import RunProgress
-from tests.builders import CONFIG
-from tests.comparison import assert_same_rows, run_sql
+from tests.builders import CONFIG, arrow_table, readings
+from tests.comparison import assert_same_rows, run_sql, tuples
 
 JOBS = {
     "stream_observation_upsert": lambda spark, folder, _: CurrentObservations(
@@ -70,3 +70,20 @@ def running(spark, background, tmp_path_factory, dirty_dir) -> dict:
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stopped_and_restarted_stream_gives_the_batch_answer(running, dirty_dir, name):
     assert_same_rows(running[name].result(), run_sql(name, dirty_dir))
+
+
+def test_a_running_stream_is_visible_to_other_readers(spark, tmp_path):
+    arrivals = tmp_path / "observations.parquet"
+    arrivals.mkdir()
+    writer, reader = (RollingForecasts(spark, f"{tmp_path}/out", CONFIG) for _ in range(2))
+    query = writer.start(stream_table(spark, str(tmp_path), "observations"), "0 seconds")
+    try:
+        for start, value, expected in [(5, 6.0, 6.0), (0, 100.0, 2.0), (6, 3.0, 3.0)]:
+            # The file must appear whole, so it is written elsewhere first.
+            rows = arrow_table("observations", readings("a", [value], start=start))
+            pq.write_table(rows, tmp_path / "next")
+            (tmp_path / "next").rename(arrivals / f"{start}.parquet")
+            query.processAllAvailable()
+            assert tuples(reader.read(), "forecast") == [(expected,)] * 12
+    finally:
+        query.stop()
