@@ -103,6 +103,17 @@ def test_nested_totals_with_next_to_no_variance_stay_accurate(spark):
     assert_close(reconciled(as_paths(spark, base)), brute_force.reconcile_exactly(base), atol=1e-6)
 
 
+def test_one_wild_series_does_not_spoil_its_neighbours(spark):
+    base = one_period(
+        [
+            *((T, T, T, 220, 8), (T, T, "E", 95, 4), (T, T, "W", 118, 4), ("A", "A1", T, 33, 2)),
+            *(("A", "A1", "E", 3e9, 1e19), ("A", "A1", "W", 20, 1)),
+            *(("B", "B1", "E", 50, 1), ("B", "B1", "W", 60, 1)),
+        ]
+    )
+    assert_close(reconciled(as_paths(spark, base)), brute_force.reconcile_exactly(base), atol=1e-5)
+
+
 def test_an_overflowed_variance_stops_the_job_and_names_its_node(spark):
     base = one_period([(T, T, T, 100, 4), ("A", "A1", "E", 1e200, np.inf), ("A", "A1", "W", 50, 5)])
     # Spark wraps the error when it fails two stages at once.
