@@ -3,5 +3,5 @@
 Two packed shapes recur, and the calendar bounds the size of a row in both:
 
 * a *series* table has one row per series, with its values as arrays (see ``series``);
-* a *path* table has one row per node and horizon, with its forecasts as an array (see ``paths``).
+* a *path* table has one row per node and horizon, with its forecasts as arrays (see ``paths``).
 """

@@ -96,10 +96,10 @@ def apply_per_group(
     """Call ``function`` on each group and stack the tables that it returns, with their keys.
 
     The function gets the group's other columns as NumPy arrays by name, sorted by them from left to
-    right. It returns a mapping or a pandas frame with the columns declared in the DDL ``results``.
+    right. It returns a mapping or a pandas frame with the scalar columns in the DDL ``results``.
     A group must fit in a task's memory, so choose keys that bound it, such as node and horizon.
 
-    ``applyInPandas`` spends about a millisecond on each group; this moves thousands in one batch.
+    ``applyInPandas`` converts every group on its own; this moves thousands in one Arrow batch.
     """
     fields = [column for column in rows.columns if column not in keys]
     result_fields = StructType.fromDDL(results)

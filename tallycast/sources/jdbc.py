@@ -41,7 +41,7 @@ class Database:
         storage = "directory" if folder.scheme in ("", "file") else "memory"
         if storage == "directory":
             spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
-        # Derby inserts into a table one row at a time, so more connections would only queue up.
+        # Further connections only contend for Derby's table and make the append slower.
         return cls(f"jdbc:derby:{storage}:{folder.path};create=true", max_connections=2)
 
     def append(self, table: str, rows: DataFrame) -> None:
