@@ -34,8 +34,10 @@ SHARD_BYTES = 2**19
 WINDOWS_PER_PASSAGE = 128
 BITS_PER_LETTER = 5
 
-SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("position", "u4")])
-REPEAT = np.dtype([("doc_id", "i8"), ("source_id", "i8"), ("position", "u4")])
+# A position counts words in its lower half; the upper tells apart different texts with one id.
+POSITION_BITS = 32
+SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("position", "i8")])
+REPEAT = np.dtype([("doc_id", "i8"), ("source_id", "i8"), ("shift", "i8"), ("position", "i8")])
 PASSAGE_KEY = ["source_id", "start", "end"]
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 RESULT = """
@@ -89,6 +91,8 @@ def remove_repeated_passages(
 def _recurring_passages(texts: DataFrame, window: int, slice_bytes: int) -> DataFrame:
     """For each document, the word ranges of earlier documents whose windows it repeats."""
     n_addresses = parcels.count_addresses(texts, slice_bytes)
+    ids_repeat = texts.groupBy("doc_id").count().where("count > 1").count() > 0
+    texts = texts.withColumn("version", (F.hash("text") if ids_repeat else F.lit(0)).cast("long"))
     sightings = parcels.send(texts, partial(_sight_windows, window, n_addresses), slice_bytes)
     repeats = parcels.relay(sightings, SIGHTING, partial(_match_sightings, n_addresses))
     schema = "doc_id long, source_id long, start long, end long"
@@ -96,17 +100,17 @@ def _recurring_passages(texts: DataFrame, window: int, slice_bytes: int) -> Data
 
 
 def _sight_windows(window: int, n_addresses: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Report each window of a slice once, and settle its repeats within the slice on the spot.
+    """Report each window for the slice's first document that has it, and settle the others here.
 
     So a passage that most documents share does not crowd the address of its fingerprint.
     """
     keys, rows, positions = Words.of(batch["text"]).windows(window)
+    positions |= (batch["version"].to_numpy() << POSITION_BITS)[rows]
     order = np.argsort(keys, stable=True)
-    keys, doc_ids, positions = keys[order], batch["doc_id"].to_numpy()[rows[order]], positions[order]
-    once = is_run_start(keys, doc_ids)
-    keys, doc_ids, positions = keys[once], doc_ids[once], positions[once]
+    keys, positions = keys[order], positions[order]
+    doc_ids = batch["doc_id"].to_numpy()[rows[order]]
     yield _pack_repeats(keys, doc_ids, positions, n_addresses, direct=True)
-    first = is_run_start(keys)
+    first = doc_ids == doc_ids[np.repeat(*runs(keys))]
     yield parcels.pack(
         keys[first] % n_addresses,
         SIGHTING,
@@ -138,27 +142,29 @@ def _pack_repeats(
         direct,
         doc_id=doc_ids[later],
         source_id=doc_ids[sources],
+        shift=positions[later] - positions[sources],
         position=positions[sources],
     )
 
 
 def _join_windows(window: int, repeats: np.ndarray) -> pa.Table:
-    """Join windows that follow each other in their source into passages.
+    """Join windows that follow each other in both documents into distinct passages.
 
     Long ones are cut at fixed places, so that near copies of one source ask for the same pieces.
     """
-    order = np.lexsort([repeats[name] for name in reversed(REPEAT.names)])
-    doc_ids, source_ids, positions = (repeats[name][order].astype(np.int64) for name in REPEAT.names)
+    doc_ids, source_ids, shifts, positions = _distinct([repeats[name] for name in REPEAT.names])
     drift = positions - np.arange(len(positions))
-    starts, lengths = runs(doc_ids, source_ids, drift, positions // WINDOWS_PER_PASSAGE)
-    return pa.table(
-        {
-            "doc_id": doc_ids[starts],
-            "source_id": source_ids[starts],
-            "start": positions[starts],
-            "end": positions[starts] + lengths + window - 1,
-        }
-    )
+    first, lengths = runs(doc_ids, source_ids, shifts, drift, positions // WINDOWS_PER_PASSAGE)
+    starts = positions[first] % 2**POSITION_BITS
+    passages = [doc_ids[first], source_ids[first], starts, starts + lengths + window - 1]
+    return pa.table(_distinct(passages), ["doc_id", *PASSAGE_KEY])
+
+
+def _distinct(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct rows, in order."""
+    order = np.lexsort(columns[::-1])
+    order = order[is_run_start(*(column[order] for column in columns))]
+    return [column[order] for column in columns]
 
 
 def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
