@@ -23,7 +23,7 @@ from tallycast.llm.frames import as_fraction, integer_array, unused_name
 from tallycast.llm.workspace import Workspace
 from tallycast.session import checkpoint
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+OTHER_WHITE_SPACE = "\t\n\v\f\r"
 LEVEL_BITS = 8
 LEVELS_PER_DOUBLING = 2
 NARROW_BITMAP_WORDS = 72
@@ -77,8 +77,12 @@ def _place() -> Column:
 
 
 def _words(text: str) -> Column:
-    """The words, and an empty string for white space at either end."""
-    return F.split(F.lower(text), WHITE_SPACE)
+    """The words, and empty strings where white space is not a single character between two."""
+    # Splitting at one plain character is four times as fast as at a class of them.
+    spaced = F.lower(text)
+    for character in OTHER_WHITE_SPACE:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return F.split(spaced, " ")
 
 
 def _rarity_levels(texts: DataFrame, count_slots: int) -> Column:
@@ -113,7 +117,7 @@ def _summarise_lines(texts: DataFrame, ratio: Fraction, count_slots: int) -> Dat
     folded = reduce(Column.bitwiseXOR, (F.col("wide")[i] for i in range(WIDE_BITMAP_PARTS)))
     return (
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
+        .where(F.btrim("line", F.lit(f" {OTHER_WHITE_SPACE}")) != "")
         .select("document", "line_no", tokens.alias("tokens"))
         .withColumn("wide", F.when(size > NARROW_BITMAP_WORDS, wide))
         .select(
@@ -189,17 +193,20 @@ def _promising_postings(sets: DataFrame, ratio: Fraction, block_lines: int) -> D
     listed = crowded.orderBy(F.desc("count"), "token").take(MAX_CROWDED_WORDS)
     is_crowded = F.col("token").isin([row.token for row in listed])
 
-    ordinary = postings.where(~is_crowded)
-    # If this is the first word that two lines share, only those from here on can be common.
-    reach = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.position") for side in "ab"))
+    # If this is the first word that two lines share, only those from here on can be common. That
+    # bounds the partner's size, so the positional filter costs a pair just two comparisons.
+    size, rest = F.col("size"), F.col("size") - F.col("position")
+    largest = F.floor(rest * (ratio.denominator + ratio.numerator) / ratio.numerator) - size
+    ordinary = postings.where(~is_crowded).withColumn("largest_partner", largest)
     is_partner = (
         (F.col("a.token") == F.col("b.token"))
-        & _is_enough(reach, ratio)
+        & (F.col("b.size") <= F.col("a.largest_partner"))
+        & (F.col("a.size") <= F.col("b.largest_partner"))
         & _may_match(ratio)
         & (F.col("a.set_id") != F.col("b.set_id"))
     )
     passed = ordinary.alias("a").join(ordinary.alias("b"), is_partner, "left_semi")
-    return passed.union(postings.where(is_crowded)).select("token", "set_id")
+    return passed.select("token", "set_id").union(postings.where(is_crowded)["token", "set_id"])
 
 
 def _choose_homes(postings: DataFrame) -> DataFrame:
