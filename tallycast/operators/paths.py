@@ -59,6 +59,15 @@ def with_point_fields(paths: DataFrame, **arrays: Column) -> DataFrame:
     return paths.withColumn("points", F.struct(*(fields[name].alias(name) for name in fields)))
 
 
+def keep_points(paths: DataFrame, is_kept: Column) -> DataFrame:
+    """Keep the points for which the parallel array ``is_kept`` is true."""
+    kept = {
+        name: F.filter(values, lambda _, index: F.col("_is_kept")[index])
+        for name, values in point_fields(paths).items()
+    }
+    return with_point_fields(paths.withColumn("_is_kept", is_kept), **kept).drop("_is_kept")
+
+
 def residuals() -> Column:
     """Actual minus forecast at each point of a path; null where either is missing."""
     return F.zip_with("points.actual", "points.forecast", lambda actual, made: actual - made)

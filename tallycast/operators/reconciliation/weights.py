@@ -13,8 +13,8 @@ from tallycast.functions.keys import node_id
 from tallycast.functions.numbers import array_mean, square
 from tallycast.functions.periods import Frequency
 from tallycast.operators.paths import (
+    keep_points,
     known_errors,
-    point_fields,
     residuals,
     to_rows,
     with_error_history,
@@ -118,12 +118,7 @@ def incomplete_periods(paths: DataFrame) -> DataFrame:
 def drop_periods(paths: DataFrame, incomplete: DataFrame) -> DataFrame:
     """Remove the points of ``incomplete_periods``."""
     is_kept = F.transform("points.period", lambda period: ~F.array_contains("incomplete", period))
-    marked = _join_horizons(paths, incomplete).withColumn("is_kept", is_kept)
-    kept = {
-        name: F.filter(values, lambda _, index: F.col("is_kept")[index])
-        for name, values in point_fields(paths).items()
-    }
-    return with_point_fields(marked, **kept).drop("incomplete", "is_kept")
+    return keep_points(_join_horizons(paths, incomplete), is_kept).drop("incomplete")
 
 
 def period_completeness(paths: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +32,13 @@ def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Store rows as input tables, and return their folder."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows as a DataFrame; ``schema`` is DDL or the name of an input table."""
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))

@@ -1,4 +1,4 @@
-"""The solvers, on small hierarchies, against dense and exact solutions."""
+"""The solver, on small hierarchies, against dense and exact solutions."""
 
 from itertools import combinations, product
 
@@ -6,17 +6,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tallycast.operators.paths import to_paths, to_rows
 from tallycast.operators.reconciliation import solve
 from tallycast.operators.reconciliation.direct import DirectSolver
-from tallycast.operators.reconciliation.iterative import solve_iteratively
+from tallycast.queries.hierarchy import coherent_forecasts
 from tallycast.session import checkpoint
 from tests import brute_force
 from tests.brute_force import NODE, SYSTEM, assert_close
-from tests.builders import month
+from tests.builders import LOADED, month, write_tables
 
 T = "Total"
 COLUMNS = [*NODE, "forecast", "variance"]
@@ -114,22 +112,55 @@ def test_one_wild_series_does_not_spoil_its_neighbours(spark):
     assert_close(reconciled(as_paths(spark, base)), brute_force.reconcile_exactly(base), atol=1e-5)
 
 
-def test_an_overflowed_variance_stops_the_job_and_names_its_node(spark):
-    base = one_period([(T, T, T, 100, 4), ("A", "A1", "E", 1e200, np.inf), ("A", "A1", "W", 50, 5)])
-    # Spark wraps the error when it fails two stages at once.
-    errors = (PySparkException, Py4JJavaError)
-    with pytest.raises(errors, match=r"too large to reconcile in A\|\|A1\|\|E"):
-        solve.reconcile(as_paths(spark, base)).collect()
+def test_a_large_new_series_without_a_line_total_under_flawless_totals(spark, tmp_path):
+    nodes = [
+        *((T, T, T, 55_000_300, 55_000_300), (T, T, "E", 55_000_095, 55_000_095)),
+        *((T, T, "W", 192, 190), ("A", T, T, 55_000_110, 55_000_110)),
+        *(("A", "A1", "E", None, 50_000_000), ("A", "A1", "W", 100.5, 100)),
+        *(("B", "B1", "E", 83, 80), ("B", "B1", "W", 74, 70)),
+    ]
+    stored = [(*row[:3], month(80), 1, *row[3:], "ets", 1, 0.8, *[LOADED] * 3) for row in nodes]
+    result = coherent_forecasts(spark, write_tables(tmp_path, stored_forecasts=stored)).toPandas()
+    expected = [55_000_009.8444, 100.3299, 86.2725, 102.2622]
+    assert result.sort_values(NODE).forecast.tolist() == pytest.approx(expected, abs=1e-4)
+
+
+@pytest.mark.parametrize("across_products", [False, True])
+@pytest.mark.parametrize("nodes_per_block", [None, 5])
+def test_any_ratio_of_variances_with_any_totals_missing(spark, across_products, nodes_per_block):
+    """Each of 60 systems has its own missing nodes, and variances up to 1e18 or 1e60 apart."""
+    base, rng = ragged_hierarchy(6, (2, 2, 3), n_periods=30), np.random.default_rng(6)
+    if not across_products:
+        base = base[(base["product"] != T) | (base.line == T)]
+    orders = rng.choice([0, 0, 0.4, 1], len(base)) * np.where(base.horizon == 1, 18, 60)
+    sizes = 10.0 ** rng.choice([0, 0, 6], len(base))
+    base = base.assign(variance=base.variance * 10 ** (orders - 6), forecast=base.forecast * sizes)
+    paths = as_paths(spark, base)
+    result = reconciled(paths, DirectSolver.plan(paths, nodes_per_block))
+    exact = pd.concat(brute_force.reconcile_exactly(nodes) for _, nodes in base.groupby(SYSTEM))
+    assert_close(result, exact, atol=1e-6)
+
+
+def test_a_node_whose_variance_overflowed_has_no_say(spark):
+    base = one_period([(T, T, T, 100, 4), ("A", "A1", "E", 1e200, np.inf), ("A", "A1", "W", 30, 5)])
+    result = reconciled(as_paths(spark, base)).sort_values("region")
+    assert result.forecast.tolist() == pytest.approx([70, 30])
+    assert result.base_forecast.tolist() == [1e200, 30]
 
 
-def test_the_iterative_solver_takes_over_when_there_are_too_many_regions(spark, monkeypatch):
-    base = ragged_hierarchy(4, (2, 1, 2), n_periods=1)
+def test_hundreds_of_regions_take_the_same_path(spark):
+    base = ragged_hierarchy(4, (2, 2, 450), n_periods=1).query("horizon == 1")
+    base = base[(base["product"] != T) | (base.line == T)]
     paths = as_paths(spark, base)
-    assert isinstance(solve.choose_solver(paths), DirectSolver)
-    monkeypatch.setattr(solve, "MAX_DENSE_COLUMNS", 2)
-    assert solve.choose_solver(paths) is solve_iteratively
     assert_close(reconciled(paths), brute_force.reconcile(base), atol=1e-8)
 
+    # The optimum has no slope at its positive values, and none downwards at its zeros.
+    result = to_rows(solve.reconcile_nonnegative(paths)).toPandas()
+    covers, is_bottom = brute_force.summing_matrix(base)
+    values = base.loc[is_bottom, NODE].merge(result).forecast.to_numpy()
+    slopes = covers.T @ ((covers @ values - base.forecast) / base.variance)
+    assert values.min() == 0 and slopes.min() > -1e-6 and np.abs(slopes[values > 0]).max() < 1e-6
+
 
 def best_nonnegative(nodes: pd.DataFrame) -> pd.DataFrame:
     """Try every set of bottom values that could be above zero."""
@@ -157,3 +188,19 @@ def test_the_nonnegative_solution_is_optimal_not_just_clipped(spark, monkeypatch
     assert result.forecast.min() == 0
     assert_close(result, expected, atol=1e-8)
     assert not np.allclose(brute_force.reconcile(base).forecast.clip(lower=0), expected.forecast)
+
+
+def test_settled_periods_are_not_solved_again(spark):
+    easy = one_period([(T, T, T, 100, 1), ("A", "A1", "E", 40, 1), ("A", "A1", "W", 50, 1)])
+    hard = easy.assign(period=month(1), forecast=[10.0, -40.0, 50.0])
+    paths, asked = as_paths(spark, pd.concat([easy, hard])), []
+    solver = DirectSolver.plan(paths)
+
+    def watched(open_paths):
+        asked.append(set(to_rows(open_paths).toPandas().period))
+        return solver(open_paths)
+
+    result = to_rows(solve.reconcile_nonnegative(paths, watched)).toPandas()
+    assert asked == [{month(0), month(1)}, {month(1)}]
+    forecasts = result.sort_values(["period", "region"]).forecast.tolist()
+    assert forecasts == pytest.approx([130 / 3, 160 / 3, 0, 30])
