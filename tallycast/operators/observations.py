@@ -57,8 +57,18 @@ def in_periods_of(rows: DataFrame) -> Column:
 
     The calendar bounds the list, and as literals it reaches the Parquet reader.
     """
-    periods = rows.select("period").distinct().collect()
-    return F.col("period").isin([period for (period,) in periods])
+    days = rows.select(F.unix_date("period")).distinct().collect()
+    # As day numbers, also dates that Python or the JVM's own date class would refuse get through.
+    return F.col("period").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
+
+
+def with_standing_corrections(cells: DataFrame, config: ForecastConfig) -> DataFrame:
+    """Set the cells that the configuration corrects in every series."""
+    value = F.col("value")
+    for feature, period, corrected in config.corrections:
+        matches = (F.col("feature") == feature) & (F.col("period") == period)
+        value = F.when(matches, corrected).otherwise(value)
+    return cells.withColumn("value", value)
 
 
 def apply_corrections(
@@ -75,14 +85,24 @@ def apply_corrections(
         order=["entered_at", "correction_id"],
     )
     is_corrected = F.col("correction_id").isNotNull()
-    return cells.join(broadcast_if_small(winners), keys, "left").select(
-        *CELL,
-        F.when(is_corrected, finite(F.col("new_value"))).otherwise(F.col("value")).alias("value"),
-        F.col("value").alias("old_value"),
-        "correction_id",
+    value = F.when(is_corrected, finite(F.col("new_value"))).otherwise(F.col("value"))
+    return (
+        cells.join(broadcast_if_small(winners), keys, "left")
+        .withColumns({"value": value, "old_value": F.col("value")})
+        .select(*cells.columns, "old_value", "correction_id")
     )
 
 
+def count_corrected_cells(
+    observations: DataFrame, corrections: DataFrame, config: ForecastConfig
+) -> DataFrame:
+    """Per series, ``n_corrected``: the current cells whose value the corrections change."""
+    cells = with_standing_corrections(current_cells(observations, config), config)
+    corrected = apply_corrections(cells, corrections, config)
+    changed = corrected.where(~F.col("value").eqNullSafe(F.col("old_value")))
+    return changed.groupBy("series_id").agg(F.count("*").alias("n_corrected"))
+
+
 def find_gaps(cells: DataFrame, config: ForecastConfig) -> DataFrame:
     """List the runs of absent or null periods in one feature's cells, with the values beside."""
     frequency = config.input_frequency

@@ -16,7 +16,7 @@ Once a series sits in one row, lags, leads, origins and model fits need no furth
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +26,13 @@ from tallycast.config import ForecastConfig
 from tallycast.functions.arrays import with_every_step
 from tallycast.functions.numbers import array_sum
 from tallycast.functions.periods import Frequency
-from tallycast.operators.observations import CELL_PRECEDENCE, resolve_cells, usable_rows
+from tallycast.operators.observations import (
+    CELL_PRECEDENCE,
+    apply_corrections,
+    resolve_cells,
+    usable_rows,
+    with_standing_corrections,
+)
 from tallycast.relational import pack, thin_out
 
 # A Monday that also starts a quarter; periods are numbered from it while series are assembled.
@@ -45,8 +51,13 @@ def is_event(config: ForecastConfig) -> Column:
     return F.col("feature").contains(config.event_marker)
 
 
-def build_series(observations: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Assemble, trim and judge every series, at the frequency of the input."""
+def build_series(
+    observations: DataFrame, config: ForecastConfig, corrections: DataFrame | None = None
+) -> DataFrame:
+    """Assemble, trim and judge every series, at the frequency of the input.
+
+    Planners' ``corrections`` come after the standing ones and before everything else.
+    """
     target, event = F.col("feature") == config.target, is_event(config)
     in_panel = F.col("in_span") & ~event
     screened = target if config.screen_target_only else in_panel
@@ -69,7 +80,7 @@ def build_series(observations: DataFrame, config: ForecastConfig) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(wanted, track)))
 
     return (
-        _lay_out(_tracks(observations, config), config)
+        _lay_out(_tracks(observations, config, corrections), config)
         .groupBy("series_id")
         .agg(
             verdict.alias("verdict"),
@@ -85,17 +96,16 @@ def build_series(observations: DataFrame, config: ForecastConfig) -> DataFrame:
     )
 
 
-def _tracks(observations: DataFrame, config: ForecastConfig) -> DataFrame:
+def _tracks(
+    observations: DataFrame, config: ForecastConfig, corrections: DataFrame | None
+) -> DataFrame:
     """One row per series and feature with its corrected ``rows``; a cell's winner comes last."""
     rows = usable_rows(observations, config)
     sizes = rows.groupBy("series_id").agg(F.count("*").alias("n_rows"))
-    value = F.col("value")
-    for feature, period, corrected in config.corrections:
-        matches = (F.col("feature") == feature) & (F.col("period") == period)
-        value = F.when(matches, corrected).otherwise(value)
-    numbered = thin_out(rows, sizes, resolve_cells).withColumns(
-        {"t": config.input_frequency.between(F.lit(PERIOD_ZERO), "period"), "value": value}
-    )
+    rows = with_standing_corrections(thin_out(rows, sizes, resolve_cells), config)
+    if corrections is not None:
+        rows = apply_corrections(rows, corrections, config)
+    numbered = rows.withColumn("t", config.input_frequency.between(F.lit(PERIOD_ZERO), "period"))
     return pack(numbered, ["series_id", "feature"], ["t", *CELL_PRECEDENCE], "rows")
 
 
@@ -200,15 +210,16 @@ def target_rows(series: DataFrame, frequency: Frequency) -> DataFrame:
     return rows.withColumn("period", frequency.shift("first_period", F.col("index")))
 
 
-def feature_columns(series: DataFrame, features: Sequence[str], frequency: Frequency) -> DataFrame:
-    """One row per series and period, one column per named feature; null if a series lacks it."""
+def feature_columns(series: DataFrame, names: Mapping[str, str], frequency: Frequency) -> DataFrame:
+    """One row per series and period, and each feature under its column name; null if absent."""
     by_name = F.map_from_entries("features")
-    chosen = F.array(*(F.try_element_at(by_name, F.lit(feature)) for feature in features))
-    return target_rows(series.withColumn("chosen", chosen), frequency).select(
-        "series_id",
-        "period",
-        *(F.col("chosen")[i][F.col("index")].alias(name) for i, name in enumerate(features)),
+    chosen = F.array(*(F.try_element_at(by_name, F.lit(feature)) for feature in names))
+    columns = (
+        F.col("chosen")[number][F.col("index")].alias(name, metadata={"label": feature})
+        for number, (feature, name) in enumerate(names.items())
     )
+    rows = target_rows(series.withColumn("chosen", chosen), frequency)
+    return rows.select("series_id", "period", *columns)
 
 
 def screening_counts() -> list[Column]:

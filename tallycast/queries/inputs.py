@@ -22,7 +22,7 @@ def override_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current observations with the planners' corrections, and the values that they replace."""
     corrections = read_table(spark, data_dir, "value_corrections")
     cells = current_observations(spark, data_dir)
-    return observations.apply_corrections(cells, corrections, MONTHLY)
+    return observations.apply_corrections(cells.drop("loaded_at"), corrections, MONTHLY)
 
 
 def validate_staged_observations(spark: SparkSession, data_dir: str) -> DataFrame:

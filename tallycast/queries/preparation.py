@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,9 @@ from tallycast.operators.series import (
 )
 from tallycast.plans.preparation import prepare
 from tallycast.queries.defaults import MONTHLY, WEEKLY, read_series
+from tallycast.session import checkpoint
 from tallycast.sources.inputs import read_table
-
-PLANNING_COVARIATES = ("Units", "Price", "Promo Spend", "Channel Stock", "Covid")
+from tallycast.sources.wide import column_names, distinct_labels
 
 
 def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +29,11 @@ def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly panel with one row per series and month, and a column per planning feature."""
-    names = (MONTHLY.target, *PLANNING_COVARIATES)
-    wide = feature_columns(read_series(spark, data_dir), names, MONTHLY.frequency)
-    return wide.withColumnsRenamed({name: re.sub(r"\W", "_", name.lower()) for name in names})
+    """The monthly panel with one row per series and month, and a column for every feature."""
+    series = checkpoint(read_series(spark, data_dir))
+    found = distinct_labels(series.select(F.explode("features.feature")))
+    names = column_names(dict.fromkeys([MONTHLY.target, *found]), taken=["series_id", "period"])
+    return feature_columns(series, names, MONTHLY.frequency)
 
 
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:

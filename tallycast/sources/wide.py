@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import batched
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,69 +12,71 @@ from pyspark.sql import functions as F
 from tallycast.session import checkpoint
 from tallycast.sources.tables import AppendTable
 
-COLUMNS_PER_SHEET = 500
+MAX_COLUMNS = 50_000
+
+
+def distinct_labels(labels: DataFrame) -> list[str]:
+    """The sorted texts of a one-column table, each of which is to become a column.
+
+    Raises:
+        ValueError: There are more of them than a table can have columns.
+    """
+    found = labels.distinct().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"more than {MAX_COLUMNS} labels cannot be columns; keep the long form")
+    return sorted(text for (text,) in found)
+
+
+def column_names(labels: Iterable[str], taken: Iterable[str], prefix: str = "") -> dict[str, str]:
+    """A name for each label that is safe for any engine. Names that would clash are numbered."""
+    names, used = {}, {name.lower() for name in taken}
+    for label in labels:
+        stem = "_".join(re.findall("[a-z0-9]+", f"{prefix} {label}".lower())) or "unnamed"
+        candidates = chain([stem], (f"{stem}_{number}" for number in count(2)))
+        names[label] = next(name for name in candidates if name not in used)
+        used.add(names[label])
+    return names
 
 
 class WideTable:
     """The amounts in column ``value``, spread over one column for each text in column ``label``.
 
-    A table cannot have any number of columns, so the labels are dealt out over as many *sheets* as
-    they need, each with a row for every key. Column names are numbered and safe for any engine;
-    each column's metadata holds its exact label.
+    It is one table however many labels there are. Each column's metadata holds its exact label.
     """
 
+    PART = "whole"
+
     def __init__(self, spark: SparkSession, folder: str, label: str, value: str):
         self.label = label
         self.value = value
-        self._sheets = AppendTable(spark, folder, label="sheet")
-
-    def write(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[str], Column],
-        columns_per_sheet: int = COLUMNS_PER_SHEET,
-    ) -> None:
+        self._files = AppendTable(spark, folder, label="report")
+
+    def write(self, rows: DataFrame, keys: Sequence[str], combine: Callable[[str], Column]) -> None:
         """Pivot rows with non-null labels; ``combine`` aggregates the amounts of one cell."""
-        if self._sheets.parts():
-            raise FileExistsError(f"{self._sheets.folder} already holds a report")
-        rows = checkpoint(rows.select(*keys, self.label, self.value))
-        labels = rows.select(self.label).distinct().orderBy(self.label).toLocalIterator()
-        for number, page in enumerate(batched((text for (text,) in labels), columns_per_sheet)):
-            self._sheets.append(f"{number:05d}", self._pivot(rows, keys, combine, page))
-        if not self._sheets.parts():
-            self._sheets.append("empty", rows.select(*keys).distinct())
-
-    def sheets(self) -> list[DataFrame]:
-        return [self._sheets.read([part]) for part in self._sheets.parts()]
+        if self._files.has(self.PART):
+            raise FileExistsError(f"{self._files.folder} already holds a report")
+        amount = combine(self.value).alias(self.value)
+        cells = checkpoint(rows.groupBy(*keys, self.label).agg(amount))
+        names = column_names(distinct_labels(cells.select(self.label)), keys, prefix=self.label)
+        # Pivoting on numbers keeps apart the labels that differ only in case.
+        numbers = list(range(1, len(names) + 1))
+        number = F.array_position(F.lit(list(names)).cast("array<string>"), F.col(self.label))
+        pivoted = cells.withColumn("_number", number).groupBy(*keys).pivot("_number", numbers)
+        columns = (
+            F.col(str(number)).alias(name, metadata={"label": text})
+            for number, (text, name) in zip(numbers, names.items())
+        )
+        self._files.append(self.PART, pivoted.agg(F.first(self.value)).select(*keys, *columns))
+
+    def read(self) -> DataFrame:
+        """The table as it is stored."""
+        return self._files.read([self.PART])
 
     def melt(self) -> DataFrame:
         """Read the table as one row per cell, null cells included, with the exact labels."""
-        return reduce(DataFrame.union, map(self._melt, self.sheets()))
-
-    def _pivot(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[str], Column],
-        labels: Sequence[str],
-    ) -> DataFrame:
-        def column(number: int, text: str) -> Column:
-            name = "_".join([self.label, str(number), *re.findall("[a-z0-9]+", text.lower())])
-            return F.col(str(number)).alias(name, metadata={"label": text})
-
-        numbers = list(range(1, len(labels) + 1))
-        return (
-            rows.withColumn("_number", F.array_position(F.lit(list(labels)), F.col(self.label)))
-            .groupBy(*keys)
-            .pivot("_number", numbers)
-            .agg(combine(self.value))
-            .select(*keys, *map(column, numbers, labels))
-        )
-
-    def _melt(self, sheet: DataFrame) -> DataFrame:
-        labels = {f.name: f.metadata["label"] for f in sheet.schema if "label" in f.metadata}
-        keys = [name for name in sheet.columns if name not in labels]
+        table = self.read()
+        labels = {f.name: f.metadata["label"] for f in table.schema if "label" in f.metadata}
+        keys = [name for name in table.columns if name not in labels]
         cells = F.posexplode(F.array(*labels).cast("array<double>")).alias("_index", self.value)
         text = F.lit(list(labels.values())).cast("array<string>")[F.col("_index")]
-        return sheet.select(*keys, cells).select(*keys, text.alias(self.label), self.value)
+        return table.select(*keys, cells).select(*keys, text.alias(self.label), self.value)
