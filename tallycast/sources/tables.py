@@ -8,7 +8,7 @@ must have one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from tallycast.relational import latest_per_key
 from tallycast.sources.inputs import escape_glob
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class AppendTable:
     """An append-only table of named parts, stored as ``<folder>/<label>=<part>/write=<id>``.
@@ -53,14 +55,21 @@ class AppendTable:
         return self.read([part], rows.schema)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose (non-null) keys are not stored yet, and return the whole table."""
-        parts = self.parts()
-        if parts:
-            stored = self.read(parts, rows.schema).select(*keys).distinct()
-            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-        self.append(f"{len(parts):08d}", rows)
+        """Append any rows whose non-null keys are not stored yet, and return the whole table."""
+        new = self.unseen(rows, keys)
+        if not new.select(*keys).isEmpty():
+            self.append_next(new)
         return self.read(schema=rows.schema)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose non-null keys are not stored yet."""
+        stored = self.read(schema=rows.select(*keys).schema).distinct()
+        return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+
+    def append_next(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the next numbered part."""
+        return self.append(f"{len(self.parts()):08d}", rows)
+
     def read(
         self, parts: Sequence[str] | None = None, schema: StructType | str | None = None
     ) -> DataFrame:
@@ -114,9 +123,12 @@ class KeyedTable:
         self._files = AppendTable(spark, folder, label="version")
         self._live: list[_Version] = []
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        return self._merge(self._live_versions())
+    def read(self, only: RowFilter = lambda rows: rows) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        ``only`` picks rows by their keys before versions are merged, so the rest is not shuffled.
+        """
+        return self._merge(self._live_versions(), only)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -145,12 +157,15 @@ class KeyedTable:
                 self._live = [*(old for old in self._live if old.number < version.since), version]
         return self._live
 
-    def _merge(self, versions: Sequence[_Version]) -> DataFrame:
+    def _merge(
+        self, versions: Sequence[_Version], only: RowFilter = lambda rows: rows
+    ) -> DataFrame:
         if len(versions) <= 1:
-            return self._files.read([version.name for version in versions], self.schema)
+            rows = self._files.read([version.name for version in versions], self.schema)
+            return only(rows).select(*self.schema.names)
         numbered = (
             self._files.read([version.name], self.schema).withColumn("_n", F.lit(version.number))
             for version in versions
         )
-        rows = reduce(DataFrame.union, numbered)
+        rows = only(reduce(DataFrame.union, numbered))
         return latest_per_key(rows, self.keys, [*self.precedence, "_n"]).select(*self.schema.names)

@@ -60,13 +60,14 @@ def test_readers_see_the_old_table_or_the_new_one(spark, tmp_path):
     assert (tuples(earlier), tuples(table.read())) == ([("old", 1)], [("new", 2)])
 
 
-def test_a_wide_table_spreads_over_sheets_and_gives_back_exact_labels(spark, tmp_path):
+def test_a_wide_table_gives_back_exact_labels(spark, tmp_path):
     labels = ["North", "NORTH", "North ", "a.b`c", ""]
     rows = [(1, label, float(i)) for i, label in enumerate(labels)] + [(2, "", 1.0), (2, "", 2.0)]
     cells = frame(spark, "id int, region string, amount double", rows)
     table = WideTable(spark, f"{tmp_path}/full", "region", "amount")
-    table.write(cells, ["id"], F.sum, columns_per_sheet=2)
-    assert [len(sheet.columns) for sheet in table.sheets()] == [3, 3, 2]
+    table.write(cells, ["id"], F.sum)
+    norths = ["region_north", "region_north_2", "region_north_3"]
+    assert table.read().columns == ["id", "region", *norths, "region_a_b_c"]
     assert set(tuples(table.melt())) == {*rows[:5], *((2, x, None) for x in labels[:4]), (2, "", 3)}
     with pytest.raises(FileExistsError):
         table.write(cells, ["id"], F.sum)
@@ -76,6 +77,15 @@ def test_a_wide_table_spreads_over_sheets_and_gives_back_exact_labels(spark, tmp
     assert empty.melt().dtypes == cells.dtypes and empty.melt().isEmpty()
 
 
+def test_hundreds_of_labels_make_one_table(spark, tmp_path):
+    rows = [(number % 2, f"r{number}", float(number)) for number in range(600)]
+    table = WideTable(spark, str(tmp_path), "region", "amount")
+    table.write(frame(spark, "id int, region string, amount double", rows), ["id"], F.sum)
+    stored = spark.read.parquet(str(tmp_path)).drop("report", "write")
+    assert (stored.count(), len(stored.columns)) == (2, 601)
+    assert tuples(table.melt().dropna()) == sorted(rows)
+
+
 def test_a_delivery_without_a_column_is_refused(spark, tmp_path, dirty_dir):
     staged = read_table(spark, dirty_dir, "staged_observations")
     staged.drop("hierarchy").write.parquet(f"{tmp_path}/staged_observations.parquet")
@@ -124,6 +134,37 @@ def test_publishing_keeps_earlier_runs_and_does_not_repeat_them(spark, tmp_path,
     assert tuples(stepwise.groupBy("run_id").count()) == tuples(at_once.groupBy("run_id").count())
 
 
+def attempts_of(spark, *attempts: tuple[str, int, float | None]):
+    """Outcomes of run 1 as (series, minute, forecast); no forecast means a failure."""
+    rows = (
+        (series_id, 1, datetime(2021, 8, 1, 0, minute), amount is None, "avg", None, None)
+        + (amount and [(month(91), "1", None, amount, "ets", 1, 0.8)],)
+        for series_id, minute, amount in attempts
+    )
+    return frame(spark, "series_outcomes", rows)
+
+
+def test_a_later_attempt_replaces_one_that_is_published_already(spark, tmp_path):
+    def publish(*attempts) -> list[tuple]:
+        arguments = attempts_of(spark, *attempts), frame(spark, "forecast_runs", []), str(tmp_path)
+        return tuples(outcomes.publish_forecasts(*arguments), "series_id", "forecast")
+
+    assert publish(("a", 0, None)) == [] and not list(tmp_path.iterdir())
+    assert publish(("a", 1, 10.0), ("b", 1, 20.0)) == [("a", 10), ("b", 20)]
+    assert publish(("a", 1, 10.0), ("a", 5, 11.0), ("b", 2, None)) == [("a", 11)]
+    assert publish(("a", 3, 12.0), ("b", 3, 21.0)) == [("a", 11), ("b", 21)]
+
+
+def test_a_later_success_fills_in_the_recovery_of_a_logged_failure(spark, tmp_path):
+    def log(*attempts) -> list[tuple]:
+        logged = outcomes.log_failures(attempts_of(spark, *attempts), str(tmp_path))
+        return tuples(logged, "series_id", "recovered_at")
+
+    assert log(("a", 0, 1.0), ("a", 1, None)) == [("a", None)]
+    assert log(("a", 7, 1.0)) == log(("a", 1, None)) == [("a", datetime(2021, 8, 1, 0, 7))]
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
 def test_the_database_keeps_values_and_runs_the_query(spark):
     database = Database.embedded(spark)
     schema = "id int, label string, day date, amount double"
@@ -145,7 +186,7 @@ def test_forecasts_that_reach_the_database_twice_are_read_once(spark, dirty_dir)
     database = Database.embedded(spark)
     for _ in range(2):
         outcomes.export_forecasts(flatten_forecasts(attempts, runs), database, "base")
-    points = outcomes.import_point_forecasts(spark, database, "base", max_horizon=12)
+    points = outcomes.import_point_forecasts(spark, database, "base")
     assert_same_rows(points, run_sql("database_round_trip", dirty_dir))
 
 
