@@ -64,6 +64,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def sharing_keys(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows of a big table whose non-null keys occur in the stored ``changes``.
+
+    If the first key, a text, has few values there, they also reach the Parquet reader as literals.
+    """
+    wanted = changes.select(*keys).distinct()
+    listed = [text for (text,) in wanted.select(keys[0]).distinct().take(MAX_LISTED_GROUPS + 1)]
+    may_match = F.col(keys[0]).isin(listed) if len(listed) <= MAX_LISTED_GROUPS else F.lit(True)
+    return lambda rows: rows.where(may_match).join(wanted, list(keys), "left_semi")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Measure a stored or cheap table, and tell whether it may be broadcast."""
     (size,) = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
-from tallycast.functions.keys import AGGREGATE_LEVELS, NODE, node_id
+from tallycast.functions.keys import NODE, TOTAL, node_id, node_level
 from tallycast.functions.numbers import array_sum
 from tallycast.operators.features import with_horizons
 from tallycast.operators.hierarchy import is_bottom, roll_up, with_nodes
@@ -21,7 +21,7 @@ from tallycast.operators.observations import (
 )
 from tallycast.operators.paths import on_standard_levels
 from tallycast.plans.maintenance import cell_table
-from tallycast.relational import latest_per_key, pack
+from tallycast.relational import latest_per_key, pack, sharing_keys
 from tallycast.session import checkpoint
 from tallycast.sources.tables import KeyedTable
 from tallycast.streaming.job import StreamJob
@@ -47,29 +47,51 @@ class CurrentObservations(StreamJob):
 class LevelTotals(StreamJob):
     """Keeps the target's totals per period at every level above the bottom.
 
-    The periods that a batch touches are summed afresh. Adding up differences would be cheaper, but
-    a huge amount that is later withdrawn would leave its rounding error behind for good.
+    A batch sums afresh only the lines and the *shares* of products in regions that it touches; the
+    levels above are rebuilt from the stored shares. Adding up differences would be cheaper still,
+    but a huge amount that is later withdrawn would leave its rounding error behind for good.
     """
 
-    SCHEMA = """product string, line string, region string, node_level int, period date,
-                total double, n_series bigint"""
+    KEYS = (*NODE, "period")
+    LABELS = "product string, line string, region string"
+    CELLS = f"{LABELS}, period date, value double, loaded_at timestamp_ntz"
+    SCHEMA = f"{LABELS}, node_level int, period date, total double, n_series bigint"
 
     def __init__(self, spark: SparkSession, folder: str, config: ForecastConfig):
         super().__init__(folder)
         self.config = config
-        self.cells = cell_table(spark, f"{folder}/cells")
-        self.totals = KeyedTable(spark, f"{folder}/totals", self.SCHEMA, [*NODE, "period"])
+        self.cells = KeyedTable(spark, f"{folder}/cells", self.CELLS, self.KEYS, CELL_PRECEDENCE)
+        self.shares = KeyedTable(spark, f"{folder}/shares", self.SCHEMA, self.KEYS)
+        self.totals = KeyedTable(spark, f"{folder}/totals", self.SCHEMA, self.KEYS)
 
     def update(self, batch: DataFrame) -> None:
         bottom = with_nodes(target_cells(batch, self.config)).where(is_bottom())
-        # Files sorted by period let later batches skip the periods that they do not touch.
-        arrived = self.cells.upsert(bottom.sortWithinPartitions("period"))
-        touched = with_nodes(self.cells.read().where(in_periods_of(arrived)))
-        measures = [
-            F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"),
-            F.count("value").alias("n_series"),
-        ]
-        self.totals.upsert(roll_up(touched, ["period"], measures, AGGREGATE_LEVELS))
+        # Sorted files let later batches skip the periods and products that they do not touch.
+        arrived = self.cells.upsert(bottom.sortWithinPartitions("period", "product"))
+        in_periods = in_periods_of(arrived)
+        in_products = sharing_keys(arrived, ["product", "period"])
+        cells = self.cells.read(lambda rows: in_products(rows.where(in_periods)))
+
+        def sum_over(label: str) -> DataFrame:
+            keys = [key for key in self.KEYS if key != label]
+            total = F.coalesce(F.sum("value"), F.lit(0.0)).alias("total")
+            sums = cells.groupBy(*keys).agg(total, F.count("value").alias("n_series"))
+            touched = sums.join(arrived.select(*keys).distinct(), keys, "left_semi")
+            return touched.withColumn(label, F.lit(TOTAL)).withColumn("node_level", node_level())
+
+        changed = self.shares.upsert(sum_over("line").sortWithinPartitions("period"))
+        shares = self.shares.read(lambda rows: rows.where(in_periods))
+        # Rows without amounts mark the totals that a changed share adds to.
+        marks = changed.select(*self.KEYS, F.lit(True).alias("is_changed"))
+        measures = [F.sum(name).alias(name) for name in ("total", "n_series")]
+        upper = roll_up(
+            shares.unionByName(marks, allowMissingColumns=True),
+            ["period"],
+            [*measures, F.bool_or("is_changed").alias("is_changed")],
+            levels=(0, 1, 3),
+        )
+        changed_upper = upper.where("is_changed").drop("is_changed")
+        self.totals.upsert(sum_over("region").unionByName(changed_upper))
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -91,17 +113,14 @@ class RollingForecasts(StreamJob):
         self.forecasts = KeyedTable(spark, f"{folder}/forecasts", self.SCHEMA, ["series_id"])
 
     def update(self, batch: DataFrame) -> None:
-        arrived = target_cells(batch, self.config).drop("feature")
-        remembered = (
-            self.forecasts.read()
-            .join(arrived.select("series_id").distinct(), "series_id", "left_semi")
-            .select("series_id", F.inline("cells"))
-        )
+        arrived = checkpoint(target_cells(batch, self.config).drop("feature"))
+        touched = self.forecasts.read(sharing_keys(arrived, ["series_id"]))
+        remembered = touched.select("series_id", F.inline("cells"))
         cells = latest_per_key(
             arrived.unionByName(remembered), ["series_id", "period"], CELL_PRECEDENCE
         )
         packed = pack(cells, ["series_id"], ["period", "value", "loaded_at"], "cells")
-        self.forecasts.upsert(self._forecast(packed))
+        self.forecasts.upsert(self._forecast(packed).sortWithinPartitions("series_id"))
 
     def _forecast(self, series: DataFrame) -> DataFrame:
         frequency, window = self.config.frequency, self.config.rolling_window

@@ -14,7 +14,7 @@ from tallycast.streaming.observations import (
     RollingForecasts,
 )
 from tallycast.streaming.progress import RunProgress
-from tests.builders import CONFIG, arrow_table, readings
+from tests.builders import CONFIG, arrow_table, frame, month, readings
 from tests.comparison import assert_same_rows, run_sql, tuples
 
 JOBS = {
@@ -87,3 +87,18 @@ def test_a_running_stream_is_visible_to_other_readers(spark, tmp_path):
             assert tuples(reader.read(), "forecast") == [(expected,)] * 12
     finally:
         query.stop()
+
+
+def test_restating_one_series_writes_only_the_totals_above_it(spark, tmp_path):
+    ids = [f"{product}||{line}||{region}" for product in "AB" for line in "12" for region in "EW"]
+    job = LevelTotals(spark, str(tmp_path), CONFIG)
+    job.update(frame(spark, "observations", [row for i in ids for row in readings(i, [1.0] * 3)]))
+    job.update(frame(spark, "observations", readings("A||1||E", [5.0], start=1)))
+    newest = max((tmp_path / "totals").iterdir())
+    written = tuples(spark.read.parquet(str(newest)).drop("node_level", "n_series", "write"))
+    assert written == [
+        ("A", "1", "Total", month(1), 6),
+        ("A", "Total", "Total", month(1), 8),
+        ("Total", "Total", "E", month(1), 8),
+        ("Total", "Total", "Total", month(1), 12),
+    ]
