@@ -81,8 +81,7 @@ def _read_paths(
         packed = pack(numbered, ["model_id", "horizon"], point, "points")
         paths = packed.join(F.broadcast(models), "model_id")
     else:
-        packed = pack(rows, [*MODEL, "horizon"], point, "points")
-        paths = join_null_safe(packed, models, MODEL, "left_semi")
+        paths = _choose_after_packing(rows, models, point)
 
     points, periods = F.col("points"), F.col("periods")
     merged = F.transform(split_runs(points, periods), merge)
@@ -95,6 +94,28 @@ def _read_paths(
     )
 
 
+def _choose_after_packing(rows: DataFrame, models: DataFrame, point: Sequence[str]) -> DataFrame:
+    """The packed paths of more ``models`` than can be broadcast, with one shuffle of the rows.
+
+    All horizons of a model are packed under the very key that the join uses, so the join needs no
+    second shuffle. Only the chosen models are then sorted and cut into horizons.
+    """
+    # Inside a struct, null equals null.
+    keys = {"model_hash": F.xxhash64(*MODEL), "model": F.struct(*MODEL)}
+    packed = (
+        rows.withColumns(keys)
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("horizon", F.struct(*point).alias("point"))).alias("cells"))
+    )
+    chosen = packed.join(models.withColumns(keys).select(*keys), list(keys), "left_semi")
+    horizons = F.explode_outer(split_runs(F.col("cells"), F.col("cells.horizon")))
+    return (
+        chosen.withColumn("cells", F.sort_array("cells"))
+        .select("model.*", horizons.alias("cells"))
+        .withColumns({"horizon": F.col("cells")[0]["horizon"], "points": F.col("cells.point")})
+    )
+
+
 def latest_paths(stored: DataFrame, fields: Sequence[str] = AMOUNTS) -> DataFrame:
     """One clean path per node, method and horizon. A rerun replaces its node whole."""
     is_latest = F.col("next_start_time").isNull()

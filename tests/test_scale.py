@@ -108,3 +108,13 @@ def test_work_along_a_series_adds_no_shuffle(spark, dirty_dir, name, n_shuffles,
     assert len(re.findall(r"\bExchange ", plan)) == n_shuffles
     assert plan.count("EvalPython") == n_python_steps
     assert re.search(r"PushedFilters: .*EqualTo\((domain,devices|coverage,0.8)\)", plan)
+
+
+def test_without_broadcasts_stored_rows_are_still_shuffled_only_once(
+    spark, spread_out, monkeypatch, dirty_dir
+):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    result = QUERIES["select_preferred_method"](spark, dirty_dir)
+    # One exchange is for the packed rows, the other for the list of chosen methods.
+    assert len(re.findall(r"\bExchange ", physical_plan(result))) == 2
+    assert_same_rows(result, run_sql("select_preferred_method", dirty_dir))
