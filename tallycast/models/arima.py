@@ -7,17 +7,21 @@ estimates and the AICc of every order at every origin in one pass over the serie
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 
-from tallycast.models.backtest import Backtest, penalised_error
+from tallycast.config import ForecastConfig
+from tallycast.models.backtest import Backtest, History, Params, penalised_error
 
 # Pairs of (order of differencing, moving-average coefficient). The first filter is the random
 # walk, which wins ties and stands in while the history is too short for anything else.
 ORDINARY = ((1, 0.0), (1, -0.3), (1, -0.55), (1, -0.75), (1, -0.9), (0, 0.0), (0, -0.5), (0, 0.4))
 SEASONAL = ((0, 0.0), (1, 0.0), (1, -0.5), (1, -0.85))
 SEASONAL_D, SEASONAL_MA, D, MA = np.array([s + o for s, o in product(SEASONAL, ORDINARY)]).T.copy()
+FILTERS = {"d": D, "ma": MA, "seasonal_d": SEASONAL_D, "seasonal_ma": SEASONAL_MA}
+STATE = ("values", "yearly", "output")
 AR_ORDERS = np.arange(3)
 N_PARAMS = AR_ORDERS[:, None] + (D == 0) + (MA != 0) + (SEASONAL_MA != 0)
 # Seasonal differencing may be chosen once it has been tried on this many values.
@@ -52,23 +56,50 @@ class _Filtered:
         terms = np.stack(np.broadcast_arrays(self.constant[t], *lags))
         return terms[:, None] * terms
 
-    def changes_ahead(
-        self, known: int, rows: np.ndarray, pick: np.ndarray, terms: np.ndarray, horizons: int
-    ) -> np.ndarray:
-        """Continue each row's autoregression and undo the filter ``pick``, from the last value."""
-        constant, ar_1, ar_2 = terms
-        season, ma = self.season, MA[pick]
-        last_year = np.maximum(np.arange(known - season, known), 0)[:, None]
-        values = list(self.values[rows, last_year])
-        yearly = list(self.yearly[last_year, rows, pick])
+    def model(self, known: int, rows: np.ndarray, pick: np.ndarray, terms: np.ndarray) -> _Model:
+        """The state of each row's filter ``pick`` after ``known`` values."""
+        last_year = np.maximum(np.arange(known - self.season, known), 0)[:, None]
+        values, yearly = self.values[rows, last_year], self.yearly[last_year, rows, pick]
         output = [self.output[known - 2, rows, pick], self.output[known - 1, rows, pick]]
-        for t in range(known, known + horizons):
-            carried = _seasonal_ma(max(t // season, 1))[pick] * yearly[-season]
+        return _Model(pick, terms, list(values), list(yearly), output, known)
+
+
+@dataclass
+class _Model:
+    """Per series a filter and (constant, ar_1, ar_2); a year and two outputs are its state."""
+
+    pick: np.ndarray
+    terms: np.ndarray
+    values: list[np.ndarray]
+    yearly: list[np.ndarray]
+    output: list[np.ndarray]
+    seen: int
+
+    def _carried(self, t: int, year_before: np.ndarray) -> np.ndarray:
+        return _seasonal_ma(max(t // len(self.values), 1))[self.pick] * year_before
+
+    def changes_ahead(self, horizons: int) -> np.ndarray:
+        """Continue the autoregression and undo the filter, measured from the last value."""
+        (constant, ar_1, ar_2), pick = self.terms, self.pick
+        season, ma = len(self.values), MA[pick]
+        values, yearly, output = [*self.values], [*self.yearly], [*self.output]
+        for t in range(self.seen, self.seen + horizons):
+            carried = self._carried(t, yearly[-season])
             output.append(constant / (1 + ma) + ar_1 * output[-1] + ar_2 * output[-2])
             yearly.append(output[-1] + ma * output[-2] + D[pick] * yearly[-1])
             values.append(yearly[-1] + carried + SEASONAL_D[pick] * values[-season])
         return np.stack(values[season:], axis=1) - values[season - 1][:, None]
 
+    def update(self, value: np.ndarray) -> None:
+        """Pass the next value through the filter."""
+        pick = self.pick
+        carried = self._carried(self.seen, self.yearly[0])
+        yearly = value - SEASONAL_D[pick] * self.values[0] - carried
+        output = yearly - D[pick] * self.yearly[-1] - MA[pick] * self.output[-1]
+        for state, newest in ((self.values, value), (self.yearly, yearly), (self.output, output)):
+            state[:] = [*state[1:], newest]
+        self.seen += 1
+
 
 def _seasonal_ma(year: int) -> np.ndarray:
     """The innovations algorithm's weight on last year's error, which nears SEASONAL_MA in time."""
@@ -129,15 +160,29 @@ def fit(backtest: Backtest) -> None:
         score[~(allowed & stationary)] = np.inf
         order, pick = np.divmod(score.reshape(len(rows), -1).argmin(axis=1), len(D))
         terms = fits[:3, np.arange(len(rows)), order, pick]
+        model = filtered.model(known, rows, pick, terms)
+        last = backtest.values[rows, known - 1, None]
         params = {
             "offset": offsets[rows],
             "constant": terms[0],
             "ar": terms[1:].T,
-            "d": D[pick],
-            "ma": MA[pick],
-            "seasonal_d": SEASONAL_D[pick],
-            "seasonal_ma": SEASONAL_MA[pick],
+            **{name: grid[pick] for name, grid in FILTERS.items()},
+            **{name: np.transpose(getattr(model, name)) for name in STATE},
+            "last": last,
+            "seen": np.full(len(rows), float(known)),
         }
-        changes = filtered.changes_ahead(known, rows, pick, terms, backtest.horizons)
-        forecasts = backtest.values[rows, known - 1, None] + changes
+        forecasts = last + model.changes_ahead(backtest.horizons)
         backtest.record(rows, known, forecasts, forms[order, pick], params)
+
+
+def resume(params: Params, newer: History, config: ForecastConfig) -> np.ndarray:
+    """Pass newer values through the saved filter, keeping the orders and coefficients."""
+    pick = np.flatnonzero(np.all([grid == params[name] for name, grid in FILTERS.items()], axis=0))
+    terms = np.append(params["constant"], params["ar"])[:, None]
+    state = (list(params[name][:, None]) for name in STATE)
+    model = _Model(pick, terms, *state, int(params["seen"][0]))
+    forecasts = [params["last"] + model.changes_ahead(config.max_horizon)]
+    for value in newer.values:
+        model.update(value - params["offset"])
+        forecasts.append(value + model.changes_ahead(config.max_horizon))
+    return np.vstack(forecasts)

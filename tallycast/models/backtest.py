@@ -10,6 +10,8 @@ import numpy as np
 from tallycast.config import ForecastConfig
 
 Params = dict[str, np.ndarray]
+# The form of a forecast that repeats the origin's value because its model overflowed.
+STAND_IN = "last value"
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class Backtest:
         sound = np.isfinite(forecasts).all(axis=1)
         last_values = self.values[rows, known - 1, None]
         self._forecasts[rows, slots] = np.where(sound[:, None], forecasts, last_values)
-        self._forms[rows, slots] = np.where(sound, forms, "last value")
+        self._forms[rows, slots] = np.where(sound, forms, STAND_IN)
         for i in np.flatnonzero(self.lengths[rows] == known):
             self._params[rows[i]] = {name: np.ravel(value[i]) for name, value in params.items()}
 
@@ -82,6 +84,9 @@ class Backtest:
 
 
 Kernel = Callable[[Backtest], None]
+# Takes one series' saved parameters and the periods since, and fits nothing. Returns forecasts as
+# [origin, horizon], from the end of the fit and then from each newer period.
+Resumer = Callable[[Params, History, ForecastConfig], np.ndarray]
 
 
 def penalised_error(squared_error: np.ndarray, n_params: np.ndarray, n_errors: int) -> np.ndarray:

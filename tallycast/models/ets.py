@@ -12,7 +12,8 @@ from itertools import product
 
 import numpy as np
 
-from tallycast.models.backtest import Backtest, Params, penalised_error
+from tallycast.config import ForecastConfig
+from tallycast.models.backtest import Backtest, History, Params, penalised_error
 
 ALPHAS = (0.05, 0.12, 0.22, 0.35, 0.55, 0.85)
 # Pairs of (trend gain as a share of alpha, damping). The first means no trend.
@@ -123,13 +124,11 @@ def fit(backtest: Backtest) -> None:
         backtest.record(rows, known, best.forecast(backtest.horizons), best.forms(), best.params())
 
 
-def roll_forward(
-    params: Mapping[str, Sequence[float]], values: Sequence[float], horizons: int
-) -> np.ndarray:
-    """Feed newer values to a saved model; return its forecasts after each, in one flat array."""
+def resume(params: Params, newer: History, config: ForecastConfig) -> np.ndarray:
+    """Feed newer values to a saved smoother, keeping its form and gains."""
     smoother = Smoother.from_params(params)
-    forecasts = np.empty((len(values), horizons))
-    for origin, value in enumerate(values):
+    forecasts = [smoother.forecast(config.max_horizon)]
+    for value in newer.values:
         smoother.update(value)
-        forecasts[origin] = smoother.forecast(horizons)
-    return forecasts.ravel()
+        forecasts.append(smoother.forecast(config.max_horizon))
+    return np.vstack(forecasts)

@@ -6,19 +6,19 @@ arrays inside the task: as a table they would be a few hundred times larger than
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallycast.config import ForecastConfig
-from tallycast.models.backtest import Backtest, History
+from tallycast.models.backtest import Backtest, History, Params
 
 PENALTY = 100.0
 # Inputs are standardised and then scaled by these factors. A larger one means less shrinkage.
 SAME_SEASON_SCALE = 3.0
 COVARIATE_SCALE = 0.3
 EVENT_SCALE = 2.0
-# Labels are limited to this many standard deviations, so that one outlier cannot steer the fit.
-LABEL_LIMIT = 2.5
 # An input is spared the shrinkage if it explains the residuals by this many standard errors.
 CLEAR_EFFECT = 4.0
 
@@ -39,32 +39,37 @@ def lead_windows(history: History, n_periods: int, leads: int) -> np.ndarray:
     return np.hstack(windows)
 
 
-def _standardise(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Centre and scale each window by what is known at its origin. Also returns both."""
+def _standardise(
+    windows: np.ndarray, n_earlier: float = 0, earlier_spread: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, ...]:
+    """Centre and scale each window by what is known at its origin.
+
+    Also returns those levels and scales, and each feature's summed spread before the last origin.
+    """
     present = ~np.isnan(windows)
     counts = present.sum(axis=2)
     changes = np.where(present, windows - windows[:, :, :1], 0.0)
     mean_change = changes.sum(axis=2) / counts
     deviations = (changes - mean_change[:, :, None]) * present
     spread = np.sqrt((deviations**2).sum(axis=2) / counts)
-    scale = (spread + spread.cumsum(axis=1) / np.arange(1, spread.shape[1] + 1)) / 2
-    return _divide(deviations, scale[:, :, None]), windows[:, :, 0] + mean_change, scale
+    n_origins = n_earlier + np.arange(1, spread.shape[1] + 1)
+    scale = (spread + (earlier_spread + spread.cumsum(axis=1)) / n_origins) / 2
+    level = windows[:, :, 0] + mean_change
+    return _divide(deviations, scale[:, :, None]), level, scale, spread[:, :-1].sum(axis=1)
 
 
 def _divide(values: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return values / np.where(scale > 0, scale, np.inf)
 
 
-def _design(lagged: np.ndarray, history: History, config: ForecastConfig) -> np.ndarray:
+def _design(lagged: np.ndarray, ahead: np.ndarray, config: ForecastConfig) -> np.ndarray:
     """[horizon, period, input]: target lags, covariate lags, a constant and event leads."""
     n, lags = lagged.shape[1:]
     steps = np.arange(1, config.max_horizon + 1)
     past = np.hstack([lagged[0], *(COVARIATE_SCALE * lagged[1:]), np.ones((n, 1))])
-    ahead = lead_windows(history, n + len(steps), config.event_leads)
-    ahead = EVENT_SCALE * _divide(ahead, np.abs(ahead).max(axis=0))
     design = np.zeros((len(steps), len(ahead), past.shape[1] + ahead.shape[1]))
     for rows, step in zip(design, steps):
-        rows[step : step + n] = np.hstack([past, ahead[step : step + n]])
+        rows[step : step + n] = np.hstack([past, EVENT_SCALE * ahead[step : step + n]])
         rows[:, -step % config.frequency : lags : config.frequency] *= SAME_SEASON_SCALE
     return design
 
@@ -109,21 +114,42 @@ def fit(backtest: Backtest) -> None:
     for row, history in enumerate(backtest.histories):
         n, first = backtest.lengths[row], backtest.first_origins[row]
         features = np.stack([history.values, *history.covariates])
-        lagged, levels, scales = _standardise(lag_windows(features, config.feature_lags))
+        windows = lag_windows(features, config.feature_lags)
+        lagged, levels, scales, earlier_spread = _standardise(windows)
         level, scale = levels[0], scales[0]
-        design = _design(lagged, history, config)
+        ahead = lead_windows(history, n + len(steps), config.event_leads)
+        event_sizes = np.abs(ahead).max(axis=0)
+        design = _design(lagged, _divide(ahead, event_sizes), config)
 
         origin_of = np.maximum(np.arange(n) - steps, 0)
         labels = _divide(history.values - level[origin_of], scale[origin_of])
-        labels = labels.clip(-LABEL_LIMIT, LABEL_LIMIT)
         path = _release_clearest(ridge_path(design[:, :n], labels, first), design[:, :n], labels)
 
         origins = np.arange(first - 1, n)
         predicted = (design[steps - 1, origins + steps] * path).sum(axis=2)
         forecasts = level[origins] + scale[origins] * predicted
-        params = {
-            "level": level[origins],
-            "scale": scale[origins],
-            "coefficients": path.swapaxes(0, 1),
+        state = {
+            "coefficients": path[:, -1],
+            "recent": windows[:, -1, ::-1],
+            "earlier_spread": earlier_spread,
+            "event_sizes": event_sizes,
+            "seen": float(n),
         }
+        params = {name: [value] * len(origins) for name, value in state.items()}
         backtest.record(np.full_like(origins, row), origins + 1, forecasts.T, "ridge", params)
+
+
+def resume(params: Params, newer: History, config: ForecastConfig) -> np.ndarray:
+    """Apply the saved coefficients to the lags and coming events of each newer origin."""
+    lags, steps = config.feature_lags, np.arange(1, config.max_horizon + 1)[:, None]
+    features = np.hstack([params["recent"].reshape(-1, lags), [newer.values, *newer.covariates]])
+    windows = lag_windows(features, lags)[:, lags - 1 :]
+    earlier = params["seen"][0] - 1, params["earlier_spread"][:, None]
+    lagged, (level, *_), (scale, *_), _ = _standardise(windows, *earlier)
+
+    origins = np.arange(len(level))
+    from_first_origin = replace(newer, event_offset=newer.event_offset + 1)
+    ahead = lead_windows(from_first_origin, len(origins) + len(steps), config.event_leads)
+    design = _design(lagged, _divide(ahead, params["event_sizes"]), config)
+    coefficients = params["coefficients"].reshape(len(steps), 1, -1)
+    return (level + scale * (design[steps - 1, origins + steps] * coefficients).sum(axis=2)).T

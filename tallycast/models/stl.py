@@ -9,7 +9,8 @@ import math
 
 import numpy as np
 
-from tallycast.models.backtest import Backtest
+from tallycast.config import ForecastConfig
+from tallycast.models.backtest import Backtest, History, Params
 from tallycast.models.ets import ALPHAS
 
 SEASONAL_SPAN_YEARS = 11
@@ -110,3 +111,14 @@ def fit(backtest: Backtest) -> None:
         forecasts = level[:, None] + drift[:, None] * (steps + 1) + last_year[:, steps % season]
         params = {"alpha": alpha, "level": level, "drift": drift, "seasonal": last_year}
         backtest.record(rows, known, forecasts, form, params)
+
+
+def resume(params: Params, newer: History, config: ForecastConfig) -> np.ndarray:
+    """Smooth the level through newer values, keeping the saved season, gain and drift."""
+    (alpha,), (drift,), levels = params["alpha"], params["drift"], list(params["level"])
+    origins, steps = np.ogrid[: len(newer.values) + 1, : config.max_horizon]
+    seasonal = params["seasonal"].take(origins + steps, mode="wrap")
+    for adjusted in newer.values - seasonal[:-1, 0]:
+        expected = levels[-1] + drift
+        levels.append(expected + alpha * (adjusted - expected))
+    return np.array(levels)[:, None] + drift * (steps + 1) + seasonal

@@ -19,8 +19,6 @@ from tallycast.functions.numbers import finite
 from tallycast.operators.features import with_actuals, with_origins
 
 PENALTY = 1.0
-# Labels are limited to this multiple of the recent size, so that outliers cannot steer the fit.
-LABEL_LIMIT = 1.0
 # An example's weight is one over the variance of its scaled lags plus this much.
 MIN_VARIANCE = 0.01
 
@@ -56,7 +54,7 @@ def train(series: DataFrame, cutoff: date | None, config: ForecastConfig) -> Dat
             inputs = batch["inputs"].flatten().to_numpy().reshape(-1, width)
             labels = batch["labels"].flatten().to_numpy(zero_copy_only=False).reshape(-1, horizons)
             weighted = inputs / (MIN_VARIANCE + (inputs[:, 1:] ** 2).mean(axis=1, keepdims=True))
-            for step, label in enumerate(labels.clip(-LABEL_LIMIT, LABEL_LIMIT).T):
+            for step, label in enumerate(labels.T):
                 rows = ~np.isnan(label)
                 total[step] += weighted[rows].T @ np.column_stack([inputs[rows], label[rows]])
         step, entry = np.divmod(np.arange(total.size, dtype=np.int32), total[0].size)

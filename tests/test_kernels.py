@@ -121,7 +121,36 @@ def test_a_saved_smoother_continues_its_recursion():
     }
     level, trend = 109 + 0.5 * 11, 9 + 0.1 * 11
     expected = [level + 0.9 * trend, level + 1.71 * trend]
-    assert ets.roll_forward(params, [120.0], horizons=2) == pytest.approx(expected)
+    assert ets.resume(params, History(np.array([120.0])), CONFIG)[1, :2] == pytest.approx(expected)
+
+
+@every_kernel
+@pytest.mark.parametrize("n", [1, 14, 30, 84])
+def test_a_saved_model_starts_where_its_fit_ended_and_looks_no_further_than_its_origin(kernel, n):
+    values, covariate = seasonal_sales(n + 9, seed=5), seasonal_sales(n + 9, seed=6)
+    launches = (np.arange(n + 20) % 7 == 0) * 2.0
+    (fitted,) = run(kernel, History(values[:n], [covariate[:n]], [launches], -3))
+
+    def resumed(end: int) -> np.ndarray:
+        newer = History(values[n:end], [covariate[n:end]], [launches], -3 - n)
+        return kernel.resume(fitted["params"], newer, CONFIG)
+
+    latest = fitted["forecasts"].reshape(12, -1)[:, -1]
+    np.testing.assert_allclose(resumed(n)[0], latest, rtol=1e-12)
+    np.testing.assert_allclose(resumed(n + 9)[:5], resumed(n + 4), rtol=1e-12)
+
+
+@seasonal_kernels
+def test_a_saved_model_that_is_fed_its_own_forecasts_keeps_to_them(kernel):
+    (fitted,) = run(kernel, seasonal_sales(84, seed=7))
+    path = fitted["forecasts"].reshape(12, -1)[:, -1]
+    resumed = kernel.resume(fitted["params"], History(path[:5]), CONFIG)
+    np.testing.assert_allclose(resumed[5, :7], path[5:], rtol=1e-10)
+
+
+def test_regression_continues_a_ramp():
+    rise = forecasts(regression, 100 + 10.0 * np.arange(90))[-1] - 990
+    np.testing.assert_allclose(rise, 10 * np.arange(1, 13), atol=0.1 * 120)
 
 
 @pytest.mark.parametrize("n", [60, 67])
