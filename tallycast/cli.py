@@ -11,12 +11,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.config import ForecastConfig
-from tallycast.functions.periods import Frequency
-from tallycast.operators.outcomes import newest_run
-from tallycast.operators.series import prepare_series
-from tallycast.plans.base_forecasts import run_base_forecasts
+from tallycast.functions.periods import Frequency, timestamp
+from tallycast.plans.base_forecasts import ForecastJob
 from tallycast.plans.coherent import run_reconciliation
-from tallycast.plans.cycle import run_cycle
+from tallycast.plans.cycle import publish_run, run_cycle
+from tallycast.plans.preparation import prepare
 from tallycast.plans.resume import resume_run
 from tallycast.plans.runs import Run, RunStore, utc_now
 from tallycast.queries.catalog import all_queries
@@ -27,8 +26,8 @@ from tallycast.sources.jdbc import SETTING_PREFIX, Database
 JOBS = {
     "cycle": "forecast, reconcile and publish",
     "forecast": "fit every series and store the base forecasts",
-    "reconcile": "reconcile and publish the table stored_forecasts",
-    "resume": "finish the newest run in the table forecast_runs",
+    "reconcile": "reconcile and publish a run under --out, or the table stored_forecasts in --data",
+    "resume": "finish the newest run under --out, or else that in the table forecast_runs",
 }
 
 
@@ -55,25 +54,32 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(name: str, job: argparse.ArgumentParser) -> None:
-    defaults, now = ForecastConfig(), utc_now().replace(microsecond=0)
+    defaults = ForecastConfig()
     per_year = {"type": int, "choices": [int(frequency) for frequency in Frequency]}
     option = job.add_argument
-    source = job.add_mutually_exclusive_group(required=True)
+    source = job.add_mutually_exclusive_group(required=name != "reconcile")
     source.add_argument("--data", help="folder of the input tables")
     if name != "resume":
         source.add_argument("--input-query", help="SQL that reads the input from the database")
     option("--out", required=True, help="folder of the result tables; earlier runs are kept")
     option("--frequency", default=defaults.frequency, help="periods per year", **per_year)
-    option("--source-frequency", help="periods per year in the input, if different", **per_year)
+    option("--source-frequency", help="periods per year in the input; 12 unless weekly", **per_year)
     option("--horizons", type=int, default=defaults.max_horizon, help="periods to forecast")
     option("--target", default=defaults.target, help="feature to forecast")
     option("--domain", default=defaults.domain, help="business area to forecast")
-    option("--as-of", type=date.fromisoformat, default=now.date(), help="planning date")
+    option("--origins", type=int, default=defaults.backtest_origins, help="origins to backtest")
+    option(
+        "--validation-window",
+        type=int,
+        default=defaults.validation_window,
+        help="most periods that the best method is chosen on; under half of --origins",
+    )
+    option("--corrections", metavar="FOLDER", help="apply the table value_corrections from there")
+    option("--as-of", type=date.fromisoformat, default=utc_now().date(), help="planning date")
     option(
         "--run-time",
         type=datetime.fromisoformat,
-        default=now,
-        help="UTC start of the run; give that of a stopped run to finish it",
+        help="UTC start of the run; give that of an earlier run to finish or to publish it",
     )
     option("--export-table", help="database table to append the result to as well")
     job.set_defaults(action=_job, input_query=None)
@@ -117,22 +123,38 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         max_horizon=args.horizons,
         target=args.target,
         domain=args.domain,
+        backtest_origins=args.origins,
+        validation_window=args.validation_window,
     )
-    store, run = RunStore(spark, args.out), Run(args.run_time)
+    store, run = RunStore(spark, args.out), Run(args.run_time or utc_now().replace(microsecond=0))
     if args.command == "reconcile":
-        stored = _read_input(spark, args, "stored_forecasts")
-        return run_reconciliation(stored, store, run, args.as_of, config)
+        if args.input_query or args.data not in (None, args.out):
+            stored = _read_input(spark, args, "stored_forecasts")
+            return run_reconciliation(stored, store, run, args.as_of, config)
+        return publish_run(store, _earlier_run(store.read_runs(), args), args.as_of, config)
 
     is_weekly = config.frequency == Frequency.WEEKLY
     observations = _read_input(spark, args, "weekly_observations" if is_weekly else "observations")
+    corrections = args.corrections and read_table(spark, args.corrections, "value_corrections")
     if args.command == "cycle":
-        return run_cycle(observations, store, run, args.as_of, config)
+        return run_cycle(observations, store, run, args.as_of, config, corrections)
     if args.command == "forecast":
-        return run_base_forecasts(observations, store, run, config)
-
-    newest = newest_run(read_table(spark, args.data, "forecast_runs"))
-    if not newest:
-        raise SystemExit("there is no run to resume")
-    outcomes = read_table(spark, args.data, "series_outcomes")
-    stopped = Run(newest.start_time, newest.run_id)
-    return resume_run(prepare_series(observations, config), outcomes, store, stopped, config)
+        return ForecastJob(store, run, config).from_observations(observations, corrections)
+
+    runs, outcomes = store.read_runs(), store.read_outcomes()
+    newest = Run.newest(runs)
+    # A run with an id of its own was begun by another system, whose records say what is done.
+    if not newest or newest != Run(newest.start_time):
+        runs = read_table(spark, args.data, "forecast_runs")
+        outcomes = read_table(spark, args.data, "series_outcomes")
+    series = prepare(observations, config, corrections).series
+    return resume_run(series, outcomes, store, _earlier_run(runs, args), config)
+
+
+def _earlier_run(runs: DataFrame, args: argparse.Namespace) -> Run:
+    """The run that started at --run-time, or else the newest."""
+    if args.run_time:
+        runs = runs.where(runs["start_time"] == timestamp(args.run_time))
+    if run := Run.newest(runs):
+        return run
+    raise SystemExit(f"there is no run to {args.command}")

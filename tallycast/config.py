@@ -20,7 +20,8 @@ class ForecastConfig:
 
     Attributes:
         frequency: Periods per year: 4, 12 or 52.
-        source_frequency: Frequency of the input if it differs; only months can become quarters.
+        source_frequency: Frequency of the input; only months can become quarters. Unless it is
+            given, a weekly run reads weeks and any other run reads months.
         max_horizon: Number of periods to forecast from each origin.
         target: The feature to forecast.
         domain: The business area whose observations are used.
@@ -32,6 +33,9 @@ class ForecastConfig:
         event_leads: Periods after the one being forecast whose events a regression sees.
         rolling_window: Values in the rolling average.
         backtest_origins: Latest origins to forecast from; the past ones supply the errors.
+        validation_window: The most periods that a series' best method and ensemble weights are
+            chosen on; as many again are left for testing. A series uses at most a year and a fifth
+            of its length. Both windows must lie within the backtest.
         coverages: Levels of the prediction intervals.
         min_errors: Known errors needed before an interval is given.
         fiscal_offset: Months by which the fiscal year runs ahead of the calendar year.
@@ -50,6 +54,7 @@ class ForecastConfig:
     event_leads: int = 6
     rolling_window: int = 3
     backtest_origins: int = 25
+    validation_window: int = 12
     coverages: tuple[float, ...] = (0.8, 0.95)
     min_errors: int = 4
     fiscal_offset: int = FISCAL_OFFSET_MONTHS
@@ -64,9 +69,11 @@ class ForecastConfig:
         for name in (*counts, "event_leads"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        if not 0 <= 2 * min(self.validation_window, self.frequency) < self.backtest_origins:
+            raise ValueError("backtest_origins must be more than twice the validation_window")
         if not self.coverages or not all(0 < level < 1 for level in self.coverages):
             raise ValueError("coverages must lie between 0 and 1")
 
     @property
     def input_frequency(self) -> Frequency:
-        return Frequency(self.source_frequency or self.frequency)
+        return Frequency(self.source_frequency or max(self.frequency, Frequency.MONTHLY))

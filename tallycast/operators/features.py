@@ -16,7 +16,7 @@ def with_routes(series: DataFrame, config: ForecastConfig) -> DataFrame:
 
     The route follows from the length: 'avg' up to one year, 'tsnostl' up to two, 'tsall' below six
     and 'ml' from there on. Validation and test each hold a fifth of the series, but at most a year
-    and at most half of the backtest, which would otherwise not reach the validation periods.
+    and at most the configured ``validation_window``.
     """
     n, year = F.col("n_periods"), int(config.frequency)
     route = (
@@ -25,7 +25,7 @@ def with_routes(series: DataFrame, config: ForecastConfig) -> DataFrame:
         .when(n < 6 * year, "tsall")
         .otherwise("ml")
     )
-    longest = min(year, (config.backtest_origins - 1) // 2)
+    longest = min(year, config.validation_window)
     held_out = F.nullif(F.least(F.lit(longest), (n / 5).cast("int")), F.lit(0))
     return series.withColumns(
         {

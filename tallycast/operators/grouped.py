@@ -10,7 +10,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,7 @@ class SeriesContext:
     results: dict[str, Any] = field(default_factory=dict)
 
 
+CONTEXT_COLUMNS = ("series_id", "first_period", "values", "calendar_start", "events")
 Step = Callable[[SeriesContext], None]
 GroupFunction = Callable[[dict[str, np.ndarray]], Mapping[str, Sequence]]
 
@@ -76,8 +78,29 @@ def apply_guarded(series: DataFrame, steps: Mapping[str, Step], results: str) ->
             rows = [{"series_id": context.series_id, **run_steps(context)} for context in contexts]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    inputs = series.select("series_id", "first_period", "values", "calendar_start", "events")
-    return inputs.mapInArrow(run_batches, schema)
+    return series.select(*CONTEXT_COLUMNS).mapInArrow(run_batches, schema)
+
+
+def first_failure(steps: Mapping[str, Step]) -> Column:
+    """The first ``step`` that raises for a series, with its ``error``; null if none does."""
+    schema = "struct<step: string, error: string>"
+    if not steps:
+        return F.lit(None).cast(schema)
+
+    def run_steps(context: SeriesContext) -> tuple[str, str] | None:
+        for name, step in steps.items():
+            try:
+                step(context)
+            except Exception as error:
+                return name, describe_error(error)
+        return None
+
+    @F.arrow_udf(schema)
+    def run_batch(rows: pa.Array) -> pa.Array:
+        found = [run_steps(_series_context(row)) for row in rows]
+        return pa.array(found, pa.struct({"step": pa.string(), "error": pa.string()}))
+
+    return run_batch.asNondeterministic()(F.struct(*CONTEXT_COLUMNS))
 
 
 def _series_context(row: pa.StructScalar) -> SeriesContext:

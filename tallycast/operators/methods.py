@@ -6,6 +6,7 @@ Spark spreads the series over the cluster; a task hands each Arrow batch of them
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,10 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallycast.config import ForecastConfig
 from tallycast.functions.numbers import trailing_mean
 from tallycast.models import arima, ets, regression, stl
-from tallycast.models.backtest import Backtest, History, Kernel
+from tallycast.models.backtest import STAND_IN, Backtest, History, Kernel, Resumer
 from tallycast.operators.features import with_actuals, with_origins, with_routes
 from tallycast.operators.grouped import as_floats, describe_error
 from tallycast.operators.series import target_rows
+from tallycast.session import checkpoint
+
+log = logging.getLogger(__name__)
 
 FIT_TYPE = pa.struct(
     {
@@ -37,22 +41,29 @@ VALUES_PER_CALL = 32_768
 
 @dataclass(frozen=True)
 class Method:
-    """A forecasting method, the routes that use it, and the step its failures are logged under."""
+    """A forecasting method, the routes that use it, and the step its failures are logged under.
+
+    Without ``resume``, its saved models cannot be rolled forward.
+    """
 
     name: str
     kernel: Kernel
     routes: tuple[str, ...]
     step: str
     uses_features: bool = False
+    resume: Resumer | None = None
 
 
 # Method and step names are those of the existing forecast and failure tables.
 ROLLING_AVERAGE = "rollingAverage"
 ENSEMBLE = "ensembleCombo"
-ARIMA = Method("arima", arima.fit, ("tsnostl", "tsall", "ml"), "ConstructDataset")
-ETS = Method("ets", ets.fit, ("tsnostl", "tsall", "ml"), "ConstructDataset")
-STL = Method("stl", stl.fit, ("tsall", "ml"), "ConstructDataset")
-REGRESSION = Method("regression", regression.fit, ("ml",), "FitModel", uses_features=True)
+MODELLED_ROUTES = ("tsnostl", "tsall", "ml")
+ARIMA = Method("arima", arima.fit, MODELLED_ROUTES, "ConstructDataset", resume=arima.resume)
+ETS = Method("ets", ets.fit, MODELLED_ROUTES, "ConstructDataset", resume=ets.resume)
+STL = Method("stl", stl.fit, ("tsall", "ml"), "ConstructDataset", resume=stl.resume)
+REGRESSION = Method(
+    "regression", regression.fit, ("ml",), "FitModel", uses_features=True, resume=regression.resume
+)
 METHODS = (ARIMA, ETS, STL, REGRESSION)
 
 
@@ -61,8 +72,8 @@ def first_backtest_origin(config: ForecastConfig) -> Column:
     return F.greatest(F.col("n_periods") - config.backtest_origins + 1, F.lit(1))
 
 
-def fit_method(method: Method, config: ForecastConfig) -> Column:
-    """Backtest a method on every series whose route uses it; null for the others.
+def fit_method(method: Method, config: ForecastConfig, wanted: Column | bool = True) -> Column:
+    """Backtest a method on every ``wanted`` series whose route uses it; null for the others.
 
     The result is a struct of ``forecasts`` (by horizon, then origin), ``forms`` (by origin) and the
     ``params`` fitted to the whole history, or else of the ``error`` that this series raised.
@@ -85,8 +96,14 @@ def fit_method(method: Method, config: ForecastConfig) -> Column:
             F.col("events.values").alias("events"),
             config.frequency.between("first_period", "calendar_start").alias("event_offset"),
         ]
+    is_used = F.col("route").isin(*method.routes) & wanted
     # Without this mark the optimizer may copy the call into every expression that reads the result.
-    return fit.asNondeterministic()(F.when(F.col("route").isin(*method.routes), F.struct(*inputs)))
+    return fit.asNondeterministic()(F.when(is_used, F.struct(*inputs)))
+
+
+def count_stand_ins(fit: Column) -> Column:
+    """At how many origins a result of ``fit_method`` repeats the last value after an overflow."""
+    return F.array_size(fit["forms"]) - F.array_size(F.array_remove(fit["forms"], STAND_IN))
 
 
 def _history(item: pa.StructScalar) -> History:
@@ -126,10 +143,13 @@ def _fit_isolated(
     return [result for half in halves for result in _fit_isolated(method, half, config)]
 
 
-def backtest_method(series: DataFrame, method: Method, config: ForecastConfig) -> DataFrame:
+def backtest_method(
+    series: DataFrame, method: Method, config: ForecastConfig, report: bool = False
+) -> DataFrame:
     """One method's ``forecast`` per series, backtest origin and horizon; ``model`` names its form.
 
-    If a series cannot be fitted, its rolling average stands in and ``model`` gives the error.
+    If a series cannot be fitted, its rolling average stands in and ``model`` gives the error. With
+    ``report``, the fits are made at once and the series with any stand-in are counted in the log.
     """
     first, known = first_backtest_origin(config), F.col("known")
     fitted = (
@@ -137,6 +157,14 @@ def backtest_method(series: DataFrame, method: Method, config: ForecastConfig) -
         .where(F.col("route").isin(*method.routes))
         .withColumn("fit", fit_method(method, config))
     )
+    if report:
+        fitted = checkpoint(fitted.drop("features", "events"))
+        n_failed, n_overflowed = fitted.agg(
+            F.count("fit.error"), F.count_if(count_stand_ins(F.col("fit")) > 0)
+        ).first()
+        level = logging.WARNING if n_failed or n_overflowed else logging.INFO
+        message = "%s: simpler rules stand in for %d failed and %d overflowed series"
+        log.log(level, message, method.name, n_failed, n_overflowed)
     cell = (F.col("horizon") - 1) * F.size("fit.forms") + known - first
     stand_in = trailing_mean(F.col("values"), known, config.rolling_window)
     return with_actuals(with_origins(fitted, first, config), config).withColumns(

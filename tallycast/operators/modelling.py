@@ -3,12 +3,16 @@
 The result is the *model table*, with one row per series, failed or not:
 
 =========================  ======================================================================
-``failed``, ``step``,      whether a fit raised an error, and the first one that did
+``failed``, ``step``,      whether a check or a fit raised an error, and the first one that did
 ``message``
 ``models``                 (method, form, params, error) for each method, on the whole history
-``backtests``              (method, is_best, is_preferred, forecasts by horizon, then origin)
+``backtests``              (method, is_best, is_preferred, forecasts by horizon and then origin,
+                           and the origins with a stand-in after an overflow)
 ``first_origin``,          where the backtest starts, and the target from the next period on
 ``actuals``
+``recent_values``,         with ``models``, all that it takes to go on from ``last_period``: the
+``covariate_names``,       latest targets, and the inputs of the regression in their order
+``event_names``
 =========================  ======================================================================
 
 A series' methods stay in its row, so scoring and combining them takes no shuffle.
@@ -16,7 +20,7 @@ A series' methods stay in its row, so scoring and combining them takes no shuffl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +30,14 @@ from tallycast.functions.arrays import zip_fields
 from tallycast.functions.keys import NODE, artifact_name
 from tallycast.functions.numbers import array_sum, clamp, square, trailing_mean
 from tallycast.operators.features import with_routes
+from tallycast.operators.grouped import Step, first_failure
 from tallycast.operators.hierarchy import with_nodes
 from tallycast.operators.methods import (
     ENSEMBLE,
     METHODS,
     ROLLING_AVERAGE,
     Method,
+    count_stand_ins,
     first_backtest_origin,
     fit_method,
 )
@@ -40,15 +46,22 @@ ENSEMBLE_ROUTE = "ml"
 
 
 def fit_models(
-    series: DataFrame, config: ForecastConfig, methods: Sequence[Method] = METHODS
+    series: DataFrame,
+    config: ForecastConfig,
+    methods: Sequence[Method] = METHODS,
+    checks: Mapping[str, Step] | None = None,
 ) -> DataFrame:
-    """Turn a series table into its model table."""
+    """Turn a series table into its model table. A series that fails a check is not fitted."""
     first = first_backtest_origin(config)
-    fitted = _with_fits(with_routes(series, config), config, methods).withColumns(
+    checked = with_routes(series, config).withColumn("rejection", first_failure(checks or {}))
+    broken = F.get(F.filter("fits", lambda fit: fit["error"].isNotNull()), 0)
+    failure = F.struct(broken["step"].alias("step"), broken["error"].alias("error"))
+    n_recent = F.least("n_periods", F.lit(config.rolling_window))
+    fitted = _with_fits(checked, config, methods).withColumns(
         {
             "first_origin": config.frequency.shift("first_period", first - 1),
             "actuals": F.slice("values", first + 1, config.backtest_origins),
-            "failure": F.get(F.filter("fits", lambda fit: fit["error"].isNotNull()), 0),
+            "failure": F.coalesce("rejection", F.when(broken.isNotNull(), failure)),
         }
     )
     complete = _with_ensemble(_with_validation_errors(fitted, config))
@@ -65,6 +78,7 @@ def fit_models(
             (fit["method"] == F.col("best_method")).cast("int").alias("is_best"),
             (fit["method"] == preferred).alias("is_preferred"),
             fit["forecasts"].alias("forecasts"),
+            fit["n_stand_ins"].alias("n_stand_ins"),
         )
 
     return complete.select(
@@ -78,11 +92,20 @@ def fit_models(
         F.transform("fits", model).alias("models"),
         F.when(F.col("failure").isNull(), F.transform("fits", backtest)).alias("backtests"),
         *("first_origin", "last_period", "actuals"),
+        F.slice("values", -n_recent, n_recent).alias("recent_values"),
+        F.array_remove("features.feature", config.target).alias("covariate_names"),
+        F.col("events.feature").alias("event_names"),
     )
 
 
 def _fit(
-    method: str, step: str, forecasts: Column, form: Column, params: Column, error: Column
+    method: str,
+    step: str,
+    forecasts: Column,
+    form: Column,
+    params: Column,
+    error: Column,
+    n_stand_ins: Column | int = 0,
 ) -> Column:
     return F.struct(
         F.lit(method).alias("method"),
@@ -91,6 +114,7 @@ def _fit(
         form.alias("form"),
         params.alias("params"),
         error.alias("error"),
+        F.lit(n_stand_ins).alias("n_stand_ins"),
     )
 
 
@@ -100,8 +124,8 @@ def _with_fits(routed: DataFrame, config: ForecastConfig, methods: Sequence[Meth
     def fitted(method: Method) -> Column:
         fit = F.col(f"_{method.name}")
         form = F.element_at(fit["forms"], -1)
-        result = _fit(method.name, method.step, fit["forecasts"], form, fit["params"], fit["error"])
-        return F.when(fit.isNotNull(), result)
+        details = fit["forecasts"], form, fit["params"], fit["error"], count_stand_ins(fit)
+        return F.when(fit.isNotNull(), _fit(method.name, method.step, *details))
 
     def mean_at(known: Column) -> Column:
         return trailing_mean(F.col("values"), known, config.rolling_window)
@@ -116,7 +140,8 @@ def _with_fits(routed: DataFrame, config: ForecastConfig, methods: Sequence[Meth
         error=F.lit(None).cast("string"),
     )
     fits = F.array(F.when(F.col("route") == "avg", average), *map(fitted, methods))
-    results = {f"_{method.name}": fit_method(method, config) for method in methods}
+    wanted = F.col("rejection").isNull()
+    results = {f"_{method.name}": fit_method(method, config, wanted) for method in methods}
     return routed.withColumns(results).withColumn("fits", F.array_compact(fits))
 
 
@@ -220,6 +245,48 @@ def failures(models: DataFrame) -> DataFrame:
     return models.where("failed").select("init_time", "series_id", "route", "step", "message")
 
 
+def latest_forecasts(models: DataFrame, config: ForecastConfig) -> DataFrame:
+    """One row per succeeded series, method and horizon, forecast from the series' last period."""
+    last = {name: F.element_at(f"points.{name}", -1) for name in ("period", "forecast")}
+    return backtest_paths(models, config).withColumns(last).drop("points")
+
+
+def as_outcomes(models: DataFrame, run_id: int, config: ForecastConfig) -> DataFrame:
+    """A model table in the layout of the outcome table, with the forecasts from the last period.
+
+    ``n_stand_ins`` counts the series' forecast rows that repeat a value after an overflow.
+    """
+
+    def forecasts(backtest: Column) -> Column:
+        def at_horizon(horizon: Column) -> Column:
+            point = (
+                config.frequency.shift("last_period", horizon).alias("period"),
+                horizon.cast("string").alias("horizon"),
+                F.lit(None).cast("double").alias("actual"),
+                backtest["forecasts"][horizon * (F.size("actuals") + 1) - 1].alias("forecast"),
+                backtest["method"].alias("method"),
+                backtest["is_best"].alias("is_best"),
+            )
+            levels = (F.lit(level).alias("coverage") for level in config.coverages)
+            return F.array(*(F.struct(*point, level) for level in levels))
+
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(config.max_horizon)), at_horizon))
+
+    n_origins = F.coalesce(array_sum(F.col("backtests.n_stand_ins")), F.lit(0)).cast("bigint")
+    return models.select(
+        "series_id",
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        *("init_time", "failed", "route", "step", "message"),
+        F.flatten(F.transform("backtests", forecasts)).alias("forecasts"),
+        (n_origins * config.max_horizon * len(config.coverages)).alias("n_stand_ins"),
+    )
+
+
+def preferred_backtests(models: DataFrame) -> DataFrame:
+    """A model table with only each series' ensemble, or else its best method."""
+    return models.withColumn("backtests", F.filter("backtests", lambda own: own["is_preferred"]))
+
+
 def describe_models(models: DataFrame) -> DataFrame:
     """One row per series and method; ``params`` is the fitted values as JSON, or the error."""
     return models.select("*", F.inline("models")).withColumns(

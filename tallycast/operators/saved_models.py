@@ -1,73 +1,150 @@
-"""Exponential smoothing models that are fitted once and then only updated with newer periods."""
+"""Models that are fitted once and then only take in newer periods."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallycast.config import ForecastConfig
-from tallycast.models import ets
-from tallycast.operators.features import with_actuals, with_origins, with_routes
-from tallycast.operators.methods import ETS, fit_method
+from tallycast.models.backtest import History, Params, Resumer
+from tallycast.operators.features import with_actuals, with_origins
+from tallycast.operators.grouped import as_floats, describe_error
+from tallycast.operators.methods import ENSEMBLE, METHODS, ROLLING_AVERAGE, Method
+
+ROLLED_TYPE = pa.struct({"forecasts": pa.list_(pa.list_(pa.float64())), "error": pa.string()})
 
 
 def hold_back(series: DataFrame, periods: int, config: ForecastConfig) -> DataFrame:
-    """The targets as they stood ``periods`` periods before each series' end."""
-    n_periods = F.col("n_periods") - periods
-    return series.where(n_periods > 0).select(
-        "series_id",
-        "first_period",
-        config.frequency.shift("last_period", -periods).alias("last_period"),
-        n_periods.alias("n_periods"),
-        F.slice("values", 1, n_periods).alias("values"),
+    """The series as they stood ``periods`` periods before each one's end. Calendars stay whole."""
+    shortened = series.withColumns(
+        {
+            "last_period": config.frequency.shift("last_period", -periods),
+            "n_periods": F.col("n_periods") - periods,
+        }
     )
+    return _cut(shortened.where("n_periods > 0"), start=F.lit(1))
 
 
-def fit_smoothers(series: DataFrame, config: ForecastConfig) -> DataFrame:
-    """One model per series that is long enough: its ``form``, and ``params`` with its state."""
-    return (
-        with_routes(series, config)
-        .where(F.col("route").isin(*ETS.routes))
-        .withColumn("fit", fit_method(ETS, replace(config, backtest_origins=1)))
-        .select(
-            "series_id",
-            F.col("last_period").alias("fitted_through"),
-            F.get("fit.forms", 0).alias("form"),
-            *("fit.params", "fit.error"),
-        )
+def _cut(series: DataFrame, start: Column) -> DataFrame:
+    """Keep ``n_periods`` values of the target and of every feature, from number ``start`` on."""
+
+    def cut(track: Column) -> Column:
+        return track.withField("values", F.slice(track["values"], start, "n_periods"))
+
+    return series.withColumns(
+        {"values": F.slice("values", start, "n_periods"), "features": F.transform("features", cut)}
     )
 
 
-def roll_forward(smoothers: DataFrame, series: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Feed each model the periods after ``fitted_through``, and forecast from every one of them.
+def roll_forward(
+    models: DataFrame,
+    series: DataFrame,
+    config: ForecastConfig,
+    methods: Sequence[Method] = METHODS,
+) -> DataFrame:
+    """Feed the models in a model table the periods after their ``fitted_through``.
 
-    Form and parameters stay as saved, and no earlier value is looked at. A series must reach back
-    to the period after ``fitted_through``.
+    Forms, parameters, ensemble weights and the best method stay as saved, and of ``series`` only
+    the newer periods and the calendars are looked at. Gives one row per saved series, with an
+    ``error`` if its fit had failed, its model cannot be loaded, or the newer periods do not follow
+    on. ``rolled_rows`` unpacks the others.
     """
-    horizons = config.max_horizon
+    resumers = {method.name: method.resume for method in methods if method.resume}
 
-    @F.arrow_udf("array<double>")
-    def update(params: pa.Array, values: pa.Array) -> pa.Array:
-        pairs = zip(params.to_pylist(), values.to_pylist())
-        forecasts = [ets.roll_forward(dict(saved), newer, horizons) for saved, newer in pairs]
-        return pa.array(forecasts, pa.list_(pa.float64()))
+    @F.arrow_udf(from_arrow_type(ROLLED_TYPE))
+    def roll(inputs: pa.Array) -> pa.Array:
+        rolled = [_roll(item, resumers, config) if item.is_valid else None for item in inputs]
+        return pa.array(rolled, ROLLED_TYPE)
 
     n_old = config.frequency.between("first_period", "fitted_through") + 1
-    n_new = F.col("n_periods") - n_old
-    updated = (
-        series.join(smoothers.where(F.col("error").isNull()), "series_id")
-        .where((n_old >= 0) & (n_new > 0))
-        .select(
-            *("series_id", "fitted_through", "params"),
-            config.frequency.shift("fitted_through", 1).alias("first_period"),
-            n_new.alias("n_periods"),
-            F.slice("values", n_old + 1, n_new).alias("values"),
+    n_new = F.greatest(F.col("n_periods") - n_old, F.lit(0))
+    problem = F.when(F.col("failed"), F.col("message")).when(
+        F.coalesce(n_old < 0, F.lit(True)), "the series does not reach back to the saved model"
+    )
+    newer = (
+        models.withColumnRenamed("last_period", "fitted_through")
+        .join(series, "series_id", "left")
+        .withColumns(
+            {
+                "error": problem,
+                "start": F.greatest(n_old, F.lit(0)) + 1,
+                "first_period": config.frequency.shift("fitted_through", 1),
+                "n_periods": n_new,
+            }
         )
-        .withColumn("forecasts", update.asNondeterministic()("params", "values"))
+        .transform(_cut, F.col("start"))
     )
-    cell = (F.col("known") - 1) * horizons + F.col("horizon") - 1
-    rows = with_actuals(with_origins(updated, F.lit(1), config), config)
+    inputs = F.struct(
+        *("models", "recent_values", "covariate_names", "event_names"),
+        *("values", "features", "events"),
+        config.frequency.between("first_period", "calendar_start").alias("event_offset"),
+    )
+    rolled = roll.asNondeterministic()(F.when(F.col("error").isNull(), inputs))
+    return newer.withColumn("rolled", rolled).select(
+        *("series_id", "route", "fitted_through", "first_period", "n_periods", "values"),
+        F.arrays_zip("backtests.method", "backtests.is_best", "rolled.forecasts").alias("methods"),
+        F.coalesce("error", "rolled.error").alias("error"),
+    )
+
+
+def rolled_rows(rolled: DataFrame, config: ForecastConfig) -> DataFrame:
+    """One row per series, method, horizon and origin, from ``fitted_through`` on."""
+    methods = rolled.where(F.col("error").isNull()).select("*", F.inline("methods")).drop("methods")
+    cell = F.col("known") * config.max_horizon + F.col("horizon") - 1
+    rows = with_actuals(with_origins(methods, F.lit(0), config), config)
     return rows.withColumn("forecast", F.col("forecasts")[cell])
+
+
+def _roll(item: pa.StructScalar, resumers: dict[str, Resumer], config: ForecastConfig) -> dict:
+    """One series' forecasts by method, origin and horizon. An error stops this series alone."""
+    try:
+        newer, recent = _newer_history(item, config), as_floats(item["recent_values"])
+        values, forecasts = np.append(recent, newer.values), []
+        for model in item["models"]:
+            name, params = model["method"].as_py(), _params(model["params"])
+            with np.errstate(all="ignore"):
+                if name == ROLLING_AVERAGE:
+                    made = _rolling_means(values, len(recent), config)
+                elif name == ENSEMBLE:
+                    members = np.stack(forecasts, axis=2)
+                    made = (members @ params["weights"]).clip(members.min(2), members.max(2))
+                else:
+                    made = resumers[name](params, newer, config)
+            # As in a backtest, the origin's own value stands in where a model overflows.
+            is_sound = np.isfinite(made).all(axis=1, keepdims=True)
+            forecasts.append(np.where(is_sound, made, values[len(recent) - 1 :, None]))
+        return {"forecasts": [made.ravel() for made in forecasts]}
+    except Exception as error:
+        return {"error": f"the saved model cannot be used: {describe_error(error)}"}
+
+
+def _params(saved: pa.MapScalar) -> Params:
+    return {name: np.array(values, dtype=float) for name, values in saved.as_py()}
+
+
+def _newer_history(item: pa.StructScalar, config: ForecastConfig) -> History:
+    """The newer periods, with the covariates and events that the models were fitted on."""
+    values = as_floats(item["values"])
+
+    def tracks(names: str, column: str, absent: np.ndarray) -> list[np.ndarray]:
+        known = {track["feature"].as_py(): as_floats(track["values"]) for track in item[column]}
+        return [known.get(name, absent) for name in item[names].as_py()]
+
+    return History(
+        values,
+        tracks("covariate_names", "features", np.full_like(values, config.fill_value)),
+        tracks("event_names", "events", np.zeros(1)),
+        item["event_offset"].as_py() or 0,
+    )
+
+
+def _rolling_means(values: np.ndarray, first: int, config: ForecastConfig) -> np.ndarray:
+    ends = range(first, len(values) + 1)
+    windows = (values[max(end - config.rolling_window, 0) : end] for end in ends)
+    means = [[window.mean().clip(window.min(), window.max())] for window in windows]
+    return np.repeat(means, config.max_horizon, axis=1)

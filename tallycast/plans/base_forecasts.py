@@ -1,27 +1,34 @@
-"""The first job: fit every series' models and store them with their forecasts and failures.
+"""The first job: fit every series' models and store them with their forecasts and outcomes.
 
-The saved models are the commit point. Everything else is derived from them, so a run that stops
-after saving them is finished by running it again, without fitting anything twice.
+Series are fitted in waves, and a wave's saved models are its commit point: all else is derived from
+them. Running a run again therefore completes whatever a stop left unwritten, retries the series
+that failed or were never reached, and fits none that has succeeded.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
+from tallycast.operators import modelling
+from tallycast.operators.grouped import Step
 from tallycast.operators.intervals import with_intervals
 from tallycast.operators.methods import METHODS, Method
-from tallycast.operators.modelling import backtest_paths, failures, fit_models
 from tallycast.plans.preparation import prepare
 from tallycast.plans.runs import Run, RunStore
+from tallycast.session import checkpoint, new_work_folder
 
 log = logging.getLogger(__name__)
 
 MIN_SERIES_PER_TASK, MAX_SERIES_PER_TASK = 30, 5000
+TASKS_PER_CORE_AND_WAVE = 8
 
 
 def spread_for_fitting(series: DataFrame, n_series: int) -> DataFrame:
@@ -33,38 +40,110 @@ def spread_for_fitting(series: DataFrame, n_series: int) -> DataFrame:
     return series.repartition(n_tasks, "series_id")
 
 
-def save_models(
-    observations: DataFrame,
-    store: RunStore,
-    run: Run,
-    config: ForecastConfig,
-    methods: Sequence[Method] = METHODS,
-) -> DataFrame:
-    """Fit every kept series, save the model table under the run's name, and read it back."""
-    if store.models.has(run.name):
-        log.info("run %s already has models; reusing them", run.name)
-        return store.models.read([run.name])
-    prepared = prepare(observations, config)
-    series = spread_for_fitting(prepared.series, prepared.counts["kept"])
-    return store.models.append(run.name, fit_models(series, config, methods))
+@dataclass(frozen=True)
+class ForecastJob:
+    """One run of the first job, at any frequency.
 
+    Attributes:
+        methods: The single methods, each of which knows its routes.
+        checks: A caller's own named steps. They come first, and fail a series by raising an error.
+        preferred_only: Store just each series' ensemble, or else its best method.
+        series_per_wave: The most work that a stop can lose; by default some minutes of it.
+    """
 
-def forecast_rows(
-    models: DataFrame, run: Run, config: ForecastConfig, preferred_only: bool = False
-) -> DataFrame:
-    """A model table's forecasts with their intervals, in the layout of the base table."""
-    paths = backtest_paths(models, config)
-    wanted = paths.where("is_preferred") if preferred_only else paths
-    return run.stamp(with_intervals(wanted, config))
+    store: RunStore
+    run: Run
+    config: ForecastConfig
+    methods: Sequence[Method] = METHODS
+    checks: Mapping[str, Step] | None = None
+    preferred_only: bool = False
+    series_per_wave: int | None = None
+
+    def from_observations(
+        self, observations: DataFrame, corrections: DataFrame | None = None
+    ) -> DataFrame:
+        """Prepare the series, with any planners' ``corrections``, and go on as ``from_series``."""
+        prepared = prepare(observations, self.config, corrections)
+        return self.from_series(prepared.series, prepared.counts["kept"])
+
+    def from_series(self, series: DataFrame, n_series: int | None = None) -> DataFrame:
+        """Fit the series that this run has no success for; return all its stored base forecasts.
+
+        Give ``n_series`` only for a table that is stored already.
+        """
+        store, name = self.store, self.run.name
+        store.record_start(self.run)
+        parts = store.models.parts(name)
+        for part in parts:
+            self._store_results(part, store.models.read([part]))
+        if parts or n_series is None:
+            done = store.models.read(parts, "series_id string, failed boolean").where("NOT failed")
+            series = checkpoint(series.join(done, "series_id", "left_anti"))
+            n_series = series.count()
+        log.info("run %s: %d series to forecast", name, n_series)
+
+        for wave in self._waves(series, n_series):
+            parts.append(f"{name}_{len(parts) + 1:06d}" if parts else name)
+            self._store_results(parts[-1], store.models.append(parts[-1], self._fit(wave)))
+        store.record_end(self.run, max(parts, default=name))
+        if stored := store.base_forecasts.parts(name):
+            return store.base_forecasts.read(stored)
+        return self._forecast_rows(self._fit(series.limit(0)))
+
+    def _waves(self, series: DataFrame, n_series: int) -> list[DataFrame]:
+        spark = series.sparkSession
+        per_core = TASKS_PER_CORE_AND_WAVE * MAX_SERIES_PER_TASK
+        size = self.series_per_wave or per_core * spark.sparkContext.defaultParallelism
+        n_waves = math.ceil(n_series / size)
+        if n_waves <= 1:
+            return [spread_for_fitting(series, n_series)] * n_waves
+        # One pass sorts the series into folders, so that no wave reads those of another.
+        folder = new_work_folder(spark, "waves")
+        dealt = series.withColumn("wave", F.pmod(F.xxhash64("series_id"), F.lit(n_waves)))
+        dealt.write.partitionBy("wave").parquet(folder)
+        dealt = spark.read.schema(dealt.schema).parquet(folder)
+        return [spread_for_fitting(dealt.where(F.col("wave") == i), size) for i in range(n_waves)]
+
+    def _fit(self, series: DataFrame) -> DataFrame:
+        return modelling.fit_models(series, self.config, self.methods, self.checks)
+
+    def _forecast_rows(self, models: DataFrame) -> DataFrame:
+        paths = modelling.backtest_paths(models, self.config)
+        return self.run.stamp(with_intervals(paths, self.config))
+
+    def _store_results(self, part: str, models: DataFrame) -> None:
+        """Append a wave's failures, its outcomes and, unless no series succeeded, its forecasts."""
+        store = self.store
+        if self.preferred_only:
+            models = modelling.preferred_backtests(models)
+
+        def store_forecasts() -> None:
+            failed, has_stand_in = F.col("failed"), F.array_max("backtests.n_stand_ins") > 0
+            counts = models.agg(*map(F.count_if, (failed, ~failed, has_stand_in))).first()
+            log.info("run %s: %d series failed, %d succeeded, %d with stand-ins", part, *counts)
+            if counts[1]:
+                store.base_forecasts.append(part, self._forecast_rows(models))
+
+        def store_records() -> None:
+            store.failures.append(part, modelling.failures(models))
+            store.outcomes.append(part, modelling.as_outcomes(models, self.run.run_id, self.config))
+
+        # The small writes would leave the cluster idle if they ran alone.
+        with ThreadPoolExecutor(max_workers=1) as side:
+            records = side.submit(store_records)
+            store_forecasts()
+            records.result()
 
 
-def store_results(models: DataFrame, rows: DataFrame, store: RunStore, part: str) -> DataFrame:
-    """Append a model table's failures and, unless no series succeeded, its forecast ``rows``."""
-    counts = dict(models.groupBy("failed").count().collect())
-    n_failed, n_succeeded = counts.get(True, 0), counts.get(False, 0)
-    log.info("run %s: %d series failed, %d succeeded", part, n_failed, n_succeeded)
-    store.failures.append(part, failures(models))
-    return store.base_forecasts.append(part, rows) if n_succeeded else rows
+def save_models(
+    observations: DataFrame, store: RunStore, run: Run, config: ForecastConfig
+) -> DataFrame:
+    """Only fit every kept series, save the model table under the run's name, and read it back."""
+    if not store.models.has(run.name):
+        prepared = prepare(observations, config)
+        series = spread_for_fitting(prepared.series, prepared.counts["kept"])
+        store.models.append(run.name, modelling.fit_models(series, config))
+    return store.models.read(store.models.parts(run.name))
 
 
 def run_base_forecasts(
@@ -75,10 +154,6 @@ def run_base_forecasts(
     methods: Sequence[Method] = METHODS,
     preferred_only: bool = False,
 ) -> DataFrame:
-    """Run the whole job at any frequency and return this run's stored base forecasts.
-
-    With ``preferred_only``, just each series' ensemble, or else its best method, is stored.
-    """
-    models = save_models(observations, store, run, config, methods)
-    rows = forecast_rows(models, run, config, preferred_only)
-    return store_results(models, rows, store, run.name)
+    """Run an ordinary ``ForecastJob`` and return this run's stored base forecasts."""
+    job = ForecastJob(store, run, config, methods, preferred_only=preferred_only)
+    return job.from_observations(observations)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
 from tallycast.functions.keys import NODE
@@ -55,13 +56,14 @@ def with_period_labels(rows: DataFrame, config: ForecastConfig) -> DataFrame:
 
 
 def publish(
-    reconciled: DataFrame, store: RunStore, run: Run, as_of: date, config: ForecastConfig
+    reconciled: DataFrame, store: RunStore, run: Run, as_of: date, config: ForecastConfig, part: str
 ) -> DataFrame:
     """Append reconciled paths, with new intervals and evaluation flags, to the published table."""
     reconciled = checkpoint(reconciled)
     rows = with_period_labels(with_intervals(reconciled, config), config)
     flagged = flag_for_evaluation(rows, nearest_horizons(to_rows(reconciled)), as_of, config)
-    return store.published.append(run.name, run.stamp(flagged.select(*PUBLISHED_COLUMNS)))
+    dated = flagged.select(F.lit(as_of.isoformat()).cast("date").alias("as_of"), *PUBLISHED_COLUMNS)
+    return store.published.append(part, run.stamp(dated))
 
 
 def run_reconciliation(
@@ -69,4 +71,4 @@ def run_reconciliation(
 ) -> DataFrame:
     """Run the whole job on an append-only forecast table; return this run's published rows."""
     weighted = weigh(on_standard_levels(preferred_paths(stored)))
-    return publish(reconcile(weighted), store, run, as_of, config)
+    return publish(reconcile(weighted), store, run, as_of, config, run.name)

@@ -23,9 +23,11 @@ class Prepared:
     counts: dict[str, int]
 
 
-def prepare(observations: DataFrame, config: ForecastConfig) -> Prepared:
+def prepare(
+    observations: DataFrame, config: ForecastConfig, corrections: DataFrame | None = None
+) -> Prepared:
     """Build the series once, and report how many are left after each filter."""
-    series = checkpoint(build_series(observations, config))
+    series = checkpoint(build_series(observations, config, corrections))
     counts = series.agg(*screening_counts()).first().asDict()
     log.info("series: %s", ", ".join(f"{count} {stage}" for stage, count in counts.items()))
     calendar = calendar_rows(series, config.input_frequency).drop("index", "values")

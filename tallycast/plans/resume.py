@@ -1,18 +1,19 @@
-"""Finishing a stopped run: model only the series that failed or were never reached."""
+"""Going on with an earlier run: finishing it, or keeping its forecasts current without fitting."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
 from tallycast.operators.methods import METHODS, Method
-from tallycast.operators.modelling import fit_models
 from tallycast.operators.outcomes import run_status
-from tallycast.plans.base_forecasts import forecast_rows, spread_for_fitting, store_results
+from tallycast.operators.saved_models import roll_forward, rolled_rows
+from tallycast.plans.base_forecasts import ForecastJob
 from tallycast.plans.runs import Run, RunStore
 from tallycast.session import checkpoint
 
@@ -27,54 +28,48 @@ def resume_run(
     config: ForecastConfig,
     methods: Sequence[Method] = METHODS,
 ) -> DataFrame:
-    """Forecast the series that are not done, and return all rows that resuming this run has added.
+    """Forecast the series that are not done, and return all base forecasts of the run in the store.
 
-    A series is done if its last attempt in ``outcomes`` succeeded, or if an earlier restart saved
-    models for it. Each restart saves its models as one new part and then completes whatever is
-    missing for every part, so no further stop can lose or repeat a row.
+    A series is done if its last attempt in ``outcomes`` succeeded, or if the store has its models.
+    The outcomes may be the store's own or those that another system's workers handed back.
     """
-    prefix = f"{run.name}_{run.run_id}_restart"
-    parts = store.models.parts(prefix)
-    attempts = run_status(outcomes, run.run_id).union(
-        store.models.read(parts, "series_id string, failed boolean")
-    )
-    pending = checkpoint(series.join(attempts.where(~F.col("failed")), "series_id", "left_anti"))
-    n_pending = pending.count()
-    log.info("run %s: %d series left to forecast", run.name, n_pending)
-    fitted = fit_models(spread_for_fitting(pending, n_pending), config, methods)
-    if n_pending:
-        parts.append(f"{prefix}{len(parts) + 1:04d}")
-        store.models.append(parts[-1], fitted)
+    done = run_status(outcomes, run.run_id).where(~F.col("failed"))
+    pending = series.join(done, "series_id", "left_anti")
+    return ForecastJob(store, run, config, methods).from_series(pending)
+
 
-    for part in parts:
-        models = store.models.read([part], fitted.schema)
-        store_results(models, forecast_rows(models, run, config), store, part)
-        store.outcomes.append(part, _as_outcomes(models, run, config))
-    schema = forecast_rows(fitted, run, config).schema
-    return store.base_forecasts.read(store.base_forecasts.parts(prefix), schema)
+def attempt_log(store: RunStore, run: Run) -> DataFrame:
+    """A run's recorded attempts, numbered per series, with the base rows that each has left."""
+    parts = store.base_forecasts.parts(run.name)
+    stored = store.base_forecasts.read(parts, "series_id string").groupBy("series_id").count()
+    attempts = store.read_outcomes().where(F.col("run_id") == run.run_id)
+    return attempts.join(stored, "series_id", "left").select(
+        "series_id",
+        F.row_number().over(Window.partitionBy("series_id").orderBy("init_time")).alias("attempt"),
+        *("route", "failed", "step", "message"),
+        F.coalesce(F.when(~F.col("failed"), F.col("count")), F.lit(0)).alias("n_rows"),
+        "n_stand_ins",
+    )
 
 
-def _as_outcomes(models: DataFrame, run: Run, config: ForecastConfig) -> DataFrame:
-    """A model table in the layout of the outcome table, with the forecasts from the last period."""
+class RolledRun(NamedTuple):
+    """The forecasts of a run that was rolled forward, and the ``error`` of each series left out."""
 
-    def forecasts(backtest: Column) -> Column:
-        def at_horizon(horizon: Column) -> Column:
-            point = (
-                config.frequency.shift("last_period", horizon).alias("period"),
-                horizon.cast("string").alias("horizon"),
-                F.lit(None).cast("double").alias("actual"),
-                backtest["forecasts"][horizon * (F.size("actuals") + 1) - 1].alias("forecast"),
-                backtest["method"].alias("method"),
-                backtest["is_best"].alias("is_best"),
-            )
-            levels = (F.lit(level).alias("coverage") for level in config.coverages)
-            return F.array(*(F.struct(*point, level) for level in levels))
+    forecasts: DataFrame
+    skipped: DataFrame
 
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(config.max_horizon)), at_horizon))
 
-    return models.select(
-        "series_id",
-        F.lit(run.run_id).cast("bigint").alias("run_id"),
-        *("init_time", "failed", "route", "step", "message"),
-        F.flatten(F.transform("backtests", forecasts)).alias("forecasts"),
-    )
+def roll_run_forward(
+    series: DataFrame,
+    store: RunStore,
+    run: Run,
+    config: ForecastConfig,
+    methods: Sequence[Method] = METHODS,
+) -> RolledRun:
+    """Load a run's saved models and forecast from every period that ``series`` has gained since."""
+    models = store.models.read(store.models.parts(run.name))
+    rolled = checkpoint(roll_forward(models, series, config, methods))
+    n_saved, n_skipped = rolled.agg(F.count("*"), F.count("error")).first()
+    level = logging.WARNING if n_skipped else logging.INFO
+    log.log(level, "run %s: %d of %d saved series cannot go on", run.name, n_skipped, n_saved)
+    return RolledRun(rolled_rows(rolled, config), rolled.select("series_id", "error").dropna())

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.periods import timestamp
+from tallycast.operators.outcomes import newest_run
+from tallycast.sources.inputs import SCHEMAS
 from tallycast.sources.tables import AppendTable
 
 RUN_NAME_FORMAT = "%Y-%m-%d_%H%M%S"
+RUN_ID_FORMAT = "%Y%m%d%H%M%S"
 
 
 def utc_now() -> datetime:
@@ -20,11 +23,24 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class Run:
-    """A run is known by its UTC start time. Giving a job the same run again finishes that run."""
+    """A run is known by its UTC start time, whose digits are its id unless another is given.
+
+    Giving a job the same run again finishes that run.
+    """
 
     start_time: datetime = field(default_factory=utc_now)
     run_id: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.run_id is None:
+            object.__setattr__(self, "run_id", int(self.start_time.strftime(RUN_ID_FORMAT)))
+
+    @classmethod
+    def newest(cls, runs: DataFrame) -> Run | None:
+        """The run that started last in a table of runs, if there is one."""
+        row = newest_run(runs)
+        return cls(row.start_time, row.run_id) if row else None
+
     @property
     def name(self) -> str:
         return self.start_time.strftime(RUN_NAME_FORMAT)
@@ -41,11 +57,34 @@ class Run:
 
 
 class RunStore:
-    """The append-only result tables under one folder. Each has a part per run."""
+    """The append-only result tables under one folder. A run's parts start with its name."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.runs = AppendTable(spark, f"{folder}/runs")
         self.models = AppendTable(spark, f"{folder}/models")
         self.failures = AppendTable(spark, f"{folder}/failures")
         self.outcomes = AppendTable(spark, f"{folder}/outcomes")
         self.base_forecasts = AppendTable(spark, f"{folder}/base_forecasts")
         self.published = AppendTable(spark, f"{folder}/published")
+
+    def record_start(self, run: Run) -> None:
+        """Enter a run in the table of runs, without an end time."""
+        unfinished = self._entry(run).withColumn("end_time", F.lit(None).cast("timestamp_ntz"))
+        self.runs.append(f"{run.name}_started", unfinished)
+
+    def record_end(self, run: Run, last_part: str) -> None:
+        """Note that a run has attempted all its series by the time of this part."""
+        self.runs.append(f"{last_part}_ended", self._entry(run))
+
+    def _entry(self, run: Run) -> DataFrame:
+        return run.stamp(self.spark.range(1, numPartitions=1)).drop("id")
+
+    def read_runs(self) -> DataFrame:
+        """One row per run, laid out like the input table ``forecast_runs``."""
+        entries = self.runs.read(schema=SCHEMAS["forecast_runs"])
+        return entries.groupBy("run_id", "start_time").agg(F.max("end_time").alias("end_time"))
+
+    def read_outcomes(self) -> DataFrame:
+        """One row per attempt, laid out like ``series_outcomes`` and with ``n_stand_ins``."""
+        return self.outcomes.read(schema=f"{SCHEMAS['series_outcomes']}, n_stand_ins bigint")

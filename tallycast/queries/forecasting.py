@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.config import ForecastConfig
 from tallycast.functions.keys import NODE
 from tallycast.operators import grouped, methods, orders, pooled, saved_models
 from tallycast.operators.grouped import SeriesContext
+from tallycast.operators.modelling import fit_models
 from tallycast.operators.paths import to_rows
+from tallycast.plans.base_forecasts import spread_for_fitting
+from tallycast.plans.preparation import prepare
+from tallycast.plans.resume import roll_run_forward
 from tallycast.queries.defaults import MONTHLY, RUN, new_store, read_preferred, read_series
 from tallycast.session import checkpoint
 from tallycast.sources.inputs import read_table
 
 FORECAST_ROW = ("series_id", "origin", "horizon", "period", "actual", "forecast")
-MONTHS_AFTER_SAVING = 6
 
 
-def _backtest(spark: SparkSession, data_dir: str, method: methods.Method) -> DataFrame:
+def _backtest(
+    spark: SparkSession, data_dir: str, method: methods.Method, report: bool = False
+) -> DataFrame:
     series = read_series(spark, data_dir, with_events=method.uses_features)
-    return methods.backtest_method(series, method, MONTHLY)
+    return methods.backtest_method(series, method, MONTHLY, report)
 
 
 def rolling_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +48,12 @@ def ets_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stl_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long series forecast by removing the season, projecting the rest and adding it back."""
-    return _backtest(spark, data_dir, methods.STL).select(*FORECAST_ROW)
+    return _backtest(spark, data_dir, methods.STL, report=True).select(*FORECAST_ROW)
 
 
 def regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest series forecast by their own regression on lags and coming launches."""
-    return _backtest(spark, data_dir, methods.REGRESSION).select(*FORECAST_ROW)
+    return _backtest(spark, data_dir, methods.REGRESSION, report=True).select(*FORECAST_ROW)
 
 
 def stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +70,31 @@ def pooled_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled.predict(model, series, cutoff, MONTHLY).select(*FORECAST_ROW)
 
 
+def _save_and_roll(
+    series: DataFrame, months: int, config: ForecastConfig, used: tuple[methods.Method, ...]
+) -> DataFrame:
+    """Save the models of so many months before each series' end, and roll them on to that end."""
+    store = new_store(series.sparkSession)
+    earlier = spread_for_fitting(saved_models.hold_back(series, months, config), series.count())
+    store.models.append(RUN.name, fit_models(earlier, config, used))
+    return roll_run_forward(series, store, RUN, config, used).forecasts
+
+
 def forecast_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save smoothing models fitted six months ago, reload them and roll them on to the present."""
     series = read_series(spark, data_dir).where(F.col("n_periods") > 2 * MONTHLY.frequency)
-    series = checkpoint(series.drop("features", "events"))
-    earlier = saved_models.hold_back(series, MONTHS_AFTER_SAVING, MONTHLY)
-    saved = new_store(spark).models.append(RUN.name, saved_models.fit_smoothers(earlier, MONTHLY))
-    return saved_models.roll_forward(saved, series, MONTHLY).select(*FORECAST_ROW, "fitted_through")
+    without_backtest = replace(MONTHLY, backtest_origins=1, validation_window=0)
+    rows = _save_and_roll(checkpoint(series), 6, without_backtest, (methods.ETS,))
+    is_wanted = (F.col("method") == methods.ETS.name) & (F.col("origin") > F.col("fitted_through"))
+    return rows.where(is_wanted).select(*FORECAST_ROW, "fitted_through")
+
+
+def roll_saved_run_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a whole run of a year ago, and keep all its methods current without fitting again."""
+    series = prepare(read_table(spark, data_dir, "observations"), MONTHLY).series
+    return _save_and_roll(series, 12, MONTHLY, methods.METHODS).select(
+        "series_id", "route", "method", "fitted_through", *FORECAST_ROW[1:], "is_best"
+    )
 
 
 def order_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
 from tallycast.functions.keys import NODE
-from tallycast.operators import outcomes
-from tallycast.operators.modelling import describe_models
-from tallycast.operators.series import build_series
+from tallycast.operators import modelling, outcomes
+from tallycast.operators.grouped import SeriesContext
+from tallycast.operators.observations import count_corrected_cells
+from tallycast.operators.reconciliation.temporal import reconcile_with_quarters
+from tallycast.operators.series import build_series, kept_series, prepare_series
 from tallycast.plans import outcomes as outcome_jobs
-from tallycast.plans.base_forecasts import run_base_forecasts, save_models
+from tallycast.plans.base_forecasts import (
+    ForecastJob,
+    run_base_forecasts,
+    save_models,
+    spread_for_fitting,
+)
 from tallycast.plans.coherent import PUBLISHED_COLUMNS
-from tallycast.plans.cycle import run_cycle
-from tallycast.plans.resume import resume_run
+from tallycast.plans.cycle import backfill, run_cycle
+from tallycast.plans.preparation import prepare
+from tallycast.plans.resume import attempt_log, resume_run
 from tallycast.plans.runs import Run
 from tallycast.queries.defaults import (
     AS_OF,
@@ -27,7 +36,7 @@ from tallycast.queries.defaults import (
     new_store,
     read_series,
 )
-from tallycast.session import new_work_folder
+from tallycast.session import checkpoint, new_work_folder
 from tallycast.sources.inputs import read_table
 from tallycast.sources.jdbc import Database
 
@@ -50,11 +59,23 @@ def weekly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cycle(read_table(spark, data_dir, "weekly_observations"), WEEKLY)
 
 
+def weekly_history_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job on years of weekly history, long enough for the regression and the ensemble."""
+    return _cycle(read_table(spark, data_dir, "weekly_history"), WEEKLY)
+
+
 def quarterly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on months summed to quarters: coherent forecasts for the next three years."""
     return _cycle(read_table(spark, data_dir, "observations"), QUARTERLY)
 
 
+def backfill_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly job replayed for May and August 2021 into one store, on what was known then."""
+    observations = read_table(spark, data_dir, "observations")
+    published = backfill(observations, new_store(spark), [date(2021, 5, 15), AS_OF], MONTHLY)
+    return published.select("as_of", *PUBLISHED_COLUMNS)
+
+
 def forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' backtest and forecasts by each method of its route, with intervals."""
     observations = read_table(spark, data_dir, "observations")
@@ -64,6 +85,49 @@ def forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _from_last_month(base: DataFrame) -> DataFrame:
+    """The point forecasts in a base table that start from their series' last month."""
+    from_last = F.col("period") == MONTHLY.frequency.shift("last_period", F.col("horizon"))
+    return base.where(from_last & (F.col("coverage") == MONTHLY.coverages[0]))
+
+
+def corrected_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts from the values that planners corrected, beside those from the values as reported.
+
+    Only the series that a correction changed are fitted a second time.
+    """
+    observations = read_table(spark, data_dir, "observations")
+    corrections = read_table(spark, data_dir, "value_corrections")
+    base = ForecastJob(new_store(spark), RUN, MONTHLY).from_observations(observations, corrections)
+
+    changed = checkpoint(count_corrected_cells(observations, corrections, MONTHLY))
+    as_reported = prepare_series(observations, MONTHLY).join(changed, "series_id", "left_semi")
+    refitted = modelling.fit_models(spread_for_fitting(as_reported, changed.count()), MONTHLY)
+    keys = ["series_id", "method", "horizon"]
+    old = modelling.latest_forecasts(checkpoint(refitted), MONTHLY)
+    old = old.select(*keys, F.col("forecast").alias("reported"))
+    old_forecast = F.when(F.col("n_corrected") == 0, F.col("forecast")).otherwise(F.col("reported"))
+    return (
+        _from_last_month(base)
+        .join(changed, "series_id", "left")
+        .fillna({"n_corrected": 0})
+        .join(old, keys, "left")
+        .select(*keys, "period", "n_corrected", "forecast", old_forecast.alias("old_forecast"))
+    )
+
+
+def reconcile_months_with_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series forecast by month and by quarter, adjusted so that months add up to quarters."""
+    prepared = prepare(read_table(spark, data_dir, "observations"), MONTHLY)
+    series = spread_for_fitting(prepared.series, prepared.counts["kept"])
+
+    def preferred_paths(config: ForecastConfig) -> DataFrame:
+        models = modelling.fit_models(kept_series(series, config), config).drop("models")
+        return modelling.backtest_paths(checkpoint(modelling.preferred_backtests(models)), config)
+
+    return reconcile_with_quarters(preferred_paths(MONTHLY), preferred_paths(QUARTERLY))
+
+
 def _preferred_run(observations: DataFrame, config: ForecastConfig) -> DataFrame:
     store = new_store(observations.sparkSession)
     return run_base_forecasts(observations, store, RUN, config, preferred_only=True).select(
@@ -86,7 +150,7 @@ def model_artifact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save every series' models, and list them as they are read back."""
     observations = read_table(spark, data_dir, "observations")
     models = save_models(observations, new_store(spark), RUN, MONTHLY)
-    return describe_models(models).select(
+    return modelling.describe_models(models).select(
         *("series_id", "method", "route"),
         F.lit(RUN.name).alias("run_name"),
         *("artifact_name", "failed", "params"),
@@ -95,21 +159,36 @@ def model_artifact_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the newest run; return the added series' point forecasts from their last month."""
-    newest = outcomes.newest_run(read_table(spark, data_dir, "forecast_runs"))
-    run = Run(newest.start_time, newest.run_id) if newest else RUN
+    run = Run.newest(read_table(spark, data_dir, "forecast_runs")) or RUN
     attempts = read_table(spark, data_dir, "series_outcomes")
     series = read_series(spark, data_dir, with_events=True)
     added = resume_run(series, attempts, new_store(spark), run, MONTHLY)
 
-    from_last = F.col("period") == MONTHLY.frequency.shift("last_period", F.col("horizon"))
     reason = F.when(F.col("failed"), "failed").otherwise("not_started").alias("reason")
     return (
-        added.where(from_last & (F.col("coverage") == MONTHLY.coverages[0]))
+        _from_last_month(added)
         .join(outcomes.run_status(attempts, run.run_id), "series_id", "left")
         .select("run_id", "series_id", reason, "method", "horizon", "period", "forecast")
     )
 
 
+def _check_target(series: SeriesContext) -> None:
+    if series.values.min() < 0:
+        raise ValueError(f"the target falls to {series.values.min()}")
+
+
+def retry_failed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts of a run that first refuses negative revenue and is resumed without that."""
+    prepared = prepare(read_table(spark, data_dir, "observations"), MONTHLY)
+    store = new_store(spark)
+    strict = ForecastJob(store, RUN, MONTHLY, checks={"CheckTarget": _check_target})
+    strict.from_series(prepared.series, prepared.counts["kept"])
+
+    stopped = Run.newest(store.read_runs())
+    resume_run(prepared.series, store.read_outcomes(), store, stopped, MONTHLY)
+    return attempt_log(store, stopped)
+
+
 def publish_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the workers' nested results into the flat, stamped base forecast table."""
     published = outcome_jobs.publish_forecasts(
@@ -131,7 +210,7 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "series_outcomes"), read_table(spark, data_dir, "forecast_runs")
     )
     outcome_jobs.export_forecasts(forecasts, database, table)
-    return outcome_jobs.import_point_forecasts(spark, database, table, MONTHLY.max_horizon)
+    return outcome_jobs.import_point_forecasts(spark, database, table)
 
 
 def failure_log(spark: SparkSession, data_dir: str) -> DataFrame:

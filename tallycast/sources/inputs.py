@@ -15,6 +15,7 @@ _OBSERVATIONS = """
 SCHEMAS = {
     "observations": _OBSERVATIONS,
     "weekly_observations": _OBSERVATIONS,
+    "weekly_history": _OBSERVATIONS,
     "staged_observations": """
         staged_id bigint, domain string, date_index string, hierarchy string, feature string,
         value string, sent_at timestamp_ntz""",

@@ -28,6 +28,7 @@ DATE_TEXTS = (
     *(None, "", "2021-02-29", "2020-02-29", "2021-8-01", "2021-08", "01/08/2021", " 2021-07-15 "),
     *("2021-07-01T00", "2021-07-01\n", "2021-13-01", "0000-01-01", "+2021-07-01"),
 )
+MISTYPED_DATES = (date(21, 8, 1), date(202, 8, 1), date(9999, 12, 31))
 RUN_TIMES = [datetime(2021, 7, day, 3, 0, 7) for day in (6, 8, 12)]
 
 
@@ -47,6 +48,12 @@ def write_dirty_tables(folder: Path, seed: int = 0) -> None:
         "forecast_runs": [(7, *RUN_TIMES[:2]), (9, RUN_TIMES[2], None), (8, RUN_TIMES[2], None)],
         **_orders(rng),
     }
+    tables["weekly_history"] = list(tables["weekly_observations"])
+    for number, day in enumerate(MISTYPED_DATES):
+        series_id = f"Alto||typo {number}||North"
+        tables["observations"].append((series_id, "devices", day, "Sell-Thru", 7.0, RUN_TIMES[0]))
+        delivered = ("devices", day.isoformat(), series_id, "Sell-Thru", "8", RUN_TIMES[1])
+        tables["staged_observations"].append((1000 + number, *delivered))
     for name, rows in tables.items():
         rng.shuffle(rows)
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

@@ -3,10 +3,11 @@ from datetime import date
 import pytest
 
 from tallycast.cli import main
+from tallycast.queries import runs
 from tallycast.queries.catalog import all_queries
 from tallycast.sources.jdbc import Database
 from tests.builders import frame, readings
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -48,9 +49,9 @@ def test_a_quarterly_cycle_from_database_to_database(spark, tmp_path, database):
 
 def test_the_partial_jobs_fill_their_tables(spark, background, tmp_path, data_root):
     expected = {
-        "forecast": {"models", "failures", "base_forecasts"},
+        "forecast": {"runs", "models", "failures", "base_forecasts", "outcomes"},
         "reconcile": {"published"},
-        "resume": {"models", "failures", "base_forecasts", "outcomes"},
+        "resume": {"runs", "models", "failures", "base_forecasts", "outcomes"},
     }
 
     def tables_after(command: str) -> set[str]:
@@ -61,6 +62,21 @@ def test_the_partial_jobs_fill_their_tables(spark, background, tmp_path, data_ro
     assert list(background.map(tables_after, expected)) == list(expected.values())
 
 
+def test_quarters_forecast_and_then_reconciled_in_one_store_equal_the_cycle(
+    spark, background, tmp_path, data_root
+):
+    data, common = str(data_root / "sf0.001"), ["--out", str(tmp_path), "--frequency", "4"]
+    at_once = background.submit(runs.quarterly_forecast_cycle, spark, data)
+    with pytest.raises(SystemExit, match="no run"):
+        main(["reconcile", *common])
+    main(["forecast", "--data", data, *common])
+    main(["resume", "--data", data, *common])
+    main(["reconcile", "--as-of", "2021-08-15", *common])
+    assert len(list((tmp_path / "models").iterdir())) == 1
+    published = spark.read.parquet(f"{tmp_path}/published")
+    assert_same_rows(published.select(*at_once.result().columns), at_once.result())
+
+
 def test_database_options_need_a_database(spark, tmp_path):
     with pytest.raises(SystemExit, match="spark.tallycast.jdbc.url"):
         main(["forecast", "--input-query", "SELECT 1", "--out", str(tmp_path)])
