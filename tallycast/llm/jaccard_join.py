@@ -30,6 +30,7 @@ from tallycast.llm.parcels import identified_texts
 from tallycast.llm.prefix_signatures import PrefixScheme, signed_sets
 from tallycast.llm.text import text_bytes
 from tallycast.llm.workspace import Workspace
+from tallycast.relational import with_group_stats
 from tallycast.session import checkpoint
 
 BYTES_PER_SET = 4096
@@ -67,11 +68,12 @@ def group_near_duplicates(
         documents = workspace.table(signed_sets(texts, shingle_words, scheme, slice_bytes))
         signed = documents.where(F.col("digest").isNotNull())
         same = [F.first(name).alias(name) for name in signed.drop("doc_id", "digest").columns]
-        sets = workspace.table(signed.groupBy("digest").agg(F.min("doc_id").alias("set_id"), *same))
-        copies = signed.select("digest", "doc_id").join(sets, "digest").select("doc_id", "set_id")
+        set_id = F.min("doc_id").alias("set_id")
+        sets = workspace.table(signed.groupBy("digest").agg(set_id, *same))
+        copies = with_group_stats(signed.select("digest", "doc_id"), ["digest"], [set_id], "doc_id")
 
         links = _link_sets(sets, scheme.threshold, block_sets, workspace)
-        components = connected_components(copies.union(links), workspace)
+        components = connected_components(copies.drop("digest").union(links), workspace)
         return checkpoint(
             documents.join(components, F.col("doc_id") == F.col("node"), "left").select(
                 "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
