@@ -41,7 +41,7 @@ def with_computed(
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Add or replace the columns of ``schema``, which ``compute`` yields row for row from ``inputs``.
+    """Add or replace the columns of ``schema``; ``compute`` makes them row for row from ``inputs``.
 
     Unlike with ``mapInArrow``, the other columns never leave the JVM.
     """

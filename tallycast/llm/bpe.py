@@ -118,7 +118,7 @@ class WordSplitter:
         raise ValueError("this vocabulary's normalizer or pre-tokenizer is not supported")
 
     def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut texts cheaply where no word can span; give the chunks and each text's offset in them."""
+        """Cut texts cheaply where no word can span; give the chunks and each text's offset."""
         if self.lowers:
             words = Words.of(texts)
             return words.spellings(), words.offsets
@@ -169,7 +169,7 @@ class WordSplitter:
 
 @dataclass(frozen=True)
 class MergeTable:
-    """The merges of a vocabulary: sorted pair keys, their ranks, and the id that each rank makes."""
+    """A vocabulary's merges: sorted pair keys, their ranks, and the id that each rank makes."""
 
     keys: np.ndarray
     ranks: np.ndarray
@@ -200,7 +200,7 @@ class MergeTable:
         return np.where(self.keys[places] == keys, self.ranks[places], NO_MERGE)
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the non-empty words between ``offsets`` to the end; give the ids and new offsets."""
+        """Merge the non-empty words between ``offsets`` fully; give the ids and their offsets."""
         final = np.full(len(symbols), -1, np.int32)
         places, lengths = np.arange(len(symbols), dtype=np.int32), np.diff(offsets)
         symbols, ranks = symbols.copy(), self.rank(symbols, np.roll(symbols, -1))
@@ -219,7 +219,8 @@ class MergeTable:
             symbols[hits] = self.merged_ids[ranks[hits]]
             ranks[hits] = -1
             goes_on[hits + 1] = False
-            lengths = np.add.reduceat(goes_on, edges[:-1], dtype=np.int32)[lowest_of_word != NO_MERGE]
+            lengths = np.add.reduceat(goes_on, edges[:-1], dtype=np.int32)
+            lengths = lengths[lengths > 0]
             left = np.flatnonzero(goes_on)
             symbols, ranks, places = symbols[left], ranks[left], places[left]
 
@@ -301,7 +302,8 @@ class BytePairCodec:
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         ids, blank = token_ids.flatten().fill_null(-1).to_numpy(), len(self.spellings) - 1
-        data, offsets = text_bytes(self.spellings.take(np.where((ids < 0) | (ids > blank), blank, ids)))
+        known = np.where((ids < 0) | (ids > blank), blank, ids)
+        data, offsets = text_bytes(self.spellings.take(known))
         bounds = offsets[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())]
         texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(bounds, bounds[1:])]
         return pa.array(texts, pa.string())

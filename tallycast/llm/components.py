@@ -49,7 +49,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def block_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes 0 to ``size - 1`` and the links between them, each node's smallest reachable one."""
+    """For nodes 0 to ``size - 1`` and their links, the smallest node that each can reach."""
     roots = np.arange(size)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

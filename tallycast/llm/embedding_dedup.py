@@ -70,9 +70,9 @@ def group_similar_vectors(
     block_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
-    """Link the vectors that are found to have a cosine of at least ``threshold``, and none below it.
+    """Link the vectors that are found to have a cosine of at least ``threshold``, and none below.
 
-    Returns one row per id: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
+    Returns one row per id: ``vec_id``, ``n_links`` (others linked directly), ``component_id``
     (the smallest id that links lead to) and ``kept`` (whether that is its own).
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
@@ -187,7 +187,7 @@ def _trial_pairs(
 def _search(
     vectors: DataFrame, index: BinaryIndex, threshold: float, block_rows: int, workspace: Workspace
 ) -> DataFrame:
-    """Per tile and linked vector, the copies ``n`` that it links with and a smaller connected id."""
+    """Per tile and linked vector, the ``n`` vectors that it links with and its root there."""
     width = len(index.centre)
 
     def encode(batches):
@@ -229,7 +229,8 @@ def _link_tile(tile: pa.Table, index: BinaryIndex, threshold: float) -> pa.Table
 
     vectors = rescaled(as_matrix(tile["vector"], len(index.centre)))
     squares = np.einsum("ij,ij->i", vectors, vectors)
-    cosines = paired_products(vectors, left, vectors, right) / np.sqrt(squares[left] * squares[right])
+    lengths = np.sqrt(squares[left] * squares[right])
+    cosines = paired_products(vectors, left, vectors, right) / lengths
     left, right = left[cosines >= threshold], right[cosines >= threshold]
     n = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
     roots = ids[block_roots(len(ids), left, right)]

@@ -73,11 +73,13 @@ def with_totals_before(
     ranged = rows.withColumn(part, count_at_most(cuts, F.col(key), 2 * n_ranges))
 
     sums = ranged.groupBy(part).agg(*(F.sum(weight) for weight in weights.values())).collect()
-    earlier = Window.partitionBy(part).orderBy(key, *ties).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(part).orderBy(key, *ties)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     totals = {}
     for number, (name, weight) in enumerate(weights.items(), start=1):
         of_range = {row[0]: row[number] or 0 for row in sums}
-        starts = accumulate((of_range.get(i, 0) for i in range(max(of_range, default=0))), initial=0)
+        last = max(of_range, default=0)
+        starts = accumulate((of_range.get(i, 0) for i in range(last)), initial=0)
         within = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
         totals[name] = F.get(integer_array(list(starts)), F.col(part)) + within
     return ranged.withColumns(totals).drop(part)

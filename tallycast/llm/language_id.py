@@ -44,7 +44,7 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def evidence(self, words: pa.Array) -> pa.FixedSizeListArray:
-        """Each word's log likelihood in each language against its best; null if it has no letter."""
+        """Each word's log likelihood per language, against its best; null without a letter."""
         letters = _letters(words)
         totals = np.zeros((len(self.languages), len(words)), np.float32)
         for owners, slots in _ngrams(letters):
@@ -81,7 +81,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
                     own += np.bincount(slots, repeats.to_numpy()[owners], len(own))
         for number, own in counts.items():
             slots = np.flatnonzero(own)
-            yield pa.record_batch({"cell": number * len(own) + slots, "n": own[slots].astype(np.int64)})
+            cells = number * len(own) + slots
+            yield pa.record_batch({"cell": cells, "n": own[slots].astype(np.int64)})
 
     cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(labels), 2**SLOT_BITS))
@@ -95,14 +96,14 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 def identify_languages(
     docs: DataFrame, model: LanguageModel, penalty_per_word: float = 0.05
 ) -> DataFrame:
-    """Add the ``languages`` of each text with their shares, the largest as ``lang_pred``, and a score.
+    """Add each text's ``languages`` with their shares, the largest as ``lang_pred``, and a score.
 
-    ``score`` is the share of ``lang_pred``, times the probability that it is not one of the rejected
+    ``score`` is the share of ``lang_pred``, times the probability that it is none of the rejected
     languages instead. A further language must raise the log likelihood of a text of ``n`` words by
     ``log(n) + penalty_per_word * n``. Equal shares go to the label that sorts first.
 
     A null text, a text without a letter, and any text under a model that learned nothing are
-    ``und`` with score 0 and no languages. Only ``text`` is read, whole, and rows are independent, so
+    ``und`` with score 0 and no languages. Only ``text`` is read, whole. Rows are independent, so
     null or repeated ids and empty tables need no care.
     """
     # The evidence of a slice has one number per word and language.
@@ -137,11 +138,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
         return docs.where(F.col("text").rlike(r"\p{L}"))
     row = unused_name(docs, "row")
     judged = identify_languages(docs.select(F.struct("*").alias(row), "text"), model)
-    return judged.where((F.size("languages") > 0) & (F.col("score") >= min_score)).select(f"{row}.*")
+    is_clear = (F.size("languages") > 0) & (F.col("score") >= min_score)
+    return judged.where(is_clear).select(f"{row}.*")
 
 
 def _letters(words: pa.Array) -> pa.Array:
-    """Words in lower case between two spaces, with only letters and marks; null without a letter."""
+    """Words' letters and marks, in lower case between two spaces; null without a letter."""
     words = words.cast(pa.string())
     mixed = pc.invert(pc.utf8_is_alpha(words))
     bare = pc.replace_substring_regex(words.filter(mixed), r"[^\pL\pM]+", "")

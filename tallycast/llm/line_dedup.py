@@ -60,7 +60,8 @@ def remove_similar_lines(
         sets = lines.join(copies, ["document", "line_no"], "left_anti")
         postings = workspace.table(_promising_postings(sets, ratio, block_lines))
         homes = workspace.table(_choose_homes(postings))
-        suspects = workspace.table(_with_line_text(sets.drop("prefix").join(homes, "set_id"), texts))
+        suspects = sets.drop("prefix").join(homes, "set_id")
+        suspects = workspace.table(_with_line_text(suspects, texts))
         similar = _verify(suspects, postings, homes, ratio, block_lines, workspace)
         removals = checkpoint(
             copies.union(similar).groupBy("document").agg(F.sort_array(F.collect_set("line_no")))
@@ -133,11 +134,12 @@ def _summarise_lines(texts: DataFrame, ratio: Fraction, count_slots: int) -> Dat
 
 
 def _part(tokens: Column, number: int) -> Column:
-    return F.filter(tokens, lambda token: token.bitwiseAND(64 * WIDE_BITMAP_PARTS - 64) == 64 * number)
+    """The tokens of one word of a wide bitmap, chosen by the bits above their lowest six."""
+    return F.filter(tokens, lambda token: F.shiftright(token, 6) % WIDE_BITMAP_PARTS == number)
 
 
 def _bitmap(tokens: Column) -> Column:
-    """Each token flips one of 64 bits, so bitmaps differ in no more bits than their sets in words."""
+    """Each token flips one of 64 bits, so bitmaps differ in no more bits than sets in words."""
     one = F.lit(1).cast("long")
 
     def flip(bits: Column, token: Column) -> Column:
@@ -253,7 +255,8 @@ def _verify(
     visits = workspace.table(visits.join(sizes, "home"))
 
     words = F.array_remove(F.array_distinct(_words("line")), "")
-    lines = suspects.select("set_id", "home", *SUMMARY, _place().alias("place"), words.alias("words"))
+    place = _place().alias("place")
+    lines = suspects.select("set_id", "home", *SUMMARY, place, words.alias("words"))
     residents = lines.join(visits, ["set_id", "home"]).withColumn(
         "block", F.pmod("set_id", "n_blocks")
     )

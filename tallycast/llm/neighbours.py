@@ -89,7 +89,7 @@ def nearest_neighbours(
     """Find each query's ``k`` largest inner products among all vectors with another id.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1, ties to
-    the smaller id), ``vec_id`` and the exact ``score``; all candidates if there are fewer than ``k``.
+    the smaller id), ``vec_id`` and the exact ``score``; all candidates if there are under ``k``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, takes no part, and
     neither does a row without an id. Shorter vectors count as padded with zeros. A repeated id
@@ -104,7 +104,8 @@ def nearest_neighbours(
     if k < 1 or n_projections < 2 or n_projections % 2 or not 0 < confidence < 1:
         raise ValueError("need k >= 1, an even number of projections and a confidence in (0, 1)")
     with Workspace(embeddings.sparkSession) as workspace:
-        vectors, askers = (workspace.table(vectors_by_id(t).dropna()) for t in (embeddings, queries))
+        vectors = workspace.table(vectors_by_id(embeddings).dropna())
+        askers = workspace.table(vectors_by_id(queries).dropna())
         length = F.aggregate("vector", F.lit(0.0), lambda total, x: F.hypot(total, x))
         n_rows, longest = vectors.select(F.count("*"), F.max(length)).first()
         width = vectors.union(askers).select(F.max(F.size("vector"))).first()[0] or 1
@@ -123,7 +124,8 @@ def nearest_neighbours(
         )
         bounded = askers.join(floors.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
         found = at_home.union(index.search(index.further_visits(bounded)))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return checkpoint(ranked.where(F.col("rank") <= k))
 
@@ -133,7 +135,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 4.0 * degrees + 100
     for _ in range(60):
         middle = (low + high) / 2
-        above = exp(-middle / 2) * sum((middle / 2) ** i / factorial(i) for i in range(degrees // 2))
+        half = middle / 2
+        above = exp(-half) * sum(half**i / factorial(i) for i in range(degrees // 2))
         low, high = (middle, high) if 1 - above < probability else (low, middle)
     return high
 
@@ -199,7 +202,7 @@ class _Index:
         return self.workspace.table(with_computed(queries, ["vector", "floor"], locate, schema))
 
     def search(self, visits: DataFrame) -> DataFrame:
-        """Each visit's best scores in its block. A block with many visitors is searched in shifts."""
+        """Each visit's best scores in its block. Many visitors to one block come in shifts."""
         projection, k, block = self.projection, self.k, ["cell", "block"]
         n_shifts = F.ceil(F.count("*") / QUERIES_PER_TILE).alias("n_shifts")
         crowds = broadcast_if_small(self.workspace.table(visits.groupBy(*block).agg(n_shifts)))
@@ -227,7 +230,9 @@ def _floors(queries: pa.Table | pa.RecordBatch) -> np.ndarray:
     return queries["floor"].fill_null(-np.inf).to_numpy()
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, projection: Projection, k: int) -> pa.Table:
+def _search_tile(
+    queries: pa.Table, candidates: pa.Table, projection: Projection, k: int
+) -> pa.Table:
     """Let all queries walk the block's leaves from near to far, in waves that double in length."""
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     asked, vectors = (as_matrix(side["vector"], projection.width) for side in (queries, candidates))

@@ -64,7 +64,8 @@ def pack_sequences(
 
 def write_buckets(sequences: DataFrame, folder: str) -> None:
     """Write the result of ``pack_sequences`` to a new folder, with one subfolder per length."""
-    sequences.sortWithinPartitions("length", "sequence_id").write.partitionBy("length").parquet(folder)
+    in_order = sequences.sortWithinPartitions("length", "sequence_id")
+    in_order.write.partitionBy("length").parquet(folder)
 
 
 def _decompose(

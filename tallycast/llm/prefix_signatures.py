@@ -56,10 +56,11 @@ class PrefixScheme:
         if may_miss < 0 or not size:
             return np.empty(0, np.int64)
         widths = 1 + np.searchsorted(self.class_limits, frequencies)
+        plain_prefix = keys[: may_miss + 1]
         if widths[may_miss] == 1:
-            return keys[: may_miss + 1].view(np.int64)
+            return plain_prefix.view(np.int64)
         signed = [
-            _combinations(keys, widths, may_miss, 2 ** (level - 1)) if level else keys[: may_miss + 1]
+            _combinations(keys, widths, may_miss, 2 ** (level - 1)) if level else plain_prefix
             for level in range(self._level(smallest_partner), self._level(size) + 1)
         ]
         return np.unique(np.concatenate(signed)).view(np.int64)
@@ -70,7 +71,8 @@ class PrefixScheme:
         The cells are few enough for the overlap of two similar sets to fill a combination in one.
         """
         idle_per_cell = sum(range(len(self.class_limits) + 1))
-        return (ceil(self.threshold * size) // max(OVERLAP_PER_CELL, idle_per_cell + 1)).bit_length()
+        per_cell = max(OVERLAP_PER_CELL, idle_per_cell + 1)
+        return (ceil(self.threshold * size) // per_cell).bit_length()
 
 
 def _combinations(keys: np.ndarray, widths: np.ndarray, may_miss: int, n_cells: int) -> np.ndarray:

@@ -52,7 +52,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of pieces when a 32,000-piece vocabulary is used as a unigram model."""
+    """Each document's number of pieces when a vocabulary of 32,000 is used as a unigram model."""
     vocabulary = UnigramVocabulary.from_sentencepiece(vocabulary_path("piece_bpe_32k.model"))
     return count_tokens(read_documents(spark, data_dir), vocabulary).select("doc_id", "n_tokens")
 
@@ -109,7 +109,7 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of equal row counts, clustered by language, source and size.
+    """Each document's place in 16 shards of equal row counts, by language, source and size.
 
     A shard count of 17 would move rows between all shards, so there is no ``grown_shard``.
     """

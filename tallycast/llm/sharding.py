@@ -46,7 +46,7 @@ def assign_shards(
         bits: Each dimension is quantised to ``2 ** bits`` cells.
     """
     if n_shards < 1 or not 0 < bits * len(dimensions) <= MAX_CURVE_BITS or bits > 16:
-        raise ValueError(f"need a shard, up to 16 bits a dimension and 1 to {MAX_CURVE_BITS} in all")
+        raise ValueError(f"need a shard, up to 16 bits a dimension and {MAX_CURVE_BITS} in all")
     load = F.lit(1) if weight is None else F.greatest(F.col(weight).cast("long"), F.lit(0))
     n_rows, total = docs.select(F.count("*"), F.sum(load)).first()
     cells = [_quantise(docs, dimension, n_rows, bits) for dimension in dimensions]
@@ -75,7 +75,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to a new folder, each file one run of a shard's slots."""
+    """Write the result of ``assign_shards`` to a new folder, each file one run of slots."""
     run = unused_name(assigned, "run")
     (
         assigned.withColumn(run, F.floor(F.col("slot") / rows_per_file))
@@ -131,6 +131,7 @@ def _quantise(docs: DataFrame, dimension: str, n_rows: int, bits: int) -> Column
     counts = checkpoint(docs.groupBy(F.col(dimension).alias("value")).agg(F.count("*").alias("n")))
     ranked = with_totals_before(counts, "value", {"before": F.col("n")})
     cell = F.floor((F.col("before") + F.col("n") / 2) / max(n_rows, 1) * 2**bits)
-    lowest = checkpoint(ranked.dropna().groupBy(cell.alias("cell")).agg(F.min("value").alias("value")))
+    by_cell = ranked.where(F.col("value").isNotNull()).groupBy(cell.alias("cell"))
+    lowest = checkpoint(by_cell.agg(F.min("value").alias("value")))
     reached = count_at_most(constant_array(lowest, "value"), F.col(dimension), 2**bits)
     return F.coalesce(F.get(constant_array(lowest, "cell"), reached - 1), F.lit(0))

@@ -99,7 +99,9 @@ def _recurring_passages(texts: DataFrame, window: int, slice_bytes: int) -> Data
     return parcels.receive(repeats, REPEAT, partial(_join_windows, window), schema)
 
 
-def _sight_windows(window: int, n_addresses: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _sight_windows(
+    window: int, n_addresses: int, batch: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     """Report each window for the slice's first document that has it, and settle the others here.
 
     So a passage that most documents share does not crowd the address of its fingerprint.
@@ -230,7 +232,7 @@ def _scan_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
 def _spell(words: Words) -> tuple[list[str], int]:
     """Rewrite texts so that each distinct word is its own code of a few letters; give their number.
 
-    First letters have an alphabet of their own, so a match cannot begin inside a word. The automaton
+    First letters have their own alphabet, so a match cannot begin inside a word. The automaton
     stays shallow however long the words are.
     """
     coded = words.spellings().dictionary_encode()
@@ -252,7 +254,7 @@ def _merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _without(words: Words, row: int, spans: list[tuple[int, int]]) -> bytes:
-    """A text without some spans of words. A gap becomes a line break if it held one, else a space."""
+    """A text without some spans of words. A gap leaves a line break if it held one, or a space."""
     own = slice(words.offsets[row], words.offsets[row + 1])
     starts, ends = words.starts[own], words.ends[own]
     parts, resume, finish = [], words.bounds[row], words.bounds[row + 1]

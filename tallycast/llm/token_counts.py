@@ -22,7 +22,7 @@ from tallycast.llm.arrays import offsets_of
 from tallycast.llm.batches import Memo, slices, valid_text, with_computed
 from tallycast.llm.text import SPACE, cut_bytes, text_bytes
 
-# How unigram tokenizers spell a space, and how far below all pieces they score an unknown character.
+# How unigram tokenizers spell a space, and how far below all pieces an unknown character scores.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
@@ -120,7 +120,7 @@ class _PieceCounter:
         matches = self.automaton.iter(word)
         if not self.characters.issuperset(word):
             unknown = (1, self.unknown_score, True)
-            gaps = [(at, unknown) for at, letter in enumerate(word) if letter not in self.characters]
+            gaps = [(at, unknown) for at, sign in enumerate(word) if sign not in self.characters]
             matches = sorted([*matches, *gaps], key=lambda match: match[0])
 
         # Index i describes the best path through character i; index -1 is the empty path.

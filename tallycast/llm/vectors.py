@@ -36,7 +36,8 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int, kind: type = np.flo
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     matrix = np.zeros((len(lists), width), kind)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    is_given = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[is_given] = lists.flatten().to_numpy()
     return matrix
 
 

@@ -72,6 +72,7 @@ def test_a_workspace_removes_its_own_folder_also_after_an_error(spark):
 
 
 def test_totals_before_run_across_ranges(spark):
-    rows = spark.range(3000).select(F.nullif(F.format_string("%05d", "id"), F.lit("00000")).alias("k"))
+    key = F.when(F.col("id") > 0, F.format_string("%05d", "id"))
+    rows = spark.range(3000).select(key.alias("k"))
     totals = dict(with_totals_before(rows, "k", {"before": F.lit(2)}).collect())
     assert totals == {f"{i:05d}" if i else None: 2 * i for i in range(3000)}

@@ -61,12 +61,14 @@ def test_odd_ids_and_clashing_columns_without_python_in_any_step(spark, monkeypa
         return store(workspace, rows)
 
     monkeypatch.setattr(Workspace, "table", store_and_record)
-    rows = [(1, "a b\nb a\nc")] * 2 + [(2, "new\nC"), (2, "other\nfresh"), (3, None), (None, "c\nc")]
+    rows = [(1, "a b\nb a\nc")] * 2 + [(2, "new\nC"), (2, "other\nfresh")]
+    rows += [(3, None), (None, "c\nc")]
     clashing = {name: F.lit("mine") for name in ("document", "line", "_lines", "n_removed")}
     cleaned = remove_similar_lines(documents(spark, rows).withColumns(clashing))
     found = cleaned.collect()
     assert all(row.document == row.line == row["_lines"] == "mine" for row in found)
-    assert sorted((r.doc_id or 9, r.text, r.n_lines, r.n_removed, r.removed_lines) for r in found) == [
+    results = ((r.doc_id or 9, r.text, r.n_lines, r.n_removed, r.removed_lines) for r in found)
+    assert sorted(results) == [
         (1, "a b\nc", 3, 1, [1]),
         (1, "a b\nc", 3, 1, [1]),
         (2, "new", 2, 1, [1]),
@@ -74,7 +76,8 @@ def test_odd_ids_and_clashing_columns_without_python_in_any_step(spark, monkeypa
         (3, None, 0, 0, []),
         (9, "c\nc", 2, 0, []),
     ]
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans) + plan_of(cleaned))
+    plans.append(plan_of(cleaned))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_the_query_on_the_sample(spark, data_root):

@@ -59,7 +59,8 @@ def test_files_can_be_skipped_by_either_dimension(spark, tmp_path):
     docs = spark.range(4096).selectExpr("id AS doc_id", "pow(id % 64, 3) AS x", "id DIV 64 AS y")
     assigned = assign_shards(docs, ["x", "y"], 4)
     assert not re.search("Python|Pandas|Arrow|SinglePartition", plan_of(assigned))
-    assert sorted(assign_shards(docs.repartition(5), ["x", "y"], 4).collect()) == sorted(assigned.collect())
+    again = assign_shards(docs.repartition(5), ["x", "y"], 4)
+    assert sorted(again.collect()) == sorted(assigned.collect())
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=256)
     files = [pq.read_table(path).to_pydict() for path in tmp_path.glob("shards/*/*.parquet")]
     assert len(files) == 16
@@ -68,7 +69,8 @@ def test_files_can_be_skipped_by_either_dimension(spark, tmp_path):
 
 
 def test_the_query_gives_equal_row_counts(spark, sample_dir):
-    sizes = {doc["doc_id"]: len(doc["text"].encode()) + 1 for doc in sample_table(sample_dir, "documents")}
+    docs = sample_table(sample_dir, "documents")
+    sizes = {doc["doc_id"]: len(doc["text"].encode()) + 1 for doc in docs}
     rows = queries.hilbert_shards(spark, sample_dir).collect()
     assert {row.doc_id: row.size for row in rows} == sizes
     assert_runs_of_the_curve(rows)

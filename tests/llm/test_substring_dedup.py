@@ -70,4 +70,4 @@ def test_the_query_digests_the_kept_words(spark, sample_dir):
         (doc_id, len(kept) + gone, gone, hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, kept, gone in kept_words(rows, 13)
     }
-    assert {tuple(row[:4]) for row in queries.substring_dedup(spark, sample_dir).collect()} == expected
+    assert {row[:4] for row in queries.substring_dedup(spark, sample_dir).collect()} == expected

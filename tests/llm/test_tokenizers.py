@@ -3,12 +3,14 @@
 import hashlib
 import json
 import random
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +20,7 @@ from tallycast.llm import bpe, queries
 from tallycast.llm.packing import pack_sequences, write_buckets
 from tallycast.llm.queries import vocabulary_path
 from tallycast.llm.token_counts import UnigramVocabulary, count_tokens
-from tests.llm.corpora import ODD_TEXTS, documents, plan_of, sample_table
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, plan_of, sample_table
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'sStA1.é́İß漢🙂", "'ll", "<|endoftext|>", "the", "aa"]
@@ -58,7 +60,7 @@ def test_every_latin_character_and_one_endless_word(encoders):
 
 def test_decoding_undoes_encoding_without_a_shuffle(spark):
     rows = [(i % 3 or None, text) for i, text in enumerate([*ODD_TEXTS, "long text " * 600_000])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("token_ids", F.lit("x"))
+    docs = spark.createDataFrame(rows, DOCUMENTS).withColumn("token_ids", F.lit("mine"))
     path = vocabulary_path(BYTE_LEVEL)
     decoded = bpe.decode(bpe.encode(docs, path), path).select("doc_id", "decoded")
     assert "Exchange" not in plan_of(decoded)
@@ -67,8 +69,8 @@ def test_decoding_undoes_encoding_without_a_shuffle(spark):
 
 def test_broken_id_lists_decode_as_in_the_library(spark):
     rng = random.Random(3)
-    lists = [[rng.choice([rng.randrange(256), rng.randrange(50_300)]) for _ in range(9)] for _ in range(300)]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -4, 64]]], "token_ids array<int>")
+    lists = [[rng.randrange(rng.choice([256, 50_300])) for _ in range(9)] for _ in range(300)]
+    rows = spark.createDataFrame(zip([*lists, None, [None, -4, 64]]), "token_ids array<int>")
     decoded = [row.decoded for row in bpe.decode(rows, vocabulary_path(BYTE_LEVEL)).collect()]
     assert decoded == [*library(BYTE_LEVEL).decode_batch(lists, skip_special_tokens=False), "", "a"]
 
@@ -103,13 +105,15 @@ def unigram_counts(vocabulary, texts):
 def test_counts_follow_the_library_through_ties_and_unknown_characters(spark, seed):
     rng = random.Random(seed)
     pieces = {"▁", "▁▁", "a", "b"} | {
-        rng.choice(["", "", "▁"]) + "".join(rng.choices("aabbc", k=rng.randint(2, 4))) for _ in range(30)
+        rng.choice(["", "", "▁"]) + "".join(rng.choices("aabbc", k=rng.randint(2, 4)))
+        for _ in range(30)
     }
     scores = {piece: -float(len(piece) + rng.choice([0, 0, 1])) for piece in sorted(pieces)}
     vocabulary = UnigramVocabulary(scores, byte_fallback=seed % 2 == 1)
     texts = ["".join(rng.choices("aaabbbc  é\n", k=rng.choice([3, 30, 3000]))) for _ in range(150)]
     texts += [*ODD_TEXTS, "ab" * 100_000]
-    docs = spark.createDataFrame([(None, text, "x") for text in texts], "doc_id long, text string, n_tokens string")
+    docs = spark.createDataFrame([(None, text) for text in texts], DOCUMENTS)
+    docs = docs.withColumn("n_tokens", F.lit("mine"))
     counts = [row.n_tokens for row in count_tokens(docs, vocabulary).collect()]
     assert counts == unigram_counts(vocabulary, texts)
 
@@ -122,6 +126,17 @@ def test_the_count_query_on_the_sample(spark, sample_dir):
     assert found == {doc["doc_id"]: count for doc, count in zip(docs, counts)}
 
 
+def test_counts_equal_those_of_sentencepiece_where_its_single_precision_is_exact(spark, sample_dir):
+    path = vocabulary_path("piece_bpe_32k.model")
+    # These bytes add the setting 'model type: unigram' to the model file.
+    unigram = sentencepiece.SentencePieceProcessor(model_proto=path.read_bytes() + b"\x12\2\x18\1")
+    english = (doc["text"] for doc in sample_table(sample_dir, "documents") if doc["lang"] == "en")
+    texts = [" ".join(re.findall("[A-Za-z]+", text)[:50]) for text in english]
+    vocabulary = UnigramVocabulary.from_sentencepiece(path)
+    counted = count_tokens(documents(spark, enumerate(texts)), vocabulary).orderBy("doc_id")
+    assert [row.n_tokens for row in counted.collect()] == list(map(len, unigram.encode(texts)))
+
+
 def test_pieces_that_span_words_are_refused():
     with pytest.raises(ValueError, match="only at its start"):
         UnigramVocabulary({"▁": -1.0, "of▁the": -1.0})

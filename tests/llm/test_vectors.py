@@ -29,7 +29,8 @@ def all_links(vectors):
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, width, offset):
     rng = np.random.default_rng(width)
     points = unit_rows(rng.normal(size=(400, width)) + offset)
-    vectors = np.vstack([points, 3 * turned(rng, points[:300], 0.901), turned(rng, points[300:], 0.899)])
+    above, below = turned(rng, points[:300], 0.901), turned(rng, points[300:], 0.899)
+    vectors = np.vstack([points, 3 * above, below])
     rows = sorted(group_similar_vectors(embeddings(spark, vectors)).collect())
     found, exact = np.array([row.n_links for row in rows]), all_links(vectors).sum(axis=1)
     assert (found <= exact).all() and found.sum() >= 0.95 * exact.sum()
@@ -125,7 +126,8 @@ def test_the_stopping_test_spares_most_verifications_on_clustered_vectors(monkey
         return multiply(left, rows, right, columns)
 
     monkeypatch.setattr(neighbours, "paired_products", multiply_and_count)
-    table = pa.table({"vec_id": range(2000), "vector": as_lists(vectors), "floor": [-np.inf] * 2000})
+    floors = np.full(2000, -np.inf)
+    table = pa.table({"vec_id": range(2000), "vector": as_lists(vectors), "floor": floors})
     projection = Projection(rng.normal(size=(65, 12)), 1.0, chi_square_quantile(0.95, 12))
     found = neighbours._search_tile(table[::20], table, projection, k=10).to_pylist()
     assert len(found) == 1000 and all(row["query_id"] // 50 == row["vec_id"] // 50 for row in found)
