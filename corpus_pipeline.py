@@ -37,7 +37,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the passages that an earlier document has, and the documents that this leaves blank."""
+    """Remove the passages that an earlier document has, and the documents left blank by that."""
     return _rewrite(docs, remove_repeated_passages)
 
 
