@@ -16,7 +16,7 @@ Once a series sits in one row, lags, leads, origins and model fits need no furth
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -210,13 +210,18 @@ def target_rows(series: DataFrame, frequency: Frequency) -> DataFrame:
     return rows.withColumn("period", frequency.shift("first_period", F.col("index")))
 
 
-def feature_columns(series: DataFrame, names: Mapping[str, str], frequency: Frequency) -> DataFrame:
-    """One row per series and period, and each feature under its column name; null if absent."""
+def feature_columns(
+    series: DataFrame, features: Sequence[str], frequency: Frequency, names: Sequence[str] = ()
+) -> DataFrame:
+    """One row per series and period, one column per feature; null if a series lacks it.
+
+    The columns take the given ``names``, or else the features' own, which their metadata holds too.
+    """
     by_name = F.map_from_entries("features")
-    chosen = F.array(*(F.try_element_at(by_name, F.lit(feature)) for feature in names))
+    chosen = F.array(*(F.try_element_at(by_name, F.lit(feature)) for feature in features))
     columns = (
         F.col("chosen")[number][F.col("index")].alias(name, metadata={"label": feature})
-        for number, (feature, name) in enumerate(names.items())
+        for number, (feature, name) in enumerate(zip(features, names or features))
     )
     rows = target_rows(series.withColumn("chosen", chosen), frequency)
     return rows.select("series_id", "period", *columns)

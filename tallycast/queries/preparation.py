@@ -33,7 +33,7 @@ def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     series = checkpoint(read_series(spark, data_dir))
     found = distinct_labels(series.select(F.explode("features.feature")))
     names = column_names(dict.fromkeys([MONTHLY.target, *found]), taken=["series_id", "period"])
-    return feature_columns(series, names, MONTHLY.frequency)
+    return feature_columns(series, list(names), MONTHLY.frequency, list(names.values()))
 
 
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
