@@ -8,16 +8,22 @@ the shuffle's compression remove the unused high bytes of ids, positions and cou
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.arrays import runs
+from tallycast.llm.arrays import mix, runs
 from tallycast.llm.batches import slices
 
 PARCELS = "address long, records binary"
+MIN_TEXT_BYTES_PER_PARCEL = 32
+
+Repacker = Callable[[np.ndarray], pa.RecordBatch]
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -26,79 +32,113 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull())
 
 
-def count_addresses(texts: DataFrame, slice_bytes: int) -> int:
-    """So many addresses that each receives about as many records as one slice sends."""
-    (size,) = texts.select(F.sum(F.octet_length("text"))).first()
-    return (size or 0) // slice_bytes + 1
-
-
-def send(
-    texts: DataFrame,
-    make_parcels: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
-    slice_bytes: int,
-) -> DataFrame:
-    """The parcels of every slice of documents.
-
-    Slices are in id order, so a task that is run again sends exactly the same parcels.
-    """
+@dataclass(frozen=True)
+class Slicing:
+    """A corpus as about ``n_slices`` slices, which is also how many addresses its records need."""
 
-    def on_partition(batches):
-        for batch in slices(batches, slice_bytes):
-            yield from make_parcels(batch)
+    slice_bytes: int
+    n_slices: int
 
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(on_partition, PARCELS)
+    @classmethod
+    def of(cls, texts: DataFrame, slice_bytes: int) -> Slicing:
+        """Measure the corpus."""
+        (size,) = texts.select(F.sum(F.octet_length("text"))).first()
+        return cls(slice_bytes, (size or 0) // slice_bytes + 1)
 
+    @property
+    def n_districts(self) -> int:
+        """Into how many districts records are sorted first; 0 if they go straight to an address.
 
-def relay(
-    parcels: DataFrame, layout: np.dtype, answer: Callable[[np.ndarray], pa.RecordBatch]
-) -> DataFrame:
-    """Replace the records at each address by the parcels that ``answer`` makes of them.
+        In a large corpus a slice has hardly a record for each address, and parcels would save
+        nothing. Two shuffles, each to the square root of that many places, keep them well filled.
+        """
+        is_large = self.n_slices * MIN_TEXT_BYTES_PER_PARCEL > self.slice_bytes
+        return isqrt(self.n_slices) if is_large else 0
 
-    Parcels that were packed as ``direct`` are only handed on.
-    """
+    def send(
+        self, texts: DataFrame, make_parcels: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
+    ) -> DataFrame:
+        """The parcels of every slice. They are in id order, so a retried task sends the same."""
 
-    def on_address(table):
-        addresses = table["address"].to_numpy()
-        if addresses[0] < 0:
-            return table.set_column(0, "address", pa.array(~addresses))
-        return pa.table(answer(_unpack(table, layout)))
+        def on_partition(batches):
+            for batch in slices(batches, self.slice_bytes):
+                yield from make_parcels(batch)
 
-    return parcels.groupBy("address").applyInArrow(on_address, PARCELS)
+        in_order = texts.sortWithinPartitions("doc_id", "text")
+        return in_order.mapInArrow(on_partition, PARCELS)
 
 
-def receive(
-    parcels: DataFrame, layout: np.dtype, read: Callable[[np.ndarray], pa.Table], schema: str
-) -> DataFrame:
-    """The rows that ``read`` makes of the records at each address."""
-    return parcels.groupBy("address").applyInArrow(
-        lambda table: read(_unpack(table, layout)), schema
-    )
+@dataclass(frozen=True)
+class Route:
+    """Brings together the records of one ``layout`` that are equal in the 64-bit field ``by``.
 
+    Many values share an address, unless each ``is_an_address`` already.
+    """
 
-def pack(
-    addresses: np.ndarray, layout: np.dtype, direct: bool = False, **fields: np.ndarray | int
-) -> pa.RecordBatch:
-    """One parcel for each of the non-negative ``addresses``. Fields that are not given are zero."""
-    records = np.zeros(len(addresses), layout)
-    for name, values in fields.items():
-        records[name] = values
+    slicing: Slicing
+    layout: np.dtype
+    by: str
+    is_an_address: bool = False
+
+    def pack(self, ahead: bool = False, **fields: np.ndarray | int) -> pa.RecordBatch:
+        """Parcels of records whose other fields are zero.
+
+        Those sent ``ahead`` pass through one ``relay`` of another route before they take this one.
+        """
+        records = np.zeros(len(fields[self.by]), self.layout)
+        for name, values in fields.items():
+            records[name] = values
+        addresses = self._addresses(records)
+        if n_districts := self.slicing.n_districts:
+            depot = xxhash.xxh3_64_intdigest(records) % n_districts
+            addresses = addresses % n_districts * n_districts + depot
+        return _parcels(records, addresses, ahead)
+
+    def receive(
+        self, parcels: DataFrame, read: Callable[[np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """The rows that ``read`` makes of the records at each address."""
+        arrived = self._past_depots(parcels).groupBy("address")
+        return arrived.applyInArrow(lambda table: read(self._unpack(table)), schema)
+
+    def relay(self, parcels: DataFrame, reply: Repacker) -> DataFrame:
+        """The parcels that ``reply`` makes of the records at each address, and those sent ahead."""
+        address = F.col("address")
+        released = F.when(address < 0, F.bitwise_not(address)).otherwise(address)
+        return self._repack(self._past_depots(parcels), reply).withColumn("address", released)
+
+    def _past_depots(self, parcels: DataFrame) -> DataFrame:
+        if not self.slicing.n_districts:
+            return parcels
+        return self._repack(parcels, lambda records: _parcels(records, self._addresses(records)))
+
+    def _repack(self, parcels: DataFrame, make: Repacker) -> DataFrame:
+        def on_address(table):
+            is_ahead = table["address"][0].as_py() < 0
+            return table if is_ahead else pa.table(make(self._unpack(table)))
+
+        return parcels.groupBy("address").applyInArrow(on_address, PARCELS)
+
+    def _addresses(self, records: np.ndarray) -> np.ndarray:
+        scrambled = mix(records[self.by].astype(np.uint64)) >> 1
+        return scrambled if self.is_an_address else scrambled % self.slicing.n_slices
+
+    def _unpack(self, parcels: pa.Table) -> np.ndarray:
+        planes = (np.frombuffer(parcel.as_buffer(), np.uint8) for parcel in parcels["records"])
+        contents = [plane.reshape(self.layout.itemsize, -1).T.tobytes() for plane in planes]
+        return np.frombuffer(b"".join(contents), self.layout)
+
+
+def _parcels(records: np.ndarray, addresses: np.ndarray, ahead: bool = False) -> pa.RecordBatch:
     # NumPy sorts narrow integers by radix.
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), stable=True)
     addresses = addresses[order].astype(np.int64)
-    table = records.view(np.uint8).reshape(-1, layout.itemsize).take(order, axis=0)
+    table = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
     starts, lengths = runs(addresses)
     contents = [table[start : start + length].T.tobytes() for start, length in zip(starts, lengths)]
     return pa.record_batch(
         {
-            "address": ~addresses[starts] if direct else addresses[starts],
+            "address": ~addresses[starts] if ahead else addresses[starts],
             "records": pa.array(contents, pa.binary()),
         }
     )
-
-
-def _unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
-    contents = [
-        np.frombuffer(parcel.as_buffer(), np.uint8).reshape(layout.itemsize, -1).T.tobytes()
-        for parcel in parcels["records"]
-    ]
-    return np.frombuffer(b"".join(contents), layout)

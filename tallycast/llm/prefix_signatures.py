@@ -19,14 +19,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallycast.llm import parcels
 from tallycast.llm.arrays import is_run_start, mix, runs, spread
+from tallycast.llm.parcels import Route, Slicing
 from tallycast.llm.text import Words
 
 OVERLAP_PER_CELL = 8
 
-# ``row`` numbers a document within its slice, and ``sender`` is the address of that slice.
-RECORD = np.dtype([("key", "u8"), ("sender", "i8"), ("row", "u4"), ("count", "u4"), ("kind", "u1")])
+# ``row`` numbers a document within its slice, and ``sender`` is a hash of that slice.
+RECORD = np.dtype([("key", "u8"), ("sender", "u8"), ("row", "u4"), ("count", "u4"), ("kind", "u1")])
 FIRST_HOLDER, OTHER_HOLDER, DOCUMENT = range(3)
 SIGNED_SETS = """
     doc_id long, n_shingles long, digest binary, shared binary, typicality double,
@@ -108,43 +108,46 @@ def signed_sets(texts: DataFrame, width: int, scheme: PrefixScheme, slice_bytes:
     has ``shared`` with any document, their mean log frequency as ``typicality``, and a ``digest``
     that exactly the equal sets have in common.
     """
-    n_addresses = parcels.count_addresses(texts, slice_bytes)
-    counts = parcels.send(texts, partial(_count_slice, width, n_addresses), slice_bytes)
-    totals = parcels.relay(counts, RECORD, _sum_counts)
-    return parcels.receive(totals, RECORD, partial(_sign_slice, scheme), SIGNED_SETS)
+    slicing = Slicing.of(texts, slice_bytes)
+    out, back = Route(slicing, RECORD, "key"), Route(slicing, RECORD, "sender", is_an_address=True)
+    counts = slicing.send(texts, partial(_count_slice, width, out, back))
+    totals = out.relay(counts, partial(_sum_counts, back))
+    return back.receive(totals, partial(_sign_slice, scheme), SIGNED_SETS)
 
 
-def _count_slice(width: int, n_addresses: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _count_slice(
+    width: int, out: Route, back: Route, batch: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     """Send one count per distinct shingle to be summed, and the rest ahead to meet the sums."""
     keys, rows, _ = Words.of(batch["text"], fold_case=True).windows(width, keep_short=True)
     doc_ids = batch["doc_id"].to_numpy()
     # Slices meet at one address only if they are equal throughout.
-    sender = xxhash.xxh3_64_intdigest(b"".join(map(np.ndarray.tobytes, (doc_ids, keys, rows)))) >> 1
+    sender = xxhash.xxh3_64_intdigest(b"".join(map(np.ndarray.tobytes, (doc_ids, keys, rows))))
     order = np.argsort(keys, stable=True)
     order = order[is_run_start(keys[order], rows[order])]
     keys, rows = keys[order], rows[order]
 
     first, counts = runs(keys)
-    fields = {"key": keys[first], "sender": sender, "row": rows[first], "count": counts}
-    yield parcels.pack(keys[first] % n_addresses, RECORD, kind=FIRST_HOLDER, **fields)
+    yield out.pack(kind=FIRST_HOLDER, key=keys[first], sender=sender, row=rows[first], count=counts)
 
     def ahead(kind: int, **fields: np.ndarray) -> pa.RecordBatch:
-        return parcels.pack(np.full(len(fields["key"]), sender), RECORD, True, kind=kind, **fields)
+        senders = np.full(len(fields["key"]), sender, np.uint64)
+        return back.pack(ahead=True, kind=kind, sender=senders, **fields)
 
     yield ahead(OTHER_HOLDER, key=np.delete(keys, first), row=np.delete(rows, first))
     sizes = np.bincount(rows, minlength=len(batch))
     yield ahead(DOCUMENT, key=doc_ids.view(np.uint64), row=np.arange(len(batch)), count=sizes)
 
 
-def _sum_counts(records: np.ndarray) -> pa.RecordBatch:
+def _sum_counts(back: Route, records: np.ndarray) -> pa.RecordBatch:
     """Tell each slice the document frequency of those of its shingles that are not unique."""
     order = np.argsort(records["key"])
     starts, lengths = runs(records["key"][order])
     totals = np.repeat(np.add.reduceat(records["count"][order], starts, dtype=np.int64), lengths)
     shared = records[order[totals > 1]]
     counts = np.minimum(totals[totals > 1], np.iinfo(RECORD["count"]).max)
-    fields = {"key": shared["key"], "row": shared["row"], "count": counts}
-    return parcels.pack(shared["sender"], RECORD, kind=FIRST_HOLDER, **fields)
+    fields = {name: shared[name] for name in ("key", "sender", "row")}
+    return back.pack(kind=FIRST_HOLDER, count=counts, **fields)
 
 
 def _sign_slice(scheme: PrefixScheme, records: np.ndarray) -> pa.Table:

@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm import parcels
-from tallycast.llm.arrays import is_run_start, mix, runs
+from tallycast.llm.arrays import is_run_start, runs
 from tallycast.llm.batches import SLICE_BYTES, slices, with_computed
 from tallycast.llm.frames import unused_name
+from tallycast.llm.parcels import Route, Slicing, identified_texts
 from tallycast.llm.text import Words
 from tallycast.llm.workspace import Workspace
 from tallycast.session import checkpoint
@@ -64,7 +64,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    texts = parcels.identified_texts(docs)
+    texts = identified_texts(docs)
     with Workspace(docs.sparkSession) as workspace:
         wanted = workspace.table(_recurring_passages(texts, window, slice_bytes))
         passages = workspace.table(_cut_out(texts, wanted))
@@ -90,17 +90,18 @@ def remove_repeated_passages(
 
 def _recurring_passages(texts: DataFrame, window: int, slice_bytes: int) -> DataFrame:
     """For each document, the word ranges of earlier documents whose windows it repeats."""
-    n_addresses = parcels.count_addresses(texts, slice_bytes)
     ids_repeat = texts.groupBy("doc_id").count().where("count > 1").count() > 0
     texts = texts.withColumn("version", (F.hash("text") if ids_repeat else F.lit(0)).cast("long"))
-    sightings = parcels.send(texts, partial(_sight_windows, window, n_addresses), slice_bytes)
-    repeats = parcels.relay(sightings, SIGHTING, partial(_match_sightings, n_addresses))
+    slicing = Slicing.of(texts, slice_bytes)
+    by_window, by_document = Route(slicing, SIGHTING, "key"), Route(slicing, REPEAT, "doc_id")
+    sightings = slicing.send(texts, partial(_sight_windows, window, by_window, by_document))
+    repeats = by_window.relay(sightings, partial(_match_sightings, by_document))
     schema = "doc_id long, source_id long, start long, end long"
-    return parcels.receive(repeats, REPEAT, partial(_join_windows, window), schema)
+    return by_document.receive(repeats, partial(_join_windows, window), schema)
 
 
 def _sight_windows(
-    window: int, n_addresses: int, batch: pa.RecordBatch
+    window: int, by_window: Route, by_document: Route, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     """Report each window for the slice's first document that has it, and settle the others here.
 
@@ -111,42 +112,29 @@ def _sight_windows(
     order = np.argsort(keys, stable=True)
     keys, positions = keys[order], positions[order]
     doc_ids = batch["doc_id"].to_numpy()[rows[order]]
-    yield _pack_repeats(keys, doc_ids, positions, n_addresses, direct=True)
+    yield by_document.pack(ahead=True, **_repeats(keys, doc_ids, positions))
     first = doc_ids == doc_ids[np.repeat(*runs(keys))]
-    yield parcels.pack(
-        keys[first] % n_addresses,
-        SIGHTING,
-        key=keys[first],
-        doc_id=doc_ids[first],
-        position=positions[first],
-    )
+    yield by_window.pack(key=keys[first], doc_id=doc_ids[first], position=positions[first])
 
 
-def _match_sightings(n_addresses: int, sightings: np.ndarray) -> pa.RecordBatch:
+def _match_sightings(by_document: Route, sightings: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(sightings["key"])
     _, lengths = runs(sightings["key"][order])
     recurring = sightings[order[np.repeat(lengths > 1, lengths)]]
-    columns = [recurring[name] for name in SIGHTING.names]
-    order = np.lexsort(columns[::-1])
-    return _pack_repeats(*(column[order] for column in columns), n_addresses, direct=False)
+    return by_document.pack(**_repeats(*_distinct([recurring[name] for name in SIGHTING.names])))
 
 
-def _pack_repeats(
-    keys: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, n_addresses: int, direct: bool
-) -> pa.RecordBatch:
+def _repeats(keys: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> dict[str, np.ndarray]:
     """Tell the later documents of each window where the first has it. Input is by key and id."""
     first = np.repeat(*runs(keys))
     later = doc_ids > doc_ids[first]
     sources = first[later]
-    return parcels.pack(
-        mix(doc_ids[later].view(np.uint64)) % n_addresses,
-        REPEAT,
-        direct,
-        doc_id=doc_ids[later],
-        source_id=doc_ids[sources],
-        shift=positions[later] - positions[sources],
-        position=positions[sources],
-    )
+    return {
+        "doc_id": doc_ids[later],
+        "source_id": doc_ids[sources],
+        "shift": positions[later] - positions[sources],
+        "position": positions[sources],
+    }
 
 
 def _join_windows(window: int, repeats: np.ndarray) -> pa.Table:

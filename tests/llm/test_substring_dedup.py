@@ -24,7 +24,8 @@ def kept_words(rows, window):
         yield doc_id, [word for at, word in enumerate(words(text)) if at not in gone], len(gone)
 
 
-@pytest.mark.parametrize(("window", "slice_bytes"), [(13, 3000), (3, 2**22)])
+# With slices this small, records take the two-step route of a very large corpus.
+@pytest.mark.parametrize(("window", "slice_bytes"), [(13, 2000), (3, 2**22)])
 def test_it_removes_what_brute_force_removes(spark, window, slice_bytes):
     rng = random.Random(window)
     long = prose(rng, 60_000, vocabulary=10**6)
