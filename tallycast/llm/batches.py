@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from tallycast.llm.arrays import offsets_of, runs
 from tallycast.llm.frames import unused_name
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+BATCH_BYTES = 2 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MEMO_BYTES = 32 * 2**20
 
 
@@ -23,6 +25,17 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark pass rows to Python a few megabytes at a time, unless the session sets a size.
+
+    A batch is held several times over outside the Java heap, and the default suits short rows.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -33,6 +46,8 @@ def slices(
         before = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
         for start, length in zip(*runs(before // size)):
             yield batch.slice(start, length)
+    # The worker outlives the task, and would otherwise keep its largest allocation for good.
+    pa.default_memory_pool().release_unused()
 
 
 def with_computed(
@@ -54,7 +69,8 @@ def with_computed(
     udf = F.arrow_udf(on_structs, fields)
     result = unused_name(rows, "result")
     # Marked so, the function is not run a second time for a filter on its result.
-    computed = rows.withColumn(result, udf.asNondeterministic()(F.struct(*inputs)))
+    call = udf.asNondeterministic()(F.struct(*inputs))
+    computed = in_small_batches(rows).withColumn(result, call)
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 

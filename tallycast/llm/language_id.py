@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import GOLDEN, offsets_of, spread
-from tallycast.llm.batches import SLICE_BYTES, Memo, slices, valid_text, with_computed
+from tallycast.llm.batches import (
+    SLICE_BYTES,
+    Memo,
+    in_small_batches,
+    slices,
+    valid_text,
+    with_computed,
+)
 from tallycast.llm.frames import unused_name
 from tallycast.llm.text import Words, read_integers, text_bytes
 
@@ -84,7 +91,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
             cells = number * len(own) + slots
             yield pa.record_batch({"cell": cells, "n": own[slots].astype(np.int64)})
 
-    cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    per_task = in_small_batches(labelled).mapInArrow(count, "cell long, n long")
+    cells = per_task.groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(labels), 2**SLOT_BITS))
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     learned = np.flatnonzero(counts.any(axis=1))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import offsets_of
-from tallycast.llm.batches import slices, valid_text
+from tallycast.llm.batches import in_small_batches, slices, valid_text
 from tallycast.llm.bpe import BytePairCodec
 from tallycast.llm.frames import with_totals_before
 from tallycast.llm.text import cut_bytes
@@ -52,7 +52,8 @@ def pack_sequences(
         for batch in slices(batches):
             yield _decompose(batch["doc_id"], encode(batch["text"]), end_id, max_length)
 
-    pieces = docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
+    pieces = in_small_batches(texts).mapInArrow(cut, PIECES)
     pieces = lasting_table(pieces.withColumn("checksum", F.crc32("token_ids")), "sequences")
 
     bucket = F.bit_count(F.col("length") - 1).cast("long")

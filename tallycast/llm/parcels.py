@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import mix, runs
-from tallycast.llm.batches import slices
+from tallycast.llm.batches import in_small_batches, slices
 
 PARCELS = "address long, records binary"
 MIN_TEXT_BYTES_PER_PARCEL = 32
@@ -65,7 +65,7 @@ class Slicing:
                 yield from make_parcels(batch)
 
         in_order = texts.sortWithinPartitions("doc_id", "text")
-        return in_order.mapInArrow(on_partition, PARCELS)
+        return in_small_batches(in_order).mapInArrow(on_partition, PARCELS)
 
 
 @dataclass(frozen=True)
