@@ -3,7 +3,6 @@
 import hashlib
 import json
 import random
-import re
 import zlib
 from collections import defaultdict
 
@@ -126,15 +125,19 @@ def test_the_count_query_on_the_sample(spark, sample_dir):
     assert found == {doc["doc_id"]: count for doc, count in zip(docs, counts)}
 
 
-def test_counts_equal_those_of_sentencepiece_where_its_single_precision_is_exact(spark, sample_dir):
-    path = vocabulary_path("piece_bpe_32k.model")
-    # These bytes add the setting 'model type: unigram' to the model file.
-    unigram = sentencepiece.SentencePieceProcessor(model_proto=path.read_bytes() + b"\x12\2\x18\1")
-    english = (doc["text"] for doc in sample_table(sample_dir, "documents") if doc["lang"] == "en")
-    texts = [" ".join(re.findall("[A-Za-z]+", text)[:50]) for text in english]
+def test_counts_equal_those_of_sentencepiece_in_unigram_mode(spark, tmp_path, sample_dir):
+    # Spaces have the placeholder score -1e9, next to which SentencePiece's single precision rounds
+    # the other scores away. The last four bytes add the setting 'model type: unigram'.
+    placeholder, moderate = (np.array(score, "<f4").tobytes() for score in (-1e9, -4e4))
+    model = vocabulary_path("piece_bpe_32k.model").read_bytes().replace(placeholder, moderate)
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model + b"\x12\x02\x18\x01")
+
+    texts = [doc["text"] for doc in sample_table(sample_dir, "documents")]
     vocabulary = UnigramVocabulary.from_sentencepiece(path)
     counted = count_tokens(documents(spark, enumerate(texts)), vocabulary).orderBy("doc_id")
-    assert [row.n_tokens for row in counted.collect()] == list(map(len, unigram.encode(texts)))
+    encoded = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert [row.n_tokens for row in counted.collect()] == list(map(len, encoded))
 
 
 def test_pieces_that_span_words_are_refused():
