@@ -4,7 +4,8 @@
    vector's principal components make a balanced code.
 2. The code is cut into substrings, each the key of one hash table (multi-index hashing; Norouzi,
    Punjani and Fleet, 2012). Vectors that agree on a substring meet in that table's bucket.
-3. Those within a Hamming radius over the whole code are reranked by their exact cosine.
+3. Those within a Hamming radius over the whole code are reranked by their exact cosine. Only codes
+   go to all tables; a vector follows to those buckets in which its code has a neighbour.
 
 Equal vectors are indexed once, and a crowded bucket is split into tiles. A tile returns counts and
 a spanning forest, never its pairs; a pair counts only in the first table in which it meets.
@@ -43,6 +44,8 @@ MIN_KEY_BITS, MAX_KEY_BITS = 8, 31
 MAX_CENTRE_LENGTH = 0.5
 TRIAL_PAIRS = 2048
 COMPONENTS_PER_SLICE = 2**18
+TILE = ("table", "key", "low", "high")
+LINKS = "vec_id long, n long, root_id long"
 
 
 @dataclass(frozen=True)
@@ -195,7 +198,7 @@ def _search(
             yield pa.record_batch({"keys": as_lists(index.keys(as_matrix(batch["vector"], width)))})
 
     coded = workspace.table(with_computed(vectors, ["vector"], encode, "keys array<int>"))
-    entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
+    entries = coded.select("vec_id", "keys", F.posexplode("keys").alias("table", "key"))
     sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     crowded = broadcast_if_small(workspace.table(sizes.where("n_blocks > 1")))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
@@ -206,17 +209,22 @@ def _search(
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other", "n_blocks")
     )
-    return tiles.groupBy("table", "key", "low", "high").applyInArrow(
-        lambda tile: _link_tile(tile, index, threshold), "vec_id long, n long, root_id long"
+
+    def retrieve(tile):
+        return tile.take(np.unique(np.concatenate(_near_codes(tile, index))))
+
+    retrieved = tiles.groupBy(*TILE).applyInArrow(retrieve, tiles.schema)
+    return (
+        retrieved.join(vectors, "vec_id")
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: _rerank(tile, index, threshold), LINKS)
     )
 
 
-def _link_tile(tile: pa.Table, index: BinaryIndex, threshold: float) -> pa.Table:
-    tile = tile.sort_by("vec_id")
+def _near_codes(tile: pa.Table, index: BinaryIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a tile's rows that are within the radius and met in no earlier table."""
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "n_copies", "block"))
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-
+    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     is_new = (left[:, None] < right) | (low != high)
     distances = np.zeros(is_new.shape, np.int32)
     for number, keys in enumerate(as_matrix(tile["keys"], index.n_tables, np.uint32).T):
@@ -225,8 +233,13 @@ def _link_tile(tile: pa.Table, index: BinaryIndex, threshold: float) -> pa.Table
         if number < table:
             is_new &= differing != 0
     rows, columns = np.nonzero(is_new & (distances <= index.radius))
-    left, right = left[rows], right[columns]
+    return left[rows], right[columns]
+
 
+def _rerank(tile: pa.Table, index: BinaryIndex, threshold: float) -> pa.Table:
+    tile = tile.sort_by("vec_id")
+    ids, copies = tile["vec_id"].to_numpy(), tile["n_copies"].to_numpy()
+    left, right = _near_codes(tile, index)
     vectors = rescaled(as_matrix(tile["vector"], len(index.centre)))
     squares = np.einsum("ij,ij->i", vectors, vectors)
     lengths = np.sqrt(squares[left] * squares[right])
