@@ -1,36 +1,39 @@
 """Removing lines that resemble an earlier line, by an exact set-similarity join in Spark SQL.
 
 1. Words are counted over all documents, and each line's words are ordered from rare to frequent.
-2. Lines with equal sets collapse into the first of them.
-3. The rest meet on the words of their prefixes, under the length and positional filters of Xiao et
-   al. (2008) and the bitmap filter of Sandes et al. (2020). None of these can lose a match.
+2. A line whose very set an earlier document has is removed at once.
+3. The rest meet on the words of their prefixes, under the filters of ``line_sets``.
 4. The lines that pass are verified on their words.
 
-A line needs only one earlier match, so both joins are semi-joins: they stop at the first hit and
+A line needs only one earlier match, so these joins are semi-joins: they stop at the first hit and
 never list the pairs within a group of near copies.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.frames import as_fraction, integer_array, unused_name
+from tallycast.llm.frames import as_fraction, unused_name
+from tallycast.llm.line_sets import (
+    COUNTS_PER_ROW,
+    SUMMARY,
+    hashed_lines,
+    lines_match,
+    normalised_lines,
+    postings_may_match,
+    prefix_postings,
+    summarise_lines,
+)
 from tallycast.llm.workspace import Workspace
+from tallycast.relational import broadcast_if_small
 from tallycast.session import checkpoint
 
-OTHER_WHITE_SPACE = "\t\n\v\f\r"
-LEVEL_BITS = 8
-LEVELS_PER_DOUBLING = 2
-NARROW_BITMAP_WORDS = 72
-WIDE_BITMAP_PARTS = 4
 CROWD_SAMPLE_STRIDE = 64
 MAX_CROWDED_WORDS = 10_000
-SUMMARY = ["size", "narrow", "wide"]
+PLACE = ["document", "line_no"]
 
 
 def remove_similar_lines(
@@ -49,23 +52,25 @@ def remove_similar_lines(
     are taken whole, and an empty table gives an empty one.
 
     Args:
-        count_slots: The fixed size of the hashed table of word counts that every task receives.
+        count_slots: The size of the hashed table of word counts that tasks receive, a power of two.
         block_lines: The lines that one line is verified against at once. Neither alters the result.
     """
+    if count_slots < COUNTS_PER_ROW or count_slots.bit_count() != 1:
+        raise ValueError(f"count_slots must be a power of two from {COUNTS_PER_ROW} up")
     ratio = as_fraction(threshold)
     texts = docs.where(F.col("doc_id").isNotNull()).select(_document().alias("document"), "text")
     with Workspace(docs.sparkSession) as workspace:
-        lines = workspace.table(_summarise_lines(texts, ratio, count_slots))
-        copies = workspace.table(_later_copies(lines))
-        sets = lines.join(copies, ["document", "line_no"], "left_anti")
+        hashed = hashed_lines(texts).persist()
+        summaries = summarise_lines(hashed, ratio, count_slots)
+        lines = workspace.table(summaries.withColumn("line_id", F.monotonically_increasing_id()))
+        hashed.unpersist()
+        marked = _mark_copies(lines, workspace)
+        sets = marked.where("NOT is_copy")
         postings = workspace.table(_promising_postings(sets, ratio, block_lines))
-        homes = workspace.table(_choose_homes(postings))
-        suspects = sets.drop("prefix").join(homes, "set_id")
-        suspects = workspace.table(_with_line_text(suspects, texts))
-        similar = _verify(suspects, postings, homes, ratio, block_lines, workspace)
-        removals = checkpoint(
-            copies.union(similar).groupBy("document").agg(F.sort_array(F.collect_set("line_no")))
-        )
+        suspects = workspace.table(_fetch_suspects(lines, postings, texts, block_lines, workspace))
+        similar = _verify(suspects, postings, ratio, workspace)
+        removed = marked.where("is_copy").select(*PLACE).union(similar).groupBy("document")
+        removals = checkpoint(removed.agg(F.sort_array(F.collect_set("line_no"))))
     return _without_lines(docs, removals)
 
 
@@ -73,220 +78,101 @@ def _document() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("version"))
 
 
-def _place() -> Column:
-    return F.struct("document", "line_no")
-
-
-def _words(text: str) -> Column:
-    """The words, and empty strings where white space is not a single character between two."""
-    # Splitting at one plain character is four times as fast as at a class of them.
-    spaced = F.lower(text)
-    for character in OTHER_WHITE_SPACE:
-        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
-    return F.split(spaced, " ")
-
-
-def _rarity_levels(texts: DataFrame, count_slots: int) -> Column:
-    """The logarithm of the number of words in each hash slot, as a constant array.
-
-    Words that share a slot look more frequent than they are. The filters hold for any fixed order.
-    """
-    slots = texts.select(F.explode(_words("text")).alias("word")).groupBy(
-        F.pmod(F.xxhash64("word"), F.lit(count_slots)).alias("slot")
-    )
-    by_level = slots.count().groupBy(F.floor(LEVELS_PER_DOUBLING * F.log2("count")))
-    levels = [0] * count_slots
-    for level, members in by_level.agg(F.collect_list("slot")).collect():
-        for slot in members:
-            levels[slot] = level
-    return integer_array(levels)
-
-
-def _summarise_lines(texts: DataFrame, ratio: Fraction, count_slots: int) -> DataFrame:
-    """What the filters need of each line with words: its size, its prefix and its bitmaps."""
-    levels = _rarity_levels(texts, count_slots)
-
-    def ranked(word: Column) -> Column:
-        level = F.get(levels, F.pmod(word, F.lit(count_slots)).cast("int"))
-        return F.shiftleft(level, 64 - LEVEL_BITS).bitwiseOR(F.shiftrightunsigned(word, LEVEL_BITS))
-
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), ranked))
-    size = F.size("tokens").cast("long")
-    may_miss = F.floor(size * (ratio.denominator - ratio.numerator) / ratio.denominator)
-    wide = F.array(*(_bitmap(_part(F.col("tokens"), i)) for i in range(WIDE_BITMAP_PARTS)))
-    folded = reduce(Column.bitwiseXOR, (F.col("wide")[i] for i in range(WIDE_BITMAP_PARTS)))
-    return (
-        texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.btrim("line", F.lit(f" {OTHER_WHITE_SPACE}")) != "")
-        .select("document", "line_no", tokens.alias("tokens"))
-        .withColumn("wide", F.when(size > NARROW_BITMAP_WORDS, wide))
-        .select(
-            "document",
-            "line_no",
-            F.xxhash64("tokens").alias("set_id"),
-            size.alias("size"),
-            F.coalesce(folded, _bitmap(F.col("tokens"))).alias("narrow"),
-            "wide",
-            F.slice("tokens", 1, may_miss.cast("int") + 1).alias("prefix"),
-        )
-    )
-
-
-def _part(tokens: Column, number: int) -> Column:
-    """The tokens of one word of a wide bitmap, chosen by the bits above their lowest six."""
-    return F.filter(tokens, lambda token: F.shiftright(token, 6) % WIDE_BITMAP_PARTS == number)
-
-
-def _bitmap(tokens: Column) -> Column:
-    """Each token flips one of 64 bits, so bitmaps differ in no more bits than sets in words."""
-    one = F.lit(1).cast("long")
-
-    def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
-
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
-
-
-def _later_copies(lines: DataFrame) -> DataFrame:
-    """The lines whose set an earlier line has too."""
-    same_set = ["set_id", "narrow"]
-    repeated = lines.groupBy(*same_set).count().where("count > 1").drop("count")
-    places = lines.select(*same_set, _place().alias("place")).join(repeated, same_set)
-    firsts = places.groupBy(*same_set).agg(F.min("place").alias("first"))
-    return places.join(firsts, same_set).where("place > first").select("place.*")
-
-
-def _may_match(ratio: Fraction) -> Column:
-    """The length and bitmap filters for lines ``a`` and ``b``."""
-    above, below = ratio.numerator, ratio.denominator
-    a, b = F.col("a.size"), F.col("b.size")
-
-    def allows(differences: Column) -> Column:
-        return differences * (below + above) <= (a + b) * (below - above)
-
-    narrow = F.bit_count(F.col("a.narrow").bitwiseXOR(F.col("b.narrow")))
-    wide = reduce(
-        add,
-        (
-            F.bit_count(F.col("a.wide")[i].bitwiseXOR(F.col("b.wide")[i]))
-            for i in range(WIDE_BITMAP_PARTS)
-        ),
-    )
-    lengths_fit = F.least(a, b) * below >= F.greatest(a, b) * above
-    return allows(narrow) & lengths_fit & allows(F.coalesce(wide, F.lit(0)))
-
-
-def _is_enough(overlap: Column, ratio: Fraction) -> Column:
-    """Whether lines ``a`` and ``b`` reach the threshold if they have so many words in common."""
-    sizes = F.col("a.size") + F.col("b.size")
-    return overlap.cast("long") * (ratio.denominator + ratio.numerator) >= sizes * ratio.numerator
+def _mark_copies(lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add ``is_copy``: whether a document with a smaller id has a line with the same set."""
+    same_set, doc_id = ["set_hash", "bitmap"], F.col("document.id")
+    ids = lines.groupBy(*same_set).agg(F.min(doc_id).alias("first"), F.max(doc_id).alias("last"))
+    repeated = workspace.table(ids.where("first < last").drop("last"))
+    joined = lines.join(broadcast_if_small(repeated), same_set, "left")
+    return joined.withColumn("is_copy", doc_id > F.coalesce("first", doc_id))
 
 
 def _promising_postings(sets: DataFrame, ratio: Fraction, block_lines: int) -> DataFrame:
-    """The prefix words of each set on which some other set passes all filters.
+    """The prefix words of each set on which it passes all filters with some other set.
 
     The few words in very many prefixes would crowd one task of this join. They skip it and count
     as promising, since verification splits its work into blocks. A sample is enough to find them.
     """
-    postings = sets.select("set_id", *SUMMARY, F.posexplode("prefix").alias("position", "token"))
-    sampled = postings.where(F.col("set_id") % CROWD_SAMPLE_STRIDE == 0).groupBy("token").count()
-    crowded = sampled.where(F.col("count") * CROWD_SAMPLE_STRIDE > block_lines)
-    listed = crowded.orderBy(F.desc("count"), "token").take(MAX_CROWDED_WORDS)
-    is_crowded = F.col("token").isin([row.token for row in listed])
-
-    # If this is the first word that two lines share, only those from here on can be common. That
-    # bounds the partner's size, so the positional filter costs a pair just two comparisons.
-    size, rest = F.col("size"), F.col("size") - F.col("position")
-    largest = F.floor(rest * (ratio.denominator + ratio.numerator) / ratio.numerator) - size
-    ordinary = postings.where(~is_crowded).withColumn("largest_partner", largest)
-    is_partner = (
-        (F.col("a.token") == F.col("b.token"))
-        & (F.col("b.size") <= F.col("a.largest_partner"))
-        & (F.col("a.size") <= F.col("b.largest_partner"))
-        & _may_match(ratio)
-        & (F.col("a.set_id") != F.col("b.set_id"))
-    )
-    passed = ordinary.alias("a").join(ordinary.alias("b"), is_partner, "left_semi")
-    return passed.select("token", "set_id").union(postings.where(is_crowded)["token", "set_id"])
+    sample = prefix_postings(sets.where(F.col("set_hash") % CROWD_SAMPLE_STRIDE == 0), ratio)
+    counts = sample.groupBy("key").count()
+    crowded = counts.where(F.col("count") * CROWD_SAMPLE_STRIDE > block_lines)
+    listed = crowded.orderBy(F.desc("count"), "key").take(MAX_CROWDED_WORDS)
+    is_crowded = F.col("key").isin([row.key for row in listed])
 
+    postings = prefix_postings(sets, ratio)
+    ordinary = postings.where(~is_crowded)
+    passed = ordinary.alias("a").join(ordinary.alias("b"), postings_may_match(ratio), "left_semi")
+    return passed.union(postings.where(is_crowded)).select("key", "line_id")
 
-def _choose_homes(postings: DataFrame) -> DataFrame:
-    """File each set under its most popular promising word, so that its text is not sent to all."""
-    popularity = postings.groupBy("token").count()
-    return (
-        postings.join(popularity, "token")
-        .groupBy("set_id")
-        .agg(F.max(F.struct("count", "token"))["token"].alias("home"))
-    )
 
+def _fetch_suspects(
+    lines: DataFrame, postings: DataFrame, texts: DataFrame, block_lines: int, workspace: Workspace
+) -> DataFrame:
+    """The lines with a promising word, and their text.
 
-def _with_line_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the text of some lines, splitting each of their documents once."""
-    fields = lines.drop("document").columns
-    wanted = lines.groupBy("document").agg(F.collect_set(F.struct(*fields)).alias("wanted"))
-
-    def fetch(line: Column) -> Column:
-        return line.withField("line", F.get("lines", line["line_no"]))
+    Each is filed in one ``block`` of one ``home``, its most popular such word, so that its text
+    need not be sent to all of them.
+    """
+    # A home is a key below its count, so the largest number is the most popular.
+    home = F.shiftleft(F.count("*"), 32) + F.pmod("key", F.lit(2**32))
+    homes = workspace.table(
+        postings.join(postings.groupBy("key").agg(home.alias("home")), "key")
+        .groupBy("line_id")
+        .agg(F.max("home").alias("home"))
+    )
+    wanted = lines.join(broadcast_if_small(homes), "line_id")
+    wanted = workspace.table(wanted.select("line_id", "home", *PLACE, *SUMMARY))
 
+    holders = texts.join(broadcast_if_small(wanted.select("document")), "document", "left_semi")
+    numbered = F.posexplode_outer("lines").alias("line_no", "line")
     return (
-        texts.join(wanted, "document")
-        .select("document", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-        .select("document", F.inline(F.transform("wanted", fetch)))
+        normalised_lines(holders)
+        .select("document", numbered)
+        .join(wanted.dropDuplicates(PLACE), PLACE)
+        .withColumn("n_blocks", F.ceil(F.shiftright("home", 32) / block_lines))
+        .withColumn("block", F.pmod(F.hash("line_id"), "n_blocks"))
     )
 
 
 def _verify(
-    suspects: DataFrame,
-    postings: DataFrame,
-    homes: DataFrame,
-    ratio: Fraction,
-    block_lines: int,
-    workspace: Workspace,
+    suspects: DataFrame, postings: DataFrame, ratio: Fraction, workspace: Workspace
 ) -> DataFrame:
-    """The suspects that match an earlier one.
+    """The places of the suspects that match an earlier one.
 
-    Each visits the homes of the sets that it shares a promising word with. A large home is split
-    into blocks; one block settles most near copies, and only the others go on to the rest.
+    A suspect's own block settles most near copies. The others visit every block of the homes of
+    the earlier sets that they share a promising word with.
     """
-    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / block_lines).alias("n_blocks"))
-    reachable = postings.join(homes, "set_id").select("token", "home").distinct()
-    visits = postings.join(reachable, "token").select("set_id", "home").distinct()
-    visits = workspace.table(visits.join(sizes, "home"))
-
-    words = F.array_remove(F.array_distinct(_words("line")), "")
-    place = _place().alias("place")
-    lines = suspects.select("set_id", "home", *SUMMARY, place, words.alias("words"))
-    residents = lines.join(visits, ["set_id", "home"]).withColumn(
-        "block", F.pmod("set_id", "n_blocks")
-    )
     is_match = (
         (F.col("a.home") == F.col("b.home"))
         & (F.col("a.block") == F.col("b.block"))
-        & _may_match(ratio)
-        & (F.col("a.place") > F.col("b.place"))
-        & _is_enough(F.size(F.array_intersect("a.words", "b.words")), ratio)
+        & (F.struct("a.document", "a.line_no") > F.struct("b.document", "b.line_no"))
+        & lines_match(ratio)
     )
 
-    def matched(block_visits: DataFrame) -> DataFrame:
-        visitors = lines.drop("home").join(block_visits, "set_id")
-        found = visitors.alias("a").join(residents.alias("b"), is_match, "left_semi")
-        return found.select("set_id", "place")
-
-    own_block = F.pmod("set_id", "n_blocks")
-    early = workspace.table(matched(visits.withColumn("block", own_block)))
-    late = matched(
-        visits.where("n_blocks > 1")
-        .join(early, "set_id", "left_anti")
+    def matched(visitors: DataFrame) -> DataFrame:
+        found = visitors.alias("a").join(suspects.alias("b"), is_match, "left_semi")
+        return found.select("line_id", *PLACE)
+
+    at_home = workspace.table(matched(suspects))
+    posted = postings.join(suspects.select("line_id", "home", "n_blocks", "document.id"), "line_id")
+    reachable = posted.groupBy("key", "home", "n_blocks").agg(F.min("id").alias("first_id"))
+    unsettled = posted.join(at_home, "line_id", "left_anti")
+    visits = (
+        unsettled.select("key", "line_id", "id", F.col("home").alias("own_home"))
+        .join(reachable, "key")
+        .where("first_id <= id AND (home != own_home OR n_blocks > 1)")
+        .select("line_id", "home", "n_blocks")
+        .distinct()
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .where(F.col("block") != own_block)
     )
-    return early.union(late).select("place.*")
+    visitors = suspects.drop("home", "n_blocks", "block").join(visits, "line_id")
+    return at_home.union(matched(visitors)).select(*PLACE)
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     owner, gone, lines = (unused_name(docs, stem) for stem in ("owner", "gone", "lines"))
-    joined = docs.join(removals.toDF(owner, gone), _document() == F.col(owner), "left")
+    removals = broadcast_if_small(removals.toDF(owner, gone))
+    joined = docs.join(removals, _document() == F.col(owner), "left")
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     kept = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
     removed = F.coalesce(gone, F.array().cast("array<int>"))

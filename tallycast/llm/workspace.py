@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.session import new_work_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Intermediate tables hold mostly hashes and ids, for which building a dictionary is wasted work.
+FOR_HASHES = {"parquet.enable.dictionary": "false"}
 
 
 class Workspace:
@@ -33,7 +35,7 @@ class Workspace:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, as a table that lasts as long as the workspace."""
-        return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}")
+        return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}", **FOR_HASHES)
 
 
 def lasting_table(rows: DataFrame, purpose: str) -> DataFrame:
@@ -41,9 +43,9 @@ def lasting_table(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, new_work_folder(rows.sparkSession, purpose))
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     with _shuffles_released(rows.sparkSession):
-        rows.write.parquet(folder)
+        rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
