@@ -49,10 +49,14 @@ def count_at_most(cuts: Column, value: Column, max_cuts: int) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search; 0 for null."""
     steps = F.lit([2**power for power in reversed(range(max_cuts.bit_length()))])
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, count + step - 1) <= value, count + step).otherwise(count)
+    def search(wanted: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, count + step - 1) <= wanted, count + step).otherwise(count)
 
-    return F.aggregate(steps, F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # Passing the value through a lambda computes it once, and not again at every step.
+    return F.transform(F.array(value), search)[0]
 
 
 def with_totals_before(
