@@ -33,6 +33,20 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def spread_out(spark):
+    """Keep small data in many partitions and shuffle every join, as on a cluster."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="module")
 def background(spark):
     """Threads that let a module start its queries together; a small query keeps few cores busy."""

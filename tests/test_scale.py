@@ -16,20 +16,6 @@ from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 QUERIES = all_queries()
 
 
-@pytest.fixture
-def spread_out(spark):
-    """Keep small data in many partitions and shuffle every join, as on a cluster."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share key 0, and half of those one value."""
