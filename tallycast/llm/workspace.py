@@ -33,9 +33,10 @@ class Workspace:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, as a table that lasts as long as the workspace."""
-        return _write_and_read(rows, f"{self._folder}/{next(self._numbers)}", **FOR_HASHES)
+    def table(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute ``rows`` once, as a Parquet table that lasts as long as the workspace."""
+        folder = f"{self._folder}/{next(self._numbers)}"
+        return _write_and_read(rows, folder, **FOR_HASHES, **options)
 
 
 def lasting_table(rows: DataFrame, purpose: str) -> DataFrame:
