@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.functions.periods import FISCAL_OFFSET_MONTHS, Frequency
 
 # Standing corrections as (feature, period, value): the pandemic flag belongs in February 2020.
@@ -39,6 +40,7 @@ class ForecastConfig:
         coverages: Levels of the prediction intervals.
         min_errors: Known errors needed before an interval is given.
         fiscal_offset: Months by which the fiscal year runs ahead of the calendar year.
+        hierarchy: The dimensions in a series id, and the levels that are reconciled.
     """
 
     frequency: Frequency = Frequency.MONTHLY
@@ -58,6 +60,7 @@ class ForecastConfig:
     coverages: tuple[float, ...] = (0.8, 0.95)
     min_errors: int = 4
     fiscal_offset: int = FISCAL_OFFSET_MONTHS
+    hierarchy: Hierarchy = STANDARD
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "frequency", Frequency(self.frequency))

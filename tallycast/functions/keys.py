@@ -1,61 +1,150 @@
-"""Series ids and the hierarchy that they encode: a product > line tree crossed with region."""
+"""Hierarchies, and the series ids that name their nodes."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A series id is its labels joined by the separator; TOTAL marks a label that is summed over.
-NODE = ("product", "line", "region")
 SEPARATOR = "||"
 TOTAL = "Total"
+# Columns that stand beside the labels in the tables of a run.
+RESERVED_NAMES = frozenset(
+    """actual as_of coverage forecast horizon labels level_name method n_members node_level period
+    points route run_id series_id value variance weight width""".split()
+)
+
+
+@dataclass(frozen=True)
+class Hierarchy:
+    """Any number of dimensions, and the levels at which their totals are forecast.
+
+    Attributes:
+        dimensions: The names of a node's labels, in the order of its id.
+        levels: The dimensions that each ``node_level`` keeps; it sums over the others. The bottom
+            level keeps all, and comes last unless it is listed.
+        separator: What joins the labels of an id. Without one, an id is a JSON array with null for
+            what is summed over, and a label may be any text at all.
+        total: The label of a dimension that is summed over.
+    """
+
+    dimensions: Sequence[str]
+    levels: Sequence[Sequence[str]]
+    separator: str | None = SEPARATOR
+    total: str = TOTAL
+
+    def __post_init__(self) -> None:
+        dimensions = tuple(self.dimensions)
+        usable = {name.lower() for name in dimensions if name.isidentifier()} - RESERVED_NAMES
+        if not dimensions or len(usable) < len(dimensions):
+            raise ValueError(f"dimensions need distinct plain names of their own, not {dimensions}")
+        if unknown := set(chain(*self.levels)) - set(dimensions):
+            raise ValueError(f"levels keep the undeclared {', '.join(sorted(unknown))}")
+        levels = [tuple(name for name in dimensions if name in kept) for kept in self.levels]
+        if len(set(levels)) < len(levels):
+            raise ValueError("a level is declared twice")
+        object.__setattr__(self, "dimensions", dimensions)
+        object.__setattr__(self, "levels", tuple(dict.fromkeys([*levels, dimensions])))
+
+    @classmethod
+    def crossing(cls, *trees: Sequence[str], separator: str | None = SEPARATOR) -> Hierarchy:
+        """All levels of some crossed trees, each of which lists its dimensions from the top."""
+        depths = ([tree[:depth] for depth in range(len(tree) + 1)] for tree in trees)
+        levels = sorted((tuple(chain(*kept)) for kept in product(*depths)), key=len)
+        return cls(tuple(chain(*trees)), levels, separator)
+
+    @property
+    def bottom(self) -> int:
+        return self.levels.index(self.dimensions)
+
+    @property
+    def all_levels(self) -> tuple[int, ...]:
+        return tuple(range(len(self.levels)))
+
+    @property
+    def aggregate_levels(self) -> tuple[int, ...]:
+        return tuple(level for level in self.all_levels if level != self.bottom)
+
+    def is_bottom(self) -> Column:
+        return F.col("node_level").eqNullSafe(self.bottom)
+
+    def level_name(self) -> Column:
+        """What the row's ``node_level`` keeps, such as 'product+region', or else 'total'."""
+        return F.get(F.lit(["+".join(kept) or "total" for kept in self.levels]), "node_level")
+
+    def _pieces(self, series_id: Column | str) -> Column:
+        if self.separator:
+            return F.split(series_id, re.escape(self.separator))
+        return F.from_json(series_id, "array<string>")
+
+    def split(self, series_id: Column | str) -> dict[str, Column]:
+        """An id's labels by name. Missing pieces are null and extra ones are dropped."""
+        pieces = self._pieces(series_id)
+        if not self.separator:
+            pieces = F.transform(pieces, lambda label: F.coalesce(label, F.lit(self.total)))
+        return {name: F.get(pieces, i) for i, name in enumerate(self.dimensions)}
+
+    def is_well_formed(self, series_id: Column | str) -> Column:
+        return F.size(self._pieces(series_id)) == len(self.dimensions)
+
+    def level_of_id(self, series_id: Column | str) -> Column:
+        """The level of an id; null if it is malformed or its pattern is not declared."""
+        pieces = (F.get(self._pieces(series_id), i) for i in range(len(self.dimensions)))
+        summed = [piece == self.total if self.separator else piece.isNull() for piece in pieces]
+        return F.when(self.is_well_formed(series_id), self.level_of_pattern(_as_bits(summed)))
+
+    def node_level(self) -> Column:
+        """The level of the row's labels; null for an undeclared pattern or a null label."""
+        summed = [F.col(name) == self.total for name in self.dimensions]
+        return self.level_of_pattern(_as_bits(summed))
+
+    def level_of_pattern(self, summed: Column) -> Column:
+        """The level that sums over the bits of ``summed``, with the first dimension highest."""
+        bits = {name: 2**bit for bit, name in enumerate(reversed(self.dimensions))}
+        patterns = [sum(bits.values()) - sum(map(bits.get, kept)) for kept in self.levels]
+        place = F.array_position(F.lit(patterns).cast("array<long>"), summed.cast("long"))
+        return F.get(F.lit(list(self.all_levels)), place.cast("int") - 1)
+
+    def kept_labels(self) -> list[Column]:
+        """The row's labels, with null for those that its node sums over."""
+
+        def is_kept(name: str) -> Column:
+            if self.separator:
+                return F.col(name) != self.total
+            keeping = [level for level, kept in enumerate(self.levels) if name in kept]
+            return F.col("node_level").isin(keeping)
+
+        return [F.when(is_kept(name), F.col(name)) for name in self.dimensions]
+
+    def node_id(self, kept: Sequence[str] | None = None) -> Column:
+        """The id of the row's node, or of its ancestor that keeps only some dimensions.
+
+        Between separators, null labels are left out.
+        """
+        own = map(F.col, self.dimensions) if self.separator else self.kept_labels()
+        summed = F.lit(self.total if self.separator else None).cast("string")
+        is_kept = (kept is None or name in kept for name in self.dimensions)
+        labels = [label if keeps else summed for label, keeps in zip(own, is_kept)]
+        return F.concat_ws(self.separator, *labels) if self.separator else F.to_json(F.array(labels))
+
+
+def _as_bits(flags: Sequence[Column]) -> Column:
+    return sum(flag.cast("long") * 2**bit for bit, flag in enumerate(reversed(flags)))
+
+
+# The hierarchy of the input tables: a product > line tree crossed with region.
+NODE = ("product", "line", "region")
+STANDARD = Hierarchy(NODE, ((), ("product",), ("product", "line"), ("region",), NODE))
+# The same with a level for every pattern of totals, such as a line across all products.
+ALL_TOTALS = Hierarchy.crossing(*([name] for name in NODE))
 
-# The labels that each node_level keeps.
-LEVELS = ((), ("product",), ("product", "line"), ("region",), NODE)
-BOTTOM = LEVELS.index(NODE)
-AGGREGATE_LEVELS = tuple(range(BOTTOM))
-ALL_LEVELS = (*AGGREGATE_LEVELS, BOTTOM)
-
-
-def _pieces(series_id: Column | str, separator: str = SEPARATOR) -> Column:
-    return F.split(series_id, re.escape(separator))
-
-
-def split_series_id(series_id: Column | str, separator: str = SEPARATOR) -> dict[str, Column]:
-    """The three labels by name. Missing pieces are null and extra ones are dropped."""
-    return {name: F.get(_pieces(series_id, separator), i) for i, name in enumerate(NODE)}
-
-
-def is_well_formed(series_id: Column | str) -> Column:
-    return F.size(_pieces(series_id)) == len(NODE)
-
-
-def ancestor_labels(kept: Sequence[str]) -> list[Column]:
-    """The labels of the node that sums the current row over every label not in ``kept``."""
-    return [F.col(name) if name in kept else F.lit(TOTAL).alias(name) for name in NODE]
-
-
-def node_id(kept: Sequence[str] = NODE, separator: str = SEPARATOR) -> Column:
-    """The id of the row's node, or of one of its ancestors. Null labels are left out."""
-    return F.concat_ws(separator, *ancestor_labels(kept))
-
-
-def level_of_pattern(summed: Column) -> Column:
-    """The level whose summed-over labels are the bits of ``summed``, with the product highest."""
-    bits = {name: 2**bit for bit, name in enumerate(reversed(NODE))}
-    levels = [None] * 2 ** len(NODE)
-    for level, kept in enumerate(LEVELS):
-        levels[sum(bit for name, bit in bits.items() if name not in kept)] = level
-    return F.get(F.lit(levels), summed.cast("int"))
-
-
-def node_level() -> Column:
-    """The index in LEVELS of the row's labels; null for other patterns or a null label."""
-    bits = ((F.col(name) == TOTAL).cast("int") * 2**bit for bit, name in enumerate(reversed(NODE)))
-    return level_of_pattern(sum(bits))
+LEVELS, BOTTOM, AGGREGATE_LEVELS = STANDARD.levels, STANDARD.bottom, STANDARD.aggregate_levels
+split_series_id, node_id, node_level = STANDARD.split, STANDARD.node_id, STANDARD.node_level
 
 
 def report_label() -> Column:
@@ -65,7 +154,7 @@ def report_label() -> Column:
         F.when(level == 0, "Total_Total")
         .when(level == 1, F.concat("product", F.lit("_All")))
         .when(level == 2, F.concat(F.lit("All_"), "line"))
-        .otherwise(node_id(separator="_"))
+        .otherwise(F.concat_ws("_", *NODE))
     )
 
 

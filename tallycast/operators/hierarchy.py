@@ -9,77 +9,67 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.keys import (
-    AGGREGATE_LEVELS,
-    ALL_LEVELS,
-    BOTTOM,
-    LEVELS,
-    NODE,
-    TOTAL,
-    is_well_formed,
-    level_of_pattern,
-    node_id,
-    node_level,
-    split_series_id,
-)
+from tallycast.functions.keys import AGGREGATE_LEVELS, BOTTOM, LEVELS, STANDARD, Hierarchy
 from tallycast.relational import with_group_stats, with_position
 
+is_bottom = STANDARD.is_bottom
 
-def is_bottom() -> Column:
-    return F.col("node_level").eqNullSafe(BOTTOM)
 
-
-def with_nodes(rows: DataFrame) -> DataFrame:
+def with_nodes(rows: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """Add the labels and the ``node_level`` of ``series_id``; malformed ids get no level."""
-    level = F.when(is_well_formed("series_id"), node_level())
-    return rows.withColumns(split_series_id("series_id")).withColumn("node_level", level)
+    level = hierarchy.level_of_id("series_id")
+    return rows.withColumns({**hierarchy.split("series_id"), "node_level": level})
 
 
-def list_nodes(cells: DataFrame) -> DataFrame:
+def list_nodes(cells: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """One row per series, with its labels and level."""
-    return with_nodes(cells.select("series_id").distinct())
+    return with_nodes(cells.select("series_id").distinct(), hierarchy)
 
 
-def order_nodes(nodes: DataFrame) -> DataFrame:
-    """Add each node's ``position``: the total first, then products, lines, regions and the rest."""
-    return with_position(nodes, [F.asc_nulls_last(c) for c in ("node_level", *NODE, "series_id")])
+def order_nodes(nodes: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
+    """Add each node's ``position``: by level in the declared order, and those without one last."""
+    order = ("node_level", *hierarchy.dimensions, "series_id")
+    return with_position(nodes, [F.asc_nulls_last(name) for name in order])
 
 
 def roll_up(
     bottom: DataFrame,
     keys: Sequence[str],
     measures: Sequence[Column],
-    levels: Sequence[int] = ALL_LEVELS,
+    levels: Sequence[int] | None = None,
+    hierarchy: Hierarchy = STANDARD,
 ) -> DataFrame:
-    """Aggregate bottom rows by ``keys`` at each of ``levels``; summed-over labels read 'Total'."""
+    """Aggregate bottom rows by ``keys`` at some or all levels; summed-over labels read 'Total'."""
     labels = {
-        name: F.when(F.getbit("_set", F.lit(bit)) == 1, TOTAL).otherwise(F.col(name))
-        for bit, name in enumerate(reversed(NODE))
+        name: F.when(F.getbit("_set", F.lit(bit)) == 1, hierarchy.total).otherwise(F.col(name))
+        for bit, name in enumerate(reversed(hierarchy.dimensions))
     }
+    sets = [[*keys, *hierarchy.levels[level]] for level in levels or hierarchy.all_levels]
     return (
-        bottom.groupingSets([[*keys, *LEVELS[level]] for level in levels], *keys, *NODE)
+        bottom.groupingSets(sets, *keys, *hierarchy.dimensions)
         .agg(F.grouping_id().alias("_set"), *measures)
-        .withColumns({**labels, "node_level": level_of_pattern(F.col("_set"))})
+        .withColumns({**labels, "node_level": hierarchy.level_of_pattern(F.col("_set"))})
         .drop("_set")
     )
 
 
-def _ancestors(nodes: DataFrame, levels: Sequence[int]) -> DataFrame:
-    ancestors = (
-        F.struct(node_id(LEVELS[level]).alias("node_id"), F.lit(level).alias("node_level"))
-        for level in levels
-    )
-    bottom = nodes.where(is_bottom())
-    return bottom.select(F.inline(F.array(*ancestors)), F.col("series_id").alias("bottom_id"))
+def _ancestors(nodes: DataFrame, levels: Sequence[int], hierarchy: Hierarchy) -> DataFrame:
+    def ancestor(level: int) -> Column:
+        node_id = hierarchy.node_id(hierarchy.levels[level])
+        return F.struct(node_id.alias("node_id"), F.lit(level).alias("node_level"))
+
+    ancestors = F.inline(F.array(*map(ancestor, levels)))
+    bottom = nodes.where(hierarchy.is_bottom())
+    return bottom.select(ancestors, F.col("series_id").alias("bottom_id"))
 
 
-def membership(nodes: DataFrame) -> DataFrame:
+def membership(nodes: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """The summing structure: one row per bottom series and node that it is part of.
 
     ``is_reported`` says whether that node has a series of its own.
     """
     # Reported nodes take part as rows without a member, so one grouping gives both facts.
-    rows = _ancestors(nodes, ALL_LEVELS).unionByName(
+    rows = _ancestors(nodes, hierarchy.all_levels, hierarchy).unionByName(
         nodes.select(F.col("series_id").alias("node_id")), allowMissingColumns=True
     )
     stats = [
@@ -92,12 +82,12 @@ def membership(nodes: DataFrame) -> DataFrame:
 
 def violations(nodes: DataFrame) -> DataFrame:
     """One row per series and ``problem`` that would keep it out of, or distort, reconciliation."""
-    level, well_formed = F.col("node_level"), is_well_formed("series_id")
+    level, well_formed = F.col("node_level"), STANDARD.is_well_formed("series_id")
     misplaced = nodes.where(level.isNull()).withColumn(
         "problem", F.when(well_formed, "unlisted_pattern").otherwise("bad_key")
     )
 
-    implied = _ancestors(nodes, AGGREGATE_LEVELS).select("node_id", F.lit(False))
+    implied = _ancestors(nodes, AGGREGATE_LEVELS, STANDARD).select("node_id", F.lit(False))
     unmatched = (
         nodes.where(level < BOTTOM)
         .select("series_id", F.lit(True).alias("reported"))
@@ -124,15 +114,13 @@ def violations(nodes: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, checks).where(F.col("problem").isNotNull())
 
 
-def totals_beside_reported(values: DataFrame) -> DataFrame:
+def totals_beside_reported(values: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """Sum the bottom series' ``value`` by period at every level, beside the ``reported`` totals."""
-    value, bottom = F.col("value"), values.where(is_bottom())
+    value, bottom = F.col("value"), values.where(hierarchy.is_bottom())
+    keys, levels = [*hierarchy.dimensions, "period"], hierarchy.aggregate_levels
     measures = [F.sum(value).alias("total"), F.count("*").alias("n_members")]
-    reported = values.where(F.col("node_level") < BOTTOM).select(
-        *NODE, "period", value.alias("reported")
-    )
-    totals = roll_up(bottom, ["period"], measures, AGGREGATE_LEVELS).join(
-        reported, [*NODE, "period"], "left"
-    )
+    aggregates = values.where(F.col("node_level") != hierarchy.bottom)
+    reported = aggregates.select(*keys, value.alias("reported"))
+    totals = roll_up(bottom, ["period"], measures, levels, hierarchy).join(reported, keys, "left")
     own = bottom.withColumns({"total": value, "n_members": F.lit(1), "reported": value})
     return totals.unionByName(own.select(*totals.columns))

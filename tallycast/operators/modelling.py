@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
 from tallycast.functions.arrays import zip_fields
-from tallycast.functions.keys import NODE, artifact_name
+from tallycast.functions.keys import artifact_name
 from tallycast.functions.numbers import array_sum, clamp, square, trailing_mean
 from tallycast.operators.features import with_routes
 from tallycast.operators.grouped import Step, first_failure
@@ -228,13 +228,13 @@ def backtest_paths(models: DataFrame, config: ForecastConfig) -> DataFrame:
         F.slice("forecasts", (horizon - 1) * n_origins + 1, n_origins).alias("forecast"),
     )
     return (
-        with_nodes(models)
+        with_nodes(models, config.hierarchy)
         .withColumn("periods", periods)
         .select("*", F.inline("backtests"))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(config.max_horizon))))
         .select(
-            *("series_id", *NODE, "node_level", "route", "last_period", "init_time"),
-            *("method", "is_best", "is_preferred", "horizon"),
+            *("series_id", *config.hierarchy.dimensions, "node_level", "route", "last_period"),
+            *("init_time", "method", "is_best", "is_preferred", "horizon"),
             points.alias("points"),
         )
     )
