@@ -6,10 +6,17 @@ functions. Code that runs once per value therefore sticks to the bulk functions
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often an expression refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def zip_fields(**arrays: Column) -> Column:
     """Parallel arrays as one array of structs with these field names; short ones end in nulls."""
     return F.arrays_zip(*(array.alias(name) for name, array in arrays.items()))
@@ -31,8 +38,7 @@ def split_runs(items: Column, keys: Column) -> Column:
         starts = F.slice(F.concat(F.array(F.lit(0)), ends), 1, F.size(ends))
         return F.zip_with(starts, ends, lambda start, end: F.slice(items, start + 1, end - start))
 
-    # Passing the ends through a lambda computes them once.
-    return F.transform(F.array(F.array_compact(is_last)), cut)[0]
+    return let(F.array_compact(is_last), cut)
 
 
 def with_every_step(cells: Column, start: Column, end: Column, **fields: Column) -> Column:

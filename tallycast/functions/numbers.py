@@ -8,6 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallycast.functions.arrays import let
+
+# Amounts between these can be squared and summed as they are.
+SMALLEST_PLAIN, LARGEST_PLAIN = 1e-40, 1e80
+# Far enough above the magnitude of any square of a double that their ratio is exactly zero.
+INFINITE_MAGNITUDE = 4096.0
+
 
 def finite(amount: Column) -> Column:
     """The amount, or null if it is NaN or infinite. Spark orders NaN above infinity."""
@@ -31,12 +38,37 @@ def array_mean(values: Column, term: Callable[[Column], Column] = lambda value:
     return F.try_divide(array_sum(values, term), F.size(values))
 
 
-def sorted_quantile(ascending: Column, probability: Column) -> Column:
-    """The linearly interpolated quantile of a sorted array; null if it is empty."""
-    position = probability * (F.size(ascending) - 1)
-    below = F.floor(position).cast("int")
-    low, high = F.get(ascending, below), F.get(ascending, F.ceil(position).cast("int"))
-    return low + (high - low) * (position - below)
+def scaled_mean_square(values: Column) -> Column:
+    """The mean square of an array without nulls, as ``variance`` times two to the ``exponent``.
+
+    The exponent is 0 unless the squares would come near the limits of a double.
+    """
+
+    def scaled(own: Column) -> Column:
+        largest = F.greatest(F.array_max(own), -F.array_min(own))
+        is_extreme = (finite(largest) > 0) & ~largest.between(SMALLEST_PLAIN, LARGEST_PLAIN)
+        # A power of two divides exactly, and one a little nearer to 1 is sure to be a double.
+        unit = F.when(is_extreme, F.pow(2.0, F.round(0.95 * F.log2(largest)))).otherwise(1.0)
+        return let(unit, lambda size: in_units(own, size))
+
+    def in_units(own: Column, unit: Column) -> Column:
+        return F.struct(
+            array_mean(own, lambda value: F.pow(value / unit, 2.0)).alias("variance"),
+            F.rint(2 * F.log2(unit)).cast("int").alias("exponent"),
+        )
+
+    return let(values, scaled)
+
+
+def times_power_of_two(amount: Column, exponent: Column) -> Column:
+    """Apply an even exponent in two halves, since its power may not fit into a double."""
+    half = F.pow(2.0, exponent / 2)
+    return amount * half * half
+
+
+def magnitude(variance: Column, exponent: Column) -> Column:
+    """The logarithm to base two of a scaled variance; null unless that is positive."""
+    return F.when(variance == math.inf, INFINITE_MAGNITUDE).otherwise(F.log2(variance) + exponent)
 
 
 def trailing_mean(values: Column, known: Column, window: int) -> Column:

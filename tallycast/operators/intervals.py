@@ -1,20 +1,30 @@
-"""Empirical prediction intervals from the errors that were known when a forecast was made."""
+"""Empirical prediction intervals from the errors that were known when a forecast was made.
+
+Every point needs a quantile of all earlier errors, which is a running order statistic. While ``k``
+more errors become known, that quantile cannot move by more than ``k`` ranks. So a path is cut into
+spans, and of the errors before a span only those few ranks are kept, as its *window*. Cutting twice
+leaves each point a few dozen errors to sort, however long its path is, and the result is exact.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
-from tallycast.functions.numbers import sorted_quantile
+from tallycast.functions.periods import Frequency
 from tallycast.operators.paths import (
+    count_known,
+    first_errors,
     known_errors,
+    latest_points,
     point_fields,
     to_rows,
     with_error_history,
-    with_point_fields,
 )
 
+SPAN_LENGTHS = (1024, 32)
+
 
 def with_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
     """Unpack paths into one row per point and ``coverage``, with ``width`` and both bounds.
@@ -27,20 +37,71 @@ def with_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
 
 def current_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
     """``with_intervals`` for the latest period of each path."""
-    latest = {name: F.slice(values, -1, 1) for name, values in point_fields(paths).items()}
-    return _intervals(with_point_fields(with_error_history(paths), **latest), config)
+    return _intervals(latest_points(with_error_history(paths)), config)
 
 
 def _intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
-    known, width = F.col("known"), F.col("width")
-    quantile = sorted_quantile(known, F.col("coverage"))
+    nothing = F.array().cast("array<double>")
+    windows = F.array(*(_window(F.lit(level), F.lit(0), nothing) for level in config.coverages))
+    spans = paths.withColumns({"n_before": F.lit(0), "windows": windows})
+    for length in SPAN_LENGTHS:
+        spans = _cut(spans, length, config.frequency)
+
+    fresh, width = F.col("fresh"), F.col("width")
+    n_known = F.col("n_before") + F.size(fresh)
+    ranked = F.when(F.size("window") > 0, F.sort_array(F.concat("window", fresh))).otherwise(fresh)
+    position = F.col("coverage") * (n_known - 1)
+    below, above = F.floor(position).cast("int"), F.ceil(position).cast("int")
+    low, high = (F.get("ranked", rank - F.col("n_below")) for rank in (below, above))
+    quantile = low + (high - low) * (position - below)
     return (
-        to_rows(paths)
-        .withColumn("known", F.sort_array(known_errors(F.col("period"), config.frequency)))
-        .withColumn("coverage", F.explode(F.lit(list(config.coverages))))
-        .withColumn("width", F.when(F.size(known) >= config.min_errors, quantile))
+        to_rows(spans)
+        .withColumn("fresh", F.sort_array(known_errors(F.col("period"), config.frequency)))
+        .select("*", F.inline_outer("windows"))
+        .withColumn("ranked", ranked)
+        .withColumn("width", F.when(n_known >= config.min_errors, quantile))
         .withColumns(
             {"lower_bound": F.col("forecast") - width, "upper_bound": F.col("forecast") + width}
         )
-        .drop("periods", "errors", "known")
+        .drop("periods", "errors", "n_before", "windows", "fresh", "n_below", "window", "ranked")
+    )
+
+
+def _window(coverage: Column, n_below: Column, errors: Column) -> Column:
+    """The sorted earlier errors near one quantile, and how many smaller ones were left out."""
+    return F.struct(coverage.alias("coverage"), n_below.alias("n_below"), errors.alias("window"))
+
+
+def _cut(spans: DataFrame, length: int, frequency: Frequency) -> DataFrame:
+    """Cut spans into shorter ones, whose ``periods`` and ``errors`` are those that they learn.
+
+    What is known at a span's first point is counted in ``n_before`` and merged into its windows.
+    """
+    periods, start = F.col("points.period"), F.col("span_start")
+    n_points = F.greatest(F.size(periods), F.lit(1))
+    ends = F.get(periods, start - 1), F.get(periods, F.least(start + length - 1, n_points) - 1)
+    first, last = (count_known(period, frequency) for period in ends)
+    n_settled, n_coming = F.col("n_settled"), F.col("n_at_end") - F.col("n_settled")
+
+    def narrowed(old: Column) -> Column:
+        highest = F.floor(old["coverage"] * (F.col("n_before") + n_coming - 1)).cast("int")
+        # One rank to spare at each end covers any rounding of the position.
+        n_below = F.greatest(highest - n_coming - 1, old["n_below"])
+        ranked = F.sort_array(F.concat(old["window"], "settled"))
+        kept = F.slice(ranked, n_below - old["n_below"] + 1, n_coming + 4)
+        return _window(old["coverage"], n_below, kept)
+
+    points = (F.slice(own, start, length).alias(name) for name, own in point_fields(spans).items())
+    cut = {
+        "points": F.struct(*points),
+        "windows": F.transform("windows", narrowed),
+        **{name: F.slice(name, n_settled + 1, n_coming) for name in ("periods", "errors")},
+    }
+    return (
+        spans.withColumn("span_start", F.explode(F.sequence(F.lit(1), n_points, F.lit(length))))
+        .withColumns({"n_settled": first, "n_at_end": last})
+        .withColumn("settled", first_errors(n_settled))
+        .withColumn("n_before", F.col("n_before") + F.size("settled"))
+        .withColumns(cut)
+        .select(spans.columns)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import count_until
-from tallycast.functions.keys import NODE, node_level
+from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.functions.periods import Frequency
 from tallycast.relational import pack
 
@@ -26,11 +26,14 @@ def as_points(rows: Column, fields: Sequence[str]) -> Column:
     return F.struct(*(rows[name].alias(name) for name in fields))
 
 
-def to_paths(forecasts: DataFrame, fields: Sequence[str] = POINT) -> DataFrame:
+def to_paths(
+    forecasts: DataFrame, fields: Sequence[str] = POINT, hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
     """Pack rows that are unique by node, horizon and period. ``fields`` starts with the period."""
-    packed = pack(forecasts, [*NODE, "horizon"], fields, "points")
-    points = as_points(F.col("points"), fields)
-    return packed.withColumns({"points": points, "node_level": node_level()})
+    if "node_level" not in forecasts.columns:
+        forecasts = forecasts.withColumn("node_level", hierarchy.node_level())
+    packed = pack(forecasts, [*hierarchy.dimensions, "node_level", "horizon"], fields, "points")
+    return packed.withColumn("points", as_points(F.col("points"), fields))
 
 
 def to_rows(paths: DataFrame) -> DataFrame:
@@ -68,6 +71,12 @@ def keep_points(paths: DataFrame, is_kept: Column) -> DataFrame:
     return with_point_fields(paths.withColumn("_is_kept", is_kept), **kept).drop("_is_kept")
 
 
+def latest_points(paths: DataFrame) -> DataFrame:
+    """Keep only the last point of each path."""
+    latest = {name: F.slice(values, -1, 1) for name, values in point_fields(paths).items()}
+    return with_point_fields(paths, **latest)
+
+
 def residuals() -> Column:
     """Actual minus forecast at each point of a path; null where either is missing."""
     return F.zip_with("points.actual", "points.forecast", lambda actual, made: actual - made)
@@ -83,7 +92,16 @@ def with_error_history(paths: DataFrame) -> DataFrame:
     return paths.withColumns({"periods": F.col("points.period"), "errors": errors})
 
 
+def count_known(period: Column, frequency: Frequency) -> Column:
+    """How many of the path's ``periods`` were over when it made its forecast for ``period``."""
+    return count_until(F.col("periods"), frequency.shift(period, -F.col("horizon")))
+
+
+def first_errors(n_periods: Column) -> Column:
+    """The absolute errors that the path has in its first so many ``periods``."""
+    return F.array_remove(F.slice("errors", 1, n_periods), _NO_ERROR)
+
+
 def known_errors(period: Column, frequency: Frequency) -> Column:
     """The path's absolute errors that were known when it made its forecast for ``period``."""
-    n_points = count_until(F.col("periods"), frequency.shift(period, -F.col("horizon")))
-    return F.array_remove(F.slice("errors", 1, n_points), _NO_ERROR)
+    return first_errors(count_known(period, frequency))

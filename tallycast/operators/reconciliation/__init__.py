@@ -4,6 +4,6 @@ For each horizon and period, the bottom values minimise the sum over all nodes o
 
     (base forecast - sum of the bottom values that the node covers) ** 2 / variance.
 
-``weights`` puts a variance on every point of a path table, and ``solve`` reconciles it by the
-distributed block elimination of ``direct``.
+``weights`` puts a variance on every point of a path table, and ``solve`` reconciles it by one of
+two distributed eliminations: ``network`` for the usual hierarchy, and ``tiled`` for any other.
 """

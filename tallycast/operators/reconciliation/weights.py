@@ -1,5 +1,8 @@
 """The inputs of reconciliation: how far to trust each node, and which periods to reconcile.
 
+A node's true variance is ``variance`` times two to the ``exponent``, so the errors of any finite
+amounts can be squared and compared without overflow or underflow.
+
 The tables broadcast here have one row per horizon and at most one entry per calendar period in it;
 they do not grow with the number of nodes.
 """
@@ -9,42 +12,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.arrays import zip_fields
 from tallycast.functions.keys import node_id
-from tallycast.functions.numbers import array_mean, square
+from tallycast.functions.numbers import magnitude, scaled_mean_square, times_power_of_two
 from tallycast.functions.periods import Frequency
 from tallycast.operators.paths import (
     keep_points,
     known_errors,
+    point_fields,
     residuals,
     to_rows,
     with_error_history,
     with_point_fields,
 )
 
+SCALED = ("variance", "exponent")
+
 
-def _positive(variance: Column) -> Column:
-    return F.when(variance > 0, variance)
+def _smallest_positive() -> Column:
+    """An aggregate: the smallest positive variance with its exponent, or else 1."""
+    size = magnitude(F.col("variance"), F.col("exponent"))
+    return F.struct(
+        F.coalesce(F.min_by("variance", size), F.lit(1.0)).alias("variance"),
+        F.coalesce(F.min_by("exponent", size), F.lit(0)).alias("exponent"),
+    )
 
 
 def _join_horizons(paths: DataFrame, per_horizon: DataFrame) -> DataFrame:
     return paths.join(F.broadcast(per_horizon), "horizon", "left")
 
 
+def _on_every_point(value: Column | str) -> Column:
+    return F.array_repeat(value, F.size("points.period"))
+
+
+def with_exponents(paths: DataFrame) -> DataFrame:
+    """Give points whose variances are plain doubles the ``exponent`` 0."""
+    if "exponent" in point_fields(paths):
+        return paths
+    return with_point_fields(paths, exponent=_on_every_point(F.lit(0)))
+
+
+def weight() -> Column:
+    """One over the row's variance, as far as a double can hold that."""
+    return times_power_of_two(1 / F.col("variance"), -F.col("exponent"))
+
+
 def with_error_stats(paths: DataFrame) -> DataFrame:
-    """Add each path's ``n_residuals``, ``mse`` and ``variance``.
+    """Add each path's ``n_residuals``, its ``mse``, and its ``variance`` with the ``exponent``.
 
     Without residuals, the mean square of the forecasts stands in for the error.
     """
-    mean_square = array_mean(F.array_compact("points.forecast"), square)
+    has_residuals = F.size("residuals") > 0
+    errors = F.when(has_residuals, F.col("residuals")).otherwise(F.array_compact("points.forecast"))
+    variance, exponent = F.col("scaled.variance"), F.col("scaled.exponent")
     stats = {
         "n_residuals": F.size("residuals").cast("bigint"),
-        "mse": array_mean(F.col("residuals"), square),
+        "mse": F.when(has_residuals, times_power_of_two(variance, exponent)),
+        "variance": variance,
+        "exponent": exponent,
     }
     return (
         paths.withColumn("residuals", F.array_compact(residuals()))
+        .withColumn("scaled", scaled_mean_square(errors))
         .withColumns(stats)
-        .withColumn("variance", F.coalesce("mse", mean_square))
-        .drop("residuals")
+        .drop("residuals", "scaled")
     )
 
 
@@ -53,26 +85,28 @@ def with_variances(scored: DataFrame) -> DataFrame:
 
     One that is zero or unknown becomes the smallest positive one of its horizon, or else 1.
     """
-    own = _positive(F.col("variance"))
-    floors = scored.groupBy("horizon").agg(F.min(own).alias("floor"))
-    variance = F.coalesce(own, "floor", F.lit(1.0))
-    floored = _join_horizons(scored, floors).withColumn("variance", variance).drop("floor")
-    return with_point_fields(floored, variance=F.array_repeat("variance", F.size("points.period")))
+    floors = scored.groupBy("horizon").agg(_smallest_positive().alias("floor"))
+    positive = {
+        name: F.when(F.col("variance") > 0, F.col(name)).otherwise(F.col("floor")[name])
+        for name in SCALED
+    }
+    floored = _join_horizons(scored, floors).withColumns(positive).drop("floor")
+    return with_point_fields(floored, **{name: _on_every_point(name) for name in SCALED})
 
 
 def with_past_errors(paths: DataFrame, frequency: Frequency) -> DataFrame:
-    """Give each point the mean squared error known at its origin as its ``variance``.
+    """Give each point the mean squared error known at its origin as its variance.
 
     Without any, the square of its own forecast stands in.
     """
 
     def variance(errors: Column, forecast: Column) -> Column:
-        return F.coalesce(array_mean(errors, square), square(forecast))
+        own = F.array_compact(F.array(forecast))
+        return scaled_mean_square(F.when(F.size(errors) > 0, errors).otherwise(own))
 
     known = F.transform("periods", lambda period: known_errors(period, frequency))
-    variances = F.zip_with(known, "points.forecast", variance)
-    scored = with_point_fields(with_error_history(paths), variance=variances)
-    return scored.drop("periods", "errors")
+    scaled = F.zip_with(known, "points.forecast", variance)
+    return _with_scaled_points(with_error_history(paths), scaled).drop("periods", "errors")
 
 
 def with_past_variances(scored: DataFrame) -> DataFrame:
@@ -80,16 +114,22 @@ def with_past_variances(scored: DataFrame) -> DataFrame:
     floors = (
         to_rows(scored)
         .groupBy("horizon", "period")
-        .agg(F.coalesce(F.min(_positive(F.col("variance"))), F.lit(1.0)).alias("floor"))
+        .agg(_smallest_positive().alias("floor"))
         .groupBy("horizon")
         .agg(F.map_from_entries(F.collect_list(F.struct("period", "floor"))).alias("floors"))
     )
 
-    def floored(variance: Column, period: Column) -> Column:
-        return F.coalesce(_positive(variance), F.col("floors")[period])
+    def floored(own: Column, period: Column) -> Column:
+        return F.when(own["variance"] > 0, own).otherwise(F.col("floors")[period])
+
+    own = zip_fields(**{name: F.col("points")[name] for name in SCALED})
+    scaled = F.zip_with(own, "points.period", floored)
+    return _with_scaled_points(_join_horizons(scored, floors), scaled).drop("floors")
+
 
-    variances = F.zip_with("points.variance", "points.period", floored)
-    return with_point_fields(_join_horizons(scored, floors), variance=variances).drop("floors")
+def _with_scaled_points(paths: DataFrame, scaled: Column) -> DataFrame:
+    fields = {name: F.col("scaled")[name] for name in SCALED}
+    return with_point_fields(paths.withColumn("scaled", scaled), **fields).drop("scaled")
 
 
 def _period_counts(paths: DataFrame) -> DataFrame:

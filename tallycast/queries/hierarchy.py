@@ -60,7 +60,7 @@ def forecast_coherence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverse_mse_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's reconciliation weight per horizon: one over its mean squared error."""
     weighted = coherent.weigh(_paths(spark, data_dir), complete_only=False)
-    weight = (1 / F.col("variance")).alias("weight")
+    weight = weights.weight().alias("weight")
     return weighted.select(*NODE, "node_level", "horizon", "n_residuals", "mse", weight)
 
 

@@ -57,14 +57,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` by way of a Parquet table, whose true size the planner then knows."""
+    folder = new_work_folder(rows.sparkSession, "state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_step(rows: DataFrame, step: int) -> DataFrame:
     """``checkpoint`` for the state of a loop.
 
     A checkpoint keeps the size estimate of its plan, and a join squares that number at every step
     until planning takes longer than the work. Now and then a written table brings it back down.
     """
-    if (step + 1) % STEPS_PER_TABLE:
-        return checkpoint(rows)
-    folder = new_work_folder(rows.sparkSession, "state")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return checkpoint(rows) if (step + 1) % STEPS_PER_TABLE else as_table(rows)
