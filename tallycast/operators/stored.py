@@ -1,8 +1,9 @@
 """Reading the append-only forecast table, in which reruns and retried writes pile up.
 
 A first pass sums the table up to one row per node, run and method. That summary decides what counts
-for a node and shows where rows crowd together. The second pass packs the rows into paths before
-they are shuffled, and merges repeats inside each path.
+for a node and shows where rows crowd together. The second pass drops the other rows at the scan, by
+a broadcast join or else a Bloom filter. It packs the rest into paths before they are shuffled, and
+merges repeats inside each path.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.bloom import sift
 from tallycast.functions.arrays import split_runs
 from tallycast.functions.keys import NODE, node_id, node_level
 from tallycast.functions.numbers import finite, recorded_actual
@@ -73,9 +75,12 @@ def _read_paths(
         return F.struct(*(F.array_max(repeats[f]).alias(f) for f in ("period", *fields)))
 
     rows = _point_rows(stored).select(*MODEL, "horizon", "period", *fields)
-    rows = thin_out(rows, summary.select(*MODEL, "n_rows"), collapse)
     models, point = summary.where(wanted).select(*MODEL, "model_id"), ["period", *fields]
-    if is_small(models):
+    can_broadcast = is_small(models)
+    if not can_broadcast:
+        rows = sift(rows, models, MODEL)
+    rows = thin_out(rows, summary.select(*MODEL, "n_rows"), collapse)
+    if can_broadcast:
         # Unwanted rows drop out at the scan, and a number stands in for the others' long labels.
         numbered = join_null_safe(rows, F.broadcast(models), MODEL, "inner")
         packed = pack(numbered, ["model_id", "horizon"], point, "points")
@@ -98,7 +103,8 @@ def _choose_after_packing(rows: DataFrame, models: DataFrame, point: Sequence[st
     """The packed paths of more ``models`` than can be broadcast, with one shuffle of the rows.
 
     All horizons of a model are packed under the very key that the join uses, so the join needs no
-    second shuffle. Only the chosen models are then sorted and cut into horizons.
+    second shuffle. It removes the few that passed the filter by chance, and the chosen models are
+    then sorted and cut into horizons.
     """
     # Inside a struct, null equals null.
     keys = {"model_hash": F.xxhash64(*MODEL), "model": F.struct(*MODEL)}

@@ -6,10 +6,12 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast import relational
+from tallycast import bloom, relational
+from tallycast.operators import stored
 from tallycast.operators.observations import resolve_cells
 from tallycast.queries.catalog import all_queries
 from tallycast.session import STEPS_PER_TABLE, checkpoint_step
+from tallycast.sources.inputs import read_table
 from tests.builders import month
 from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 
@@ -104,3 +106,38 @@ def test_without_broadcasts_stored_rows_are_still_shuffled_only_once(
     # One exchange is for the packed rows, the other for the list of chosen methods.
     assert len(re.findall(r"\bExchange ", physical_plan(result))) == 2
     assert_same_rows(result, run_sql("select_preferred_method", dirty_dir))
+
+
+def test_without_broadcasts_few_unwanted_rows_reach_the_shuffle(
+    spark, spread_out, monkeypatch, sample_dir
+):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    choose, counts = stored._choose_after_packing, []
+
+    def counting(rows, models, point):
+        wanted = relational.join_null_safe(rows, models, stored.MODEL, "left_semi")
+        counts.extend([rows.count(), wanted.count()])
+        return choose(rows, models, point)
+
+    monkeypatch.setattr(stored, "_choose_after_packing", counting)
+    result = QUERIES["select_preferred_method"](spark, sample_dir)
+    assert_same_rows(result, run_sql("select_preferred_method", sample_dir))
+    n_points = read_table(spark, sample_dir, "stored_forecasts").where("coverage = 0.8").count()
+    n_shuffled, n_wanted = counts
+    assert n_wanted < n_points / 2 and n_shuffled - n_wanted < 0.02 * (n_points - n_wanted)
+
+
+@pytest.mark.parametrize(
+    ("filter_bytes", "least", "most"), [(2**25, 0, 0.01), (10_000, 0.1, 0.2), (4000, 1, 1)]
+)
+def test_a_bloom_filter_keeps_every_wanted_key_at_any_size(
+    spark, monkeypatch, filter_bytes, least, most
+):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
+    is_wanted = F.col("id") % 5 == 0
+    rows = spark.range(100_000).withColumn("label", F.when(F.col("id") % 3 > 0, "x"))
+    passed = bloom.sift(rows, rows.where(is_wanted), ["label", "id"])
+    n_wanted, n_others = passed.select(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert n_wanted == 20_000 and least <= n_others / 80_000 <= most
+    assert "Exchange" not in physical_plan(passed)
+    assert bloom.sift(rows, rows.limit(0), ["id"]).isEmpty()
