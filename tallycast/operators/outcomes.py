@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.keys import NODE, split_series_id
@@ -31,23 +31,32 @@ def run_status(outcomes: DataFrame, run_id: int | None) -> DataFrame:
     return attempts.select("series_id", "failed")
 
 
+def has_forecasts() -> Column:
+    """Whether an attempt succeeded with at least one forecast."""
+    return (~F.col("failed") & (F.size("forecasts") > 0)).eqNullSafe(True)
+
+
+def forecast_rows(attempts: DataFrame) -> DataFrame:
+    """Replace the list ``forecasts`` by each element's ``index`` and its typed fields."""
+    kept = [name for name in attempts.columns if name != "forecasts"]
+    typed = {"horizon": parse_count(F.col("horizon")), "actual": recorded_actual(F.col("actual"))}
+    elements = attempts.select(*kept, F.posexplode("forecasts").alias("index", "element"))
+    return elements.select(*kept, "index", "element.*").withColumns(typed)
+
+
 def flatten_forecasts(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
     """The successful final attempts as flat base forecast rows, stamped with their run's times.
 
     ``row_id`` tells equal forecasts of an attempt apart, and is the same whenever it is computed.
     """
-    return (
+    attempts = (
         final_attempts(outcomes, "failed", "forecasts")
         .where(~F.col("failed"))
         .join(broadcast_if_small(runs), "run_id", "left")
         .withColumns(split_series_id("series_id"))
-        .select("*", F.posexplode("forecasts").alias("index", "element"))
-        .withColumn("row_id", F.xxhash64(*ATTEMPT, "index"))
-        .select("row_id", *ATTEMPT, *NODE, "element.*", "start_time", "end_time")
-        .withColumns(
-            {"horizon": parse_count(F.col("horizon")), "actual": recorded_actual(F.col("actual"))}
-        )
+        .select(*ATTEMPT, *NODE, "start_time", "end_time", "forecasts")
     )
+    return forecast_rows(attempts).withColumn("row_id", F.xxhash64(*ATTEMPT, "index")).drop("index")
 
 
 def failures_with_recovery(outcomes: DataFrame) -> DataFrame:

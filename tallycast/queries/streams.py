@@ -14,6 +14,7 @@ from tallycast.streaming.observations import (
     RollingForecasts,
 )
 from tallycast.streaming.progress import RunProgress
+from tallycast.streaming.serving import LastGoodForecasts
 
 
 def stream_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,9 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and forecast rows of running jobs, per ten minutes."""
     job = RunProgress(spark, new_work_folder(spark, "run_progress"))
     return job.catch_up(stream_table(spark, data_dir, "series_outcomes"))
+
+
+def stream_last_good_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' newest usable forecasts, from an earlier run where a later one failed."""
+    job = LastGoodForecasts(spark, new_work_folder(spark, "last_good_forecasts"))
+    return job.catch_up(stream_table(spark, data_dir, "series_outcomes"))

@@ -67,7 +67,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def sharing_keys(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows of a big table whose non-null keys occur in the stored ``changes``.
 
-    If the first key, a text, has few values there, they also reach the Parquet reader as literals.
+    If the first key, a text or a number, has few values there, they also reach the Parquet reader.
     """
     wanted = changes.select(*keys).distinct()
     listed = [text for (text,) in wanted.select(keys[0]).distinct().take(MAX_LISTED_GROUPS + 1)]

@@ -12,6 +12,10 @@ _OBSERVATIONS = """
     series_id string, domain string, period date, feature string, value double,
     loaded_at timestamp_ntz"""
 
+NESTED_FORECASTS = """
+    forecasts array<struct<period: date, horizon: string, actual: double, forecast: double,
+                           method: string, is_best: int, coverage: double>>"""
+
 SCHEMAS = {
     "observations": _OBSERVATIONS,
     "weekly_observations": _OBSERVATIONS,
@@ -26,17 +30,15 @@ SCHEMAS = {
         product string, line string, region string, period date, horizon int, actual double,
         forecast double, method string, is_best int, coverage double, init_time timestamp_ntz,
         start_time timestamp_ntz, end_time timestamp_ntz""",
-    "series_outcomes": """
+    "series_outcomes": f"""
         series_id string, run_id bigint, init_time timestamp_ntz, failed boolean, route string,
-        step string, message string,
-        forecasts array<struct<period: date, horizon: string, actual: double, forecast: double,
-                               method: string, is_best: int, coverage: double>>""",
+        step string, message string, {NESTED_FORECASTS}""",
     "forecast_runs": "run_id bigint, start_time timestamp_ntz, end_time timestamp_ntz",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_extendedprice double, l_discount double",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
     "part": "p_partkey bigint, p_brand string, p_type string",
-    "customer": "c_custkey bigint, c_nationkey int",
-    "nation": "n_nationkey int, n_regionkey int",
+    "customer": "c_custkey bigint, c_nationkey int, c_mktsegment string",
+    "nation": "n_nationkey int, n_regionkey int, n_name string",
     "region": "r_regionkey int, r_name string",
 }
 

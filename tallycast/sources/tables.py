@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.relational import latest_per_key
+from tallycast.session import checkpoint
 from tallycast.sources.inputs import escape_glob
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -56,16 +57,13 @@ class AppendTable:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append any rows whose non-null keys are not stored yet, and return the whole table."""
-        new = self.unseen(rows, keys)
-        if not new.select(*keys).isEmpty():
-            self.append_next(new)
+        if earlier := self.parts():
+            stored = self.read(earlier, rows.select(*keys).schema).distinct()
+            rows = checkpoint(rows.join(stored, list(keys), "left_anti").select(*rows.columns))
+        if not (earlier and rows.isEmpty()):
+            self.append_next(rows)
         return self.read(schema=rows.schema)
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose non-null keys are not stored yet."""
-        stored = self.read(schema=rows.select(*keys).schema).distinct()
-        return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-
     def append_next(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next numbered part."""
         return self.append(f"{len(self.parts()):08d}", rows)
@@ -130,6 +128,10 @@ class KeyedTable:
         """
         return self._merge(self._live_versions(), only)
 
+    def is_blank(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._live_versions()
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, since=0)

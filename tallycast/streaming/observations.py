@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
-from tallycast.functions.keys import NODE, TOTAL, node_id, node_level
+from tallycast.functions.keys import NODE, Hierarchy, node_id, node_level
 from tallycast.functions.numbers import array_sum
 from tallycast.operators.features import with_horizons
 from tallycast.operators.hierarchy import is_bottom, roll_up, with_nodes
@@ -52,6 +52,8 @@ class LevelTotals(StreamJob):
     but a huge amount that is later withdrawn would leave its rounding error behind for good.
     """
 
+    LOWER = (("product", "line"), ("product", "region"))
+    UPPER = ((), ("product",), ("region",))
     KEYS = (*NODE, "period")
     LABELS = "product string, line string, region string"
     CELLS = f"{LABELS}, period date, value double, loaded_at timestamp_ntz"
@@ -66,32 +68,43 @@ class LevelTotals(StreamJob):
 
     def update(self, batch: DataFrame) -> None:
         bottom = with_nodes(target_cells(batch, self.config)).where(is_bottom())
+        is_first = self.cells.is_blank()
         # Sorted files let later batches skip the periods and products that they do not touch.
         arrived = self.cells.upsert(bottom.sortWithinPartitions("period", "product"))
+        if is_first:
+            sums = checkpoint(self._sums(self._counted(arrived), self.LOWER + self.UPPER))
+            self.shares.upsert(self._shares_among(sums))
+            self.totals.upsert(on_standard_levels(sums))
+            return
+
         in_periods = in_periods_of(arrived)
         in_products = sharing_keys(arrived, ["product", "period"])
         cells = self.cells.read(lambda rows: in_products(rows.where(in_periods)))
+        lower = checkpoint(self._sums(self._counted(cells), self.LOWER, changes=arrived))
+        changed = self.shares.upsert(self._shares_among(lower))
+        shares = self.shares.read(lambda rows: rows.where(in_periods))
+        upper = self._sums(shares, self.UPPER, changes=changed)
+        self.totals.upsert(on_standard_levels(lower).unionByName(upper))
 
-        def sum_over(label: str) -> DataFrame:
-            keys = [key for key in self.KEYS if key != label]
-            total = F.coalesce(F.sum("value"), F.lit(0.0)).alias("total")
-            sums = cells.groupBy(*keys).agg(total, F.count("value").alias("n_series"))
-            touched = sums.join(arrived.select(*keys).distinct(), keys, "left_semi")
-            return touched.withColumn(label, F.lit(TOTAL)).withColumn("node_level", node_level())
+    @staticmethod
+    def _counted(cells: DataFrame) -> DataFrame:
+        n_series = F.col("value").isNotNull().cast("long")
+        return cells.withColumns({"total": F.coalesce("value", F.lit(0.0)), "n_series": n_series})
 
-        changed = self.shares.upsert(sum_over("line").sortWithinPartitions("period"))
-        shares = self.shares.read(lambda rows: rows.where(in_periods))
-        # Rows without amounts mark the totals that a changed share adds to.
-        marks = changed.select(*self.KEYS, F.lit(True).alias("is_changed"))
+    @staticmethod
+    def _shares_among(sums: DataFrame) -> DataFrame:
+        return sums.where(F.col("node_level").isNull()).sortWithinPartitions("period")
+
+    def _sums(self, rows: DataFrame, levels: tuple, changes: DataFrame | None = None) -> DataFrame:
+        """Add rows up at some levels in one pass: all sums, or those that have ``changes``."""
         measures = [F.sum(name).alias(name) for name in ("total", "n_series")]
-        upper = roll_up(
-            shares.unionByName(marks, allowMissingColumns=True),
-            ["period"],
-            [*measures, F.bool_or("is_changed").alias("is_changed")],
-            levels=(0, 1, 3),
-        )
-        changed_upper = upper.where("is_changed").drop("is_changed")
-        self.totals.upsert(sum_over("region").unionByName(changed_upper))
+        rows = rows.withColumn("is_changed", F.lit(changes is None))
+        if changes is not None:
+            marks = changes.select(*self.KEYS, F.lit(True).alias("is_changed"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        measures.append(F.bool_or("is_changed").alias("is_changed"))
+        sums = roll_up(rows, ["period"], measures, range(len(levels)), Hierarchy(NODE, levels))
+        return sums.where("is_changed").withColumn("node_level", node_level())
 
     def read(self) -> DataFrame:
         return self.totals.read()

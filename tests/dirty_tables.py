@@ -177,7 +177,7 @@ def _orders(rng: random.Random) -> dict[str, list[tuple]]:
         "lineitem": _with_copies(rng, lines),
         "orders": [(i, key(20), _sometimes(rng, day)) for i, day in enumerate(days)],
         "part": [(i, rng.choice((*LINES, None)), rng.choice(PRODUCTS)) for i in range(12)],
-        "customer": [(i, key(8)) for i in range(20)],
-        "nation": [(i, i % 4) for i in range(8)],
+        "customer": [(i, key(8), (*LINES, "a||b", None)[i % 6]) for i in range(20)],
+        "nation": [(i, i % 4, (*REGIONS, None)[i % 6]) for i in range(8)],
         "region": list(enumerate(("North", "NORTH", "Total", None))),
     }

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from itertools import permutations
 from types import SimpleNamespace
 
 import pytest
@@ -155,6 +156,33 @@ def test_a_later_attempt_replaces_one_that_is_published_already(spark, tmp_path)
     assert publish(("a", 3, 12.0), ("b", 3, 21.0)) == [("a", 11), ("b", 21)]
 
 
+def test_every_order_of_calls_publishes_the_rows_of_one_call(spark, background, tmp_path):
+    calls = [
+        [("a", 9, None), ("b", 1, 20.0), ("c", 1, 30.0), ("d", 4, None)],
+        [("a", 8, 10.0), ("b", 2, None), ("c", 3, 32.0)],
+        [("a", 7, 11.0), ("b", 3, 21.0), ("c", 2, 31.0), ("c", 1, 30.0), ("d", 5, 40.0)],
+    ]
+
+    def publish(number: int, order) -> list[tuple]:
+        for attempts in order:
+            given = attempts_of(spark, *attempts), frame(spark, "forecast_runs", [])
+            published = outcomes.publish_forecasts(*given, f"{tmp_path}/{number}")
+        return tuples(published, "series_id", "forecast")
+
+    orders = [[sum(calls, [])], *permutations(calls)]
+    for rows in background.map(publish, range(len(orders)), orders):
+        assert rows == [("b", 21), ("c", 32), ("d", 40)]
+
+
+def test_publishing_that_stops_before_its_marks_can_be_repeated(spark, tmp_path, monkeypatch):
+    given = attempts_of(spark, ("a", 1, 10.0)), frame(spark, "forecast_runs", []), f"{tmp_path}/t"
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        outcomes.publish_forecasts(*given)
+    assert tuples(outcomes.publish_forecasts(*given), "forecast") == [(10,)]
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 1
+
+
 def test_a_later_success_fills_in_the_recovery_of_a_logged_failure(spark, tmp_path):
     def log(*attempts) -> list[tuple]:
         logged = outcomes.log_failures(attempts_of(spark, *attempts), str(tmp_path))

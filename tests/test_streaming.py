@@ -1,5 +1,7 @@
 """Streams give the batch answer, whatever the order, the batches, the repeats and the stops."""
 
+from datetime import datetime
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,7 @@ from tallycast.streaming.observations import (
     RollingForecasts,
 )
 from tallycast.streaming.progress import RunProgress
+from tallycast.streaming.serving import LastGoodForecasts
 from tests.builders import CONFIG, arrow_table, frame, month, readings
 from tests.comparison import assert_same_rows, run_sql, tuples
 
@@ -27,12 +30,14 @@ JOBS = {
         read_preferred(spark, data_dir), folder, CONFIG
     ),
     "stream_run_progress": lambda spark, folder, _: RunProgress(spark, folder),
+    "stream_last_good_forecasts": lambda spark, folder, _: LastGoodForecasts(spark, folder),
 }
+ON_OUTCOMES = ("stream_run_progress", "stream_last_good_forecasts")
 
 
 def run_with_a_stop(spark, tmp_path, dirty_dir, name):
     """Deliver the rows shuffled, in three overlapping files, and stop once after the writes."""
-    table = "series_outcomes" if name == "stream_run_progress" else "observations"
+    table = "series_outcomes" if name in ON_OUTCOMES else "observations"
     rows = pq.read_table(f"{dirty_dir}/{table}.parquet")
     arrivals = tmp_path / "in" / f"{table}.parquet"
     arrivals.mkdir(parents=True)
@@ -102,3 +107,19 @@ def test_restating_one_series_writes_only_the_totals_above_it(spark, tmp_path):
         ("Total", "Total", "E", month(1), 8),
         ("Total", "Total", "Total", month(1), 12),
     ]
+
+
+def test_served_forecasts_fall_back_to_an_earlier_run_and_are_withdrawn(spark, tmp_path):
+    job = LastGoodForecasts(spark, str(tmp_path))
+
+    def report(run_id: int, hour: int, amount: float | None) -> list[tuple]:
+        attempt = ("a", run_id, datetime(2021, 8, 1, hour), amount is None, "avg", None, None)
+        forecasts = [(month(91), "1", None, amount, "ets", 1, 0.8)]
+        job.update(frame(spark, "series_outcomes", [(*attempt, forecasts)]))
+        return tuples(job.read(), "run_id", "forecast", "is_stale")
+
+    assert report(7, 1, 10.0) == [(7, 10, False)]
+    assert report(3, 5, 20.0) == [(3, 20, False)]
+    assert report(3, 9, None) == [(7, 10, True)]
+    assert report(3, 8, 30.0) == [(7, 10, True)]
+    assert report(7, 2, None) == []
