@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.config import ForecastConfig
+from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.functions.periods import Frequency, timestamp
 from tallycast.plans.base_forecasts import ForecastJob
 from tallycast.plans.coherent import run_reconciliation
@@ -74,6 +75,8 @@ def _add_job_options(name: str, job: argparse.ArgumentParser) -> None:
         default=defaults.validation_window,
         help="most periods that the best method is chosen on; under half of --origins",
     )
+    option("--dimensions", help="the labels of a series id as crossed trees: 'brand,region>store'")
+    option("--levels", help="those to reconcile, if not all of the trees: 'total,brand+region'")
     option("--corrections", metavar="FOLDER", help="apply the table value_corrections from there")
     option("--as-of", type=date.fromisoformat, default=utc_now().date(), help="planning date")
     option(
@@ -125,6 +128,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         domain=args.domain,
         backtest_origins=args.origins,
         validation_window=args.validation_window,
+        hierarchy=_hierarchy(args),
     )
     store, run = RunStore(spark, args.out), Run(args.run_time or utc_now().replace(microsecond=0))
     if args.command == "reconcile":
@@ -151,6 +155,16 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return resume_run(series, outcomes, store, _earlier_run(runs, args), config)
 
 
+def _hierarchy(args: argparse.Namespace) -> Hierarchy:
+    hierarchy = STANDARD
+    if args.dimensions:
+        hierarchy = Hierarchy.crossing(*(tree.split(">") for tree in args.dimensions.split(",")))
+    if args.levels:
+        levels = [() if name == "total" else name.split("+") for name in args.levels.split(",")]
+        hierarchy = Hierarchy(hierarchy.dimensions, levels)
+    return hierarchy
+
+
 def _earlier_run(runs: DataFrame, args: argparse.Namespace) -> Run:
     """The run that started at --run-time, or else the newest."""
     if args.run_time:

@@ -185,6 +185,28 @@ def rolling_average(series: DataFrame, config: ForecastConfig) -> DataFrame:
     return with_actuals(origins, config)
 
 
+def rolling_average_paths(series: DataFrame, config: ForecastConfig) -> DataFrame:
+    """``rolling_average`` as one path per series and horizon."""
+    values, n_periods, horizon = F.col("values"), F.col("n_periods"), F.col("horizon")
+    steps = F.sequence(F.lit(1), n_periods + config.max_horizon)
+    origins, unknown = F.sequence(F.lit(1), n_periods), F.lit(None).cast("double")
+    tracks = {
+        "period": F.transform(steps, lambda step: config.frequency.shift("first_period", step)),
+        "actual": F.concat(values, F.array_repeat(unknown, config.max_horizon)),
+        "forecast": F.transform(origins, lambda n: trailing_mean(values, n, config.rolling_window)),
+    }
+    points = F.struct(
+        F.slice("period", horizon, n_periods).alias("period"),
+        F.slice("actual", horizon + 1, n_periods).alias("actual"),
+        "forecast",
+    )
+    return (
+        series.withColumns(tracks)
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(config.max_horizon))))
+        .select("series_id", "horizon", points.alias("points"))
+    )
+
+
 def decompose(series: DataFrame, config: ForecastConfig) -> DataFrame:
     """Split each series of more than two years into ``trend``, ``seasonal`` and ``remainder``."""
     season = int(config.frequency)

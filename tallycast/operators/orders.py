@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
-from tallycast.functions.arrays import with_every_step
-from tallycast.functions.keys import NODE
-from tallycast.functions.numbers import finite, trailing_mean
+from tallycast.functions.numbers import trailing_mean
 from tallycast.functions.periods import fiscal_quarter
-from tallycast.operators.hierarchy import roll_up
-from tallycast.relational import pack
-from tallycast.session import checkpoint
+from tallycast.operators.facts import node_series, sum_by_period
 
 
 def order_revenue(
@@ -23,7 +19,7 @@ def order_revenue(
     nation: DataFrame,
     region: DataFrame,
 ) -> DataFrame:
-    """Each usable order line as (product, line, region, day, revenue)."""
+    """Each order line as a fact: its revenue, its day, and all labels that it can be summed by."""
     regions = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"))
     customers = customer.join(regions, F.col("c_nationkey") == F.col("n_nationkey"))
     placed = orders.join(customers, F.col("o_custkey") == F.col("c_custkey"))
@@ -33,11 +29,12 @@ def order_revenue(
         .select(
             F.col("p_type").alias("product"),
             F.col("p_brand").alias("line"),
+            F.col("c_mktsegment").alias("segment"),
             F.col("r_name").alias("region"),
+            F.col("n_name").alias("nation"),
             F.col("o_orderdate").cast("date").alias("day"),
-            finite(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
+            (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("value"),
         )
-        .dropna()
     )
 
 
@@ -46,29 +43,17 @@ def revenue_outlook(sales: DataFrame, config: ForecastConfig) -> DataFrame:
 
     The latest period in the data is taken to be unfinished and is forecast like the later ones.
     """
-    frequency, value = config.frequency, F.sum("value").alias("value")
-    bottom = checkpoint(
-        sales.withColumnRenamed("revenue", "value")
-        .groupBy(*NODE, frequency.floor("day").alias("period"))
-        .agg(value)
-    )
-    (last_full,) = bottom.agg(frequency.shift(F.max("period"), -1)).first()
-    origin = F.lit(last_full).cast("date")
-
     # Periods are numbered from the last full one, so a positive number is a horizon.
-    past = bottom.withColumn("t", frequency.between(origin, "period")).where(F.col("t") <= 0)
-    nodes = pack(roll_up(past, ["t"], [value]), ["node_level", *NODE], ["t", "value"], "cells")
-    first, t = F.col("cells")[0]["t"], F.col("t")
-    filled = with_every_step(F.col("cells"), first, F.lit(0), value=F.lit(0.0))
+    t, n_periods = F.col("t"), F.col("n_periods")
     return (
-        nodes.withColumn("values", filled["value"])
-        .withColumn("mean", trailing_mean(F.col("values"), F.size("values"), config.rolling_window))
-        .withColumn("t", F.explode(F.sequence(first, F.lit(config.max_horizon))))
-        .withColumn("period", frequency.shift(origin, t))
+        node_series(sum_by_period(sales, config), config)
+        .withColumn("mean", trailing_mean(F.col("values"), n_periods, config.rolling_window))
+        .withColumn("t", F.explode(F.sequence(1 - n_periods, F.lit(config.max_horizon))))
+        .withColumn("period", config.frequency.shift("last_period", t))
         .select(
-            *("node_level", *NODE, "period"),
+            *("node_level", *config.hierarchy.dimensions, "period"),
             fiscal_quarter("period", config.fiscal_offset).alias("fiscal_quarter"),
-            F.get("values", t + F.size("values") - 1).alias("actual"),
+            F.get("values", t + n_periods - 1).alias("actual"),
             F.when(t > 0, t).alias("horizon"),
             F.when(t > 0, F.col("mean")).alias("forecast"),
         )

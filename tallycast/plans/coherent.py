@@ -19,10 +19,11 @@ from tallycast.operators.stored import preferred_paths
 from tallycast.plans.runs import Run, RunStore
 from tallycast.session import checkpoint
 
-PUBLISHED_COLUMNS = (
-    *(*NODE, "period", "horizon", "coverage", "numeric_index", "string_index", "fiscal_quarter"),
+PUBLISHED_VALUES = (
+    *("period", "horizon", "coverage", "numeric_index", "string_index", "fiscal_quarter"),
     *("actual", "forecast", "width", "lower_bound", "upper_bound", "use_for_eval"),
 )
+PUBLISHED_COLUMNS = (*NODE, *PUBLISHED_VALUES)
 
 
 def weigh(paths: DataFrame, complete_only: bool = True) -> DataFrame:
@@ -62,13 +63,21 @@ def publish(
     reconciled = checkpoint(reconciled)
     rows = with_period_labels(with_intervals(reconciled, config), config)
     flagged = flag_for_evaluation(rows, nearest_horizons(to_rows(reconciled)), as_of, config)
-    dated = flagged.select(F.lit(as_of.isoformat()).cast("date").alias("as_of"), *PUBLISHED_COLUMNS)
+    day = F.lit(as_of.isoformat()).cast("date").alias("as_of")
+    dated = flagged.select(day, *config.hierarchy.dimensions, *PUBLISHED_VALUES)
     return store.published.append(part, run.stamp(dated))
 
 
 def run_reconciliation(
     stored: DataFrame, store: RunStore, run: Run, as_of: date, config: ForecastConfig
 ) -> DataFrame:
-    """Run the whole job on an append-only forecast table; return this run's published rows."""
-    weighted = weigh(on_standard_levels(preferred_paths(stored)))
-    return publish(reconcile(weighted), store, run, as_of, config, run.name)
+    """Run the whole job on an append-only forecast table; return this run's published rows.
+
+    That table has three dimensions. ``config.hierarchy`` says which of their levels take part.
+    """
+    hierarchy = config.hierarchy
+    if hierarchy.dimensions != NODE:
+        raise ValueError(f"stored forecasts have the dimensions {', '.join(NODE)}")
+    paths = preferred_paths(stored).withColumn("node_level", hierarchy.node_level())
+    reconciled = reconcile(weigh(on_standard_levels(paths)), hierarchy=hierarchy)
+    return publish(reconciled, store, run, as_of, config, run.name)

@@ -67,6 +67,7 @@ class RunStore:
         self.outcomes = AppendTable(spark, f"{folder}/outcomes")
         self.base_forecasts = AppendTable(spark, f"{folder}/base_forecasts")
         self.published = AppendTable(spark, f"{folder}/published")
+        self.reconciled = AppendTable(spark, f"{folder}/reconciled")
 
     def record_start(self, run: Run) -> None:
         """Enter a run in the table of runs, without an end time."""

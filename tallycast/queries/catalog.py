@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.queries import (
+    declared,
     evaluation,
     forecasting,
     hierarchy,
@@ -21,7 +22,10 @@ from tallycast.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (runs, inputs, preparation, forecasting, selection, hierarchy, evaluation, reports, streams)
+AREAS = (
+    *(runs, inputs, preparation, forecasting, selection),
+    *(hierarchy, declared, evaluation, reports, streams),
+)
 
 
 def all_queries() -> dict[str, Query]:

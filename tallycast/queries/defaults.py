@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.config import ForecastConfig
 from tallycast.functions.periods import Frequency
 from tallycast.operators import stored
+from tallycast.operators.orders import order_revenue
 from tallycast.operators.series import prepare_series
 from tallycast.plans.runs import Run, RunStore
 from tallycast.session import new_work_folder
@@ -34,6 +35,12 @@ def read_series(spark: SparkSession, data_dir: str, with_events: bool = False) -
     return prepare_series(read_table(spark, data_dir, "observations"), MONTHLY, with_events)
 
 
+def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of every order line, with its day and labels."""
+    names = ("lineitem", "orders", "part", "customer", "nation", "region")
+    return order_revenue(**{name: read_table(spark, data_dir, name) for name in names})
+
+
 def read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecast paths of every method, from each node's latest run."""
     return stored.latest_paths(read_table(spark, data_dir, "stored_forecasts"))

@@ -12,12 +12,22 @@ from tallycast.config import ForecastConfig
 from tallycast.functions.keys import NODE
 from tallycast.operators import grouped, methods, orders, pooled, saved_models
 from tallycast.operators.grouped import SeriesContext
+from tallycast.operators.intervals import with_intervals
 from tallycast.operators.modelling import fit_models
 from tallycast.operators.paths import to_rows
+from tallycast.operators.series import prepare_series
 from tallycast.plans.base_forecasts import spread_for_fitting
 from tallycast.plans.preparation import prepare
 from tallycast.plans.resume import roll_run_forward
-from tallycast.queries.defaults import MONTHLY, RUN, new_store, read_preferred, read_series
+from tallycast.queries.defaults import (
+    MONTHLY,
+    RUN,
+    WEEKLY,
+    new_store,
+    read_order_lines,
+    read_preferred,
+    read_series,
+)
 from tallycast.session import checkpoint
 from tallycast.sources.inputs import read_table
 
@@ -36,6 +46,15 @@ def rolling_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return methods.rolling_average(read_series(spark, data_dir), MONTHLY).select(*FORECAST_ROW)
 
 
+def weekly_backtest_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals around the rolling average from every week of a series, not just the latest."""
+    observations = read_table(spark, data_dir, "weekly_observations")
+    paths = methods.rolling_average_paths(prepare_series(observations, WEEKLY, False), WEEKLY)
+    return with_intervals(paths, WEEKLY).select(
+        "series_id", "period", "horizon", "coverage", "actual", "forecast", "width"
+    )
+
+
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal ARIMA of automatically chosen order, refitted at each of the last 25 origins."""
     return _backtest(spark, data_dir, methods.ARIMA).select(*FORECAST_ROW, "model")
@@ -99,9 +118,7 @@ def roll_saved_run_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly order revenue and a twelve-month outlook at every level, by fiscal quarter."""
-    names = ("lineitem", "orders", "part", "customer", "nation", "region")
-    sales = orders.order_revenue(**{name: read_table(spark, data_dir, name) for name in names})
-    return orders.revenue_outlook(sales, MONTHLY)
+    return orders.revenue_outlook(read_order_lines(spark, data_dir), MONTHLY)
 
 
 def _check_length(series: SeriesContext) -> None:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
-from tallycast.functions.keys import NODE
+from tallycast.functions.keys import ALL_TOTALS, NODE
 from tallycast.operators import modelling, outcomes
 from tallycast.operators.grouped import SeriesContext
 from tallycast.operators.observations import count_corrected_cells
@@ -64,6 +65,12 @@ def weekly_history_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cycle(read_table(spark, data_dir, "weekly_history"), WEEKLY)
 
 
+def weekly_crossed_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job on the weekly history, heeding all totals, also those of a line across products."""
+    config = replace(WEEKLY, hierarchy=ALL_TOTALS)
+    return _cycle(read_table(spark, data_dir, "weekly_history"), config)
+
+
 def quarterly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on months summed to quarters: coherent forecasts for the next three years."""
     return _cycle(read_table(spark, data_dir, "observations"), QUARTERLY)
