@@ -4,8 +4,8 @@
    vector's principal components make a balanced code.
 2. The code is cut into substrings, each the key of one hash table (multi-index hashing; Norouzi,
    Punjani and Fleet, 2012). Vectors that agree on a substring meet in that table's bucket.
-3. Those within a Hamming radius over the whole code are reranked by their exact cosine. Only codes
-   go to all tables; a vector follows to those buckets in which its code has a neighbour.
+3. Those within a Hamming radius are reranked by their exact cosine. Only a short code of fixed size
+   goes to all tables; a vector follows to those buckets in which that has a neighbour.
 
 Equal vectors are indexed once, and a crowded bucket is split into tiles. A tile returns counts and
 a spanning forest, never its pairs; a pair counts only in the first table in which it meets.
@@ -33,7 +33,7 @@ from tallycast.llm.vectors import (
     vectors_by_id,
 )
 from tallycast.llm.workspace import Workspace
-from tallycast.relational import broadcast_if_small
+from tallycast.relational import SALTS, broadcast_if_small
 from tallycast.session import checkpoint
 
 BITS_PER_ROTATION = 64
@@ -43,6 +43,9 @@ MIN_KEY_BITS, MAX_KEY_BITS = 8, 31
 # Centring widens angles. Moving the origin no further than this keeps that within bounds.
 MAX_CENTRE_LENGTH = 0.5
 TRIAL_PAIRS = 2048
+SHORT_CODE_BITS = 128
+# The radius lies at least this many standard deviations above the distance at the threshold.
+RADIUS_DEVIATIONS = 4.5
 COMPONENTS_PER_SLICE = 2**18
 TILE = ("table", "key", "low", "high")
 LINKS = "vec_id long, n long, root_id long"
@@ -58,12 +61,19 @@ class BinaryIndex:
     key_bits: int
     radius: int
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's key in each table."""
-        signs = (unit_rows(vectors) - self.centre) @ self.planes > 0
-        substrings = signs.reshape(len(vectors), self.n_tables, self.key_bits)
+    def signs(self, vectors: np.ndarray, n_bits: int) -> np.ndarray:
+        return (unit_rows(vectors) - self.centre) @ self.planes[:, :n_bits] > 0
+
+    def keys(self, vectors: np.ndarray, n_tables: int | None = None) -> np.ndarray:
+        """Each vector's key in each table, or in the first so many."""
+        shape = len(vectors), self.n_tables if n_tables is None else n_tables, self.key_bits
+        substrings = self.signs(vectors, shape[1] * self.key_bits).reshape(shape)
         return substrings @ (1 << np.arange(self.key_bits, dtype=np.int32))
 
+    def short_codes(self, vectors: np.ndarray) -> np.ndarray:
+        """The first bits of each vector's code, as 64-bit words."""
+        return np.packbits(self.signs(vectors, SHORT_CODE_BITS), axis=1).view(np.int64)
+
 
 def group_similar_vectors(
     embeddings: DataFrame,
@@ -83,24 +93,29 @@ def group_similar_vectors(
     counts once, other columns are ignored, and an empty table gives an empty one.
 
     Args:
-        recall: The share of pairs right at the threshold that the tables are sized to find. Closer
-            pairs are found more surely, and equal vectors always.
+        recall: The share of pairs right at the threshold that the tables are sized to find, both
+            among crowds of near copies and far from them. Closer pairs are found more surely, and
+            equal vectors always. With 1, every block is compared with every other.
         sample_size: The most vectors that the rotations are learned from. All are indexed.
         block_rows: The vectors of a bucket that one side of a tile takes.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("the threshold and the recall must be above 0 and at most 1")
     with Workspace(embeddings.sparkSession) as workspace:
-        rows = workspace.table(vectors_by_id(embeddings))
+        # The salt spreads the copies of one vector when they get its result.
+        salt = F.pmod(F.xxhash64("vec_id"), F.lit(SALTS)).cast("int")
+        rows = workspace.table(vectors_by_id(embeddings)).withColumn("salt", salt)
         vectors = workspace.table(
             rows.dropna()
             .groupBy("vector")
-            .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"))
+            .agg(F.min("vec_id"), F.count("*"), F.collect_set("salt"))
+            .toDF("vector", "vec_id", "n_copies", "salts")
         )
         n_rows, width = vectors.select(F.count("*"), F.max(F.size("vector"))).first()
         sample = sample_vectors(vectors, n_rows, sample_size, width or 1)
         index = fit_binary_index(sample, n_rows, threshold, recall, seed)
-        found = workspace.table(_search(vectors, index, threshold, block_rows, workspace))
+        links = _search(vectors.drop("salts"), index, threshold, block_rows, workspace)
+        found = workspace.table(links)
 
         components = connected_components(found.select("vec_id", "root_id"), workspace)
         per_vector = (
@@ -108,13 +123,14 @@ def group_similar_vectors(
             .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
             .select(
                 "vector",
+                F.explode("salts").alias("salt"),
                 (F.coalesce("n", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
                 F.coalesce("component_id", "vec_id").alias("component_id"),
             )
         )
         component = F.coalesce("component_id", "vec_id")
         return checkpoint(
-            rows.join(per_vector, "vector", "left").select(
+            rows.join(per_vector, ["vector", "salt"], "left").select(
                 "vec_id",
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
@@ -129,32 +145,43 @@ def fit_binary_index(
     """Learn codes for ``n_rows`` vectors like those of ``sample``.
 
     Keys get longer with the corpus, so that buckets keep their size. Half of the sample trains the
-    rotations. The other half is given neighbours right at the threshold, and tables are added until
-    ``recall`` of those pairs meet; if the code is too short for that, the keys are shortened.
+    rotations, which keep their planes clear of its crowds and so make pairs there look easy. Trial
+    pairs right at the threshold are therefore placed at the other half, beside it, and anywhere.
+    Tables are added until ``recall`` of each kind meet, and there are never fewer than random
+    planes would need. If the code is too short for that, the keys are shortened.
     """
     random = np.random.default_rng(seed)
     points = unit_rows(sample if len(sample) else np.ones((1, sample.shape[1])))
     mean = points.mean(axis=0)
     centre = mean * MAX_CENTRE_LENGTH / max(np.linalg.norm(mean), MAX_CENTRE_LENGTH)
 
+    one_bucket = BinaryIndex(centre, np.zeros((len(centre), SHORT_CODE_BITS)), 1, 0, 0)
+    if recall == 1:
+        return one_bucket
+
+    # The chance that a random plane parts two vectors at the threshold.
+    parted = acos(threshold) / pi
+
+    def least_tables(key_bits: int) -> int:
+        return ceil(-log(1 - recall) / (1 - parted) ** key_bits)
+
     most_bits = min(max(ceil(log2(max(n_rows, 1) / BUCKET_ROWS)), MIN_KEY_BITS), MAX_KEY_BITS)
-    expected_tables = -log(1 - recall) / (1 - acos(threshold) / pi) ** most_bits
-    n_rotations = ceil(2 * expected_tables * most_bits / BITS_PER_ROTATION)
-    planes = _learn_planes(points[::2] - centre, n_rotations, random)
+    n_bits = max(2 * least_tables(most_bits) * most_bits, SHORT_CODE_BITS)
+    planes = _learn_planes(points[::2] - centre, ceil(n_bits / BITS_PER_ROTATION), random)
 
-    held_out = points[1::2] if len(points) > 1 else points
-    ends = _trial_pairs(held_out, threshold, random)
+    ends = _trial_pairs(points[1::2] if len(points) > 1 else points, threshold, random)
     differs = np.not_equal(*((end - centre) @ planes > 0 for end in ends))
+    usual = SHORT_CODE_BITS * parted
+    radius = ceil(usual + RADIUS_DEVIATIONS * sqrt(usual * (1 - parted)))
+    radius = max(radius, int(differs[:, :, :SHORT_CODE_BITS].sum(axis=2).max()))
     for key_bits in range(most_bits, 0, -1):
         usable = planes.shape[1] // key_bits * key_bits
-        agrees = ~differs[:, :usable].reshape(TRIAL_PAIRS, -1, key_bits).any(axis=2)
-        met = np.logical_or.accumulate(agrees, axis=1).mean(axis=0)
+        agrees = ~differs[:, :, :usable].reshape(*differs.shape[:2], -1, key_bits).any(axis=3)
+        met = np.logical_or.accumulate(agrees, axis=2).mean(axis=1).min(axis=0)
         if met[-1] >= recall:
-            n_tables = int(np.argmax(met >= recall)) + 1
-            code = slice(n_tables * key_bits)
-            radius = int(differs[:, code].sum(axis=1).max())
-            return BinaryIndex(centre, planes[:, code], n_tables, key_bits, radius)
-    return BinaryIndex(centre, planes[:, :0], 1, 0, 0)
+            n_tables = max(int(np.argmax(met >= recall)) + 1, least_tables(key_bits))
+            return BinaryIndex(centre, planes, n_tables, key_bits, radius)
+    return one_bucket
 
 
 def _learn_planes(centred: np.ndarray, n_rotations: int, random: np.random.Generator) -> np.ndarray:
@@ -180,11 +207,19 @@ def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
 def _trial_pairs(
     points: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Some points, and each of them turned by the given angle roughly towards another."""
-    starts, others = points[random.integers(len(points), size=(2, TRIAL_PAIRS))]
-    others = others + 0.1 * unit_rows(random.normal(size=others.shape))
-    sideways = unit_rows(others - starts * (starts * others).sum(axis=1, keepdims=True))
-    return starts, cosine * starts + sqrt(1 - cosine**2) * sideways
+    """Both ends of pairs at the given angle: at some points, beside them, and anywhere at all."""
+
+    def drawn(among: np.ndarray) -> np.ndarray:
+        return among[random.integers(len(among), size=TRIAL_PAIRS)]
+
+    def turned(starts: np.ndarray, towards: np.ndarray) -> np.ndarray:
+        others = drawn(towards) + 0.1 * unit_rows(random.normal(size=starts.shape))
+        sideways = unit_rows(others - starts * (starts * others).sum(axis=1, keepdims=True))
+        return cosine * starts + sqrt(1 - cosine**2) * sideways
+
+    anywhere = unit_rows(random.normal(size=(TRIAL_PAIRS, points.shape[1])))
+    starts = np.stack([drawn(points), turned(drawn(points), points), anywhere])
+    return starts, np.stack([*map(turned, starts, (points, points, anywhere))])
 
 
 def _search(
@@ -195,10 +230,13 @@ def _search(
 
     def encode(batches):
         for batch in slices(batches, COMPONENTS_PER_SLICE, "vector"):
-            yield pa.record_batch({"keys": as_lists(index.keys(as_matrix(batch["vector"], width)))})
+            matrix = as_matrix(batch["vector"], width)
+            keys, code = as_lists(index.keys(matrix)), as_lists(index.short_codes(matrix))
+            yield pa.record_batch({"keys": keys, "code": code})
 
-    coded = workspace.table(with_computed(vectors, ["vector"], encode, "keys array<int>"))
-    entries = coded.select("vec_id", "keys", F.posexplode("keys").alias("table", "key"))
+    coded = with_computed(vectors, ["vector"], encode, "keys array<int>, code array<long>")
+    coded = workspace.table(coded.select("vec_id", "keys", "code"))
+    entries = coded.select("vec_id", "code", F.posexplode("keys").alias("table", "key"))
     sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     crowded = broadcast_if_small(workspace.table(sizes.where("n_blocks > 1")))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
@@ -222,25 +260,25 @@ def _search(
 
 
 def _near_codes(tile: pa.Table, index: BinaryIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a tile's rows that are within the radius and met in no earlier table."""
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+    """The pairs of a tile's rows whose short codes are within the radius."""
+    low, high = (tile[name][0].as_py() for name in ("low", "high"))
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    is_new = (left[:, None] < right) | (low != high)
-    distances = np.zeros(is_new.shape, np.int32)
-    for number, keys in enumerate(as_matrix(tile["keys"], index.n_tables, np.uint32).T):
-        differing = keys[left, None] ^ keys[right]
-        distances += np.bitwise_count(differing)
-        if number < table:
-            is_new &= differing != 0
-    rows, columns = np.nonzero(is_new & (distances <= index.radius))
+    words = as_matrix(tile["code"], SHORT_CODE_BITS // 64, np.int64).view(np.uint64).T
+    distances = sum(np.bitwise_count(word[left, None] ^ word[right]) for word in words)
+    is_listed = (left[:, None] < right) | (low != high)
+    rows, columns = np.nonzero(is_listed & (distances <= index.radius))
     return left[rows], right[columns]
 
 
 def _rerank(tile: pa.Table, index: BinaryIndex, threshold: float) -> pa.Table:
+    """Judge the near codes of a tile that met in no earlier table by their exact cosine."""
     tile = tile.sort_by("vec_id")
     ids, copies = tile["vec_id"].to_numpy(), tile["n_copies"].to_numpy()
     left, right = _near_codes(tile, index)
     vectors = rescaled(as_matrix(tile["vector"], len(index.centre)))
+    for keys in index.keys(vectors, n_tables=tile["table"][0].as_py()).T:
+        is_new = keys[left] != keys[right]
+        left, right = left[is_new], right[is_new]
     squares = np.einsum("ij,ij->i", vectors, vectors)
     lengths = np.sqrt(squares[left] * squares[right])
     cosines = paired_products(vectors, left, vectors, right) / lengths

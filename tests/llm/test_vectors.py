@@ -50,6 +50,30 @@ def test_large_groups_of_copies_are_counted_once_across_tiles(spark):
     assert rows == [(i, links[i].sum(), roots[i], roots[i] == i) for i in range(len(vectors))]
 
 
+def test_crowds_of_near_copies_do_not_hide_lone_pairs_from_the_query(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    centres, lone = np.split(unit_rows(rng.normal(size=(220, 64))), [20])
+    crowds = turned(rng, np.repeat(centres, 400, axis=0), 0.995)
+    vectors = np.vstack([crowds, lone, turned(rng, lone, 0.905)])
+    embeddings(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = sorted(queries.embedding_dedup(spark, str(tmp_path)).collect())
+    in_crowds, alone = np.split(np.array([row.n_links for row in rows]), [len(crowds)])
+    assert (in_crowds == 399).all() and alone.max() == 1 and alone.mean() >= 0.97
+
+    index = fit_binary_index(crowds, len(crowds), threshold=0.9, recall=0.99)
+    unseen = unit_rows(rng.normal(size=(3000, 64)))
+    assert (index.keys(unseen) == index.keys(turned(rng, unseen, 0.905))).any(axis=1).mean() > 0.98
+
+
+def test_a_recall_of_one_finds_every_link_and_those_right_on_the_threshold(spark):
+    vectors = np.random.default_rng(5).integers(-2, 3, (150, 4)) + 0.0
+    vectors = np.vstack([[3, 1, 0, 0], [3, 0, 1, 0], vectors[vectors.any(axis=1)]])
+    products, squares = vectors @ vectors.T, (vectors**2).sum(axis=1)
+    links = (products > 0) & (100 * products**2 >= 81 * np.outer(squares, squares))
+    rows = group_similar_vectors(embeddings(spark, vectors), recall=1, block_rows=40).collect()
+    assert links[0, 1] and [row.n_links for row in sorted(rows)] == list(links.sum(axis=1) - 1)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     rows = list(enumerate([*ODD_VECTORS, *ODD_VECTORS], start=10))
     rows += [(1, [1e300, 0.0]), (2, [1e-300]), (2, [1e-300]), (3, [-1.0, 0.0]), (None, [1.0, 0.0])]
