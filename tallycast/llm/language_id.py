@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,8 @@ from tallycast.llm.text import Words, read_integers, text_bytes
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
 SLOT_BITS = 17
-MAX_LANGUAGES = 256
 # The share of each language's probability that is spread evenly over all slots.
 SMOOTHING = 0.01
-# No single word, such as a name, counts against a language by more than this log ratio.
-MAX_EVIDENCE = 8.0
-EM_ROUNDS = 50
 EM_TOLERANCE = 1e-3
 RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
@@ -50,7 +47,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
-    def evidence(self, words: pa.Array) -> pa.FixedSizeListArray:
+    def evidence(self, words: pa.Array, limit: float) -> pa.FixedSizeListArray:
         """Each word's log likelihood per language, against its best; null without a letter."""
         letters = _letters(words)
         totals = np.zeros((len(self.languages), len(words)), np.float32)
@@ -58,24 +55,28 @@ class LanguageModel:
             for total, table in zip(totals, self.log_probabilities):
                 total += np.bincount(owners, table[slots], len(words))
         # Every order tells the same story again, so their mean stands for the word.
-        ratios = np.maximum((totals - totals.max(axis=0)) / len(ORDERS), -MAX_EVIDENCE)
+        ratios = np.maximum((totals - totals.max(axis=0)) / len(ORDERS), -limit)
         return pa.FixedSizeListArray.from_arrays(
             pa.array(ratios.T.ravel()), len(self.languages), mask=letters.is_null()
         )
 
 
-def fit_language_model(docs: DataFrame) -> LanguageModel:
+def fit_language_model(docs: DataFrame, max_languages: int | None = 256) -> LanguageModel:
     """Count the n-grams of ``text`` for each ``lang``, over all rows that have both.
 
-    Tasks add up their own counts first, so at most one number per language and slot is collected.
+    A repeated row counts each time. Tasks add up their own counts first, so at most one number per
+    language and slot is collected.
 
-    Raises:
-        ValueError: There are more than ``MAX_LANGUAGES`` labels.
+    Args:
+        max_languages: More labels than this raise a ValueError, because each adds half a megabyte
+            to every task. None allows any number.
     """
     labelled = docs.select(F.col("lang").cast("string"), valid_text()).dropna(subset="lang")
-    labels = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(labels) > MAX_LANGUAGES:
-        raise ValueError(f"at most {MAX_LANGUAGES} languages can be learned")
+    distinct = labelled.select("lang").distinct()
+    found = distinct.collect() if max_languages is None else distinct.take(max_languages + 1)
+    if max_languages is not None and len(found) > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
+    labels = sorted(row.lang for row in found)
 
     def count(batches):
         counts = defaultdict(lambda: np.zeros(2**SLOT_BITS))
@@ -102,7 +103,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, penalty_per_word: float = 0.05
+    docs: DataFrame, model: LanguageModel, penalty_per_word: float = 0.05, max_evidence: float = 8.0
 ) -> DataFrame:
     """Add each text's ``languages`` with their shares, the largest as ``lang_pred``, and a score.
 
@@ -112,13 +113,17 @@ def identify_languages(
 
     A null text, a text without a letter, and any text under a model that learned nothing are
     ``und`` with score 0 and no languages. Only ``text`` is read, whole. Rows are independent, so
-    null or repeated ids and empty tables need no care.
+    null or repeated ids and empty tables need no care. Columns with the three names are replaced.
+
+    Args:
+        max_evidence: The largest log ratio by which a single word, such as a name, counts against a
+            language. With infinity, every word counts in full.
     """
     # The evidence of a slice has one number per word and language.
     slice_bytes = 4 * SLICE_BYTES // max(len(model.languages), 8)
 
     def compute(batches):
-        weigh = Memo(model.evidence)
+        weigh = Memo(partial(model.evidence, limit=max_evidence))
         for batch in slices(batches, slice_bytes):
             words = Words.of(batch["text"])
             weighed = weigh(words.spellings())
@@ -126,7 +131,7 @@ def identify_languages(
             evidence = weighed.drop_null().flatten().to_numpy().reshape(-1, len(model.languages))
             shares, scores = np.zeros((len(model.languages), len(batch))), np.zeros(len(batch))
             if len(evidence):
-                texts = _Evidence(np.exp(evidence.T, order="C"), counts[counts > 0])
+                texts = _Evidence(np.ascontiguousarray(evidence.T), counts[counts > 0])
                 shares[:, counts > 0], scores[counts > 0] = _select(texts, penalty_per_word)
             yield _report(model.languages, shares.T, scores)
 
@@ -173,44 +178,49 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass(frozen=True)
 class _Evidence:
-    """The likelihood of each word (columns) in each language (rows), and the words per text."""
+    """A value of each word (columns) in each language (rows), and the words per text."""
 
-    likelihoods: np.ndarray
+    values: np.ndarray
     counts: np.ndarray
 
     def only(self, texts: np.ndarray) -> _Evidence:
         words = np.repeat(texts, self.counts)
-        return _Evidence(self.likelihoods.compress(words, axis=1), self.counts[texts])
+        return _Evidence(self.values.compress(words, axis=1), self.counts[texts])
 
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(self.counts)[:-1], axis=-1).astype(np.float64)
 
     def weighted(self, shares: np.ndarray) -> np.ndarray:
-        return np.repeat(shares.astype(np.float32), self.counts, axis=1) * self.likelihoods
+        return np.repeat(shares.astype(np.float32), self.counts, axis=1) * self.values
 
     def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The most likely shares of each text's allowed languages, and its log likelihood then.
+        """From log likelihoods, the best shares of each text's allowed languages, and its own then.
 
-        Each text stops when it has converged, so its result does not depend on its neighbours.
+        Each text goes on until it has converged, so its result does not depend on its neighbours.
         """
+        logs = self.values
+        if not allowed.all():
+            logs = np.where(np.repeat(allowed, self.counts, axis=1), logs, -np.inf)
+        # Measured against its best allowed language, no word's likelihood can underflow.
+        best = logs.max(axis=0)
+        words = _Evidence(np.exp(logs - best), self.counts)
         shares = allowed / allowed.sum(axis=0)
-        moving, rest = np.arange(len(self.counts)), self
-        for _ in range(EM_ROUNDS):
+        moving, rest = np.arange(len(self.counts)), words
+        while len(moving):
             joint = rest.weighted(shares[:, moving])
-            updated = rest.sum_per_text(joint / joint.sum(axis=0)) / rest.counts
+            updated = rest.sum_per_text(joint / joint.sum(axis=0))
+            updated /= updated.sum(axis=0)
             moved = np.abs(updated - shares[:, moving]).max(axis=0) > EM_TOLERANCE
-            shares[:, moving] = updated / updated.sum(axis=0)
-            if not moved.any():
-                break
+            shares[:, moving] = updated
             if not moved.all():
                 moving, rest = moving[moved], rest.only(moved)
-        return shares, self.sum_per_text(np.log(self.weighted(shares).sum(axis=0)))
+        return shares, self.sum_per_text(best + np.log(words.weighted(shares).sum(axis=0)))
 
 
 def _select(texts: _Evidence, penalty_per_word: float) -> tuple[np.ndarray, np.ndarray]:
     """Choose each text's languages by penalised likelihood; give their shares and the score."""
-    n_languages, numbers = len(texts.likelihoods), np.arange(len(texts.counts))
-    alone = texts.sum_per_text(np.log(texts.likelihoods))
+    n_languages, numbers = len(texts.values), np.arange(len(texts.counts))
+    alone = texts.sum_per_text(texts.values)
     open_shares, ceiling = texts.fit(np.ones_like(alone))
     ranks = np.argsort(np.argsort(-open_shares, axis=0, stable=True), axis=0)
     penalty = np.log(texts.counts) + penalty_per_word * texts.counts

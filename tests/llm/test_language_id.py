@@ -1,5 +1,8 @@
+import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +52,41 @@ def test_proportions_are_recovered_and_a_stray_word_adds_no_language(spark, mode
     assert (long.lang_pred, long.score) == ("ru", pytest.approx(0.75, abs=0.01))
 
 
+def plain_mixture(model, text, limit):
+    """One text's shares, by adding languages to a plain EM while each pays its penalty."""
+    logs = np.array(model.evidence(pa.array(text.split(), pa.binary()), limit).to_pylist())
+
+    def fit(chosen):
+        likelihoods, shares = np.exp(logs[:, chosen]), np.full(len(chosen), 1 / len(chosen))
+        for _ in range(300):
+            shares = (likelihoods * shares / (likelihoods @ shares)[:, None]).mean(axis=0)
+        return shares, np.log(likelihoods @ shares).sum()
+
+    order, size = np.argsort(-fit([0, 1, 2])[0]), 1
+    penalty = math.log(len(logs)) + 0.05 * len(logs)
+    while size < 3 and fit(order[: size + 1])[1] - fit(order[:size])[1] > penalty:
+        size += 1
+    return dict(zip(np.take(model.languages, order).tolist(), fit(order[:size])[0]))
+
+
+@pytest.mark.parametrize("limit", [8.0, math.inf])
+def test_mixtures_equal_a_plain_fit_of_each_text(spark, model, limit):
+    rng = random.Random(1)
+    sizes = [rng.choices([0, 0, 1, 3, 10, 60], k=3) for _ in range(80)]
+    texts = [" ".join(map(speak, SYLLABLES, own, range(i, i + 3))) for i, own in enumerate(sizes)]
+    texts = [text for text in texts if text.strip()]
+    rows = identify_languages(documents(spark, enumerate(texts)), model, max_evidence=limit)
+    for text, row in zip(texts, rows.orderBy("doc_id").collect(), strict=True):
+        assert dict(row.languages) == pytest.approx(plain_mixture(model, text, limit), abs=0.005)
+
+
+def test_equal_shares_go_to_the_first_label_and_the_labels_have_a_limit_of_choice(spark):
+    twins = spark.createDataFrame([(1, "same words", "zz"), (2, "same words", "aa")], LABELLED)
+    assert identify(spark, fit_language_model(twins, None), ["words"])[0].lang_pred == "aa"
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(twins, max_languages=1)
+
+
 def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "12 + 3 = ½ 🙂 ́", "7x"]
     for text, row in zip(texts, identify(spark, model, texts)):
