@@ -53,7 +53,10 @@ def group_near_duplicates(
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for
     every row with an id. Rows that share an id each get a row, with the same component. Texts of
-    any length are taken whole, and an empty table gives an empty one.
+    any length are taken whole, other columns are ignored, and an empty table gives an empty one.
+
+    Fingerprints are keyed afresh in every call, so no text can be written to collide. Two different
+    shingles count as one only by chance, about once in 2 ** 64 pairs.
 
     Args:
         class_limits: The document frequencies up to which shingles are indexed alone, in pairs, ...

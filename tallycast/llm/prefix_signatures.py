@@ -8,6 +8,7 @@ sets share, and the prefix is extended to make up for that.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from tallycast.llm.arrays import is_run_start, mix, runs, spread
 from tallycast.llm.parcels import Route, Slicing
-from tallycast.llm.text import Words
+from tallycast.llm.text import SECRET_BYTES, Words
 
 OVERLAP_PER_CELL = 8
 
@@ -110,16 +111,18 @@ def signed_sets(texts: DataFrame, width: int, scheme: PrefixScheme, slice_bytes:
     """
     slicing = Slicing.of(texts, slice_bytes)
     out, back = Route(slicing, RECORD, "key"), Route(slicing, RECORD, "sender", is_an_address=True)
-    counts = slicing.send(texts, partial(_count_slice, width, out, back))
+    secret = secrets.token_bytes(SECRET_BYTES)
+    counts = slicing.send(texts, partial(_count_slice, width, secret, out, back))
     totals = out.relay(counts, partial(_sum_counts, back))
     return back.receive(totals, partial(_sign_slice, scheme), SIGNED_SETS)
 
 
 def _count_slice(
-    width: int, out: Route, back: Route, batch: pa.RecordBatch
+    width: int, secret: bytes, out: Route, back: Route, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     """Send one count per distinct shingle to be summed, and the rest ahead to meet the sums."""
-    keys, rows, _ = Words.of(batch["text"], fold_case=True).windows(width, keep_short=True)
+    words = Words.of(batch["text"], fold_case=True)
+    keys, rows, _ = words.windows(width, keep_short=True, secret=secret)
     doc_ids = batch["doc_id"].to_numpy()
     # Slices meet at one address only if they are equal throughout.
     sender = xxhash.xxh3_64_intdigest(b"".join(map(np.ndarray.tobytes, (doc_ids, keys, rows))))

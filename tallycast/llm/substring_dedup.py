@@ -13,6 +13,7 @@ one, and the work stays linear in the size of the corpus.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,7 +27,7 @@ from tallycast.llm.arrays import is_run_start, runs
 from tallycast.llm.batches import SLICE_BYTES, slices, with_computed
 from tallycast.llm.frames import unused_name
 from tallycast.llm.parcels import Route, Slicing, identified_texts
-from tallycast.llm.text import Words
+from tallycast.llm.text import SECRET_BYTES, Words
 from tallycast.llm.workspace import Workspace
 from tallycast.session import checkpoint
 
@@ -57,7 +58,11 @@ def remove_repeated_passages(
     and ``removed_spans`` (word positions, end exclusive). Text that stays keeps its white space.
     Null, empty and short texts come back as they are, and so do rows without an id, which are no
     source either. Rows that share an id are not earlier than each other. Texts of any length are
-    taken whole, and an empty table gives an empty one.
+    taken whole, columns with the new names are replaced, and an empty table gives an empty one.
+
+    No word is ever removed wrongly. A repeated window is missed only if a different, earlier one
+    has its 64-bit fingerprint, which is keyed afresh in every call: one in 20 million at 10 ** 12
+    windows, whatever the texts are.
 
     Args:
         slice_bytes: The text that a task fingerprints at once. It bounds memory, not the result.
@@ -94,20 +99,21 @@ def _recurring_passages(texts: DataFrame, window: int, slice_bytes: int) -> Data
     texts = texts.withColumn("version", (F.hash("text") if ids_repeat else F.lit(0)).cast("long"))
     slicing = Slicing.of(texts, slice_bytes)
     by_window, by_document = Route(slicing, SIGHTING, "key"), Route(slicing, REPEAT, "doc_id")
-    sightings = slicing.send(texts, partial(_sight_windows, window, by_window, by_document))
+    secret = secrets.token_bytes(SECRET_BYTES)
+    sightings = slicing.send(texts, partial(_sight_windows, window, secret, by_window, by_document))
     repeats = by_window.relay(sightings, partial(_match_sightings, by_document))
     schema = "doc_id long, source_id long, start long, end long"
     return by_document.receive(repeats, partial(_join_windows, window), schema)
 
 
 def _sight_windows(
-    window: int, by_window: Route, by_document: Route, batch: pa.RecordBatch
+    window: int, secret: bytes, by_window: Route, by_document: Route, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     """Report each window for the slice's first document that has it, and settle the others here.
 
     So a passage that most documents share does not crowd the address of its fingerprint.
     """
-    keys, rows, positions = Words.of(batch["text"]).windows(window)
+    keys, rows, positions = Words.of(batch["text"]).windows(window, secret=secret)
     positions |= (batch["version"].to_numpy() << POSITION_BITS)[rows]
     order = np.argsort(keys, stable=True)
     keys, positions = keys[order], positions[order]

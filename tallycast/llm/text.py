@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import blake2s
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from tallycast.llm.arrays import GOLDEN, mix, offsets_of, spread
 
 SPACE = 0x20
-LONGEST_SHORT_WORD = 48
+SECRET_BYTES = 16
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,32 +73,27 @@ class Words:
         """The bytes of every word."""
         return cut_bytes(self.data[_is_solid(self.data)], offsets_of(self.ends - self.starts))
 
-    def fingerprints(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        lengths = self.ends - self.starts
-        hashes = lengths.astype(np.uint64) * GOLDEN
-        for done in range(0, LONGEST_SHORT_WORD, 8):
-            rest = np.flatnonzero(lengths > done)
-            taken = np.minimum(lengths[rest] - done, 8)
-            part = read_integers(self.data, self.starts[rest] + done, taken)
-            hashes[rest] = mix(hashes[rest] ^ part)
-        for word in np.flatnonzero(lengths > LONGEST_SHORT_WORD):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+    def fingerprints(self, secret: bytes) -> np.ndarray:
+        """A keyed 64-bit BLAKE2 hash of every word, computed once per distinct one."""
+        coded = self.spellings().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = b"".join([blake2s(secret + word).digest() for word in distinct])
+        return np.frombuffer(hashes, np.uint64)[::4][coded.indices.to_numpy()]
 
     def windows(
-        self, width: int, keep_short: bool = False
+        self, width: int, keep_short: bool = False, secret: bytes = b""
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The fingerprint, text number and word position of every run of ``width`` words.
 
-        With ``keep_short``, a text of fewer words (but not of none) is one window.
+        With ``keep_short``, a text of fewer words (but not of none) is one window. Under a random
+        ``secret``, no text can be written so that different windows get one fingerprint.
         """
         counts = self.counts
         texts, positions = spread(counts)
         # Zeros after each text keep windows from reaching into the next one.
         places = np.arange(len(texts)) + texts * width
         padded = np.zeros(len(texts) + (len(counts) + 1) * width, np.uint64)
-        padded[places] = self.fingerprints()
+        padded[places] = self.fingerprints(secret)
         keys = np.zeros(len(padded) - width, np.uint64)
         for step in range(width):
             keys *= GOLDEN

@@ -24,6 +24,8 @@ ODD_TEXTS = [
     "a<|endoftext|>b  <|endoftext|> <|startoftext|><|ENDOFTEXT|> <|endof",
     "a" * 301 + " " + "ab" * 200 + " " * 70 + "=" * 129,
 ]
+# Two words that were searched out to collide under a chain of unkeyed integer mixers.
+CRAFTED_WORDS = ("ttudowomaabaaaaa", "qgqfsjxukhchnfhl")
 ODD_VECTORS = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
 
 

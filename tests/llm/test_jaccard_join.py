@@ -10,6 +10,7 @@ from tallycast.llm import queries
 from tallycast.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
 from tallycast.llm.prefix_signatures import PrefixScheme
 from tests.llm.corpora import (
+    CRAFTED_WORDS,
     ODD_TEXTS,
     documents,
     edited,
@@ -94,3 +95,8 @@ def test_the_query_on_the_sample(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_table(sample_dir, "documents")]
     found = sorted(queries.jaccard_groups(spark, sample_dir).collect())
     assert found == groups_by_brute_force(rows, 4, 85)
+
+
+def test_crafted_words_link_nothing(spark):
+    groups = group_near_duplicates(documents(spark, enumerate(CRAFTED_WORDS)))
+    assert sorted(groups.collect()) == [(0, 1, 0), (1, 1, 1)]

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from tallycast.llm import queries
 from tallycast.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, documents, families, prose, sample_table, words
+from tests.llm.corpora import (
+    CRAFTED_WORDS,
+    ODD_TEXTS,
+    documents,
+    families,
+    prose,
+    sample_table,
+    words,
+)
 
 
 def kept_words(rows, window):
@@ -72,3 +80,11 @@ def test_the_query_digests_the_kept_words(spark, sample_dir):
         for doc_id, kept, gone in kept_words(rows, 13)
     }
     assert {row[:4] for row in queries.substring_dedup(spark, sample_dir).collect()} == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_a_crafted_word_does_not_shield_a_copy(spark, partitions):
+    opening = " ".join(f"w{number}" for number in range(12))
+    texts = [f"{opening} {last}" for last in (*CRAFTED_WORDS, CRAFTED_WORDS[1])]
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts), partitions))
+    assert [row.n_removed for row in sorted(cleaned.collect())] == [0, 0, 13]
