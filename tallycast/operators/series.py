@@ -27,13 +27,11 @@ from tallycast.functions.arrays import with_every_step
 from tallycast.functions.numbers import array_sum
 from tallycast.functions.periods import Frequency
 from tallycast.operators.observations import (
-    CELL_PRECEDENCE,
     apply_corrections,
-    resolve_cells,
     usable_rows,
     with_standing_corrections,
 )
-from tallycast.relational import pack, thin_out
+from tallycast.operators.tracks import gather_tracks
 
 # A Monday that also starts a quarter; periods are numbered from it while series are assembled.
 PERIOD_ZERO = date(2001, 1, 1)
@@ -100,13 +98,11 @@ def _tracks(
     observations: DataFrame, config: ForecastConfig, corrections: DataFrame | None
 ) -> DataFrame:
     """One row per series and feature with its corrected ``rows``; a cell's winner comes last."""
-    rows = usable_rows(observations, config)
-    sizes = rows.groupBy("series_id").agg(F.count("*").alias("n_rows"))
-    rows = with_standing_corrections(thin_out(rows, sizes, resolve_cells), config)
+    rows = with_standing_corrections(usable_rows(observations, config), config)
     if corrections is not None:
         rows = apply_corrections(rows, corrections, config)
     numbered = rows.withColumn("t", config.input_frequency.between(F.lit(PERIOD_ZERO), "period"))
-    return pack(numbered, ["series_id", "feature"], ["t", *CELL_PRECEDENCE], "rows")
+    return gather_tracks(numbered)
 
 
 def _lay_out(tracks: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -125,8 +121,7 @@ def _lay_out(tracks: DataFrame, config: ForecastConfig) -> DataFrame:
     axis = with_every_step(F.col("rows"), start, end, loaded_at=F.lit(None), value=F.lit(None))
     in_span = F.exists("rows", lambda row: row["t"].between(start, end))
     return (
-        tracks.repartition("series_id")
-        .withColumns(span)
+        tracks.withColumns(span)
         .withColumns({"axis": axis, "in_span": in_span})
         .withColumn("values", F.filter("axis", is_current)["value"])
     )

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast import bloom, relational
-from tallycast.operators import stored
+from tallycast.operators import stored, tracks
 from tallycast.operators.observations import resolve_cells
+from tallycast.operators.series import build_series
 from tallycast.queries.catalog import all_queries
 from tallycast.session import STEPS_PER_TABLE, checkpoint_step
 from tallycast.sources.inputs import read_table
-from tests.builders import month
+from tests.builders import CONFIG, month
 from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 
 QUERIES = all_queries()
@@ -64,6 +65,35 @@ def test_a_much_restated_series_is_reduced_before_it_is_packed(skewed):
     assert thinned.count() == 30_001 - 10_400
 
 
+def test_series_are_built_with_one_scan_one_shuffle_and_no_job_beforehand(spark, dirty_dir):
+    observations, context = read_table(spark, dirty_dir, "observations"), spark.sparkContext
+    context.setJobGroup("planning", "building the plan of the series")
+    plan = physical_plan(build_series(observations, CONFIG))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert (plan.count("FileScan"), len(re.findall(r"\bExchange ", plan))) == (1, 1)
+    assert not context.statusTracker().getJobIdsForGroup("planning")
+
+
+def test_a_series_with_a_third_of_all_rows_is_resolved_before_the_shuffle_and_again_after_it(
+    skewed, monkeypatch
+):
+    monkeypatch.setattr(tracks, "BYTES_AT_ONCE", 100_000)
+    monkeypatch.setattr(relational, "MAX_ROWS_TO_PACK", 20)
+    number, is_hot = F.col("id"), F.col("key") == 0
+    readings = skewed.select(
+        *(F.col("key").cast("string").alias("series_id"), F.lit("Units").alias("feature")),
+        F.when(is_hot, number % 7).otherwise(0).cast("int").alias("t"),
+        *(F.timestamp_seconds(number % 1000).cast("timestamp_ntz").alias("loaded_at"), "value"),
+    )
+    shuffled = readings.mapInArrow(tracks._pack_winners, tracks.PIECES).where("series_id = '0'")
+    assert tuples(shuffled.select(F.size("rows"))) == [(7,)] * 4
+
+    gathered = dict(tracks.gather_tracks(readings).select("series_id", "rows").collect())
+    hot = tuples(readings.where("series_id = '0'"), "t", "loaded_at", "value")
+    assert gathered["0"] == [max(row for row in hot if row[0] == t) for t in range(7)]
+    assert len(gathered) == 50 and len(gathered["1"]) == 4
+
+
 def test_size_estimates_do_not_explode_in_a_loop(spark):
     state = spark.range(10).select((F.col("id") + 1).alias("key"))
     for step in range(STEPS_PER_TABLE):
@@ -89,7 +119,7 @@ def test_the_paths_for_huge_tables_give_the_same_rows(
 
 @pytest.mark.parametrize(
     ("name", "n_shuffles", "n_python_steps"),
-    [("supervised_dataset", 2, 0), ("arima_forecast", 2, 1), ("prediction_intervals", 1, 0)],
+    [("supervised_dataset", 1, 0), ("arima_forecast", 1, 1), ("prediction_intervals", 1, 0)],
 )
 def test_work_along_a_series_adds_no_shuffle(spark, dirty_dir, name, n_shuffles, n_python_steps):
     plan = physical_plan(QUERIES[name](spark, dirty_dir))
