@@ -1,9 +1,9 @@
 """Empirical prediction intervals from the errors that were known when a forecast was made.
 
 Every point needs a quantile of all earlier errors, which is a running order statistic. While ``k``
-more errors become known, that quantile cannot move by more than ``k`` ranks. So a path is cut into
-spans, and of the errors before a span only those few ranks are kept, as its *window*. Cutting twice
-leaves each point a few dozen errors to sort, however long its path is, and the result is exact.
+more errors become known, that quantile cannot move by more than ``k`` ranks. So a long path is cut
+into *spans*, and of the errors before a span only those few ranks are kept, as its *window*. Spans
+are cut again until each point has only a few dozen errors to sort. The result is exact.
 """
 
 from __future__ import annotations
@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
+from tallycast.functions.arrays import count_until, let
 from tallycast.functions.periods import Frequency
 from tallycast.operators.paths import (
-    count_known,
     first_errors,
     known_errors,
     latest_points,
-    point_fields,
+    origin_of,
     to_rows,
     with_error_history,
 )
 
-SPAN_LENGTHS = (1024, 32)
+SHORT_SPAN = 32
+CUTS_PER_SPAN = 4
 
 
 def with_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -41,11 +42,16 @@ def current_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
 
 
 def _intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
-    nothing = F.array().cast("array<double>")
-    windows = F.array(*(_window(F.lit(level), F.lit(0), nothing) for level in config.coverages))
-    spans = paths.withColumns({"n_before": F.lit(0), "windows": windows})
-    for length in SPAN_LENGTHS:
-        spans = _cut(spans, length, config.frequency)
+    nothing = F.lit(0), F.array().cast("array<double>")
+    whole = {
+        "periods": F.col("periods"),
+        "errors": F.col("errors"),
+        "n_before": F.lit(0),
+        "windows": F.array([_window(F.lit(level), *nothing) for level in config.coverages]),
+    }
+    spans = _short_spans(_span(F.col("points.period"), **whole), config.frequency)
+    rows = to_rows(paths.withColumn("spans", spans), index="point")
+    span = F.get("spans", (F.col("point") / SHORT_SPAN).cast("int"))
 
     fresh, width = F.col("fresh"), F.col("width")
     n_known = F.col("n_before") + F.size(fresh)
@@ -55,7 +61,7 @@ def _intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
     low, high = (F.get("ranked", rank - F.col("n_below")) for rank in (below, above))
     quantile = low + (high - low) * (position - below)
     return (
-        to_rows(spans)
+        rows.withColumns({name: F.coalesce(span[name], own) for name, own in whole.items()})
         .withColumn("fresh", F.sort_array(known_errors(F.col("period"), config.frequency)))
         .select("*", F.inline_outer("windows"))
         .withColumn("ranked", ranked)
@@ -63,45 +69,58 @@ def _intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
         .withColumns(
             {"lower_bound": F.col("forecast") - width, "upper_bound": F.col("forecast") + width}
         )
-        .drop("periods", "errors", "n_before", "windows", "fresh", "n_below", "window", "ranked")
+        .drop(*whole, "spans", "point", "fresh", "n_below", "window", "ranked")
     )
 
 
+def _span(targets: Column, **known: Column) -> Column:
+    """The points for some ``targets``, with the ``periods`` and ``errors`` that they come to know.
+
+    The errors known at its first point are counted in ``n_before`` and summed up in ``windows``.
+    """
+    return F.struct(targets.alias("targets"), *(own.alias(name) for name, own in known.items()))
+
+
 def _window(coverage: Column, n_below: Column, errors: Column) -> Column:
     """The sorted earlier errors near one quantile, and how many smaller ones were left out."""
     return F.struct(coverage.alias("coverage"), n_below.alias("n_below"), errors.alias("window"))
 
 
-def _cut(spans: DataFrame, length: int, frequency: Frequency) -> DataFrame:
-    """Cut spans into shorter ones, whose ``periods`` and ``errors`` are those that they learn.
+def _short_spans(whole: Column, frequency: Frequency) -> Column:
+    """A path as spans of ``SHORT_SPAN`` points, or null if it is no longer than one."""
+
+    def cut_all(spans: Column, depth: Column) -> Column:
+        length = (SHORT_SPAN * F.pow(CUTS_PER_SPAN, depth)).cast("int")
+        return F.flatten(F.transform(spans, lambda span: _cut(span, length, frequency)))
+
+    n_short = F.size("points.period") / SHORT_SPAN
+    depths = F.sequence(F.floor(F.log(float(CUTS_PER_SPAN), n_short)), F.lit(0))
+    return F.when(n_short > 1, F.aggregate(depths, F.array(whole), cut_all))
 
-    What is known at a span's first point is counted in ``n_before`` and merged into its windows.
-    """
-    periods, start = F.col("points.period"), F.col("span_start")
-    n_points = F.greatest(F.size(periods), F.lit(1))
-    ends = F.get(periods, start - 1), F.get(periods, F.least(start + length - 1, n_points) - 1)
-    first, last = (count_known(period, frequency) for period in ends)
-    n_settled, n_coming = F.col("n_settled"), F.col("n_at_end") - F.col("n_settled")
+
+def _cut(span: Column, length: Column, frequency: Frequency) -> Column:
+    def part(start: Column) -> Column:
+        targets = F.slice(span["targets"], start, length)
+        origins = (origin_of(F.element_at(targets, end), frequency) for end in (1, -1))
+        known = F.array([count_until(span["periods"], origin) for origin in origins])
+        return let(known, lambda ends: _advanced(span, targets, ends[0], ends[1] - ends[0]))
+
+    return F.transform(F.sequence(F.lit(1), F.size(span["targets"]), length), part)
+
+
+def _advanced(span: Column, targets: Column, n_settled: Column, n_coming: Column) -> Column:
+    """Merge a span's first errors into its windows, and narrow those to what is still to come."""
+    settled = first_errors(span["errors"], n_settled)
+    n_before = span["n_before"] + F.size(settled)
 
     def narrowed(old: Column) -> Column:
-        highest = F.floor(old["coverage"] * (F.col("n_before") + n_coming - 1)).cast("int")
+        highest = F.floor(old["coverage"] * (n_before + n_coming - 1)).cast("int")
         # One rank to spare at each end covers any rounding of the position.
         n_below = F.greatest(highest - n_coming - 1, old["n_below"])
-        ranked = F.sort_array(F.concat(old["window"], "settled"))
+        ranked = F.sort_array(F.concat(old["window"], settled))
         kept = F.slice(ranked, n_below - old["n_below"] + 1, n_coming + 4)
         return _window(old["coverage"], n_below, kept)
 
-    points = (F.slice(own, start, length).alias(name) for name, own in point_fields(spans).items())
-    cut = {
-        "points": F.struct(*points),
-        "windows": F.transform("windows", narrowed),
-        **{name: F.slice(name, n_settled + 1, n_coming) for name in ("periods", "errors")},
-    }
-    return (
-        spans.withColumn("span_start", F.explode(F.sequence(F.lit(1), n_points, F.lit(length))))
-        .withColumns({"n_settled": first, "n_at_end": last})
-        .withColumn("settled", first_errors(n_settled))
-        .withColumn("n_before", F.col("n_before") + F.size("settled"))
-        .withColumns(cut)
-        .select(spans.columns)
-    )
+    coming = {name: F.slice(span[name], n_settled + 1, n_coming) for name in ("periods", "errors")}
+    windows = F.transform(span["windows"], narrowed)
+    return _span(targets, **coming, n_before=n_before, windows=windows)

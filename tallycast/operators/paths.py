@@ -36,12 +36,12 @@ def to_paths(
     return packed.withColumn("points", as_points(F.col("points"), fields))
 
 
-def to_rows(paths: DataFrame) -> DataFrame:
-    """Unpack paths into one row per point."""
+def to_rows(paths: DataFrame, index: str = "_index") -> DataFrame:
+    """Unpack paths into one row per point, with its place in the path if ``index`` names that."""
     # A plain posexplode would have Spark compute the points twice more, to filter out empty paths.
-    rows = paths.select("*", F.posexplode_outer("points.period").alias("_index", "period"))
+    rows = paths.select("*", F.posexplode_outer("points.period").alias(index, "period"))
     others = {
-        name: F.get(values, F.col("_index"))
+        name: F.get(values, F.col(index))
         for name, values in point_fields(paths).items()
         if name != "period"
     }
@@ -92,16 +92,17 @@ def with_error_history(paths: DataFrame) -> DataFrame:
     return paths.withColumns({"periods": F.col("points.period"), "errors": errors})
 
 
-def count_known(period: Column, frequency: Frequency) -> Column:
-    """How many of the path's ``periods`` were over when it made its forecast for ``period``."""
-    return count_until(F.col("periods"), frequency.shift(period, -F.col("horizon")))
+def origin_of(period: Column, frequency: Frequency) -> Column:
+    """The period from which the path made its forecast for ``period``."""
+    return frequency.shift(period, -F.col("horizon"))
 
 
-def first_errors(n_periods: Column) -> Column:
-    """The absolute errors that the path has in its first so many ``periods``."""
-    return F.array_remove(F.slice("errors", 1, n_periods), _NO_ERROR)
+def first_errors(errors: Column, n_periods: Column) -> Column:
+    """Those of the first so many ``errors`` that are known."""
+    return F.array_remove(F.slice(errors, 1, n_periods), _NO_ERROR)
 
 
 def known_errors(period: Column, frequency: Frequency) -> Column:
     """The path's absolute errors that were known when it made its forecast for ``period``."""
-    return first_errors(count_known(period, frequency))
+    n_periods = count_until(F.col("periods"), origin_of(period, frequency))
+    return first_errors(F.col("errors"), n_periods)

@@ -51,11 +51,11 @@ def test_paths_of_over_a_thousand_origins_have_exact_widths(spark):
 def test_the_errors_that_a_point_sorts_do_not_grow_with_its_path(spark, monkeypatch):
     most = []
 
-    def measuring(spans):
+    def measuring(paths, index):
         sorted_by_a_point = F.size("errors") + F.size(F.col("windows")[0]["window"])
-        most.append(spans.agg(F.max(sorted_by_a_point)).first()[0])
-        return to_rows(spans)
+        most.append(paths.select(F.inline("spans")).agg(F.max(sorted_by_a_point)).first()[0])
+        return to_rows(paths, index)
 
     monkeypatch.setattr(intervals, "to_rows", measuring)
     intervals.with_intervals(long_paths(spark, 8000, horizons=[1]), WEEKLY)
-    assert most[0] <= 2 * intervals.SPAN_LENGTHS[-1] + 4
+    assert most[0] <= 2 * intervals.SHORT_SPAN + 4
