@@ -9,11 +9,11 @@ A table is the sorted array of its cells that are not empty, so no step costs mo
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallycast.functions.arrays import let
+
 PARTS = 3
 FIELDS = ("cell", "count", "key", "check")
 # Peeling that needs more rounds than this counts as failed, and a wider table takes fewer.
@@ -48,7 +48,7 @@ def peel(difference: Column, width: int) -> Column:
         return F.array_distinct(F.transform(F.filter(cells, is_pure), signed))
 
     def state(found: Column, cells: Column) -> Column:
-        return _let(
+        return let(
             cells,
             lambda left: F.struct(
                 found.alias("found"), left.alias("left"), lone_keys(left).alias("lone")
@@ -78,16 +78,11 @@ def from_text(text: Column) -> Column:
 
     def parse(cell: Column) -> Column:
         numbers = F.split(cell, ":").cast("array<long>")
-        return _let(numbers, lambda own: _cell(*(own[i] for i in range(len(FIELDS)))))
+        return let(numbers, lambda own: _cell(*(own[i] for i in range(len(FIELDS)))))
 
     return F.transform(F.filter(F.split(text, " "), lambda _, place: place > 0), parse)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once, however often an expression refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _cell(*values: Column) -> Column:
     return F.struct(*(value.cast("long").alias(name) for value, name in zip(values, FIELDS)))
 
@@ -121,6 +116,6 @@ def _merge(entries: Column) -> Column:
             return F.when(~entry["cell"].eqNullSafe(F.get(ordered, i - 1)["cell"]), i).otherwise(-1)
 
         starts = F.array_remove(F.transform(ordered, is_start), -1)
-        return _let(starts, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), add_run))
+        return let(starts, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), add_run))
 
-    return F.filter(_let(F.sort_array(entries), add_runs), is_occupied)
+    return F.filter(let(F.sort_array(entries), add_runs), is_occupied)

@@ -46,7 +46,7 @@ def encode(docs: DataFrame, vocabulary: str | Path) -> DataFrame:
 
     A null or empty text has no ids, and a special token that is spelled out in a text gets its id.
     Rows are independent, so null or repeated ids and empty tables need no care; texts of any length
-    are taken whole.
+    are taken whole. Here and in ``decode``, a column with the new name is replaced.
     """
     codec = BytePairCodec.load(vocabulary)
 

@@ -49,7 +49,10 @@ def remove_similar_lines(
     and ``removed_lines`` (positions from 0). Lines without words stay. Null and empty texts come
     back as they are, and so do rows without an id, which take no part. Repeated rows are all
     treated like one; different texts with one id are ordered by their hash. Texts of any length
-    are taken whole, and an empty table gives an empty one.
+    are taken whole, columns with the new names are replaced, and an empty table gives an empty one.
+
+    Words and whole sets are told apart by unkeyed 64-bit hashes. Two different ones are taken for
+    equal about once in 2 ** 64 pairs, unless a text was written to collide.
 
     Args:
         count_slots: The size of the hashed table of word counts that tasks receive, a power of two.

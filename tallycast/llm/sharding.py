@@ -39,7 +39,8 @@ def assign_shards(
 
     Null sorts below all values of a dimension, and a null or negative weight counts as 0. Rows with
     null or repeated ids get slots of their own. With few rows some shards stay empty, and an empty
-    table gives an empty one. The result does not depend on how the input is partitioned.
+    table gives an empty one. The result does not depend on how the input is partitioned. Columns
+    with the three names are replaced. Equal texts may land in different shards.
 
     Args:
         dimensions: Columns of numbers, text, dates or times. They are read more than once.

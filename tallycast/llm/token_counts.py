@@ -74,7 +74,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     The rules are those of the ``tokenizers`` library's unigram model: scores add up in double
     precision, and of two equally good paths to a position the one with the longer last piece wins.
     A null or empty text counts 0. Rows are independent, so null or repeated ids and empty tables
-    need no care; texts of any length are taken whole.
+    need no care; texts of any length are taken whole. A column of that name is replaced.
     """
 
     def compute(batches):

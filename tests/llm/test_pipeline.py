@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallycast.llm import queries
 from tallycast.llm.workspace import lasting_table
-from tests.llm.corpora import EMBEDDINGS
+from tests.llm.corpora import EMBEDDINGS, sample_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUERIES = [
@@ -67,6 +67,24 @@ def test_each_stage_takes_out_its_own_kind_of_repeat(spark):
     assert all(len(row.token_ids) == 4 * row.length for row in packed)
 
 
+def test_the_whole_run_on_sample_documents_with_an_empty_and_a_very_long_one(
+    spark, data_root, tmp_path
+):
+    docs = [tuple(doc.values()) for doc in sample_table(data_root / "sf0.001", "documents")]
+    _, longest, lang, *_ = max(docs, key=lambda doc: len(doc[1]))
+    # A made-up text of one sample document's words in random order.
+    long = " ".join(random.Random(0).choices(sorted(set(longest.split())), k=60_000))
+    added = {9000: "", 9001: long, 9002: long, 9003: longest}
+    rows = docs + [(i, text, lang, None, len(text)) for i, text in added.items()]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).drop("token_ids").toPandas()
+    assert set(pieces.doc_id) & set(added) == {9001} and pieces.doc_id.nunique() > 0.8 * len(docs)
+    assert pieces.sequence_id.is_unique and set(pieces.length) <= {2**power for power in range(13)}
+    assert (pieces.groupby("doc_id").length.transform("sum") == pieces.doc_tokens).all()
+    assert pieces.doc_tokens.max() > 60_000
+
+
 @pytest.fixture(scope="module")
 def counts_on_empty_tables(spark, background, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

@@ -1,16 +1,19 @@
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import pairwise, product
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallycast.llm import queries
 from tallycast.llm.sharding import assign_shards, hilbert_index, write_shards
-from tests.llm.corpora import plan_of, sample_table
+from tallycast.llm.zone_maps import hilbert_keys
+from tests.llm.corpora import ODD_TEXTS, plan_of, sample_table
 
 
 def assert_runs_of_the_curve(rows):
@@ -76,3 +79,25 @@ def test_the_query_gives_equal_row_counts(spark, sample_dir):
     assert_runs_of_the_curve(rows)
     counts = Counter(row.shard for row in rows)
     assert set(counts) == set(range(16)) and max(counts.values()) - min(counts.values()) <= 1
+
+
+def test_the_query_equals_one_plain_sort_along_the_curve(spark, tmp_path):
+    rng = random.Random(1)
+    texts = [*ODD_TEXTS, "long " * 200_000, *("x" * rng.randrange(40) for _ in range(148))]
+    labels = [(rng.choice(["de", "en"]), f"s{rng.randrange(9)}") for _ in texts]
+    rows = [(i, text, *own) for i, (text, own) in enumerate(zip(texts, labels))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    def cells(values):
+        return [256 * (2 * sorted(values).index(own) + values.count(own)) // 320 for own in values]
+
+    encoded = [(text or "").encode() for text in texts]
+    sizes = [len(text) + 1 for text in encoded]
+    curve = hilbert_keys(np.column_stack([*map(cells, zip(*labels)), cells(sizes)]), 8)
+    lots = dict(docs.select("doc_id", F.xxhash64("doc_id")).collect())
+    order = sorted(lots, key=lambda i: (curve[i], lots[i] % 2**64))
+    assert sorted(queries.hilbert_shards(spark, str(tmp_path)).collect()) == sorted(
+        (i, sizes[i], zlib.crc32(encoded[i]), "rows", *divmod(place, 10), None, curve[i])
+        for place, i in enumerate(order)
+    )
