@@ -130,7 +130,9 @@ class Hierarchy:
         summed = F.lit(self.total if self.separator else None).cast("string")
         is_kept = (kept is None or name in kept for name in self.dimensions)
         labels = [label if keeps else summed for label, keeps in zip(own, is_kept)]
-        return F.concat_ws(self.separator, *labels) if self.separator else F.to_json(F.array(labels))
+        if self.separator:
+            return F.concat_ws(self.separator, *labels)
+        return F.to_json(F.array(labels))
 
 
 def _as_bits(flags: Sequence[Column]) -> Column:
