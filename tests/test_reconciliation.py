@@ -80,13 +80,14 @@ def test_every_pattern_of_totals_and_missing_nodes(spark):
     assert_close(reconciled(as_paths(spark, base)), brute_force.reconcile(base), atol=1e-9)
 
 
-def test_large_products_are_split_over_blocks_and_tiers(spark):
+def test_large_groups_are_split_over_blocks(spark):
     base = ragged_hierarchy(3, (7, 8, 3))
     is_large = base["product"].isin([T, "product_0", "product_1", "product_2"])
     base = base[is_large | base.line.isin([T, "line_0"])]
     paths = as_paths(spark, base)
     solver = DirectSolver.plan(paths, nodes_per_block=8, fan_in=3)
-    assert solver.n_split == 3
+    # With totals across products, this hierarchy is divided by its eight line labels first.
+    assert solver.n_split == 8
     assert_close(reconciled(paths, solver), brute_force.reconcile(base), atol=1e-9)
 
 
