@@ -1,5 +1,5 @@
-"""NumPy kernels that run inside Spark tasks, one batch of series at a time.
+"""NumPy kernels that run inside Spark tasks, on one batch of series or one block of nodes.
 
-Only the recursions that SQL cannot express live here. Routing, scoring, ensembling and intervals
-are DataFrame operations in ``tallycast.operators``.
+Only the recursions and eliminations that SQL cannot express live here. Routing, scoring, ensembling
+and intervals are DataFrame operations in ``tallycast.operators``.
 """
