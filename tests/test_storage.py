@@ -175,12 +175,15 @@ def test_every_order_of_calls_publishes_the_rows_of_one_call(spark, background,
 
 
 def test_publishing_that_stops_before_its_marks_can_be_repeated(spark, tmp_path, monkeypatch):
-    given = attempts_of(spark, ("a", 1, 10.0)), frame(spark, "forecast_runs", []), f"{tmp_path}/t"
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
-        outcomes.publish_forecasts(*given)
-    assert tuples(outcomes.publish_forecasts(*given), "forecast") == [(10,)]
-    assert spark.read.parquet(f"{tmp_path}/t").count() == 1
+    runs, folder = frame(spark, "forecast_runs", []), f"{tmp_path}/table"
+    for minute in (1, 2):
+        attempts = attempts_of(spark, ("a", minute, 10.0 * minute))
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+            outcomes.publish_forecasts(attempts, runs, folder)
+        published = outcomes.publish_forecasts(attempts, runs, folder)
+        assert tuples(published, "forecast") == [(10 * minute,)]
+        assert spark.read.parquet(folder).count() == minute
 
 
 def test_a_later_success_fills_in_the_recovery_of_a_logged_failure(spark, tmp_path):
