@@ -8,6 +8,8 @@ are cut again until each point has only a few dozen errors to sort. The result i
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,27 @@ SHORT_SPAN = 32
 CUTS_PER_SPAN = 4
 
 
-def with_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
+def with_intervals(
+    paths: DataFrame, config: ForecastConfig, most_points: float = math.inf
+) -> DataFrame:
     """Unpack paths into one row per point and ``coverage``, with ``width`` and both bounds.
 
     The width is that quantile of the path's absolute errors in the periods up to the point's
     origin, and is null until ``min_errors`` are known. Bounds are not clipped at zero.
+
+    Args:
+        most_points: A bound on the length of the paths, if one is known. It only spares work.
     """
-    return _intervals(with_error_history(paths), config)
+    return _intervals(_points(with_error_history(paths), config, most_points), config)
 
 
 def current_intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
     """``with_intervals`` for the latest period of each path."""
-    return _intervals(latest_points(with_error_history(paths)), config)
+    return _intervals(_points(latest_points(with_error_history(paths)), config, 1), config)
 
 
-def _intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
+def _points(paths: DataFrame, config: ForecastConfig, most_points: float) -> DataFrame:
+    """One row per point, with the fields of its span. A short path is a span as it is."""
     nothing = F.lit(0), F.array().cast("array<double>")
     whole = {
         "periods": F.col("periods"),
@@ -49,10 +57,16 @@ def _intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
         "n_before": F.lit(0),
         "windows": F.array([_window(F.lit(level), *nothing) for level in config.coverages]),
     }
+    if most_points <= SHORT_SPAN:
+        return to_rows(paths).withColumns(whole)
     spans = _short_spans(_span(F.col("points.period"), **whole), config.frequency)
     rows = to_rows(paths.withColumn("spans", spans), index="point")
     span = F.get("spans", (F.col("point") / SHORT_SPAN).cast("int"))
+    own = {name: F.coalesce(span[name], uncut) for name, uncut in whole.items()}
+    return rows.withColumns(own).drop("spans", "point")
+
 
+def _intervals(points: DataFrame, config: ForecastConfig) -> DataFrame:
     fresh, width = F.col("fresh"), F.col("width")
     n_known = F.col("n_before") + F.size(fresh)
     ranked = F.when(F.size("window") > 0, F.sort_array(F.concat("window", fresh))).otherwise(fresh)
@@ -61,15 +75,14 @@ def _intervals(paths: DataFrame, config: ForecastConfig) -> DataFrame:
     low, high = (F.get("ranked", rank - F.col("n_below")) for rank in (below, above))
     quantile = low + (high - low) * (position - below)
     return (
-        rows.withColumns({name: F.coalesce(span[name], own) for name, own in whole.items()})
-        .withColumn("fresh", F.sort_array(known_errors(F.col("period"), config.frequency)))
+        points.withColumn("fresh", F.sort_array(known_errors(F.col("period"), config.frequency)))
         .select("*", F.inline_outer("windows"))
         .withColumn("ranked", ranked)
         .withColumn("width", F.when(n_known >= config.min_errors, quantile))
         .withColumns(
             {"lower_bound": F.col("forecast") - width, "upper_bound": F.col("forecast") + width}
         )
-        .drop(*whole, "spans", "point", "fresh", "n_below", "window", "ranked")
+        .drop("periods", "errors", "n_before", "windows", "fresh", "n_below", "window", "ranked")
     )
 
 

@@ -109,7 +109,7 @@ class ForecastJob:
 
     def _forecast_rows(self, models: DataFrame) -> DataFrame:
         paths = modelling.backtest_paths(models, self.config)
-        return self.run.stamp(with_intervals(paths, self.config))
+        return self.run.stamp(with_intervals(paths, self.config, self.config.backtest_origins))
 
     def _store_results(self, part: str, models: DataFrame) -> None:
         """Append a wave's failures, its outcomes and, unless no series succeeded, its forecasts."""
