@@ -83,7 +83,7 @@ def test_odd_texts_ids_and_pairs(spark):
 def test_a_table_survives_its_text_form(spark):
     keys = F.transform(F.sequence(F.lit(1), "id"), lambda number: F.xxhash64(number))
     tables = spark.range(1, 60).select(bloom_lookup.sketch(keys, 8).alias("table"))
-    again = bloom_lookup.from_text(bloom_lookup.to_text(F.col("table")))
+    again = bloom_lookup.from_text(bloom_lookup.to_text(F.col("table"), 8))
     assert all(table == copy for table, copy in tables.select("table", again).collect())
 
 
