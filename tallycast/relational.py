@@ -106,6 +106,20 @@ def with_group_stats(
     return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
 
 
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left-sided equi-join in which one key may hold any share of ``rows``.
+
+    The rows are salted by ``spread_by``, and each row of ``lookup`` is copied only to the salts
+    that occur with its key. Unlike adaptive execution, this also splits a join with an aggregate.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = lookup.join(salts, list(keys)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 as ``position``, without moving them into one partition.
 

@@ -145,7 +145,8 @@ def test_without_broadcasts_few_unwanted_rows_reach_the_shuffle(
     choose, counts = stored._choose_after_packing, []
 
     def counting(rows, models, point):
-        wanted = relational.join_null_safe(rows, models, stored.MODEL, "left_semi")
+        keys = models.drop("model_id").columns
+        wanted = relational.join_null_safe(rows, models, keys, "left_semi")
         counts.extend([rows.count(), wanted.count()])
         return choose(rows, models, point)
 
@@ -171,3 +172,13 @@ def test_a_bloom_filter_keeps_every_wanted_key_at_any_size(
     assert n_wanted == 20_000 and least <= n_others / 80_000 <= most
     assert "Exchange" not in physical_plan(passed)
     assert bloom.sift(rows, rows.limit(0), ["id"]).isEmpty()
+
+
+def test_a_join_with_an_aggregate_spreads_its_hot_key(spark, spread_out):
+    rows = spark.range(4000).withColumn("key", F.greatest(F.col("id") - 3000, F.lit(0)))
+    sizes = rows.where("key < 900").groupBy("key").count()
+    joined = relational.join_spread(rows, sizes, ["key"], "id", "left")
+    assert tuples(joined.groupBy(F.col("count").alias("size")).count()) == [
+        *((None, 100), (1, 899), (3001, 3001))
+    ]
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 800
