@@ -113,10 +113,10 @@ def _job(args: argparse.Namespace) -> None:
 
 def _read_input(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
     if not args.input_query:
-        return read_table(spark, args.data, table)
+        return read_table(spark, args.data, table, _hierarchy(args))
     rows = Database.from_session(spark).query_in_ranges(spark, args.input_query, "period")
     # The jobs read their input more than once, and must see the same rows each time.
-    return checkpoint(conform(rows, table))
+    return checkpoint(conform(rows, table, _hierarchy(args)))
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

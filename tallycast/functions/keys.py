@@ -15,8 +15,9 @@ SEPARATOR = "||"
 TOTAL = "Total"
 # Columns that stand beside the labels in the tables of a run.
 RESERVED_NAMES = frozenset(
-    """actual as_of coverage forecast horizon labels level_name method n_members node_level period
-    points route run_id series_id value variance weight width""".split()
+    """actual amount as_of cells coverage end_time feature forecast horizon init_time is_best label
+    labels level_name loaded_at method model_id n_members n_series node_level period points problem
+    route run_id series_id side start_time total value variance weight width""".split()
 )
 
 
@@ -70,9 +71,24 @@ class Hierarchy:
     def aggregate_levels(self) -> tuple[int, ...]:
         return tuple(level for level in self.all_levels if level != self.bottom)
 
+    @property
+    def label_schema(self) -> str:
+        return ", ".join(f"`{name}` string" for name in self.dimensions)
+
+    def parents(self, dimension: str) -> tuple[str, ...]:
+        """The dimensions that one is nested in: it is never kept without them, but they are."""
+
+        def keeping(name: str) -> set[Sequence[str]]:
+            return {kept for kept in self.levels if name in kept}
+
+        return tuple(name for name in self.dimensions if keeping(dimension) < keeping(name))
+
     def is_bottom(self) -> Column:
         return F.col("node_level").eqNullSafe(self.bottom)
 
+    def is_aggregate(self) -> Column:
+        return F.col("node_level") != self.bottom
+
     def level_name(self) -> Column:
         """What the row's ``node_level`` keeps, such as 'product+region', or else 'total'."""
         return F.get(F.lit(["+".join(kept) or "total" for kept in self.levels]), "node_level")
@@ -142,22 +158,30 @@ def _as_bits(flags: Sequence[Column]) -> Column:
 # The hierarchy of the input tables: a product > line tree crossed with region.
 NODE = ("product", "line", "region")
 STANDARD = Hierarchy(NODE, ((), ("product",), ("product", "line"), ("region",), NODE))
+# The same with the totals of a product in a region.
+CROSSED = Hierarchy.crossing(("product", "line"), ("region",))
 # The same with a level for every pattern of totals, such as a line across all products.
 ALL_TOTALS = Hierarchy.crossing(*([name] for name in NODE))
 
-LEVELS, BOTTOM, AGGREGATE_LEVELS = STANDARD.levels, STANDARD.bottom, STANDARD.aggregate_levels
-split_series_id, node_id, node_level = STANDARD.split, STANDARD.node_id, STANDARD.node_level
+LEVELS = STANDARD.levels
+node_id, node_level = STANDARD.node_id, STANDARD.node_level
 
 
-def report_label() -> Column:
-    """The name of the row's node in reports. Unlike an id it need not be unique."""
-    level = F.col("node_level")
-    return (
-        F.when(level == 0, "Total_Total")
-        .when(level == 1, F.concat("product", F.lit("_All")))
-        .when(level == 2, F.concat(F.lit("All_"), "line"))
-        .otherwise(F.concat_ws("_", *NODE))
-    )
+def report_label(hierarchy: Hierarchy = STANDARD) -> Column:
+    """The name of the row's node in reports. Unlike an id it need not be unique.
+
+    The grand total, the first dimension and those nested directly in it have short names.
+    """
+    first, *others = hierarchy.dimensions
+    short = {(): F.lit("Total_Total"), (first,): F.concat(first, F.lit("_All"))}
+    for name in others:
+        if hierarchy.parents(name) == (first,):
+            short[first, name] = F.concat(F.lit("All_"), name)
+    label = F.concat_ws("_", *hierarchy.dimensions)
+    for level in hierarchy.aggregate_levels:
+        if (kept := hierarchy.levels[level]) in short:
+            label = F.when(F.col("node_level") == level, short[kept]).otherwise(label)
+    return label
 
 
 def artifact_name(series_id: Column) -> Column:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
-from tallycast.functions.keys import AGGREGATE_LEVELS, BOTTOM, NODE, node_id
+from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.functions.numbers import array_mean, square
 from tallycast.functions.periods import is_past
-from tallycast.operators.hierarchy import is_bottom, roll_up
+from tallycast.operators.hierarchy import roll_up
 from tallycast.operators.paths import residuals, to_rows
 
 BOUND_TOLERANCE = 1e-6
@@ -119,9 +119,9 @@ def skill_against_last_year(
     )
     return (
         _scored(forecasts)
-        .withColumn("series_id", node_id())
+        .withColumn("series_id", config.hierarchy.node_id())
         .join(naive, ["series_id", "period"])
-        .groupBy(*NODE, "horizon")
+        .groupBy(*config.hierarchy.dimensions, "horizon")
         .agg(
             F.count("*").alias("n_rows"),
             F.avg(F.abs(_error())).alias("mae"),
@@ -131,47 +131,50 @@ def skill_against_last_year(
     )
 
 
-def worst_nodes(forecasts: DataFrame, per_region: int) -> DataFrame:
-    """The bottom nodes with the most absolute error in each region, and their share of it."""
+def worst_nodes(
+    forecasts: DataFrame, per_group: int, within: str = "region", hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
+    """The bottom nodes with the most absolute error per label of ``within``, and their share."""
     errors = (
-        _scored(forecasts.where(is_bottom()))
-        .groupBy(*NODE)
+        _scored(forecasts.where(hierarchy.is_bottom()))
+        .groupBy(*hierarchy.dimensions)
         .agg(F.sum(F.abs(_error())).alias("abs_error"))
     )
-    totals = errors.groupBy("region").agg(F.sum("abs_error").alias("region_error"))
-    # Spark applies the limit before the shuffle too, so a huge region sends few rows to its task.
-    ranking = Window.partitionBy("region").orderBy(F.desc("abs_error"), "product", "line")
+    totals = errors.groupBy(within).agg(F.sum("abs_error").alias("group_error"))
+    others = [name for name in hierarchy.dimensions if name != within]
+    # Spark applies the limit before the shuffle too, so a huge group sends few rows to its task.
+    ranking = Window.partitionBy(within).orderBy(F.desc("abs_error"), *others)
     return (
         errors.withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= per_region)
-        .join(totals, "region")
-        .withColumn("error_share", F.try_divide("abs_error", "region_error"))
-        .drop("region_error")
+        .where(F.col("position") <= per_group)
+        .join(totals, within)
+        .withColumn("error_share", F.try_divide("abs_error", "group_error"))
+        .drop("group_error")
     )
 
 
-def coherence_gaps(forecasts: DataFrame) -> DataFrame:
+def coherence_gaps(forecasts: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """Set each total's own forecast beside the ``bottom_up`` sum of its members' forecasts."""
-    keys = ["period", "horizon"]
+    keys, bottom = ["period", "horizon"], forecasts.where(hierarchy.is_bottom())
     measures = [F.sum("forecast").alias("bottom_up"), F.count("forecast").alias("n_members")]
-    sums = roll_up(forecasts.where(is_bottom()), keys, measures, AGGREGATE_LEVELS)
+    sums = roll_up(bottom, keys, measures, hierarchy.aggregate_levels, hierarchy)
     gap = F.abs(F.col("forecast") - F.col("bottom_up"))
     return (
-        forecasts.where(F.col("node_level") < BOTTOM)
-        .join(sums.drop("node_level"), [*NODE, *keys], "left")
+        forecasts.where(hierarchy.is_aggregate())
+        .join(sums, [*hierarchy.dimensions, *keys, "node_level"], "left")
         .fillna({"n_members": 0})
         .withColumn("is_coherent", gap <= COHERENCE_AMOUNT + COHERENCE_SHARE * F.abs("forecast"))
     )
 
 
-def reconciliation_gain(levels: DataFrame) -> DataFrame:
+def reconciliation_gain(levels: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """Per level and horizon, the error before and after reconciling, on the same rows."""
     return (
         levels.dropna(subset=["actual", "base_forecast"])
         .groupBy("node_level", "horizon")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_distinct(*NODE).alias("n_nodes"),
+            F.count_distinct(*hierarchy.dimensions).alias("n_nodes"),
             F.avg(F.abs(F.col("base_forecast") - F.col("actual"))).alias("base_mae"),
             F.avg(F.abs(_error())).alias("reconciled_mae"),
         )

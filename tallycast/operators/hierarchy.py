@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.keys import AGGREGATE_LEVELS, BOTTOM, LEVELS, STANDARD, Hierarchy
+from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.relational import with_group_stats, with_position
 
 is_bottom = STANDARD.is_bottom
@@ -40,6 +40,8 @@ def roll_up(
     hierarchy: Hierarchy = STANDARD,
 ) -> DataFrame:
     """Aggregate bottom rows by ``keys`` at some or all levels; summed-over labels read 'Total'."""
+    if levels is not None and not levels:
+        return roll_up(bottom, keys, measures, hierarchy=hierarchy).limit(0)
     labels = {
         name: F.when(F.getbit("_set", F.lit(bit)) == 1, hierarchy.total).otherwise(F.col(name))
         for bit, name in enumerate(reversed(hierarchy.dimensions))
@@ -53,12 +55,12 @@ def roll_up(
     )
 
 
-def _ancestors(nodes: DataFrame, levels: Sequence[int], hierarchy: Hierarchy) -> DataFrame:
+def _ancestors(nodes: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     def ancestor(level: int) -> Column:
         node_id = hierarchy.node_id(hierarchy.levels[level])
         return F.struct(node_id.alias("node_id"), F.lit(level).alias("node_level"))
 
-    ancestors = F.inline(F.array(*map(ancestor, levels)))
+    ancestors = F.inline(F.array(*map(ancestor, hierarchy.all_levels)))
     bottom = nodes.where(hierarchy.is_bottom())
     return bottom.select(ancestors, F.col("series_id").alias("bottom_id"))
 
@@ -69,7 +71,7 @@ def membership(nodes: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     ``is_reported`` says whether that node has a series of its own.
     """
     # Reported nodes take part as rows without a member, so one grouping gives both facts.
-    rows = _ancestors(nodes, hierarchy.all_levels, hierarchy).unionByName(
+    rows = _ancestors(nodes, hierarchy).unionByName(
         nodes.select(F.col("series_id").alias("node_id")), allowMissingColumns=True
     )
     stats = [
@@ -80,18 +82,33 @@ def membership(nodes: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     return described.where(F.col("bottom_id").isNotNull())
 
 
-def violations(nodes: DataFrame) -> DataFrame:
-    """One row per series and ``problem`` that would keep it out of, or distort, reconciliation."""
-    level, well_formed = F.col("node_level"), STANDARD.is_well_formed("series_id")
-    misplaced = nodes.where(level.isNull()).withColumn(
+def violations(nodes: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
+    """One row per series and ``problem`` that would keep it out of, or distort, reconciliation.
+
+    - ``bad_key``: the id does not have one label per dimension.
+    - ``unlisted_pattern``: no declared level sums over just those dimensions.
+    - ``no_members``: a total has no bottom series.
+    - ``missing_aggregate``: a total of some bottom series is not reported.
+    - ``shared_<dimension>``: a label of a nested dimension occurs under several parents.
+    - ``lookalike``: another id differs only in spaces or in the case of A to Z.
+    """
+    well_formed = hierarchy.is_well_formed("series_id")
+    misplaced = nodes.where(F.col("node_level").isNull()).withColumn(
         "problem", F.when(well_formed, "unlisted_pattern").otherwise("bad_key")
     )
+    nested = filter(hierarchy.parents, hierarchy.dimensions)
+    shared = (_shared_labels(nodes, name, hierarchy) for name in nested)
+    checks = (misplaced, _unmatched_totals(nodes, hierarchy), *shared, _lookalikes(nodes))
+    found = reduce(DataFrame.union, (rows.select("series_id", "problem") for rows in checks))
+    return found.where(F.col("problem").isNotNull())
 
-    implied = _ancestors(nodes, AGGREGATE_LEVELS, STANDARD).select("node_id", F.lit(False))
-    unmatched = (
-        nodes.where(level < BOTTOM)
+
+def _unmatched_totals(nodes: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+    implied = _ancestors(nodes, hierarchy).where(hierarchy.is_aggregate())
+    return (
+        nodes.where(hierarchy.is_aggregate())
         .select("series_id", F.lit(True).alias("reported"))
-        .union(implied)
+        .union(implied.select("node_id", F.lit(False)))
         .groupBy("series_id")
         .agg(
             F.when(F.bool_and("reported"), "no_members")
@@ -100,18 +117,20 @@ def violations(nodes: DataFrame) -> DataFrame:
         )
     )
 
-    with_line = nodes.where(level.isin([i for i, kept in enumerate(LEVELS) if "line" in kept]))
-    is_shared = F.when(F.min("product") != F.max("product"), "shared_line").alias("problem")
-    shared = with_group_stats(with_line, ["line"], [is_shared], spread_by="series_id")
 
-    plain_id = F.translate("series_id", string.ascii_uppercase + " ", string.ascii_lowercase)
-    is_alike = F.when(F.count("*") > 1, "lookalike").alias("problem")
-    alike = with_group_stats(
-        nodes.withColumn("plain_id", plain_id), ["plain_id"], [is_alike], spread_by="series_id"
-    )
+def _shared_labels(nodes: DataFrame, dimension: str, hierarchy: Hierarchy) -> DataFrame:
+    levels = [level for level, kept in enumerate(hierarchy.levels) if dimension in kept]
+    parent = F.struct(*hierarchy.parents(dimension))
+    problem = F.when(F.min(parent) != F.max(parent), f"shared_{dimension}").alias("problem")
+    labelled = nodes.where(F.col("node_level").isin(levels))
+    return with_group_stats(labelled, [dimension], [problem], spread_by="series_id")
 
-    checks = (rows.select("series_id", "problem") for rows in (misplaced, unmatched, shared, alike))
-    return reduce(DataFrame.union, checks).where(F.col("problem").isNotNull())
+
+def _lookalikes(nodes: DataFrame) -> DataFrame:
+    plain_id = F.translate("series_id", string.ascii_uppercase + " ", string.ascii_lowercase)
+    problem = F.when(F.count("*") > 1, "lookalike").alias("problem")
+    plain = nodes.select("series_id", plain_id.alias("plain_id"))
+    return with_group_stats(plain, ["plain_id"], [problem], spread_by="series_id")
 
 
 def totals_beside_reported(values: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
@@ -119,7 +138,7 @@ def totals_beside_reported(values: DataFrame, hierarchy: Hierarchy = STANDARD) -
     value, bottom = F.col("value"), values.where(hierarchy.is_bottom())
     keys, levels = [*hierarchy.dimensions, "period"], hierarchy.aggregate_levels
     measures = [F.sum(value).alias("total"), F.count("*").alias("n_members")]
-    aggregates = values.where(F.col("node_level") != hierarchy.bottom)
+    aggregates = values.where(hierarchy.is_aggregate())
     reported = aggregates.select(*keys, value.alias("reported"))
     totals = roll_up(bottom, ["period"], measures, levels, hierarchy).join(reported, keys, "left")
     own = bottom.withColumns({"total": value, "n_members": F.lit(1), "reported": value})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallycast.functions.keys import NODE, split_series_id
+from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.functions.numbers import recorded_actual
 from tallycast.functions.text import message_pattern, parse_count
 from tallycast.operators.series import screening_counts
@@ -44,7 +44,9 @@ def forecast_rows(attempts: DataFrame) -> DataFrame:
     return elements.select(*kept, "index", "element.*").withColumns(typed)
 
 
-def flatten_forecasts(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
+def flatten_forecasts(
+    outcomes: DataFrame, runs: DataFrame, hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
     """The successful final attempts as flat base forecast rows, stamped with their run's times.
 
     ``row_id`` tells equal forecasts of an attempt apart, and is the same whenever it is computed.
@@ -53,8 +55,8 @@ def flatten_forecasts(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
         final_attempts(outcomes, "failed", "forecasts")
         .where(~F.col("failed"))
         .join(broadcast_if_small(runs), "run_id", "left")
-        .withColumns(split_series_id("series_id"))
-        .select(*ATTEMPT, *NODE, "start_time", "end_time", "forecasts")
+        .withColumns(hierarchy.split("series_id"))
+        .select(*ATTEMPT, *hierarchy.dimensions, "start_time", "end_time", "forecasts")
     )
     return forecast_rows(attempts).withColumn("row_id", F.xxhash64(*ATTEMPT, "index")).drop("index")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import zip_fields
-from tallycast.functions.keys import node_id
+from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.functions.numbers import magnitude, scaled_mean_square, times_power_of_two
 from tallycast.functions.periods import Frequency
 from tallycast.operators.paths import (
@@ -161,14 +161,14 @@ def drop_periods(paths: DataFrame, incomplete: DataFrame) -> DataFrame:
     return keep_points(_join_horizons(paths, incomplete), is_kept).drop("incomplete")
 
 
-def period_completeness(paths: DataFrame) -> DataFrame:
+def period_completeness(paths: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """Per horizon and period, whether it ``is_complete`` and the id of the ``first_missing``."""
     forecast = F.filter("points.period", lambda _, i: F.col("points.forecast")[i].isNotNull())
     missing = (
         _join_horizons(paths, incomplete_periods(paths))
         .withColumn("period", F.explode(F.array_except("incomplete", forecast)))
         .groupBy("horizon", "period")
-        .agg(F.min(node_id()).alias("first_missing"))
+        .agg(F.min(hierarchy.node_id()).alias("first_missing"))
     )
     return (
         _period_counts(paths)

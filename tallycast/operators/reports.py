@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
-from tallycast.functions.keys import AGGREGATE_LEVELS, BOTTOM, NODE, report_label
+from tallycast.functions.keys import STANDARD, Hierarchy, report_label
 from tallycast.functions.numbers import array_sum
 from tallycast.functions.periods import Frequency, fiscal_quarter, fiscal_quarter_start
-from tallycast.operators.hierarchy import is_bottom, roll_up, with_nodes
+from tallycast.operators.hierarchy import roll_up, with_nodes
 from tallycast.operators.paths import to_rows
 from tallycast.relational import exact_median
 from tallycast.session import checkpoint
@@ -19,7 +19,9 @@ LAUNCH_WINDOW = 6
 MIN_BASELINE = 1.0
 
 
-def horizon_matrix(paths: DataFrame, max_horizon: int) -> DataFrame:
+def horizon_matrix(
+    paths: DataFrame, max_horizon: int, hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
     """One row per node and period, one column per horizon, and how far the forecast moved."""
     names = [f"h_{horizon}" for horizon in range(1, max_horizon + 1)]
     cells = (
@@ -28,8 +30,8 @@ def horizon_matrix(paths: DataFrame, max_horizon: int) -> DataFrame:
     )
     moves = F.transform("made", lambda value, index: F.abs(value - F.get("made", index - 1)))
     return (
-        to_rows(paths.repartition(*NODE))
-        .groupBy(*NODE, "period")
+        to_rows(paths.repartition(*hierarchy.dimensions))
+        .groupBy(*hierarchy.dimensions, "period")
         .agg(F.max("actual").alias("actual"), *cells)
         .withColumn("made", F.array_compact(F.array(*names)))
         .withColumn("total_revision", F.when(F.size("made") > 1, array_sum(moves)))
@@ -37,22 +39,27 @@ def horizon_matrix(paths: DataFrame, max_horizon: int) -> DataFrame:
     )
 
 
-def all_levels(reconciled: DataFrame, base: DataFrame) -> DataFrame:
+def all_levels(
+    reconciled: DataFrame, base: DataFrame, hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
     """Sum reconciled bottom rows to every level, beside each node's base forecast and actual."""
     keys = ["period", "horizon"]
+    cell = [*hierarchy.dimensions, *keys, "node_level"]
     measures = [F.count("*").alias("n_members"), F.sum("forecast").alias("forecast")]
-    own = base.where(F.col("node_level") < BOTTOM).select(
-        *NODE, *keys, F.col("forecast").alias("base_forecast"), "actual"
+    own = base.where(hierarchy.is_aggregate()).select(
+        *cell, F.col("forecast").alias("base_forecast"), "actual"
     )
-    totals = roll_up(reconciled, keys, measures, AGGREGATE_LEVELS).join(own, [*NODE, *keys], "left")
+    sums = roll_up(reconciled, keys, measures, hierarchy.aggregate_levels, hierarchy)
+    totals = sums.join(own, cell, "left")
     bottom = reconciled.withColumn("n_members", F.lit(1)).select(*totals.columns)
-    return totals.unionByName(bottom).withColumn("label", report_label())
+    return totals.unionByName(bottom).withColumn("label", report_label(hierarchy))
 
 
 def quarter_outlook(reconciled: DataFrame, config: ForecastConfig) -> DataFrame:
     """Amounts per node and fiscal quarter: actuals where known, else the nearest forecast."""
+    node = config.hierarchy.dimensions
     actual, forecast = F.min_by("actual", "horizon"), F.min_by("forecast", "horizon")
-    periods = reconciled.groupBy(*NODE, "period").agg(
+    periods = reconciled.groupBy(*node, "period").agg(
         F.coalesce(actual, forecast).alias("amount"),
         F.when(actual.isNull(), forecast).otherwise(0.0).alias("forecast_amount"),
     )
@@ -64,9 +71,10 @@ def quarter_outlook(reconciled: DataFrame, config: ForecastConfig) -> DataFrame:
             F.sum("forecast_amount").alias("forecast_amount"),
             F.count_distinct("period").cast("int").alias("n_periods"),
         ],
+        hierarchy=config.hierarchy,
     )
     month = F.year("quarter_start") * 12 + F.month("quarter_start")
-    year_before = Window.partitionBy(*NODE).orderBy(month).rangeBetween(-12, -12)
+    year_before = Window.partitionBy(*node).orderBy(month).rangeBetween(-12, -12)
     return quarters.withColumns(
         {
             "fiscal_quarter": fiscal_quarter("quarter_start", config.fiscal_offset),
@@ -75,10 +83,12 @@ def quarter_outlook(reconciled: DataFrame, config: ForecastConfig) -> DataFrame:
     )
 
 
-def launch_uplift(series: DataFrame, frequency: Frequency) -> DataFrame:
-    """Per product, event and ``offset`` from it, the bottom series against their baseline."""
-    keys = ["product", "feature", "offset"]
-    around = checkpoint(_around_launches(with_nodes(series), frequency))
+def launch_uplift(
+    series: DataFrame, frequency: Frequency, hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
+    """Per first label, event and ``offset`` from it, the bottom series against their baseline."""
+    keys = [hierarchy.dimensions[0], "feature", "offset"]
+    around = checkpoint(_around_launches(with_nodes(series, hierarchy), frequency, hierarchy))
     totals = around.groupBy(*keys).agg(
         F.count("*").alias("n_events"), (F.sum("value") / F.sum("baseline")).alias("uplift")
     )
@@ -86,14 +96,14 @@ def launch_uplift(series: DataFrame, frequency: Frequency) -> DataFrame:
     return totals.join(exact_median(ratios, keys, "ratio", "median_ratio"), keys)
 
 
-def _around_launches(series: DataFrame, frequency: Frequency) -> DataFrame:
+def _around_launches(series: DataFrame, frequency: Frequency, hierarchy: Hierarchy) -> DataFrame:
     year, at = int(frequency), F.col("at")
     baseline_start = at - LAUNCH_WINDOW - year
     has_baseline = (baseline_start >= 0) & (baseline_start + year <= F.col("n_periods"))
     baseline = array_sum(F.slice("values", baseline_start + 1, year)) / year
     offsets = F.sequence(F.lit(-LAUNCH_WINDOW), F.lit(LAUNCH_WINDOW))
     # As a filter, this test would be pushed down to split the id of every raw observation.
-    events = F.when(is_bottom(), F.col("events"))
+    events = F.when(hierarchy.is_bottom(), F.col("events"))
     return (
         series.withColumn("event", F.explode_outer(events))
         .select("*", F.posexplode("event.values").alias("index", "size"))
@@ -111,7 +121,7 @@ def _around_launches(series: DataFrame, frequency: Frequency) -> DataFrame:
     )
 
 
-def is_narrowest() -> Column:
+def is_narrowest(hierarchy: Hierarchy = STANDARD) -> Column:
     """Whether a method's ``width`` is the smallest of its node, horizon and coverage."""
-    smallest = F.min("width").over(Window.partitionBy(*NODE, "horizon", "coverage"))
+    smallest = F.min("width").over(Window.partitionBy(*hierarchy.dimensions, "horizon", "coverage"))
     return F.coalesce(F.col("width") == smallest, F.lit(False))

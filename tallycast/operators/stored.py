@@ -4,6 +4,8 @@ A first pass sums the table up to one row per node, run and method. That summary
 for a node and shows where rows crowd together. The second pass drops the other rows at the scan, by
 a broadcast join or else a Bloom filter. It packs the rest into paths before they are shuffled, and
 merges repeats inside each path.
+
+The table has one column of labels for each dimension of its hierarchy.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallycast.bloom import sift
 from tallycast.functions.arrays import split_runs
-from tallycast.functions.keys import NODE, node_id, node_level
+from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.functions.numbers import finite, recorded_actual
 from tallycast.operators.methods import ENSEMBLE
 from tallycast.operators.paths import as_points, to_rows
@@ -24,34 +26,37 @@ from tallycast.session import checkpoint
 
 # A point forecast is stored once per interval level; this level is the one that is read.
 POINT_COVERAGE = 0.8
-RUN = (*NODE, "start_time")
-MODEL = (*RUN, "method")
 AMOUNTS = ("actual", "forecast")
 
 
-def _point_rows(stored: DataFrame) -> DataFrame:
+def _model_key(hierarchy: Hierarchy) -> tuple[str, ...]:
+    return (*hierarchy.dimensions, "start_time", "method")
+
+
+def _point_rows(stored: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     return stored.where(F.col("coverage") == POINT_COVERAGE).select(
-        *(*MODEL, "horizon", "period"),
+        *(*_model_key(hierarchy), "horizon", "period"),
         recorded_actual(F.col("actual")).alias("actual"),
         finite(F.col("forecast")).alias("forecast"),
         "is_best",
     )
 
 
-def _summarise(stored: DataFrame, first_choice: str = ENSEMBLE) -> DataFrame:
+def _summarise(stored: DataFrame, hierarchy: Hierarchy, first_choice: str = ENSEMBLE) -> DataFrame:
     """One row per node, run and method: its size, its neighbouring runs, and if it is preferred."""
     method, start = F.col("method"), F.col("start_time")
-    runs = Window.partitionBy(*NODE).orderBy("run_number")
+    node = Window.partitionBy(*hierarchy.dimensions)
+    runs = node.orderBy("run_number")
     this_run = runs.rangeBetween(0, 0)
     preferred = F.coalesce(
         F.max(F.when(method == first_choice, method)).over(this_run),
         F.min(F.when(F.col("is_marked"), method)).over(this_run),
     )
     return checkpoint(
-        _point_rows(stored)
-        .groupBy(*MODEL)
+        _point_rows(stored, hierarchy)
+        .groupBy(*_model_key(hierarchy))
         .agg(F.count("*").alias("n_rows"), F.bool_or(F.col("is_best") == 1).alias("is_marked"))
-        .withColumn("run_number", F.dense_rank().over(Window.partitionBy(*NODE).orderBy(start)))
+        .withColumn("run_number", F.dense_rank().over(node.orderBy(start)))
         .withColumns(
             {
                 "previous_start_time": F.max(start).over(runs.rangeBetween(-1, -1)),
@@ -64,25 +69,30 @@ def _summarise(stored: DataFrame, first_choice: str = ENSEMBLE) -> DataFrame:
 
 
 def _read_paths(
-    stored: DataFrame, summary: DataFrame, wanted: Column, fields: Sequence[str]
+    stored: DataFrame,
+    summary: DataFrame,
+    wanted: Column,
+    fields: Sequence[str],
+    hierarchy: Hierarchy,
 ) -> DataFrame:
     """The paths of the ``wanted`` summary rows. Repeats merge into the largest of each field."""
+    model = _model_key(hierarchy)
 
     def collapse(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*MODEL, "horizon", "period").agg(*(F.max(f).alias(f) for f in fields))
+        return rows.groupBy(*model, "horizon", "period").agg(*(F.max(f).alias(f) for f in fields))
 
     def merge(repeats: Column) -> Column:
         return F.struct(*(F.array_max(repeats[f]).alias(f) for f in ("period", *fields)))
 
-    rows = _point_rows(stored).select(*MODEL, "horizon", "period", *fields)
-    models, point = summary.where(wanted).select(*MODEL, "model_id"), ["period", *fields]
+    rows = _point_rows(stored, hierarchy).select(*model, "horizon", "period", *fields)
+    models, point = summary.where(wanted).select(*model, "model_id"), ["period", *fields]
     can_broadcast = is_small(models)
     if not can_broadcast:
-        rows = sift(rows, models, MODEL)
-    rows = thin_out(rows, summary.select(*MODEL, "n_rows"), collapse)
+        rows = sift(rows, models, model)
+    rows = thin_out(rows, summary.select(*model, "n_rows"), collapse)
     if can_broadcast:
         # Unwanted rows drop out at the scan, and a number stands in for the others' long labels.
-        numbered = join_null_safe(rows, F.broadcast(models), MODEL, "inner")
+        numbered = join_null_safe(rows, F.broadcast(models), model, "inner")
         packed = pack(numbered, ["model_id", "horizon"], point, "points")
         paths = packed.join(F.broadcast(models), "model_id")
     else:
@@ -92,10 +102,10 @@ def _read_paths(
     merged = F.transform(split_runs(points, periods), merge)
     has_repeats = F.size(F.array_distinct(periods)) < F.size(periods)
     return (
-        paths.withColumns({"periods": points["period"], "node_level": node_level()})
+        paths.withColumns({"periods": points["period"], "node_level": hierarchy.node_level()})
         .withColumn("points", F.when(has_repeats, merged).otherwise(points))
         .withColumn("points", as_points(points, point))
-        .select(*MODEL, "node_level", "horizon", "points")
+        .select(*model, "node_level", "horizon", "points")
     )
 
 
@@ -106,8 +116,9 @@ def _choose_after_packing(rows: DataFrame, models: DataFrame, point: Sequence[st
     second shuffle. It removes the few that passed the filter by chance, and the chosen models are
     then sorted and cut into horizons.
     """
+    model = models.drop("model_id").columns
     # Inside a struct, null equals null.
-    keys = {"model_hash": F.xxhash64(*MODEL), "model": F.struct(*MODEL)}
+    keys = {"_model_hash": F.xxhash64(*model), "_model": F.struct(*model)}
     packed = (
         rows.withColumns(keys)
         .groupBy(*keys)
@@ -117,28 +128,32 @@ def _choose_after_packing(rows: DataFrame, models: DataFrame, point: Sequence[st
     horizons = F.explode_outer(split_runs(F.col("cells"), F.col("cells.horizon")))
     return (
         chosen.withColumn("cells", F.sort_array("cells"))
-        .select("model.*", horizons.alias("cells"))
+        .select("_model.*", horizons.alias("cells"))
         .withColumns({"horizon": F.col("cells")[0]["horizon"], "points": F.col("cells.point")})
     )
 
 
-def latest_paths(stored: DataFrame, fields: Sequence[str] = AMOUNTS) -> DataFrame:
+def latest_paths(
+    stored: DataFrame, fields: Sequence[str] = AMOUNTS, hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
     """One clean path per node, method and horizon. A rerun replaces its node whole."""
-    is_latest = F.col("next_start_time").isNull()
-    return _read_paths(stored, _summarise(stored), is_latest, fields).drop("start_time")
+    summary, is_latest = _summarise(stored, hierarchy), F.col("next_start_time").isNull()
+    return _read_paths(stored, summary, is_latest, fields, hierarchy).drop("start_time")
 
 
-def preferred_paths(stored: DataFrame, first_choice: str = ENSEMBLE) -> DataFrame:
+def preferred_paths(
+    stored: DataFrame, first_choice: str = ENSEMBLE, hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
     """``latest_paths`` of one method per node: ``first_choice``, or else the first marked best."""
-    summary = _summarise(stored, first_choice)
+    summary = _summarise(stored, hierarchy, first_choice)
     is_chosen = F.col("next_start_time").isNull() & F.col("is_preferred")
-    return _read_paths(stored, summary, is_chosen, AMOUNTS).drop("start_time")
+    return _read_paths(stored, summary, is_chosen, AMOUNTS, hierarchy).drop("start_time")
 
 
-def period_bounds(paths: DataFrame) -> DataFrame:
+def period_bounds(paths: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """Per node and horizon, the first and last period of any method, and the ensemble's first."""
     first, last = F.array_min("points.period"), F.array_max("points.period")
-    return paths.groupBy(*NODE, "horizon").agg(
+    return paths.groupBy(*hierarchy.dimensions, "horizon").agg(
         F.count("*").alias("n_methods"),
         F.min(first).alias("first_period"),
         F.max(last).alias("last_period"),
@@ -146,14 +161,15 @@ def period_bounds(paths: DataFrame) -> DataFrame:
     )
 
 
-def rerun_changes(stored: DataFrame) -> DataFrame:
+def rerun_changes(stored: DataFrame, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """Compare each of a node's runs with the one before, over cells with a finite forecast."""
     previous, start = F.col("previous_start_time"), F.col("start_time")
     following = F.col("next_start_time")
-    summary = _summarise(stored)
+    node, model = hierarchy.dimensions, _model_key(hierarchy)
+    summary = _summarise(stored, hierarchy)
     has_rerun = previous.isNotNull() | following.isNotNull()
-    reruns = summary.where(has_rerun).select(*MODEL, previous, following)
-    paths = _read_paths(stored, summary, has_rerun, ["forecast"])
+    reruns = summary.where(has_rerun).select(*model, previous, following)
+    paths = _read_paths(stored, summary, has_rerun, ["forecast"], hierarchy)
 
     # A run is the later side of one comparison and the earlier side of the next.
     forecast, nothing = F.col("forecast"), F.lit(None).cast("double")
@@ -164,12 +180,12 @@ def rerun_changes(stored: DataFrame) -> DataFrame:
     )
     old, new = F.col("old"), F.col("new")
     return (
-        to_rows(join_null_safe(paths, reruns, MODEL, "inner"))
-        .select(*NODE, "method", "horizon", "period", F.inline(F.array(*sides)))
+        to_rows(join_null_safe(paths, reruns, model, "inner"))
+        .select(*node, "method", "horizon", "period", F.inline(F.array(*sides)))
         .where(previous.isNotNull() & start.isNotNull())
-        .groupBy(*RUN, previous, "method", "horizon", "period")
+        .groupBy(*node, start, previous, "method", "horizon", "period")
         .agg(F.max(old).alias("old"), F.max(new).alias("new"))
-        .groupBy(*RUN, previous)
+        .groupBy(*node, start, previous)
         .agg(
             F.count_if(old.isNull() & new.isNotNull()).alias("n_added"),
             F.count_if(old.isNotNull() & new.isNull()).alias("n_removed"),
@@ -180,7 +196,9 @@ def rerun_changes(stored: DataFrame) -> DataFrame:
     )
 
 
-def refresh_actuals(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
+def refresh_actuals(
+    forecasts: DataFrame, targets: DataFrame, hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
     """Bring the forecasts' ``actual`` up to date from the target cells, with a ``status``.
 
     ``old_actual`` keeps what the run itself knew, so refreshing a refreshed table is harmless.
@@ -193,9 +211,10 @@ def refresh_actuals(forecasts: DataFrame, targets: DataFrame) -> DataFrame:
         .when(old != value, "restated")
         .otherwise("unchanged")
     )
+    values = ("period", "horizon", "forecast", "old_actual", "actual", "status")
     return (
-        forecasts.withColumn("series_id", node_id())
+        forecasts.withColumn("series_id", hierarchy.node_id())
         .join(targets.select("series_id", "period", "value"), ["series_id", "period"], "left")
         .withColumns({"actual": F.coalesce(value, old), "status": status})
-        .select(*NODE, "period", "horizon", "forecast", "old_actual", "actual", "status")
+        .select(*hierarchy.dimensions, *values)
     )

@@ -73,11 +73,10 @@ def run_reconciliation(
 ) -> DataFrame:
     """Run the whole job on an append-only forecast table; return this run's published rows.
 
-    That table has three dimensions. ``config.hierarchy`` says which of their levels take part.
+    That table has a column for each dimension of ``config.hierarchy``. Only the nodes on its
+    declared levels take part.
     """
     hierarchy = config.hierarchy
-    if hierarchy.dimensions != NODE:
-        raise ValueError(f"stored forecasts have the dimensions {', '.join(NODE)}")
-    paths = preferred_paths(stored).withColumn("node_level", hierarchy.node_level())
+    paths = preferred_paths(stored, hierarchy=hierarchy)
     reconciled = reconcile(weigh(on_standard_levels(paths)), hierarchy=hierarchy)
     return publish(reconciled, store, run, as_of, config, run.name)

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycast.functions.keys import STANDARD, Hierarchy
+
 _OBSERVATIONS = """
     series_id string, domain string, period date, feature string, value double,
     loaded_at timestamp_ntz"""
 
+_STORED_VALUES = """
+    period date, horizon int, actual double, forecast double, method string, is_best int,
+    coverage double, init_time timestamp_ntz, start_time timestamp_ntz, end_time timestamp_ntz"""
+
 NESTED_FORECASTS = """
     forecasts array<struct<period: date, horizon: string, actual: double, forecast: double,
                            method: string, is_best: int, coverage: double>>"""
@@ -26,10 +32,7 @@ SCHEMAS = {
     "value_corrections": """
         correction_id bigint, feature string, period date, new_value double,
         entered_at timestamp_ntz""",
-    "stored_forecasts": """
-        product string, line string, region string, period date, horizon int, actual double,
-        forecast double, method string, is_best int, coverage double, init_time timestamp_ntz,
-        start_time timestamp_ntz, end_time timestamp_ntz""",
+    "stored_forecasts": f"{STANDARD.label_schema}, {_STORED_VALUES}",
     "series_outcomes": f"""
         series_id string, run_id bigint, init_time timestamp_ntz, failed boolean, route string,
         step string, message string, {NESTED_FORECASTS}""",
@@ -48,26 +51,33 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
+def _schema(name: str, hierarchy: Hierarchy) -> str:
+    is_labelled = name == "stored_forecasts"
+    return f"{hierarchy.label_schema}, {_STORED_VALUES}" if is_labelled else SCHEMAS[name]
+
+
+def read_table(
+    spark: SparkSession, folder: str, name: str, hierarchy: Hierarchy = STANDARD
+) -> DataFrame:
+    """Read a table with its declared schema. Stored forecasts have the labels of ``hierarchy``.
 
     Raises:
         ValueError: A declared column is missing. Parquet would otherwise fill it with nulls.
     """
     path = f"{folder}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(_schema(name, hierarchy)).parquet(path)
     stored = {column.lower() for column in spark.read.parquet(path).columns}
-    if missing := [column for column in table.columns if column not in stored]:
+    if missing := [column for column in table.columns if column.lower() not in stored]:
         raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
     return table
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
+def conform(rows: DataFrame, name: str, hierarchy: Hierarchy = STANDARD) -> DataFrame:
     """Give rows from another source, such as a database, the declared columns and types of a table.
 
     A value that cannot be converted becomes null.
     """
-    schema = StructType.fromDDL(SCHEMAS[name])
+    schema = StructType.fromDDL(_schema(name, hierarchy))
     return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.config import ForecastConfig
-from tallycast.functions.keys import NODE, Hierarchy, node_id, node_level
 from tallycast.functions.numbers import array_sum
 from tallycast.operators.features import with_horizons
-from tallycast.operators.hierarchy import is_bottom, roll_up, with_nodes
+from tallycast.operators.hierarchy import roll_up, with_nodes
 from tallycast.operators.intervals import with_intervals
 from tallycast.operators.observations import (
     CELL_PRECEDENCE,
@@ -45,66 +45,81 @@ class CurrentObservations(StreamJob):
 
 
 class LevelTotals(StreamJob):
-    """Keeps the target's totals per period at every level above the bottom.
+    """Keeps the target's totals per period at every level of ``config.hierarchy`` but the bottom.
 
-    A batch sums afresh only the lines and the *shares* of products in regions that it touches; the
-    levels above are rebuilt from the stored shares. Adding up differences would be cheaper still,
-    but a huge amount that is later withdrawn would leave its rounding error behind for good.
+    A batch reads only the cells of the first labels, such as products, that it touches. From them
+    it sums afresh the totals within those products, and their *shares* of the totals across
+    products; the levels above are rebuilt from the stored shares. Adding up differences would be
+    cheaper still, but a huge amount that is later withdrawn would leave its rounding error behind.
     """
 
-    LOWER = (("product", "line"), ("product", "region"))
-    UPPER = ((), ("product",), ("region",))
-    KEYS = (*NODE, "period")
-    LABELS = "product string, line string, region string"
-    CELLS = f"{LABELS}, period date, value double, loaded_at timestamp_ntz"
-    SCHEMA = f"{LABELS}, node_level int, period date, total double, n_series bigint"
+    CELL = "period date, value double, loaded_at timestamp_ntz"
+    SUM = "node_level int, period date, total double, n_series bigint"
 
     def __init__(self, spark: SparkSession, folder: str, config: ForecastConfig):
         super().__init__(folder)
         self.config = config
-        self.cells = KeyedTable(spark, f"{folder}/cells", self.CELLS, self.KEYS, CELL_PRECEDENCE)
-        self.shares = KeyedTable(spark, f"{folder}/shares", self.SCHEMA, self.KEYS)
-        self.totals = KeyedTable(spark, f"{folder}/totals", self.SCHEMA, self.KEYS)
+        hierarchy = config.hierarchy
+        self.first = hierarchy.dimensions[0]
+        across = {name for kept in hierarchy.levels if self.first not in kept for name in kept}
+        share = (self.first, *(name for name in hierarchy.dimensions if name in across))
+        # The declared levels keep their numbers; the shares follow unless they are one of them.
+        levels = tuple(dict.fromkeys([*hierarchy.levels, share]))
+        self.lattice, self.share_level = replace(hierarchy, levels=levels), levels.index(share)
+        summed = sorted({*hierarchy.aggregate_levels, self.share_level})
+        self.upper = [level for level in summed if set(levels[level]) < set(share)]
+        self.lower = [level for level in summed if level not in self.upper]
+
+        self.keys = (*hierarchy.dimensions, "period")
+        cells, sums = (f"{hierarchy.label_schema}, {rest}" for rest in (self.CELL, self.SUM))
+        self.cells = KeyedTable(spark, f"{folder}/cells", cells, self.keys, CELL_PRECEDENCE)
+        self.shares = KeyedTable(spark, f"{folder}/shares", sums, self.keys)
+        self.totals = KeyedTable(spark, f"{folder}/totals", sums, (*self.keys, "node_level"))
 
     def update(self, batch: DataFrame) -> None:
-        bottom = with_nodes(target_cells(batch, self.config)).where(is_bottom())
+        hierarchy = self.config.hierarchy
+        nodes = with_nodes(target_cells(batch, self.config), hierarchy)
         is_first = self.cells.is_blank()
         # Sorted files let later batches skip the periods and products that they do not touch.
-        arrived = self.cells.upsert(bottom.sortWithinPartitions("period", "product"))
+        bottom = nodes.where(hierarchy.is_bottom()).sortWithinPartitions("period", self.first)
+        arrived = self.cells.upsert(bottom)
         if is_first:
-            sums = checkpoint(self._sums(self._counted(arrived), self.LOWER + self.UPPER))
+            sums = checkpoint(self._sums(self._counted(arrived), self.lower + self.upper))
             self.shares.upsert(self._shares_among(sums))
-            self.totals.upsert(on_standard_levels(sums))
+            self.totals.upsert(self._totals_among(sums))
             return
 
         in_periods = in_periods_of(arrived)
-        in_products = sharing_keys(arrived, ["product", "period"])
+        in_products = sharing_keys(arrived, [self.first, "period"])
         cells = self.cells.read(lambda rows: in_products(rows.where(in_periods)))
-        lower = checkpoint(self._sums(self._counted(cells), self.LOWER, changes=arrived))
+        lower = checkpoint(self._sums(self._counted(cells), self.lower, changes=arrived))
         changed = self.shares.upsert(self._shares_among(lower))
         shares = self.shares.read(lambda rows: rows.where(in_periods))
-        upper = self._sums(shares, self.UPPER, changes=changed)
-        self.totals.upsert(on_standard_levels(lower).unionByName(upper))
+        upper = self._sums(shares, self.upper, changes=changed)
+        self.totals.upsert(self._totals_among(lower).unionByName(upper))
 
     @staticmethod
     def _counted(cells: DataFrame) -> DataFrame:
         n_series = F.col("value").isNotNull().cast("long")
         return cells.withColumns({"total": F.coalesce("value", F.lit(0.0)), "n_series": n_series})
 
-    @staticmethod
-    def _shares_among(sums: DataFrame) -> DataFrame:
-        return sums.where(F.col("node_level").isNull()).sortWithinPartitions("period")
+    def _shares_among(self, sums: DataFrame) -> DataFrame:
+        return sums.where(F.col("node_level") == self.share_level).sortWithinPartitions("period")
+
+    def _totals_among(self, sums: DataFrame) -> DataFrame:
+        return sums.where(F.col("node_level").isin(list(self.config.hierarchy.aggregate_levels)))
 
-    def _sums(self, rows: DataFrame, levels: tuple, changes: DataFrame | None = None) -> DataFrame:
+    def _sums(
+        self, rows: DataFrame, levels: Sequence[int], changes: DataFrame | None = None
+    ) -> DataFrame:
         """Add rows up at some levels in one pass: all sums, or those that have ``changes``."""
         measures = [F.sum(name).alias(name) for name in ("total", "n_series")]
         rows = rows.withColumn("is_changed", F.lit(changes is None))
         if changes is not None:
-            marks = changes.select(*self.KEYS, F.lit(True).alias("is_changed"))
+            marks = changes.select(*self.keys, F.lit(True).alias("is_changed"))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         measures.append(F.bool_or("is_changed").alias("is_changed"))
-        sums = roll_up(rows, ["period"], measures, range(len(levels)), Hierarchy(NODE, levels))
-        return sums.where("is_changed").withColumn("node_level", node_level())
+        return roll_up(rows, ["period"], measures, levels, self.lattice).where("is_changed")
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -158,9 +173,8 @@ class IntervalAlerts(StreamJob):
     null ``side``: that is how a restatement withdraws an alert.
     """
 
-    SCHEMA = """product string, line string, region string, period date, value double,
-                forecast double, lower_bound double, upper_bound double, side string,
-                loaded_at timestamp_ntz"""
+    VALUES = """series_id string, period date, value double, forecast double, lower_bound double,
+                upper_bound double, side string, loaded_at timestamp_ntz"""
 
     def __init__(
         self, paths: DataFrame, folder: str, config: ForecastConfig, coverage: float = 0.95
@@ -169,10 +183,15 @@ class IntervalAlerts(StreamJob):
         self.config = config
         next_period = on_standard_levels(paths.where(F.col("horizon") == 1))
         intervals = with_intervals(next_period, replace(config, coverages=(coverage,)))
-        bounded = intervals.select(*NODE, "period", "forecast", "lower_bound", "upper_bound")
-        self.intervals = checkpoint(bounded.dropna().withColumn("series_id", node_id()))
-        spark, keys = paths.sparkSession, [*NODE, "period"]
-        self.checked = KeyedTable(spark, f"{folder}/alerts", self.SCHEMA, keys, CELL_PRECEDENCE)
+        hierarchy = config.hierarchy
+        bounded = intervals.select(
+            *(*hierarchy.dimensions, hierarchy.node_id().alias("series_id"), "period"),
+            *("forecast", "lower_bound", "upper_bound"),
+        )
+        self.intervals = checkpoint(bounded.dropna())
+        schema, keys = f"{hierarchy.label_schema}, {self.VALUES}", ["series_id", "period"]
+        spark = paths.sparkSession
+        self.checked = KeyedTable(spark, f"{folder}/alerts", schema, keys, CELL_PRECEDENCE)
 
     def update(self, batch: DataFrame) -> None:
         value = F.col("value")
@@ -183,4 +202,4 @@ class IntervalAlerts(StreamJob):
         self.checked.upsert(matched.withColumn("side", side))
 
     def read(self) -> DataFrame:
-        return self.checked.read().where(F.col("side").isNotNull()).drop("loaded_at")
+        return self.checked.read().where(F.col("side").isNotNull()).drop("series_id", "loaded_at")
