@@ -1,4 +1,4 @@
-"""A hierarchy of four dimensions, declared over order lines."""
+"""Declared hierarchies: four dimensions over order lines, and six levels over the usual ids."""
 
 from __future__ import annotations
 
@@ -7,13 +7,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.keys import Hierarchy
+from tallycast.functions.keys import CROSSED, NODE, Hierarchy
 from tallycast.operators import facts
-from tallycast.operators.hierarchy import membership
+from tallycast.operators.evaluation import coherence_gaps
+from tallycast.operators.hierarchy import list_nodes, membership, violations
+from tallycast.operators.observations import usable_rows
+from tallycast.operators.paths import to_rows
+from tallycast.operators.stored import preferred_paths
 from tallycast.plans.base_forecasts import ForecastJob
 from tallycast.plans.declared import run_fact_cycle
 from tallycast.queries.defaults import MONTHLY, RUN, new_store, read_order_lines
-from tallycast.session import checkpoint
+from tallycast.session import checkpoint, new_work_folder
+from tallycast.sources.inputs import read_table, stream_table
+from tallycast.streaming.observations import LevelTotals
 
 MARKETS = Hierarchy.crossing(["product"], ["segment"], ["region", "nation"], separator=None)
 BY_MARKET = replace(MONTHLY, hierarchy=MARKETS)
@@ -41,3 +47,27 @@ def declared_hierarchy_membership(spark: SparkSession, data_dir: str) -> DataFra
     members = membership(checkpoint(facts.implied_nodes(bottom, MARKETS)), MARKETS)
     level_name = MARKETS.level_name().alias("level_name")
     return members.select(level_name, "node_id", "bottom_id", "n_members")
+
+
+def crossed_hierarchy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to fix in the series ids before product by region becomes a level of its own."""
+    cells = usable_rows(read_table(spark, data_dir, "observations"), MONTHLY)
+    return violations(checkpoint(list_nodes(cells, CROSSED)), CROSSED)
+
+
+def crossed_coherence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each total's stored forecast beside the sum of its members', also for product by region."""
+    paths = preferred_paths(read_table(spark, data_dir, "stored_forecasts"), hierarchy=CROSSED)
+    return coherence_gaps(to_rows(checkpoint(paths)), CROSSED).select(
+        *(CROSSED.level_name().alias("level_name"), *NODE, "period", "horizon"),
+        *("forecast", "bottom_up", "n_members", "is_coherent"),
+    )
+
+
+def stream_crossed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals at those levels, kept up to date as actuals arrive or are restated."""
+    config = replace(MONTHLY, hierarchy=CROSSED)
+    job = LevelTotals(spark, new_work_folder(spark, "crossed_totals"), config)
+    return job.catch_up(stream_table(spark, data_dir, "observations")).select(
+        CROSSED.level_name().alias("level_name"), *NODE, "period", "total", "n_series"
+    )
