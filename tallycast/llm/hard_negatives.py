@@ -21,7 +21,16 @@ from tallycast.llm.batches import in_small_batches, with_computed
 from tallycast.llm.frames import as_fraction
 from tallycast.llm.vectors import as_matrix, sample_vectors
 from tallycast.llm.workspace import Workspace
-from tallycast.llm.zone_maps import BLOCK, FOUND, ZONE_MAP, Windows, cut_into_blocks, hilbert_keys
+from tallycast.llm.zone_maps import (
+    BLOCK,
+    EXACT_DOUBLES,
+    FOUND,
+    OVERFLOW,
+    ZONE_MAP,
+    Windows,
+    cut_into_blocks,
+    hilbert_keys,
+)
 from tallycast.relational import MAX_LISTED_GROUPS
 from tallycast.session import checkpoint
 
@@ -31,7 +40,7 @@ BLOCKS_PER_SHELF = 16
 ANCHORS_PER_TASK = ZONES_PER_TASK = 1024
 # Small row groups let the reader skip the shelves that no anchor asks for.
 SHELF_FILES = {"parquet.block.size": str(4 * 2**20), "parquet.page.size.row.check.min": "1"}
-MAX_SCORE = 2**62
+MAX_SCORE = OVERFLOW - 1
 ANCHOR = ("anchor_id", "label", "vector", "home")
 
 
@@ -52,8 +61,9 @@ def mine_hard_negatives(
     score lies within ``band`` times the positive's, so a positive below zero has none.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score``
-    and ``negative_score``. A row takes no part if its id, label, vector or a component is null, if
-    a component is not finite, or if it is so large that a score could exceed 2 ** 62. Shorter and
+    and ``negative_score``. A row takes no part if its id, label, vector or a component is null, or
+    if a scaled component is not finite. Components of any size are multiplied exactly; only a pair
+    whose score does not fit a long (2 ** 63 - 1 or more, either way) is passed over. Shorter and
     empty vectors count as padded with zeros. Of the rows of a repeated id, the one with the largest
     label and vector counts. Other columns are ignored, and an empty table gives an empty one.
 
@@ -104,8 +114,13 @@ def mine_hard_negatives(
 
 
 def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
-    """One row per usable id, with its vector scaled but still in doubles."""
-    vector = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
+    """One row per usable id, with its vector scaled and rounded down."""
+
+    def whole(x: Column) -> Column:
+        # Larger doubles are whole already, and need not fit the long that ``floor`` gives.
+        return F.when(F.abs(x) < EXACT_DOUBLES, F.floor(x).cast("double")).otherwise(x)
+
+    vector = F.transform(F.col("embedding").cast("array<double>"), lambda x: whole(x * scale))
     rows = embeddings.select(
         F.col("vec_id").cast("long"),
         F.col("label").cast("long"),
@@ -118,20 +133,18 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
     return usable.groupBy("vec_id").agg(last).select("vec_id", "row.*")
 
 
-def _along_curve(scaled: DataFrame, workspace: Workspace) -> DataFrame:
-    """Round the vectors down, and add their ``key`` on a curve through the widest dimensions.
+def _along_curve(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add each vector's ``key`` on a curve through the widest dimensions.
 
-    A bounded sample places the cuts of the grid, which have no effect on the result.
+    A bounded sample places the cuts of the grid, which have no effect on the result. Width is
+    measured between the outer cuts, so that no outlier can claim a dimension.
     """
-    scaled = workspace.table(scaled)
-    n_rows, width = scaled.select(F.count("*"), _width()).first()
-    limit = math.isqrt(MAX_SCORE // width) - 1
-    rows = scaled.where(F.forall("vector", lambda x: F.abs(x) <= limit)).withColumn(
-        "vector", F.transform("vector", lambda x: F.floor(x).cast("int"))
-    )
+    rows = workspace.table(rows)
+    n_rows, width = rows.select(F.count("*"), _width()).first()
     sample = np.vstack([np.zeros(width), sample_vectors(rows, n_rows, SAMPLE_ROWS, width)])
-    axes = np.argsort(-sample.var(axis=0), stable=True)[:CURVE_DIMENSIONS]
-    cuts = np.quantile(sample[:, axes], np.arange(1, 2**CURVE_BITS) / 2**CURVE_BITS, axis=0)
+    cuts = np.quantile(sample, np.arange(1, 2**CURVE_BITS) / 2**CURVE_BITS, axis=0, method="lower")
+    axes = np.argsort(cuts[0] - cuts[-1], stable=True)[:CURVE_DIMENSIONS]
+    cuts = cuts[:, axes]
 
     def place(batches):
         for batch in batches:

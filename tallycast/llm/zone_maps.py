@@ -3,10 +3,13 @@
 A zone map holds a block's lowest and highest value in every dimension, and of its labels. By
 interval arithmetic it bounds the inner product of an anchor with every row of the block. A *window*
 is a range of such scores in which an anchor wants its best rows.
+
+Components are whole numbers of any size, held in doubles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,13 +19,15 @@ import pyarrow as pa
 from tallycast.llm.arrays import runs, spread
 from tallycast.llm.vectors import as_lists, as_matrix
 
-ROW = "vec_id long, label long, is_anchor boolean, vector array<int>"
+ROW = "vec_id long, label long, is_anchor boolean, vector array<double>"
 ZONE_MAP = ("first_label", "last_label", "lowest", "highest")
-BLOCK = f"""shelf long, first_label long, last_label long, lowest array<int>, highest array<int>,
-            rows array<struct<{ROW}>>"""
+BLOCK = f"""shelf long, first_label long, last_label long, lowest array<double>,
+            highest array<double>, rows array<struct<{ROW}>>"""
 FOUND = "anchor_id long, window int, vec_id long, score long"
 # Below this, sums of products of integers are exact in doubles.
 EXACT_DOUBLES = 2**53
+# With its sign, this stands for every product that a long cannot hold. No window reaches it.
+OVERFLOW = 2**63 - 1
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -48,7 +53,7 @@ def cut_into_blocks(
     """Turn sorted rows into blocks with zone maps. A run of blocks is a *shelf*, named by a row."""
     for shelf in _regrouped(batches, shelf_rows):
         starts = np.arange(0, len(shelf), block_rows)
-        labels, vectors = shelf["label"].to_numpy(), as_matrix(shelf["vector"], width, np.int32)
+        labels, vectors = shelf["label"].to_numpy(), as_matrix(shelf["vector"], width)
         rows = shelf.to_struct_array().combine_chunks()
         yield pa.record_batch(
             {
@@ -74,10 +79,23 @@ def _regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Tabl
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All products of the rows of two integer matrices, exactly; in doubles where that is exact."""
-    reach = np.abs(left).sum(axis=1, dtype=float).max(initial=0) * np.abs(right).max(initial=0)
-    kind = float if reach < EXACT_DOUBLES else np.int64
-    return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
+    """All products of the rows of two matrices of whole numbers: exact, or else ``OVERFLOW``.
+
+    Only the rows that are too large for exact doubles are multiplied in unbounded integers.
+    """
+    limit = math.isqrt(EXACT_DOUBLES // left.shape[1])
+    rows, columns = (np.abs(side).max(axis=1) > limit for side in (left, right))
+    products = ((left * ~rows[:, None]) @ (right * ~columns[:, None]).T).astype(np.int64)
+    if rows.any():
+        products[rows] = _unbounded_products(left[rows], right)
+    if columns.any():
+        products[np.ix_(~rows, columns)] = _unbounded_products(left[~rows], right[columns])
+    return products
+
+
+def _unbounded_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    as_integers = np.frompyfunc(int, 1, 1)
+    return (as_integers(left) @ as_integers(right).T).clip(-OVERFLOW, OVERFLOW)
 
 
 @dataclass(frozen=True)
@@ -101,14 +119,14 @@ class Windows:
         low, high = (as_matrix(anchors[end], counts.max(), np.int64) for end in ("low", "high"))
         # An anchor with fewer windows than the others gets empty ones.
         low[np.arange(counts.max()) >= counts[:, None]] = 1
-        vectors = as_matrix(anchors["vector"], width, np.int64)
+        vectors = as_matrix(anchors["vector"], width)
         ids, labels = anchors["anchor_id"].to_numpy(), anchors["label"].to_numpy()
         return cls(ids, labels, vectors, low, high, same_label)
 
     def must_read(self, zones: pa.Table) -> np.ndarray:
         """Whether each block (columns) may hold a row for some window of each anchor (rows)."""
         width = self.vectors.shape[1]
-        lowest, highest = (as_matrix(zones[end], width, np.int64) for end in ("lowest", "highest"))
+        lowest, highest = (as_matrix(zones[end], width) for end in ("lowest", "highest"))
         signed = np.hstack([np.maximum(self.vectors, 0), np.minimum(self.vectors, 0)])
         least = inner_products(signed, np.hstack([lowest, highest]))
         most = inner_products(signed, np.hstack([highest, lowest]))
@@ -144,7 +162,7 @@ class Windows:
     def _contenders(self, anchors: np.ndarray, rows: pa.Array, k: int) -> Iterator[np.ndarray]:
         """(window, id, score) of the rows that reach the ``k`` best scores within a window."""
         ids, labels = rows.field("vec_id").to_numpy(), rows.field("label").to_numpy()
-        vectors = as_matrix(rows.field("vector"), self.vectors.shape[1], np.int64)
+        vectors = as_matrix(rows.field("vector"), self.vectors.shape[1])
         scores = inner_products(self.vectors[anchors], vectors)
         is_wanted = (self.labels[anchors, None] == labels) == self.same_label
         is_wanted &= self.ids[anchors, None] != ids

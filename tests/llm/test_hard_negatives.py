@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallycast.llm import hard_negatives
 from tallycast.llm.hard_negatives import BlockStore, mine_hard_negatives
-from tallycast.llm.zone_maps import hilbert_keys, inner_products
+from tallycast.llm.zone_maps import OVERFLOW, hilbert_keys, inner_products
 from tests.comparison import tuples
 
 LABELLED = "vec_id long, label int, embedding array<double>"
@@ -20,7 +20,8 @@ def scan(rows, anchor_every):
     labels, expected = {i: label for i, label, _ in rows}, []
     for anchor in (i for i in vectors if i % anchor_every == 0):
         scores = {i: sum(a * b for a, b in zip(vectors[anchor], vectors[i])) for i in vectors}
-        ranked = sorted((i for i in vectors if i != anchor), key=lambda i: (-scores[i], i))
+        fitting = (i for i in vectors if i != anchor and abs(scores[i]) < OVERFLOW)
+        ranked = sorted(fitting, key=lambda i: (-scores[i], i))
         others = [i for i in ranked if labels[i] != labels[anchor]]
         for positive in [i for i in ranked if labels[i] == labels[anchor]][:5]:
             own = scores[positive]
@@ -80,7 +81,8 @@ def test_odd_rows(spark):
     rng = np.random.default_rng(3)
     usable = labelled(rng.normal(size=(40, 4)), rng.integers(2, size=40))
     usable += [(40, 0, []), (42, 1, [0.0] * 4), (44, 1, [2.0]), (46, 0, [4e6] * 4), (48, 5, [1.0])]
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e30]]
+    usable += [(52, 0, [1e30])]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e308]]
     rows = [*usable, *usable[:5], (0, -1, [9.0]), (None, 0, [1.0]), (50, None, [1.0])]
     rows += [(60 + 2 * i, 0, vector) for i, vector in enumerate(unusable)]
     table = spark.createDataFrame(rows, LABELLED)
@@ -88,6 +90,19 @@ def test_odd_rows(spark):
     assert tuples(mine_hard_negatives(table, F.col("vec_id") % 2 == 0)) == scan(usable, 2)
 
 
+def test_rows_with_huge_components_are_anchors_positives_and_negatives(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(200, 5))
+    vectors[::3, 0] *= 1e11
+    vectors[::7, 1] *= 1e30
+    vectors[1::2, 1] = 0
+    rows = labelled(vectors, rng.integers(3, size=200))
+    expected = scan(rows, 5)
+    for role in (0, 1, 3):
+        assert max(np.abs(vectors[found[role]]).max() for found in expected) > 1e28
+    assert mined(spark, rows, 5, block_rows=2) == expected
+
+
 def test_no_rows_or_no_anchors_give_no_rows(spark):
     assert mined(spark, [], 1) == []
     assert mined(spark, [(1, 0, [1.0]), (2, 0, [1.0]), (3, 1, [0.7])], 50) == []
@@ -104,3 +119,5 @@ def test_the_curve_visits_every_cell_by_single_steps(n_axes, bits):
 def test_products_beyond_the_precision_of_doubles_are_exact():
     vector = np.array([[2**30 + 1, 2**30 - 3]])
     assert inner_products(vector, vector)[0, 0] == (2**30 + 1) ** 2 + (2**30 - 3) ** 2
+    left, right = np.array([[1e200, 3, -1e200]]), np.array([[1e99, 5, 1e99], [-1, 0, 0]])
+    assert inner_products(left, right).tolist() == [[15, -OVERFLOW]]
