@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallycast.llm import bloom_lookup
 from tallycast.llm.workspace import Workspace
+from tallycast.relational import join_spread
 from tallycast.session import checkpoint
 
 FIRST_WIDTH = 8
@@ -71,6 +72,36 @@ def compare_versions(pairs: DataFrame, versions: DataFrame, key: str = "doc_id")
         return checkpoint(reduce(DataFrame.union, attempts).where("is_solved").drop("is_solved"))
 
 
+def changed_paragraphs(differences: DataFrame, docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Turn the digests that ``compare_versions`` recovered back into the paragraphs of ``docs``.
+
+    Returns one row per pair and differing paragraph: ``old_id``, ``new_id``, the ``change``
+    ('removed' or 'added'), and the ``paragraph`` with its first ``position`` (from 0) among those
+    of the version that has it. Only versions with such a paragraph are split and hashed.
+
+    Equal versions give no rows. If ``docs`` lacks the version, or its text is null or has changed
+    since, position and paragraph are null. All rows of a repeated id are searched, and other
+    columns are ignored.
+    """
+    sides = (
+        F.struct(F.lit(change).alias("change"), F.col(own).alias("id"), F.col(change).alias("all"))
+        for change, own in zip(("removed", "added"), PAIR)
+    )
+    changes = differences.select(*PAIR, F.inline(F.array(*sides)))
+    changes = changes.withColumn("digest", F.explode("all")).drop("all")
+    asked = changes.select("id").distinct()
+    texts = docs.select(F.col(key).alias("id"), F.col("text").cast("string")).join(asked, "id")
+    numbered = F.posexplode(paragraphs(F.col("text"))).alias("position", "paragraph")
+    found = (
+        texts.select("id", numbered)
+        .groupBy("id", digest(F.col("paragraph")).alias("digest"))
+        .agg(F.min("position").alias("position"), F.min("paragraph").alias("paragraph"))
+    )
+    changes = changes.withColumn("pair", F.xxhash64(*PAIR))
+    located = join_spread(changes, found, ["id", "digest"], "pair", "left")
+    return located.select(*PAIR, "change", "position", "paragraph")
+
+
 def _attempt(pairs: DataFrame, versions: DataFrame, width: int) -> DataFrame:
     """Subtract and peel the tables of one width, and say whether that ``is_solved`` each pair."""
     # The salt spreads the pairs of a version that very many others are compared with.

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tallycast.llm import bloom_lookup, fingerprints
-from tallycast.llm.fingerprints import compare_versions, with_fingerprints
+from tallycast.llm.fingerprints import changed_paragraphs, compare_versions, with_fingerprints
 from tallycast.session import checkpoint
 from tests.comparison import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of
@@ -80,6 +80,18 @@ def test_odd_texts_ids_and_pairs(spark):
     assert compared(spark, [], []).count() == 0
 
 
+def test_recovered_digests_lead_back_to_their_paragraphs(spark):
+    rows = [(1, "a\n\n b \nc\nb"), (2, "c\nd\na"), (2, "c\nd\na"), (3, None), (4, "a\nc\nd\ngone")]
+    differences = compared(spark, rows, [(1, 2), (2, 2), (3, 1), (4, 2)])
+    docs = documents(spark, [*rows[:-1], (None, "b")]).withColumn("paragraph", F.lit("mine"))
+    assert tuples(changed_paragraphs(differences, docs)) == [
+        *((1, 2, "added", 1, "d"), (1, 2, "removed", 1, "b")),
+        *((3, 1, "added", position, text) for position, text in enumerate("abc")),
+        (4, 2, "removed", None, None),
+    ]
+    assert changed_paragraphs(differences.limit(0), docs).count() == 0
+
+
 def test_a_table_survives_its_text_form(spark):
     keys = F.transform(F.sequence(F.lit(1), "id"), lambda number: F.xxhash64(number))
     tables = spark.range(1, 60).select(bloom_lookup.sketch(keys, 8).alias("table"))
