@@ -8,7 +8,8 @@ once the chi-square test says that a vector better than its results would have t
 The top of the tree cuts the corpus into cells, which Spark distributes; each task grows the tree on
 through its own cell. A query searches its home cell first and then travels only to the cells that
 the test does not rule out. One extra coordinate turns inner products into distances (Bachrach et
-al., 2014).
+al., 2014). That works best among vectors of like length, so each band of lengths has its own lift
+and its own cells (Yan et al., 2018), and a band that is too short for a query's results is skipped.
 """
 
 from __future__ import annotations
@@ -38,9 +39,14 @@ from tallycast.session import checkpoint
 LEAF_ROWS = 128
 QUERIES_PER_TILE = 1024
 SAMPLES_PER_CELL = 4
+BANDS_PER_DOUBLING = 4
+# The last band takes all vectors that are shorter still.
+MAX_BANDS = 64
 NUMBERS_PER_SLICE = 2**20
 # Keeps rounding from ruling out a vector that ties with the last result.
 DISTANCE_SLACK = 1e-9
+# Where more of a leaf's pairs than this are to be verified, one matrix product sifts them first.
+DENSE_SHARE = 1 / 16
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -71,9 +77,71 @@ class Projection:
         return unit_rows(vectors) @ self.directions[:-1]
 
     def reach(self, query_lengths: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """The squared projected distance beyond which a vector hardly has so high a score."""
-        squared_distances = np.clip(2 - 2 * scores / query_lengths / self.longest, 0, None)
-        return self.quantile * (squared_distances + DISTANCE_SLACK)
+        """The squared projected distance beyond which a vector hardly has so high a score.
+
+        It is negative if none is long enough for that score.
+        """
+        with np.errstate(over="ignore"):
+            squared_distances = 2 - 2 * (scores / query_lengths / self.longest)
+            return self.quantile * (squared_distances + DISTANCE_SLACK)
+
+
+@dataclass(frozen=True)
+class Bands:
+    """A projection and the top of a tree for each band of lengths, longest first.
+
+    Cells are numbered through all bands. Queries start in the ``home`` band.
+    """
+
+    projections: list[Projection]
+    trees: list[KdTree]
+    home: int
+
+    @classmethod
+    def fit(
+        cls, projections: list[Projection], sizes: list[int], sample: np.ndarray, cell_rows: int
+    ) -> Bands:
+        """Cut each band into cells. Home is the longest that fills one, or else the largest."""
+        bands, trees = _bands_of(_lengths(sample), projections), []
+        for band, (projection, size) in enumerate(zip(projections, sizes)):
+            points = projection.of_candidates(sample[bands == band])
+            trees.append(KdTree.fit(points, min(size / cell_rows, len(points) / SAMPLES_PER_CELL)))
+        return cls(projections, trees, int(np.minimum(sizes, cell_rows).argmax()))
+
+    @property
+    def width(self) -> int:
+        return self.projections[0].width
+
+    @property
+    def first_cells(self) -> np.ndarray:
+        """The first cell of each band, and then the number of all cells."""
+        return offsets_of([len(tree) for tree in self.trees])
+
+    def projection_of(self, cell: int) -> Projection:
+        return self.projections[np.searchsorted(self.first_cells, cell, "right") - 1]
+
+    def cells(self, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The cell of each candidate."""
+        bands = _bands_of(lengths, self.projections)
+        cells = self.first_cells[bands]
+        for band in np.unique(bands):
+            points = self.projections[band].of_candidates(vectors[bands == band])
+            cells[bands == band] += self.trees[band].leaves(points)
+        return cells
+
+    def locate(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's home cell, and whether each cell may hold a score of at least its floor."""
+        points, lengths = self.projections[0].of_queries(queries), _lengths(queries)
+        is_open = [
+            tree.gaps(points) <= projection.reach(lengths, floors)[:, None]
+            for projection, tree in zip(self.projections, self.trees)
+        ]
+        homes = self.first_cells[self.home] + self.trees[self.home].leaves(points)
+        return homes, np.hstack(is_open)
+
+
+def _bands_of(lengths: np.ndarray, projections: list[Projection]) -> np.ndarray:
+    return np.searchsorted([-own.longest for own in projections[1:]], -lengths, "right")
 
 
 def nearest_neighbours(
@@ -104,19 +172,17 @@ def nearest_neighbours(
     if k < 1 or n_projections < 2 or n_projections % 2 or not 0 < confidence < 1:
         raise ValueError("need k >= 1, an even number of projections and a confidence in (0, 1)")
     with Workspace(embeddings.sparkSession) as workspace:
-        vectors = workspace.table(vectors_by_id(embeddings).dropna())
-        askers = workspace.table(vectors_by_id(queries).dropna())
         length = F.aggregate("vector", F.lit(0.0), lambda total, x: F.hypot(total, x))
-        n_rows, longest = vectors.select(F.count("*"), F.max(length)).first()
-        width = vectors.union(askers).select(F.max(F.size("vector"))).first()[0] or 1
-        projection = Projection(
-            np.random.default_rng(seed).normal(size=(width + 1, n_projections)),
-            longest or 1.0,
-            chi_square_quantile(confidence, n_projections),
-        )
-        sample = projection.of_candidates(sample_vectors(vectors, n_rows, sample_size, width))
-        top = KdTree.fit(sample, min(n_rows / cell_rows, len(sample) / SAMPLES_PER_CELL))
-        index = _Index(vectors, projection, top, k, cell_rows, workspace)
+        vectors = workspace.table(vectors_by_id(embeddings).dropna().withColumn("length", length))
+        askers = workspace.table(vectors_by_id(queries).dropna())
+        width = vectors.drop("length").union(askers).select(F.max(F.size("vector"))).first()[0] or 1
+        directions = np.random.default_rng(seed).normal(size=(width + 1, n_projections))
+        quantile = chi_square_quantile(confidence, n_projections)
+        longest, sizes = _length_bands(vectors)
+        projections = [Projection(directions, own, quantile) for own in longest]
+        sample = sample_vectors(vectors, sum(sizes), sample_size, width)
+        bands = Bands.fit(projections, sizes, sample, cell_rows)
+        index = _Index(vectors, bands, k, cell_rows, workspace)
 
         at_home = workspace.table(index.search(index.home_visits(askers)))
         floors = at_home.groupBy("query_id").agg(
@@ -130,6 +196,15 @@ def nearest_neighbours(
         return checkpoint(ranked.where(F.col("rank") <= k))
 
 
+def _length_bands(vectors: DataFrame) -> tuple[list[float], list[int]]:
+    """The greatest length and the size of each band. The range of doubles bounds their number."""
+    band = F.rint(F.log2("length") * BANDS_PER_DOUBLING)
+    found = vectors.groupBy(band).agg(F.max("length"), F.count("*")).collect()
+    longest, sizes = zip(*sorted([row[1:] for row in found] or [(1.0, 0)], reverse=True))
+    last = min(len(sizes), MAX_BANDS) - 1
+    return list(longest[: last + 1]), [*sizes[:last], sum(sizes[last:])]
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The quantile of the chi-square distribution with an even number of degrees, by bisection."""
     low, high = 0.0, 4.0 * degrees + 100
@@ -145,24 +220,18 @@ class _Index:
     """All candidates, placed in the cells of the tree's top and in blocks of bounded size there."""
 
     def __init__(
-        self,
-        vectors: DataFrame,
-        projection: Projection,
-        top: KdTree,
-        k: int,
-        cell_rows: int,
-        workspace: Workspace,
+        self, vectors: DataFrame, bands: Bands, k: int, cell_rows: int, workspace: Workspace
     ):
-        self.projection, self.top, self.k, self.workspace = projection, top, k, workspace
+        self.bands, self.k, self.workspace = bands, k, workspace
 
         def place(batches):
             for batch in slices(batches, NUMBERS_PER_SLICE, "vector"):
-                points = projection.of_candidates(as_matrix(batch["vector"], projection.width))
-                yield pa.record_batch({"cell": top.leaves(points)})
+                matrix = as_matrix(batch["vector"], bands.width)
+                yield pa.record_batch({"cell": bands.cells(matrix, batch["length"].to_numpy())})
 
-        placed = workspace.table(with_computed(vectors, ["vector"], place, "cell long"))
+        placed = workspace.table(with_computed(vectors, ["vector", "length"], place, "cell long"))
         sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("n_blocks"))
-        # There are fewer cells than vectors in the sample.
+        # The sample and the number of bands bound the number of cells.
         self.sizes = F.broadcast(workspace.table(sizes))
         self.blocks = placed.join(self.sizes, "cell").withColumn("block", _own_block())
 
@@ -186,24 +255,26 @@ class _Index:
         )
 
     def _locate(self, queries: DataFrame) -> DataFrame:
-        projection, top = self.projection, self.top
+        bands = self.bands
 
         def locate(batches):
-            size = NUMBERS_PER_SLICE * projection.width // max(len(top), projection.width)
+            size = NUMBERS_PER_SLICE * bands.width // max(int(bands.first_cells[-1]), bands.width)
             for batch in slices(batches, size, "vector"):
-                vectors = as_matrix(batch["vector"], projection.width)
-                points = projection.of_queries(vectors)
-                reach = projection.reach(_lengths(vectors), _floors(batch))
-                is_open = top.gaps(points) <= reach[:, None]
+                vectors = as_matrix(batch["vector"], bands.width)
+                homes, is_open = bands.locate(vectors, _floors(batch))
                 cells = pa.ListArray.from_arrays(offsets_of(is_open.sum(1)), is_open.nonzero()[1])
-                yield pa.record_batch({"home": top.leaves(points), "cells": cells})
+                yield pa.record_batch({"home": homes, "cells": cells})
 
         schema = "home long, cells array<long>"
         return self.workspace.table(with_computed(queries, ["vector", "floor"], locate, schema))
 
     def search(self, visits: DataFrame) -> DataFrame:
         """Each visit's best scores in its block. Many visitors to one block come in shifts."""
-        projection, k, block = self.projection, self.k, ["cell", "block"]
+        bands, k, block = self.bands, self.k, ["cell", "block"]
+
+        def on_tile(key: tuple, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+            return _search_tile(queries, candidates, bands.projection_of(key[0].as_py()), k)
+
         n_shifts = F.ceil(F.count("*") / QUERIES_PER_TILE).alias("n_shifts")
         crowds = broadcast_if_small(self.workspace.table(visits.groupBy(*block).agg(n_shifts)))
         askers = visits.join(crowds, block).select(
@@ -212,10 +283,8 @@ class _Index:
         shifts = F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1)).alias("shift")
         hosts = self.blocks.join(crowds, block).select(*block, shifts, "vec_id", "vector")
         sides = [side.toDF(*side.columns).groupBy(*block, "shift") for side in (askers, hosts)]
-        return sides[0].cogroup(sides[1]).applyInArrow(
-            lambda queries, candidates: _search_tile(queries, candidates, projection, k),
-            "query_id long, vec_id long, score double",
-        )
+        tiles = sides[0].cogroup(sides[1])
+        return tiles.applyInArrow(on_tile, "query_id long, vec_id long, score double")
 
 
 def _own_block() -> Column:
@@ -255,8 +324,11 @@ def _search_tile(
             walkers = np.flatnonzero((waves[:, leaf] == wave) & (gaps[:, leaf] <= reach))
             if not len(walkers):
                 continue
-            offsets = origins[walkers, None] - points[members]
-            is_near = np.einsum("ijk,ijk->ij", offsets, offsets) <= reach[walkers, None]
+            is_near = _within_reach(origins[walkers], points[members], reach[walkers])
+            if is_near.mean() > DENSE_SHARE:
+                slack = DISTANCE_SLACK * lengths[walkers] * projection.longest
+                floors = (best.floors[walkers] - slack)[:, None]
+                is_near &= ~(asked[walkers] @ vectors[members].T < floors)
             rows, columns = np.nonzero(is_near & (query_ids[walkers, None] != ids[members]))
             rows, columns = walkers[rows], members[columns]
             best.offer(rows, ids[columns], paired_products(asked, rows, vectors, columns))
@@ -266,6 +338,12 @@ def _search_tile(
     return pa.table({"query_id": query_ids[rows], **found})
 
 
+def _within_reach(origins: np.ndarray, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether the squared distance from each origin (rows) to each point is within its reach."""
+    spare = reach - (origins**2).sum(axis=1)
+    return (points**2).sum(axis=1) - 2 * origins @ points.T <= spare[:, None]
+
+
 class _Best:
     """Each query's ``k`` best candidates so far, and the score that a further one has to reach."""
 

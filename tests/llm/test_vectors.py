@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallycast.llm import neighbours, queries
 from tallycast.llm.embedding_dedup import fit_binary_index, group_similar_vectors
 from tallycast.llm.kd_tree import KdTree
-from tallycast.llm.neighbours import Projection, chi_square_quantile, nearest_neighbours
+from tallycast.llm.neighbours import Bands, Projection, chi_square_quantile, nearest_neighbours
 from tallycast.llm.vectors import as_lists, unit_rows
 from tests.llm.corpora import EMBEDDINGS, ODD_VECTORS, embeddings, sample_table, smallest_reachable
 
@@ -140,9 +140,9 @@ def test_with_few_candidates_all_usable_ones_are_returned(spark):
     assert sorted(found.collect()) == [(1, 1, 3, 1.0), (1, 2, 2, -3.0)]
 
 
-def test_the_stopping_test_spares_most_verifications_on_clustered_vectors(monkeypatch):
-    rng = np.random.default_rng(5)
-    vectors = turned(rng, np.repeat(unit_rows(rng.normal(size=(40, 64))), 50, axis=0), 0.98)
+@pytest.fixture
+def verified(monkeypatch):
+    """The numbers of pairs that this process verifies, with none sifted out beforehand."""
     verified, multiply = [], neighbours.paired_products
 
     def multiply_and_count(left, rows, right, columns):
@@ -150,6 +150,13 @@ def test_the_stopping_test_spares_most_verifications_on_clustered_vectors(monkey
         return multiply(left, rows, right, columns)
 
     monkeypatch.setattr(neighbours, "paired_products", multiply_and_count)
+    monkeypatch.setattr(neighbours, "DENSE_SHARE", 1)
+    return verified
+
+
+def test_the_stopping_test_spares_most_verifications_on_clustered_vectors(verified):
+    rng = np.random.default_rng(5)
+    vectors = turned(rng, np.repeat(unit_rows(rng.normal(size=(40, 64))), 50, axis=0), 0.98)
     floors = np.full(2000, -np.inf)
     table = pa.table({"vec_id": range(2000), "vector": as_lists(vectors), "floor": floors})
     projection = Projection(rng.normal(size=(65, 12)), 1.0, chi_square_quantile(0.95, 12))
@@ -158,6 +165,29 @@ def test_the_stopping_test_spares_most_verifications_on_clustered_vectors(monkey
     assert sum(verified) < 0.15 * 100 * 2000
 
 
+def test_one_long_vector_does_not_spoil_the_pruning_of_the_others(spark, verified):
+    rng = np.random.default_rng(7)
+    vectors = turned(rng, np.repeat(unit_rows(rng.normal(size=(40, 64))), 50, axis=0), 0.98)
+    vectors[7] *= 3
+    lengths, directions = np.linalg.norm(vectors, axis=1), rng.normal(size=(65, 12))
+    longest, sizes = neighbours._length_bands(spark.createDataFrame(pa.table({"length": lengths})))
+    projections = [Projection(directions, own, chi_square_quantile(0.95, 12)) for own in longest]
+    bands = Bands.fit(projections, sizes, vectors, cell_rows=2000)
+    cells, floors = bands.cells(vectors, lengths), np.full(2000, -np.inf)
+    table = pa.table({"vec_id": range(2000), "vector": as_lists(vectors), "floor": floors})
+    found = set()
+    for cell in np.unique(cells):
+        members, projection = table.filter(cells == cell), bands.projection_of(cell)
+        best = neighbours._search_tile(table[::20], members, projection, k=10).to_pydict()
+        found |= set(zip(best["query_id"], best["vec_id"]))
+    scores = vectors @ vectors.T - 99 * np.eye(2000)
+    nearest = {(i, j) for i in range(0, 2000, 20) for j in np.argsort(-scores[i])[:10]}
+    assert (sizes, bands.home) == ([1, 1999], 1)
+    assert len(found & nearest) >= 0.9 * len(nearest) and sum(verified) < 0.15 * 100 * 2000
+    # No vector of length 1 can score 2, so only the long one's cell stays open.
+    assert bands.locate(vectors[8:9], np.array([2.0]))[1].tolist() == [[True, False]]
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.95, 6) == pytest.approx(12.592, abs=1e-3)
     assert chi_square_quantile(0.99, 12) == pytest.approx(26.217, abs=1e-3)
