@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.workspace import Workspace
+from tallycast.relational import join_spread, with_group_stats
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
@@ -14,7 +15,7 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
 
     ``links`` has two id columns. This alternates the large-star and small-star steps of Kiveris et
     al. (2014), which need a polylogarithmic number of rounds and never add to the number of links.
-    A node's neighbours are only aggregated or joined row by row, never gathered.
+    A node's neighbours are only aggregated or joined under a salt, so they never meet in one task.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
@@ -24,19 +25,16 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     return edges.toDF("node", "component_id")
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(name, "lowest")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    joined = join_spread(edges, lowest, ["low"], "high", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = with_group_stats(edges, ["high"], [F.min("low").alias("lowest")], "low")
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -59,3 +57,14 @@ def block_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         apart = left != right
         left, right = left[apart], right[apart]
     return roots
+
+
+def block_parents(linked: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """For each node, one that it is directly ``linked`` with and that is a step nearer its root."""
+    parents = np.arange(len(roots))
+    is_reached = roots == parents
+    newest = np.flatnonzero(is_reached)
+    while len(found := np.flatnonzero(linked[newest].any(axis=0) & ~is_reached)):
+        parents[found] = newest[linked[np.ix_(newest, found)].argmax(axis=0)]
+        is_reached[found], newest = True, found
+    return parents

@@ -11,11 +11,16 @@ are never listed as pairs, which would be quadratic in a group of near copies:
    groups that share a signature with it.
 
 A block returns a spanning forest of its links, and connected components join the forests.
+
+All that works on fingerprints, whose collisions can add links but never hide one. So the links of
+the forests are confirmed on the words, and a component with a false one is grouped again under new
+fingerprints.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import runs, spread
-from tallycast.llm.batches import SLICE_BYTES
-from tallycast.llm.components import block_roots, connected_components
+from tallycast.llm.batches import SLICE_BYTES, in_small_batches
+from tallycast.llm.components import block_parents, block_roots, connected_components
 from tallycast.llm.frames import as_fraction, unused_name
 from tallycast.llm.parcels import identified_texts
 from tallycast.llm.prefix_signatures import PrefixScheme, signed_sets
-from tallycast.llm.text import text_bytes
+from tallycast.llm.text import Keying, text_bytes
 from tallycast.llm.workspace import Workspace
-from tallycast.relational import with_group_stats
+from tallycast.relational import broadcast_if_small, join_spread, with_group_stats
 from tallycast.session import checkpoint
 
 BYTES_PER_SET = 4096
@@ -48,16 +53,13 @@ def group_near_duplicates(
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     Words are separated by ASCII white space, with A to Z lowered. A document's set holds its
-    distinct runs of ``shingle_words`` words, each as a 64-bit fingerprint; a shorter text is one
-    shingle, and a null or blank one has none and links with nothing. No link is missed.
+    distinct runs of ``shingle_words`` words; a shorter text is one shingle, and a null or blank
+    one has none and links with nothing. The result is exact, whichever fingerprints collide.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for
     every row with an id. Rows that share an id each get a row, with the same component. Texts of
     any length are taken whole, other columns are ignored, and an empty table gives an empty one.
 
-    Fingerprints are keyed afresh in every call, so no text can be written to collide. Two different
-    shingles count as one only by chance, about once in 2 ** 64 pairs.
-
     Args:
         class_limits: The document frequencies up to which shingles are indexed alone, in pairs, ...
         block_sets: The sets in one block; long ones count as several.
@@ -67,21 +69,23 @@ def group_near_duplicates(
         raise ValueError("a shingle needs at least one word")
     scheme = PrefixScheme(as_fraction(threshold), tuple(sorted(class_limits)))
     with Workspace(docs.sparkSession) as workspace:
-        texts = identified_texts(docs)
-        documents = workspace.table(signed_sets(texts, shingle_words, scheme, slice_bytes))
-        signed = documents.where(F.col("digest").isNotNull())
-        same = [F.first(name).alias(name) for name in signed.drop("doc_id", "digest").columns]
-        set_id = F.min("doc_id").alias("set_id")
-        sets = workspace.table(signed.groupBy("digest").agg(set_id, *same))
-        copies = with_group_stats(signed.select("digest", "doc_id"), ["digest"], [set_id], "doc_id")
-
-        links = _link_sets(sets, scheme.threshold, block_sets, workspace)
-        components = connected_components(copies.drop("digest").union(links), workspace)
-        return checkpoint(
-            documents.join(components, F.col("doc_id") == F.col("node"), "left").select(
-                "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        texts, settled = identified_texts(docs), []
+        for keying in Keying.attempts():
+            signed = signed_sets(texts, shingle_words, scheme, keying, slice_bytes)
+            documents = workspace.table(signed)
+            links = _link_documents(documents, scheme.threshold, block_sets, workspace)
+            roots = connected_components(links, workspace).toDF("doc_id", "root")
+            groups = documents.join(roots, "doc_id", "left").select(
+                "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
             )
-        )
+            false = _false_links(links, texts, shingle_words, scheme.threshold, workspace)
+            if false.isEmpty():
+                break
+            spoilt = groups.join(false, "doc_id", "left_semi").select("component_id").distinct()
+            again = workspace.table(join_spread(groups, spoilt, ["component_id"], "doc_id"))
+            settled.append(groups.join(again, "doc_id", "left_anti"))
+            texts = workspace.table(texts.join(again, "doc_id", "left_semi"))
+        return checkpoint(reduce(DataFrame.union, settled, groups))
 
 
 def drop_near_duplicates(
@@ -94,17 +98,64 @@ def drop_near_duplicates(
     return docs.join(dropped, F.col("doc_id") == F.col(later), "left_anti")
 
 
+def _link_documents(
+    documents: DataFrame, threshold: Fraction, block_sets: int, workspace: Workspace
+) -> DataFrame:
+    """Distinct pairs of ``doc_id`` and ``other_id`` that connect all which fingerprints link."""
+    signed = documents.where(F.col("digest").isNotNull())
+    same = [F.first(name).alias(name) for name in signed.drop("doc_id", "digest").columns]
+    set_id = F.min("doc_id").alias("set_id")
+    sets = workspace.table(signed.groupBy("digest").agg(set_id, *same))
+    copies = with_group_stats(signed.select("digest", "doc_id"), ["digest"], [set_id], "doc_id")
+    links = copies.drop("digest").union(_link_sets(sets, threshold, block_sets, workspace))
+    return workspace.table(links.toDF("doc_id", "other_id").where("doc_id != other_id").distinct())
+
+
+def _false_links(
+    links: DataFrame, texts: DataFrame, width: int, threshold: Fraction, workspace: Workspace
+) -> DataFrame:
+    """The links whose documents are not similar, judged by their words."""
+
+    def confirm(batches):
+        shingles = lru_cache(maxsize=2)(partial(_shingles, width))
+
+        def is_similar(text: bytes, other: bytes) -> bool:
+            ours, theirs = shingles(text), shingles(other)
+            overlap = len(ours & theirs)
+            return overlap >= max(threshold * (len(ours) + len(theirs) - overlap), 1)
+
+        for batch in batches:
+            found = map(is_similar, batch["text"].to_pylist(), batch["other"].to_pylist())
+            ids = batch.select(["doc_id", "other_id"])
+            yield ids.append_column("holds", pa.array(found, pa.bool_()))
+
+    ends = broadcast_if_small(links.select(F.explode(F.array(*links.columns)).alias("doc_id")))
+    texts = texts.dropna().withColumn("text", F.col("text").cast("binary"))
+    linked = workspace.table(texts.join(ends, "doc_id", "left_semi").distinct())
+    others = linked.toDF("other_id", "other")
+    pairs = join_spread(links.join(linked, "doc_id"), others, ["other_id"], "doc_id")
+    return workspace.table(
+        in_small_batches(pairs)
+        .mapInArrow(confirm, "doc_id long, other_id long, holds boolean")
+        .groupBy("doc_id", "other_id")
+        .agg(F.bool_or("holds").alias("holds"))
+        .where("NOT holds")
+    )
+
+
+def _shingles(width: int, text: bytes) -> set[tuple[bytes, ...]]:
+    words = text.lower().split()
+    return set(zip(*(words[step:] for step in range(min(width, len(words))))))
+
+
 def _link_sets(
     sets: DataFrame, threshold: Fraction, block_sets: int, workspace: Workspace
 ) -> DataFrame:
     """Pairs of ids that connect exactly the sets which the links connect."""
     postings = sets.select("set_id", F.explode("signatures").alias("signature"))
-    contested = (
-        postings.groupBy("signature")
-        .agg(F.min("set_id").alias("family"), F.max("set_id").alias("last"))
-        .where("family < last")
-    )
-    postings = workspace.table(postings.join(contested.drop("last"), "signature"))
+    ends = [F.min("set_id").alias("family"), F.max("set_id").alias("last")]
+    postings = with_group_stats(postings, ["signature"], ends, "set_id")
+    postings = workspace.table(postings.where("family < last").drop("last"))
     members = workspace.table(
         postings.groupBy("set_id")
         .agg(F.min("family").alias("family"))
@@ -115,7 +166,7 @@ def _link_sets(
     placed = workspace.table(_regroup(members, within, block_sets))
     contents = members.select("set_id", "n_shingles", "shared", F.lit(False).alias("is_hub"))
     across = _verify(_remaining_tiles(postings, placed).join(contents, "set_id"), threshold)
-    return within.union(across).select("set_id", "root_id")
+    return within.union(across).select("set_id", "parent_id")
 
 
 def _block_of(n_blocks: str) -> Column:
@@ -124,15 +175,15 @@ def _block_of(n_blocks: str) -> Column:
 
 def _family_blocks(members: DataFrame, block_sets: int) -> DataFrame:
     """Deal each family into blocks, and put its hub into all of them."""
-    families = members.groupBy("family").agg(
+    stats = [
         F.ceil(F.sum("load") / block_sets).alias("n_blocks"),
         F.max_by("set_id", F.struct("typicality", "set_id")).alias("hub_id"),
-    )
+    ]
     is_hub = F.col("set_id") == F.col("hub_id")
     everywhere = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     blocks = F.when(is_hub, everywhere).otherwise(F.array(_block_of("n_blocks")))
     return (
-        members.join(families, "family")
+        with_group_stats(members, ["family"], stats, "set_id")
         .withColumns({"is_hub": is_hub, "block": F.explode(blocks)})
         .withColumn("tile", F.xxhash64("family", "block"))
     )
@@ -142,15 +193,16 @@ def _regroup(members: DataFrame, verified: DataFrame, block_sets: int) -> DataFr
     """Split each family into those that reached its hub and the rest, and deal both into blocks."""
     reached = verified.groupBy("set_id").agg(F.max("reached_hub").alias("reached_hub"))
     grouped = members.select("set_id", "family", "load").join(reached, "set_id")
-    sizes = grouped.groupBy("family").agg(
+    sizes = [
         (F.sum("load") <= block_sets).alias("is_whole"),
         F.sum(F.when(F.col("reached_hub"), F.col("load"))).alias("near_load"),
         F.sum(F.when(~F.col("reached_hub"), F.col("load"))).alias("far_load"),
-    )
+    ]
     load = F.when(F.col("reached_hub"), F.col("near_load")).otherwise(F.col("far_load"))
     n_blocks = F.ceil(load / block_sets).alias("n_blocks")
     group = F.struct("family", "reached_hub", "is_whole", n_blocks)
-    return grouped.join(sizes, "family").select("set_id", group.alias("own"))
+    sized = with_group_stats(grouped, ["family"], sizes, "set_id")
+    return sized.select("set_id", group.alias("own"))
 
 
 def _remaining_tiles(postings: DataFrame, placed: DataFrame) -> DataFrame:
@@ -161,7 +213,7 @@ def _remaining_tiles(postings: DataFrame, placed: DataFrame) -> DataFrame:
     settled = (F.col("own.family") == F.col("other.family")) & (F.col("own.is_whole") | connected)
     sides = F.xxhash64("own", _block_of("own.n_blocks")), F.xxhash64("other", "block")
     return (
-        posted.join(groups, "signature")
+        join_spread(posted, groups, ["signature"], "set_id")
         .where(~settled)
         .select("set_id", "own", "other")
         .distinct()
@@ -171,7 +223,7 @@ def _remaining_tiles(postings: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Give each set of a tile the smallest id that it is connected with there."""
+    """Give each set of a tile its parent in a spanning forest of the links there, or itself."""
 
     def on_tile(tile):
         tile = tile.sort_by("set_id")
@@ -181,12 +233,13 @@ def _verify(tiles: DataFrame, threshold: Fraction) -> DataFrame:
         linked = overlaps * threshold.denominator >= unions * threshold.numerator
         roots = block_roots(len(ids), *np.nonzero(np.triu(linked, 1)))
         reached_hub = np.isin(roots, roots[tile["is_hub"].to_numpy()])
-        return pa.table({"set_id": ids, "root_id": ids[roots], "reached_hub": reached_hub})
+        parents = ids[block_parents(linked, roots)]
+        return pa.table({"set_id": ids, "parent_id": parents, "reached_hub": reached_hub})
 
     return (
         tiles.select("tile", "set_id", "n_shingles", "shared", "is_hub")
         .groupBy("tile")
-        .applyInArrow(on_tile, "set_id long, root_id long, reached_hub boolean")
+        .applyInArrow(on_tile, "set_id long, parent_id long, reached_hub boolean")
     )
 
 

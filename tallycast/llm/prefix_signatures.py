@@ -8,7 +8,6 @@ sets share, and the prefix is extended to make up for that.
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tallycast.llm.arrays import is_run_start, mix, runs, spread
 from tallycast.llm.parcels import Route, Slicing
-from tallycast.llm.text import SECRET_BYTES, Words
+from tallycast.llm.text import Keying, Words
 
 OVERLAP_PER_CELL = 8
 
@@ -102,7 +101,9 @@ def _combinations(keys: np.ndarray, widths: np.ndarray, may_miss: int, n_cells:
     return np.concatenate(finished)
 
 
-def signed_sets(texts: DataFrame, width: int, scheme: PrefixScheme, slice_bytes: int) -> DataFrame:
+def signed_sets(
+    texts: DataFrame, width: int, scheme: PrefixScheme, keying: Keying, slice_bytes: int
+) -> DataFrame:
     """Count every shingle over all documents, and sign each document's set.
 
     Only a set that can have a partner gets ``signatures``, the 64-bit keys of the shingles that it
@@ -111,24 +112,19 @@ def signed_sets(texts: DataFrame, width: int, scheme: PrefixScheme, slice_bytes:
     """
     slicing = Slicing.of(texts, slice_bytes)
     out, back = Route(slicing, RECORD, "key"), Route(slicing, RECORD, "sender", is_an_address=True)
-    secret = secrets.token_bytes(SECRET_BYTES)
-    counts = slicing.send(texts, partial(_count_slice, width, secret, out, back))
+    counts = slicing.send(texts, partial(_count_slice, width, keying, out, back))
     totals = out.relay(counts, partial(_sum_counts, back))
     return back.receive(totals, partial(_sign_slice, scheme), SIGNED_SETS)
 
 
 def _count_slice(
-    width: int, secret: bytes, out: Route, back: Route, batch: pa.RecordBatch
+    width: int, keying: Keying, out: Route, back: Route, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     """Send one count per distinct shingle to be summed, and the rest ahead to meet the sums."""
-    words = Words.of(batch["text"], fold_case=True)
-    keys, rows, _ = words.windows(width, keep_short=True, secret=secret)
+    keys, rows = Words.of(batch["text"], fold_case=True).shingles(width, keying)
     doc_ids = batch["doc_id"].to_numpy()
     # Slices meet at one address only if they are equal throughout.
     sender = xxhash.xxh3_64_intdigest(b"".join(map(np.ndarray.tobytes, (doc_ids, keys, rows))))
-    order = np.argsort(keys, stable=True)
-    order = order[is_run_start(keys[order], rows[order])]
-    keys, rows = keys[order], rows[order]
 
     first, counts = runs(keys)
     yield out.pack(kind=FIRST_HOLDER, key=keys[first], sender=sender, row=rows[first], count=counts)

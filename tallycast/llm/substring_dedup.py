@@ -1,8 +1,9 @@
 """Removing passages that an earlier document already holds, with repeated-phrase automata.
 
-1. The fingerprints of all windows of words meet in a shuffle, which confirms the windows that recur
+1. The fingerprints of all windows of words meet in a shuffle, which finds the windows that recur
    in another document. Neighbouring ones are joined into passages.
-2. Each passage is cut out of its earlier document once, however many later ones repeat it.
+2. Each passage is cut out of its earlier document once, however many later ones repeat it. It is
+   confirmed on their words, and a document that a collision misled is fingerprinted again.
 3. The corpus is dealt into shards of documents. A shard compiles the passages that recur in it into
    an Aho-Corasick automaton and streams all its documents through that. Only these matches, which
    compare the words themselves, decide what is removed.
@@ -13,22 +14,22 @@ one, and the work stays linear in the size of the corpus.
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.arrays import is_run_start, runs
-from tallycast.llm.batches import SLICE_BYTES, slices, with_computed
+from tallycast.llm.arrays import is_run_start, offsets_of, runs
+from tallycast.llm.batches import SLICE_BYTES, in_small_batches, slices, with_computed
 from tallycast.llm.frames import unused_name
 from tallycast.llm.parcels import Route, Slicing, identified_texts
-from tallycast.llm.text import SECRET_BYTES, Words
+from tallycast.llm.text import Keying, Words
 from tallycast.llm.workspace import Workspace
+from tallycast.relational import broadcast_if_small, join_spread
 from tallycast.session import checkpoint
 
 SHARD_BYTES = 2**19
@@ -60,9 +61,8 @@ def remove_repeated_passages(
     source either. Rows that share an id are not earlier than each other. Texts of any length are
     taken whole, columns with the new names are replaced, and an empty table gives an empty one.
 
-    No word is ever removed wrongly. A repeated window is missed only if a different, earlier one
-    has its 64-bit fingerprint, which is keyed afresh in every call: one in 20 million at 10 ** 12
-    windows, whatever the texts are.
+    The result is exact, whichever fingerprints collide. A collision costs one more pass over the
+    corpus, which becomes likely beyond 2 ** 32 windows.
 
     Args:
         slice_bytes: The text that a task fingerprints at once. It bounds memory, not the result.
@@ -71,13 +71,7 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     texts = identified_texts(docs)
     with Workspace(docs.sparkSession) as workspace:
-        wanted = workspace.table(_recurring_passages(texts, window, slice_bytes))
-        passages = workspace.table(_cut_out(texts, wanted))
-        per_document = checkpoint(
-            wanted.join(passages, PASSAGE_KEY)
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("source_id", "passage")))
-        )
+        per_document = checkpoint(_confirmed_passages(texts, window, slice_bytes, workspace))
 
     owner, phrases = unused_name(docs, "owner"), unused_name(docs, "passages")
     joined = docs.join(per_document.toDF(owner, phrases), F.col("doc_id") == F.col(owner), "left")
@@ -93,27 +87,59 @@ def remove_repeated_passages(
     return with_computed(joined, inputs, scan, RESULT).drop(owner, phrases)
 
 
-def _recurring_passages(texts: DataFrame, window: int, slice_bytes: int) -> DataFrame:
-    """For each document, the word ranges of earlier documents whose windows it repeats."""
+def _confirmed_passages(
+    texts: DataFrame, window: int, slice_bytes: int, workspace: Workspace
+) -> DataFrame:
+    """For each document, passages of earlier ones that cover all the windows which it repeats.
+
+    Fingerprints claim a passage at every repeated window, but after a collision the wrong one. A
+    document is settled by the first choice of fingerprints under which all its claims are true.
+    """
     ids_repeat = texts.groupBy("doc_id").count().where("count > 1").count() > 0
-    texts = texts.withColumn("version", (F.hash("text") if ids_repeat else F.lit(0)).cast("long"))
-    slicing = Slicing.of(texts, slice_bytes)
+    slicing, settled, misled = Slicing.of(texts, slice_bytes), [], None
+    for keying in Keying.attempts():
+        versions = texts.withColumn("version", _version(keying, ids_repeat))
+        wanted = _recurring_passages(versions, window, slicing, keying)
+        wanted = workspace.table(wanted if misled is None else wanted.join(misled, "doc_id"))
+        passages = workspace.table(_cut_out(texts, wanted))
+        claims = workspace.table(
+            join_spread(wanted, passages, PASSAGE_KEY, "doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("source_id", "passage", "places")).alias("claims"))
+        )
+        misled = workspace.table(_misled(versions, claims))
+        own = F.transform("claims", lambda claim: claim.dropFields("places"))
+        settled.append(claims.join(misled, "doc_id", "left_anti").select("doc_id", own))
+        if misled.isEmpty():
+            break
+    return reduce(DataFrame.union, settled)
+
+
+def _version(keying: Keying, ids_repeat: bool) -> Column:
+    """A number below 2 ** 28 that tells apart different texts with one id."""
+    digest = F.sha2(F.concat_ws("", F.lit(keying.secret.hex()), "text"), 256)
+    return (F.conv(F.left(digest, F.lit(7)), 16, 10) if ids_repeat else F.lit(0)).cast("long")
+
+
+def _recurring_passages(
+    texts: DataFrame, window: int, slicing: Slicing, keying: Keying
+) -> DataFrame:
+    """For each document, the word ranges of earlier ones that it seems to have at ``places``."""
     by_window, by_document = Route(slicing, SIGHTING, "key"), Route(slicing, REPEAT, "doc_id")
-    secret = secrets.token_bytes(SECRET_BYTES)
-    sightings = slicing.send(texts, partial(_sight_windows, window, secret, by_window, by_document))
+    sightings = slicing.send(texts, partial(_sight_windows, window, keying, by_window, by_document))
     repeats = by_window.relay(sightings, partial(_match_sightings, by_document))
-    schema = "doc_id long, source_id long, start long, end long"
+    schema = "doc_id long, source_id long, start long, end long, places array<long>"
     return by_document.receive(repeats, partial(_join_windows, window), schema)
 
 
 def _sight_windows(
-    window: int, secret: bytes, by_window: Route, by_document: Route, batch: pa.RecordBatch
+    window: int, keying: Keying, by_window: Route, by_document: Route, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     """Report each window for the slice's first document that has it, and settle the others here.
 
     So a passage that most documents share does not crowd the address of its fingerprint.
     """
-    keys, rows, positions = Words.of(batch["text"]).windows(window, secret=secret)
+    keys, rows, positions = Words.of(batch["text"]).windows(window, keying=keying)
     positions |= (batch["version"].to_numpy() << POSITION_BITS)[rows]
     order = np.argsort(keys, stable=True)
     keys, positions = keys[order], positions[order]
@@ -152,8 +178,11 @@ def _join_windows(window: int, repeats: np.ndarray) -> pa.Table:
     drift = positions - np.arange(len(positions))
     first, lengths = runs(doc_ids, source_ids, shifts, drift, positions // WINDOWS_PER_PASSAGE)
     starts = positions[first] % 2**POSITION_BITS
-    passages = [doc_ids[first], source_ids[first], starts, starts + lengths + window - 1]
-    return pa.table(_distinct(passages), ["doc_id", *PASSAGE_KEY])
+    ends, places = starts + lengths + window - 1, positions[first] + shifts[first]
+    *passages, places = _distinct([doc_ids[first], source_ids[first], starts, ends, places])
+    first, counts = runs(*passages)
+    places = pa.ListArray.from_arrays(offsets_of(counts), places)
+    return pa.table([*(own[first] for own in passages), places], ["doc_id", *PASSAGE_KEY, "places"])
 
 
 def _distinct(columns: list[np.ndarray]) -> list[np.ndarray]:
@@ -187,6 +216,41 @@ def _cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(ranges, "doc_id").mapInArrow(cut, schema).distinct()
 
 
+def _misled(versions: DataFrame, claims: DataFrame) -> DataFrame:
+    """The ids with a place at which no claim holds. Repeated ids can give a place several."""
+
+    def check(batches):
+        return map(_check_claims, slices(batches, SHARD_BYTES))
+
+    holders = versions.join(broadcast_if_small(claims.select("doc_id")), "doc_id", "left_semi")
+    claimed = holders.join(claims.select("doc_id", "claims.passage", "claims.places"), "doc_id")
+    return (
+        in_small_batches(claimed)
+        .mapInArrow(check, "doc_id long, place long, holds boolean")
+        .groupBy("doc_id", "place")
+        .agg(F.bool_or("holds").alias("holds"))
+        .where("NOT holds")
+        .select("doc_id")
+        .distinct()
+    )
+
+
+def _check_claims(shard: pa.RecordBatch) -> pa.RecordBatch:
+    """For each document, whether it holds each of its passages at each of their places."""
+    parts = [part.cast(pa.large_binary()) for part in (shard["text"], shard["passage"].flatten())]
+    spelled, width = _spell(Words.of(pa.concat_arrays(parts)))
+    per_passage = shard["places"].flatten()
+    passage_of, places = per_passage.value_parent_indices(), per_passage.flatten()
+    rows = shard["places"].value_parent_indices().take(passage_of)
+    versions, starts = np.divmod(places.to_numpy(), 2**POSITION_BITS)
+    found = [
+        spelled[row].startswith(spelled[len(shard) + passage], start * width)
+        for row, passage, start in zip(rows.to_pylist(), passage_of.to_pylist(), starts.tolist())
+    ]
+    holds = np.array(found, bool) & (versions == shard["version"].take(rows).to_numpy())
+    return pa.record_batch({"doc_id": shard["doc_id"].take(rows), "place": places, "holds": holds})
+
+
 def _scan_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
     """Compile a shard's passages, stream its documents through them and drop what matches."""
     source_ids, passages = shard["passages"].flatten().flatten()
@@ -229,7 +293,7 @@ def _spell(words: Words) -> tuple[list[str], int]:
     First letters have their own alphabet, so a match cannot begin inside a word. The automaton
     stays shallow however long the words are.
     """
-    coded = words.spellings().dictionary_encode()
+    coded = words.coded
     shifts = np.arange(0, max(len(coded.dictionary).bit_length(), 1), BITS_PER_LETTER, np.int32)
     letters = (coded.indices.to_numpy()[:, None] >> shifts).astype(np.uint8) % 2**BITS_PER_LETTER
     letters[:, 0] += 2**BITS_PER_LETTER

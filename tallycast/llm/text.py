@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import blake2s
 
 import numpy as np
 import pyarrow as pa
 
-from tallycast.llm.arrays import GOLDEN, mix, offsets_of, spread
+from tallycast.llm.arrays import GOLDEN, is_run_start, mix, offsets_of, runs, spread
 
 SPACE = 0x20
 SECRET_BYTES = 16
+# The upper bits of a shingle's key number those of one text that have the same fingerprint.
+NUMBER_BITS = 8
+MAX_ATTEMPTS = 10
+
+
+@dataclass(frozen=True)
+class Keying:
+    """One choice of fingerprints: the secret of their hash, and how many of its bits count."""
+
+    secret: bytes = b""
+    bits: int = 64
+
+    @classmethod
+    def fresh(cls) -> Keying:
+        """A random choice, under which no text can have been written to collide."""
+        return cls(secrets.token_bytes(SECRET_BYTES))
+
+    @classmethod
+    def attempts(cls) -> Iterator[Keying]:
+        """Fresh choices for work that a collision can spoil. Chance never uses them all up."""
+        for _ in range(MAX_ATTEMPTS):
+            yield cls.fresh()
+        raise RuntimeError("fingerprints keep disagreeing with the texts; is the input changing?")
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,34 +99,63 @@ class Words:
         """The bytes of every word."""
         return cut_bytes(self.data[_is_solid(self.data)], offsets_of(self.ends - self.starts))
 
+    @cached_property
+    def coded(self) -> pa.DictionaryArray:
+        """Every word as the number of its spelling."""
+        return self.spellings().dictionary_encode()
+
     def fingerprints(self, secret: bytes) -> np.ndarray:
         """A keyed 64-bit BLAKE2 hash of every word, computed once per distinct one."""
-        coded = self.spellings().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        distinct = self.coded.dictionary.to_numpy(zero_copy_only=False)
         hashes = b"".join([blake2s(secret + word).digest() for word in distinct])
-        return np.frombuffer(hashes, np.uint64)[::4][coded.indices.to_numpy()]
+        return np.frombuffer(hashes, np.uint64)[::4][self.coded.indices.to_numpy()]
 
     def windows(
-        self, width: int, keep_short: bool = False, secret: bytes = b""
+        self, width: int, keep_short: bool = False, keying: Keying = Keying()
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The fingerprint, text number and word position of every run of ``width`` words.
 
-        With ``keep_short``, a text of fewer words (but not of none) is one window. Under a random
-        ``secret``, no text can be written so that different windows get one fingerprint.
+        With ``keep_short``, a text of fewer words (but not of none) is one window.
         """
         counts = self.counts
         texts, positions = spread(counts)
         # Zeros after each text keep windows from reaching into the next one.
         places = np.arange(len(texts)) + texts * width
         padded = np.zeros(len(texts) + (len(counts) + 1) * width, np.uint64)
-        padded[places] = self.fingerprints(secret)
+        padded[places] = self.fingerprints(keying.secret)
         keys = np.zeros(len(padded) - width, np.uint64)
         for step in range(width):
             keys *= GOLDEN
             keys += padded[step : step + len(keys)]
         last = np.maximum(counts - width, 0) if keep_short else counts - width
         whole = positions <= last[texts]
-        return mix(keys[places[whole]]), texts[whole], positions[whole]
+        return mix(keys[places[whole]] >> 64 - keying.bits), texts[whole], positions[whole]
+
+    def shingles(self, width: int, keying: Keying) -> tuple[np.ndarray, np.ndarray]:
+        """A key and the text number for each distinct window of each text, in that order.
+
+        Different windows of one text always get different keys. Two texts therefore have at least
+        as many keys in common as windows, even if fingerprints collide.
+        """
+        keys, texts, positions = self.windows(width, keep_short=True, keying=keying)
+        keys >>= NUMBER_BITS
+        order, codes = np.argsort(keys, stable=True), self.coded.indices.to_numpy()
+        keys, texts = keys[order], texts[order]
+
+        def spelled(windows: np.ndarray) -> np.ndarray:
+            first = self.offsets[texts[windows]] + positions[order[windows]]
+            return codes.take(first[:, None] + np.arange(width), mode="clip")
+
+        is_new = is_run_start(keys, texts)
+        again = np.flatnonzero(~is_new)
+        if np.array_equal(spelled(again), spelled(again - 1)):
+            return keys[is_new], texts[is_new]
+        windows = np.column_stack([keys.view(np.int64), texts, spelled(np.arange(len(keys)))])
+        keys, texts = np.unique(windows, axis=0).T[:2]
+        _, numbers = spread(runs(keys, texts)[1])
+        keys = (keys | numbers << 64 - NUMBER_BITS).view(np.uint64)
+        order = np.lexsort((texts, keys))
+        return keys[order], texts[order]
 
 
 def _is_solid(data: np.ndarray) -> np.ndarray:

@@ -7,6 +7,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 
+from tallycast.llm.text import Keying
+
 DOCUMENTS = "doc_id long, text string"
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -83,3 +85,15 @@ def smallest_reachable(ids, links):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def narrow_fingerprints(monkeypatch, *widths):
+    """Give the first attempts fingerprints of so few bits. Returns a list of the attempts."""
+    made = []
+
+    def fresh():
+        made.append(Keying(bytes([len(made)]), [*widths, 64][min(len(made), len(widths))]))
+        return made[-1]
+
+    monkeypatch.setattr(Keying, "fresh", fresh)
+    return made

@@ -3,18 +3,21 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.llm import queries
+from tallycast.llm import components, jaccard_join, queries
 from tallycast.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
 from tallycast.llm.prefix_signatures import PrefixScheme
+from tallycast.llm.text import Keying, Words
 from tests.llm.corpora import (
     CRAFTED_WORDS,
     ODD_TEXTS,
     documents,
     edited,
     families,
+    narrow_fingerprints,
     prose,
     sample_table,
     smallest_reachable,
@@ -100,3 +103,37 @@ def test_the_query_on_the_sample(spark, sample_dir):
 def test_crafted_words_link_nothing(spark):
     groups = group_near_duplicates(documents(spark, enumerate(CRAFTED_WORDS)))
     assert sorted(groups.collect()) == [(0, 1, 0), (1, 1, 1)]
+
+
+@pytest.mark.parametrize("bits", [2, 6, 64])
+def test_collisions_change_no_size_and_lower_no_overlap(bits):
+    texts = families(1, n_families=6, largest=8, longest=60)
+    found = Words.of(pa.array(map(" ".join, texts), pa.string()))
+    keys, owners = found.shingles(3, Keying(bits=bits))
+    sets = [set(zip(*(text[i:] for i in range(min(3, len(text)))))) for text in texts]
+    keyed = [set(keys[owners == number]) for number in range(len(texts))]
+    assert list(map(len, keyed)) == list(map(len, sets)) and len(keys) == sum(map(len, sets))
+    for a, b in combinations(range(len(texts)), 2):
+        assert len(keyed[a] & keyed[b]) >= len(sets[a] & sets[b])
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_the_groups_are_exact_under_a_tiny_hash(spark, monkeypatch, partitions):
+    attempts = narrow_fingerprints(monkeypatch, 4 + partitions)
+    texts = [" ".join(text) for text in families(2, n_families=8, largest=10, longest=60)]
+    rows = list(enumerate([*texts, *(f"lone{number}" for number in range(60))]))
+    groups = group_near_duplicates(documents(spark, rows, partitions), 3)
+    assert sorted(groups.collect()) == groups_by_brute_force(rows, 3, 80)
+    assert len(attempts) == 2
+
+
+def test_no_task_reads_a_whole_huge_family_or_star(spark, spread_out):
+    one = {"family": F.col("id") % 1, "load": F.lit(1), "typicality": F.lit(0)}
+    members = spark.range(1, 4001).withColumns(one).withColumnRenamed("id", "set_id")
+    star = members.select("set_id", "family")
+    for rows in (
+        jaccard_join._family_blocks(members, 512),
+        components._large_star(star.toDF("high", "low")),
+    ):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) >= 4000 and max(sizes) < 800

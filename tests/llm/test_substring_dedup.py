@@ -11,6 +11,7 @@ from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
     families,
+    narrow_fingerprints,
     prose,
     sample_table,
     words,
@@ -88,3 +89,15 @@ def test_a_crafted_word_does_not_shield_a_copy(spark, partitions):
     texts = [f"{opening} {last}" for last in (*CRAFTED_WORDS, CRAFTED_WORDS[1])]
     cleaned = remove_repeated_passages(documents(spark, enumerate(texts), partitions))
     assert [row.n_removed for row in sorted(cleaned.collect())] == [0, 0, 13]
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_the_result_is_exact_under_a_tiny_hash(spark, monkeypatch, partitions):
+    attempts = narrow_fingerprints(monkeypatch, 3, 13)
+    texts = [" ".join(text) for text in families(3, n_families=12, largest=10, longest=60)]
+    # Some ids have several different texts.
+    rows = [(number * 4 // 5, text) for number, text in enumerate(texts)]
+    cleaned = remove_repeated_passages(documents(spark, rows, partitions), 4).collect()
+    found = sorted((row.doc_id, words(row.text), row.n_removed) for row in cleaned)
+    assert found == sorted(kept_words(rows, 4))
+    assert len(attempts) == 3
