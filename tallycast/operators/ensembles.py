@@ -13,10 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallycast.functions.arrays import count_until, zip_fields
 from tallycast.functions.keys import NODE
-from tallycast.functions.numbers import array_sum, clamp, square
+from tallycast.functions.numbers import array_mean, array_sum, clamp, square
 from tallycast.models.simplex import best_mix
 from tallycast.operators.methods import ENSEMBLE
-from tallycast.operators.paths import residuals, to_rows
+from tallycast.operators.paths import residuals
 
 MIX_TYPE = pa.struct(
     {"weights": pa.list_(pa.float64()), "n_cases": pa.int64(), "mse": pa.float64()}
@@ -57,24 +57,41 @@ def inverse_error_ensemble(paths: DataFrame, validation_end: date) -> DataFrame:
     """Average each node's methods with weights of one over their validation mean squared error.
 
     Only methods with a score and a forecast take part, and flawless ones share all the weight.
+    A node's paths for one horizon are set side by side, so no task holds a table of all its points.
     """
     per_method = Window.partitionBy(*NODE, "method")
     squares = F.sum(array_sum(F.col("errors"), square)).over(per_method)
     scored = _single_methods(paths, validation_end).withColumn(
         "mse", F.try_divide(squares, F.sum(F.size("errors")).over(per_method))
     )
-    mse = F.col("mse")
-    member = F.when(mse.isNotNull(), F.col("forecast"))
-    weight = F.when(member.isNotNull(), F.try_divide(F.lit(1.0), mse))
-    mean = F.coalesce(
-        F.avg(F.when(mse == 0, member)), F.try_divide(F.sum(weight * member), F.sum(weight))
-    )
+    path = F.struct("method", "mse", "points.period", "points.forecast")
+    periods = F.sort_array(F.array_distinct(F.flatten("paths.period")))
+    period, index, members = F.col("period"), F.col("index"), F.col("members")
+
+    def at_period(own: Column) -> Column:
+        elsewhere = F.array_position(own["period"], period).cast("int") - 1
+        place = F.when(F.get(own["period"], index) == period, index).otherwise(elsewhere)
+        forecast = F.when(own["mse"].isNotNull(), F.get(own["forecast"], place))
+        return F.struct(own["mse"].alias("mse"), forecast.alias("forecast"))
+
+    def weight(member: Column) -> Column:
+        return F.try_divide(F.lit(1.0), member["mse"])
+
+    taking_part = F.filter(F.transform("paths", at_period), lambda own: own["forecast"].isNotNull())
+    flawless = F.filter(members, lambda member: member["mse"] == 0)["forecast"]
+    weighted = array_sum(members, lambda member: weight(member) * member["forecast"])
+    mean = F.coalesce(array_mean(flawless), F.try_divide(weighted, array_sum(members, weight)))
+    lowest, highest = F.array_min(members["forecast"]), F.array_max(members["forecast"])
     return (
-        to_rows(scored)
-        .groupBy(*NODE, "period", "horizon")
-        .agg(
-            F.count(member).cast("int").alias("n_methods"),
-            clamp(mean, F.min(member), F.max(member)).alias("forecast"),
+        scored.groupBy(*NODE, "horizon")
+        .agg(F.sort_array(F.collect_list(path)).alias("paths"))
+        .select("*", F.posexplode_outer(periods).alias("index", "period"))
+        .where(period.isNotNull())
+        .withColumn("members", taking_part)
+        .select(
+            *(*NODE, "period", "horizon"),
+            F.size(members).alias("n_methods"),
+            clamp(mean, lowest, highest).alias("forecast"),
         )
     )
 

@@ -1,10 +1,12 @@
 """Reading and summing stored forecasts when there are too many models to broadcast."""
 
+import re
+
 import pytest
 
 from tallycast import relational
 from tallycast.queries.catalog import all_queries
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 QUERIES = all_queries()
 
@@ -18,7 +20,14 @@ def many_models(spread_out, monkeypatch):
     "name",
     [
         "worst_forecast_nodes",
+        "ensemble_forecast",
     ],
 )
 def test_results_do_not_depend_on_a_broadcast(spark, many_models, dirty_dir, name):
     assert_same_rows(QUERIES[name](spark, dirty_dir), run_sql(name, dirty_dir))
+
+
+def test_the_ensemble_groups_whole_paths_and_not_their_points(spark, dirty_dir):
+    plan = physical_plan(QUERIES["ensemble_forecast"](spark, dirty_dir))
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
+    assert groupings and not any("period" in keys for keys in groupings)
