@@ -68,3 +68,9 @@ def test_short_paths_with_gaps_and_odd_amounts_get_the_usual_widths(spark, confi
     paths = to_paths(frame(spark, POINTS, rows))
     batched = intervals.interval_rows(intervals.with_widths(paths, config))
     assert_same_rows(batched, intervals.with_intervals(paths, config), atol=0)
+
+
+def test_publishing_a_backtest_finds_its_widths_a_batch_at_a_time(spark, folder, monkeypatch):
+    monkeypatch.delattr(intervals, "_intervals")
+    published = publish_run(RunStore(spark, folder), RUN, AS_OF, CONFIG)
+    assert published.count() == 2 * 12 * 25 * 2
