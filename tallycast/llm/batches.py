@@ -13,10 +13,9 @@ from pyspark.sql.types import StructType
 
 from tallycast.llm.arrays import offsets_of, runs
 from tallycast.llm.frames import unused_name
+from tallycast.session import in_small_batches
 
 SLICE_BYTES = 2 * 2**20
-BATCH_BYTES = 2 * SLICE_BYTES
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MEMO_BYTES = 32 * 2**20
 
 
@@ -25,17 +24,6 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have Spark pass rows to Python a few megabytes at a time, unless the session sets a size.
-
-    A batch is held several times over outside the Java heap, and the default suits short rows.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    return rows
-
-
 def slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

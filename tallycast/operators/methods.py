@@ -23,7 +23,7 @@ from tallycast.models.backtest import STAND_IN, Backtest, History, Kernel, Resum
 from tallycast.operators.features import with_actuals, with_origins, with_routes
 from tallycast.operators.grouped import as_floats, describe_error
 from tallycast.operators.series import target_rows
-from tallycast.session import checkpoint
+from tallycast.session import checkpoint, in_small_batches
 
 log = logging.getLogger(__name__)
 
@@ -81,12 +81,15 @@ def fit_method(method: Method, config: ForecastConfig, wanted: Column | bool = T
 
     @F.arrow_udf(from_arrow_type(FIT_TYPE))
     def fit(inputs: pa.Array) -> pa.Array:
-        histories = {row: _history(item) for row, item in enumerate(inputs) if item.is_valid}
-        results = {}
-        for rows in _similar_lengths({row: len(h.values) for row, h in histories.items()}):
-            fits = _fit_isolated(method, [histories[row] for row in rows], config)
-            results.update(zip(rows, fits))
-        return pa.array([results.get(row) for row in range(len(inputs))], FIT_TYPE)
+        lengths = {row: len(item["values"]) for row, item in enumerate(inputs) if item.is_valid}
+        places, results = {}, [pa.array([], FIT_TYPE)]
+        # Only one group at a time exists as Python objects, which are far larger than Arrow's.
+        for rows in _similar_lengths(lengths):
+            histories = [_history(inputs[row]) for row in rows]
+            results.append(pa.array(_fit_isolated(method, histories, config), FIT_TYPE))
+            places |= {row: place for place, row in enumerate(rows, start=len(places))}
+        results = pa.concat_arrays(results)
+        return results.take(pa.array(map(places.get, range(len(inputs))), pa.int64()))
 
     inputs = [F.col("values")]
     if method.uses_features:
@@ -153,7 +156,7 @@ def backtest_method(
     """
     first, known = first_backtest_origin(config), F.col("known")
     fitted = (
-        with_routes(series, config)
+        with_routes(in_small_batches(series), config)
         .where(F.col("route").isin(*method.routes))
         .withColumn("fit", fit_method(method, config))
     )
