@@ -23,29 +23,36 @@ MIX_TYPE = pa.struct(
 )
 
 
-def _single_methods(paths: DataFrame, validation_end: date) -> DataFrame:
-    """The single methods' paths with their validation ``errors``, each node in one partition.
-
-    A node has one path per method and horizon, so this is balanced, and every later grouping by
-    node reuses the partitioning.
-    """
+def _with_errors(paths: DataFrame, validation_end: date) -> DataFrame:
+    """The single methods' paths with their validation ``errors``."""
     n_points = count_until(F.col("points.period"), F.lit(validation_end - timedelta(days=1)))
     return (
         paths.where(F.col("method") != ENSEMBLE)
-        .repartition(*NODE)
         .withColumn("residuals", F.slice(residuals(), 1, n_points))
         .withColumn("errors", F.array_compact("residuals"))
     )
 
 
+def _single_methods(paths: DataFrame, validation_end: date) -> DataFrame:
+    """The paths ``_with_errors``, each node in one partition.
+
+    A node has one path per method and horizon, so this is balanced, and every later grouping by
+    node reuses the partitioning.
+    """
+    return _with_errors(paths.repartition(*NODE), validation_end)
+
+
 def rank_methods(paths: DataFrame, validation_end: date) -> DataFrame:
     """Rank each node's methods: most rows scored first, then lowest error, then by name."""
+    scores = F.size("errors").alias("n_errors"), array_sum(F.col("errors"), F.abs).alias("error")
     # Summing in a fixed order gives equal errors an equal mean, so that ties fall to the name.
-    total = array_sum(F.sort_array(F.collect_list(array_sum(F.col("errors"), F.abs))))
-    n_scored = F.sum(F.size("errors"))
+    total = array_sum(F.sort_array(F.collect_list("error")))
+    n_scored = F.sum("n_errors")
     ranking = Window.partitionBy(*NODE).orderBy(F.desc("n_scored"), "mae", "method")
     return (
-        _single_methods(paths, validation_end)
+        _with_errors(paths, validation_end)
+        .select(*NODE, "method", *scores)
+        .repartition(*NODE)
         .groupBy(*NODE, "method")
         .agg(n_scored.alias("n_scored"), F.try_divide(total, n_scored).alias("mae"))
         .withColumn("position", F.row_number().over(ranking))

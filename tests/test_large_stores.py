@@ -31,3 +31,9 @@ def test_the_ensemble_groups_whole_paths_and_not_their_points(spark, dirty_dir):
     plan = physical_plan(QUERIES["ensemble_forecast"](spark, dirty_dir))
     groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
     assert groupings and not any("period" in keys for keys in groupings)
+
+
+def test_methods_are_scored_before_their_nodes_are_brought_together(spark, dirty_dir):
+    plan = physical_plan(QUERIES["best_method"](spark, dirty_dir))
+    after, shuffle, _ = plan.partition("Exchange hashpartitioning(product")
+    assert shuffle and "points" not in after and "residuals" not in after
