@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -14,6 +15,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_ROWS_TO_PACK = 10_000
 MAX_LISTED_GROUPS = 1000
 SALTS = 1024
+# Work is spread over idle cores in shares of at least this much of a full task.
+SMALLEST_TASK = 1 / 32
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -89,6 +92,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def repartition_by_work(rows: DataFrame, keys: Sequence[str], full_tasks: float) -> DataFrame:
+    """Partition rows that make so many tasks' worth of work.
+
+    Adaptive execution goes by compressed bytes, which say little about rows that later expand.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # A single partition would not count as partitioned by the keys.
+    n_tasks = max(full_tasks, min(cores, full_tasks / SMALLEST_TASK), 2)
+    return rows.repartition(math.ceil(n_tasks), *keys)
+
+
 def with_group_stats(
     rows: DataFrame, keys: Sequence[str], stats: Sequence[Column], spread_by: str
 ) -> DataFrame:

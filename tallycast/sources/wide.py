@@ -9,10 +9,14 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.relational import repartition_by_work
 from tallycast.session import checkpoint
 from tallycast.sources.tables import AppendTable
 
 MAX_COLUMNS = 50_000
+# A pivot holds each filled cell with its keys, and for each row a slot in every column.
+CELL_BYTES, SLOT_BYTES = 128, 8
+BYTES_PER_TASK = 32 * 2**20
 
 
 def distinct_labels(labels: DataFrame) -> list[str]:
@@ -61,7 +65,12 @@ class WideTable:
         # Pivoting on numbers keeps apart the labels that differ only in case.
         numbers = list(range(1, len(names) + 1))
         number = F.array_position(F.lit(list(names)).cast("array<string>"), F.col(self.label))
-        pivoted = cells.withColumn("_number", number).groupBy(*keys).pivot("_number", numbers)
+        n_rows = F.approx_count_distinct(F.xxhash64(F.lit(0), *keys))
+        (n_bytes,) = cells.agg(F.count("*") * CELL_BYTES + n_rows * len(names) * SLOT_BYTES).first()
+        # A row's cells meet before it is widened, or every task would hold and send a copy of it.
+        numbered = cells.withColumn("_number", number)
+        by_row = repartition_by_work(numbered, keys, n_bytes / BYTES_PER_TASK)
+        pivoted = by_row.groupBy(*keys).pivot("_number", numbers)
         columns = (
             F.col(str(number)).alias(name, metadata={"label": text})
             for number, (text, name) in zip(numbers, names.items())

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallycast import relational
 from tallycast.queries.catalog import all_queries
-from tests.comparison import assert_same_rows, physical_plan, run_sql
+from tallycast.sources import wide
+from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 
 QUERIES = all_queries()
 
@@ -37,3 +39,15 @@ def test_methods_are_scored_before_their_nodes_are_brought_together(spark, dirty
     plan = physical_plan(QUERIES["best_method"](spark, dirty_dir))
     after, shuffle, _ = plan.partition("Exchange hashpartitioning(product")
     assert shuffle and "points" not in after and "residuals" not in after
+
+
+def test_a_wide_table_is_pivoted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    row_bytes = 20 * (wide.CELL_BYTES + wide.SLOT_BYTES)
+    monkeypatch.setattr(wide, "BYTES_PER_TASK", 50 * row_bytes)
+    columns = "id div 20 AS key", "string(id % 20) AS label", "double(id) AS value"
+    cells = spark.range(20_000).selectExpr(*columns)
+    table = wide.WideTable(spark, str(tmp_path), "label", "value")
+    table.write(cells, ["key"], F.sum)
+    files = table.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(n_rows for _, n_rows in tuples(files)) < 100
+    assert_same_rows(table.melt(), cells)
