@@ -23,6 +23,7 @@ def many_models(spread_out, monkeypatch):
     [
         "worst_forecast_nodes",
         "ensemble_forecast",
+        "method_width_table",
     ],
 )
 def test_results_do_not_depend_on_a_broadcast(spark, many_models, dirty_dir, name):
