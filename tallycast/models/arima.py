@@ -66,25 +66,29 @@ class _Filtered:
 
 @dataclass
 class _Model:
-    """Per series a filter and (constant, ar_1, ar_2); a year and two outputs are its state."""
+    """Per series a filter and (constant, ar_1, ar_2); a year and two outputs are its state.
+
+    It may instead hold one series at several origins, with an entry of ``seen`` for each.
+    """
 
     pick: np.ndarray
     terms: np.ndarray
     values: list[np.ndarray]
     yearly: list[np.ndarray]
     output: list[np.ndarray]
-    seen: int
+    seen: int | np.ndarray
 
-    def _carried(self, t: int, year_before: np.ndarray) -> np.ndarray:
-        return _seasonal_ma(max(t // len(self.values), 1))[self.pick] * year_before
+    def _carried(self, t: int | np.ndarray, year_before: np.ndarray) -> np.ndarray:
+        year = np.maximum(t // len(self.values), 1)
+        return _seasonal_ma(year[..., None])[..., self.pick].ravel() * year_before
 
     def changes_ahead(self, horizons: int) -> np.ndarray:
         """Continue the autoregression and undo the filter, measured from the last value."""
         (constant, ar_1, ar_2), pick = self.terms, self.pick
         season, ma = len(self.values), MA[pick]
         values, yearly, output = [*self.values], [*self.yearly], [*self.output]
-        for t in range(self.seen, self.seen + horizons):
-            carried = self._carried(t, yearly[-season])
+        for step in range(horizons):
+            carried = self._carried(self.seen + step, yearly[-season])
             output.append(constant / (1 + ma) + ar_1 * output[-1] + ar_2 * output[-2])
             yearly.append(output[-1] + ma * output[-2] + D[pick] * yearly[-1])
             values.append(yearly[-1] + carried + SEASONAL_D[pick] * values[-season])
@@ -101,7 +105,7 @@ class _Model:
         self.seen += 1
 
 
-def _seasonal_ma(year: int) -> np.ndarray:
+def _seasonal_ma(year: int | np.ndarray) -> np.ndarray:
     """The innovations algorithm's weight on last year's error, which nears SEASONAL_MA in time."""
     square = SEASONAL_MA**2
     return SEASONAL_MA * (1 - square ** (year - 1)) / (1 - square**year)
@@ -181,8 +185,15 @@ def resume(params: Params, newer: History, config: ForecastConfig) -> np.ndarray
     terms = np.append(params["constant"], params["ar"])[:, None]
     state = (list(params[name][:, None]) for name in STATE)
     model = _Model(pick, terms, *state, int(params["seen"][0]))
-    forecasts = [params["last"] + model.changes_ahead(config.max_horizon)]
+    seen = model.seen + np.arange(len(newer.values) + 1)
+
+    def snapshot() -> list[np.ndarray]:
+        return [np.concatenate(own) for own in (model.values, model.yearly, model.output)]
+
+    states = [snapshot()]
     for value in newer.values:
         model.update(value - params["offset"])
-        forecasts.append(value + model.changes_ahead(config.max_horizon))
-    return np.vstack(forecasts)
+        states.append(snapshot())
+    origins = _Model(pick, terms, *(list(np.column_stack(own)) for own in zip(*states)), seen)
+    last_values = np.append(params["last"], newer.values)
+    return last_values[:, None] + origins.changes_ahead(config.max_horizon)

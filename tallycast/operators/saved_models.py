@@ -124,7 +124,8 @@ def _roll(item: pa.StructScalar, resumers: dict[str, Resumer], config: ForecastC
 
 
 def _params(saved: pa.MapScalar) -> Params:
-    return {name: np.array(values, dtype=float) for name, values in saved.as_py()}
+    names, values = saved.values.flatten()
+    return dict(zip(names.to_pylist(), map(as_floats, values)))
 
 
 def _newer_history(item: pa.StructScalar, config: ForecastConfig) -> History:
