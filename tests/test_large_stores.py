@@ -25,6 +25,7 @@ def many_models(spread_out, monkeypatch):
         "ensemble_forecast",
         "method_width_table",
         "prediction_intervals",
+        "forecast_accuracy",
     ],
 )
 def test_results_do_not_depend_on_a_broadcast(spark, many_models, dirty_dir, name):
