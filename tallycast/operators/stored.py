@@ -22,12 +22,14 @@ from tallycast.functions.numbers import finite, recorded_actual
 from tallycast.operators.methods import ENSEMBLE
 from tallycast.operators.paths import as_points, to_rows
 from tallycast.operators.pieces import to_pieces
-from tallycast.relational import is_small, join_null_safe, thin_out
+from tallycast.relational import is_small, join_null_safe, repartition_by_work, thin_out
 from tallycast.session import checkpoint
 
 # A point forecast is stored once per interval level; this level is the one that is read.
 POINT_COVERAGE = 0.8
 AMOUNTS = ("actual", "forecast")
+# A model has some hundred points, and a task that sums them holds an entry or more for each.
+MODELS_PER_TASK = 4000
 
 
 def _model_key(hierarchy: Hierarchy) -> tuple[str, ...]:
@@ -107,13 +109,17 @@ def _read_paths(
     )
 
 
+def _by_model(rows: DataFrame, models: DataFrame, name: str) -> DataFrame:
+    """Partition rows by a hash of their model in column ``name``, with few ``models`` per task."""
+    hashed = rows.withColumn(name, F.xxhash64(*models.columns))
+    return repartition_by_work(hashed, [name], models.count() / MODELS_PER_TASK)
+
+
 def _pack_paths(rows: DataFrame, models: DataFrame, point: Sequence[str]) -> DataFrame:
     """One row per model and horizon with its sorted ``points``, partitioned by ``_model_hash``."""
     path = [*models.columns, "horizon"]
     return (
-        to_pieces(rows, path, point)
-        .withColumn("_model_hash", F.xxhash64(*models.columns))
-        .repartition("_model_hash")
+        _by_model(to_pieces(rows, path, point), models, "_model_hash")
         .groupBy("_model_hash", *path)
         .agg(F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
     )
@@ -127,7 +133,7 @@ def _choose_after_packing(rows: DataFrame, models: DataFrame, point: Sequence[st
     """
     # Inside a struct, null equals null. Inside an array, it does not become a key of the join.
     model = F.struct(*models.columns)
-    wanted = models.select(F.xxhash64(*models.columns), F.array(model)).toDF("_hash", "_wanted")
+    wanted = _by_model(models, models, "_hash").select("_hash", F.array(model).alias("_wanted"))
     is_wanted = (F.col("_model_hash") == F.col("_hash")) & F.array_contains("_wanted", model)
     packed = _pack_paths(rows, models, point)
     return packed.join(wanted.hint("shuffle_hash"), is_wanted, "left_semi")

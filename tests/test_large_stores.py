@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast import relational
+from tallycast.operators import stored
 from tallycast.queries.catalog import all_queries
 from tallycast.sources import wide
+from tallycast.sources.inputs import read_table
 from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 
 QUERIES = all_queries()
@@ -54,3 +56,10 @@ def test_a_wide_table_is_pivoted_in_tasks_of_bounded_size(spark, tmp_path, monke
     files = table.read().select(F.input_file_name().alias("file")).groupBy("file").count()
     assert max(n_rows for _, n_rows in tuples(files)) < 100
     assert_same_rows(table.melt(), cells)
+
+
+def test_a_task_gets_a_bounded_number_of_models(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(stored, "MODELS_PER_TASK", 10)
+    paths = stored.preferred_paths(read_table(spark, sample_dir, "stored_forecasts"))
+    sizes = [n_paths for _, n_paths in tuples(paths.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) > 10 and max(sizes) < 3 * 10 * 12
