@@ -13,7 +13,7 @@ from tallycast.session import BATCH_BYTES, BATCH_BYTES_SETTING
 from tests.builders import CONFIG, seasonal_sales, series_of
 
 
-@pytest.mark.parametrize("method", [methods.REGRESSION], ids=lambda method: method.name)
+@pytest.mark.parametrize("method", [methods.REGRESSION, methods.ETS], ids=lambda own: own.name)
 def test_a_task_unpacks_one_group_of_series_at_a_time(spark, method):
     def count_histories(backtest):
         gc.collect()
