@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tallycast import relational
 from tallycast.operators import stored
+from tallycast.operators.paths import to_rows
+from tallycast.operators.pieces import to_pieces
 from tallycast.queries.catalog import all_queries
 from tallycast.sources import wide
 from tallycast.sources.inputs import read_table
+from tests.builders import frame, month
 from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 
 QUERIES = all_queries()
@@ -63,3 +66,23 @@ def test_a_task_gets_a_bounded_number_of_models(spark, sample_dir, monkeypatch):
     paths = stored.preferred_paths(read_table(spark, sample_dir, "stored_forecasts"))
     sizes = [n_paths for _, n_paths in tuples(paths.groupBy(F.spark_partition_id()).count())]
     assert len(sizes) > 10 and max(sizes) < 3 * 10 * 12
+
+
+def test_a_task_sends_one_piece_per_path_with_its_repeats_merged(spark):
+    rows = [
+        *((None, month(1), 1.0, None), ("a", month(0), None, None), (None, month(0), 5.0, 0)),
+        *((None, month(1), None, 1), (None, month(1), -2.0, 0), ("", None, 3.0, 1)),
+    ]
+    table = frame(spark, "line string, period date, forecast double, is_best int", rows)
+    assert tuples(to_pieces(table.coalesce(1), ["line"], table.columns[1:])) == [
+        (None, [(month(0), 5.0, 0), (month(1), 1.0, 1)]),
+        ("", [(None, 3.0, 1)]),
+        ("a", [(month(0), None, None)]),
+    ]
+
+
+def test_paths_are_the_same_when_their_rows_are_scattered_over_tasks(spark, many_models, dirty_dir):
+    scattered = read_table(spark, dirty_dir, "stored_forecasts").repartition(7)
+    rows = to_rows(stored.latest_paths(scattered, [*stored.AMOUNTS, "is_best"]))
+    expected = run_sql("latest_forecasts", dirty_dir)
+    assert_same_rows(rows.fillna({"is_best": 0}).select(expected.column_names), expected)
