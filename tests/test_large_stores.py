@@ -31,6 +31,7 @@ def many_models(spread_out, monkeypatch):
         "method_width_table",
         "prediction_intervals",
         "forecast_accuracy",
+        "period_bounds",
     ],
 )
 def test_results_do_not_depend_on_a_broadcast(spark, many_models, dirty_dir, name):
