@@ -3,7 +3,8 @@
 A first pass sums the table up to one row per node, run and method. That summary decides what counts
 for a node and shows where rows crowd together. The second pass drops the other rows at the scan, by
 a broadcast join or else a Bloom filter. It packs the rest into pieces before they are shuffled,
-joins those into paths, and merges repeats inside each path.
+joins those into paths, and merges repeats inside each path. On the way a model is known only by a
+number, which is proved unique on the summary; its labels are put back once per path.
 
 The table has one column of labels for each dimension of its hierarchy.
 """
@@ -11,12 +12,13 @@ The table has one column of labels for each dimension of its hierarchy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.bloom import sift
-from tallycast.functions.arrays import split_runs
+from tallycast.functions.arrays import let, split_runs
 from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.functions.numbers import finite, recorded_actual
 from tallycast.operators.methods import ENSEMBLE
@@ -70,6 +72,17 @@ def _summarise(stored: DataFrame, hierarchy: Hierarchy, first_choice: str = ENSE
     )
 
 
+def _model_hash(model: Sequence[str], salt: int) -> Column:
+    # The hash skips nulls, so it also has to be told where they are.
+    return F.xxhash64(F.lit(salt), *model, *map(F.isnull, model))
+
+
+def _model_id(summary: DataFrame, model: Sequence[str]) -> Column:
+    """A hash of the ``model`` columns that no two models of the summary share."""
+    hashes = (_model_hash(model, salt) for salt in count())
+    return next(own for own in hashes if summary.groupBy(own).count().where("count > 1").isEmpty())
+
+
 def _read_paths(
     stored: DataFrame,
     summary: DataFrame,
@@ -78,65 +91,68 @@ def _read_paths(
     hierarchy: Hierarchy,
 ) -> DataFrame:
     """The paths of the ``wanted`` summary rows. Repeats merge into the largest of each field."""
-    model = _model_key(hierarchy)
+    model, point = _model_key(hierarchy), ["period", *fields]
+    cell = [*model, "model_id", "horizon", "period"]
 
     def collapse(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*model, "horizon", "period").agg(*(F.max(f).alias(f) for f in fields))
+        largest = [F.max(name).alias(name) for name in fields]
+        return rows.groupBy(*cell).agg(*largest) if fields else rows.distinct()
 
-    def merge(repeats: Column) -> Column:
-        return F.struct(*(F.array_max(repeats[f]).alias(f) for f in ("period", *fields)))
-
-    rows = _point_rows(stored, hierarchy).select(*model, "horizon", "period", *fields)
-    models, point = summary.where(wanted).select(*model), ["period", *fields]
+    model_id = _model_id(summary, model)
+    summary = summary.withColumn("model_id", model_id)
+    rows = _point_rows(stored, hierarchy).withColumn("model_id", model_id).select(*cell, *fields)
+    models = summary.where(wanted).select(*model, "model_id")
     can_broadcast = is_small(models)
     if not can_broadcast:
-        rows = sift(rows, models, model)
-    rows = thin_out(rows, summary.select(*model, "n_rows"), collapse)
+        rows = sift(rows, models, ["model_id"])
+    rows = thin_out(rows, summary.select("model_id", "n_rows"), collapse)
     if can_broadcast:
-        chosen = join_null_safe(rows, F.broadcast(models), model, "left_semi")
-        paths = _pack_paths(chosen, models, point)
+        chosen = rows.join(F.broadcast(models.select("model_id")), "model_id")
+        paths = _pack_paths(chosen, models, point).join(F.broadcast(models), "model_id")
     else:
         paths = _choose_after_packing(rows, models, point)
-
-    points, periods = F.col("points"), F.col("periods")
-    merged = F.transform(split_runs(points, periods), merge)
-    has_repeats = F.size(F.array_distinct(periods)) < F.size(periods)
     return (
-        paths.withColumns({"periods": points["period"], "node_level": hierarchy.node_level()})
-        .withColumn("points", F.when(has_repeats, merged).otherwise(points))
-        .withColumn("points", as_points(points, point))
-        .select(*model, "node_level", "horizon", "points")
+        paths.withColumn("points", _joined(F.col("pieces"), point))
+        .withColumn("points", as_points(F.col("points"), point))
+        .select(*model, hierarchy.node_level().alias("node_level"), "horizon", "points")
     )
 
 
-def _by_model(rows: DataFrame, models: DataFrame, name: str) -> DataFrame:
-    """Partition rows by a hash of their model in column ``name``, with few ``models`` per task."""
-    hashed = rows.withColumn(name, F.xxhash64(*models.columns))
-    return repartition_by_work(hashed, [name], models.count() / MODELS_PER_TASK)
+def _joined(pieces: Column, point: Sequence[str]) -> Column:
+    """The sorted points of a path's pieces with repeats merged, as a single piece already is."""
+
+    def merge(repeats: Column) -> Column:
+        return F.struct(*(F.array_max(repeats[name]).alias(name) for name in point))
+
+    def without_repeats(points: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(points["period"])) < F.size(points)
+        runs = let(points["period"], lambda periods: split_runs(points, periods))
+        return F.when(has_repeats, F.transform(runs, merge)).otherwise(points)
+
+    merged = let(F.sort_array(F.flatten(pieces)), without_repeats)
+    return F.when(F.size(pieces) == 1, pieces[0]).otherwise(merged)
+
+
+def _by_model(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Partition rows by ``model_id``, with few ``models`` per task."""
+    return repartition_by_work(rows, ["model_id"], models.count() / MODELS_PER_TASK)
 
 
 def _pack_paths(rows: DataFrame, models: DataFrame, point: Sequence[str]) -> DataFrame:
-    """One row per model and horizon with its sorted ``points``, partitioned by ``_model_hash``."""
-    path = [*models.columns, "horizon"]
-    return (
-        _by_model(to_pieces(rows, path, point), models, "_model_hash")
-        .groupBy("_model_hash", *path)
-        .agg(F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
-    )
+    """One row per ``model_id`` and horizon with its ``pieces``, partitioned by that id."""
+    path = ["model_id", "horizon"]
+    pieces = _by_model(to_pieces(rows, path, point), models)
+    return pieces.groupBy(*path).agg(F.collect_list("points").alias("pieces"))
 
 
 def _choose_after_packing(rows: DataFrame, models: DataFrame, point: Sequence[str]) -> DataFrame:
     """The packed paths of more ``models`` than can be broadcast, with one shuffle of the rows.
 
     The paths are partitioned by the very key that the join uses, so the join needs no second
-    shuffle. It removes the few that passed the filter by chance.
+    shuffle. It adds the labels, and removes the few paths that passed the filter by chance.
     """
-    # Inside a struct, null equals null. Inside an array, it does not become a key of the join.
-    model = F.struct(*models.columns)
-    wanted = _by_model(models, models, "_hash").select("_hash", F.array(model).alias("_wanted"))
-    is_wanted = (F.col("_model_hash") == F.col("_hash")) & F.array_contains("_wanted", model)
-    packed = _pack_paths(rows, models, point)
-    return packed.join(wanted.hint("shuffle_hash"), is_wanted, "left_semi")
+    wanted = _by_model(models, models).hint("shuffle_hash")
+    return _pack_paths(rows, models, point).join(wanted, "model_id")
 
 
 def latest_paths(
