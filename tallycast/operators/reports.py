@@ -121,7 +121,6 @@ def _around_launches(series: DataFrame, frequency: Frequency, hierarchy: Hierarc
     )
 
 
-def is_narrowest(hierarchy: Hierarchy = STANDARD) -> Column:
-    """Whether a method's ``width`` is the smallest of its node, horizon and coverage."""
-    smallest = F.min("width").over(Window.partitionBy(*hierarchy.dimensions, "horizon", "coverage"))
-    return F.coalesce(F.col("width") == smallest, F.lit(False))
+def is_narrowest(width: Column, widths: Column) -> Column:
+    """Whether a method's ``width`` is the smallest in the array of all methods' ``widths``."""
+    return F.coalesce(width == F.array_min(widths), F.lit(False))

@@ -34,7 +34,7 @@ def method_width_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = WideTable(spark, new_work_folder(spark, "method_widths"), "method", "width")
     widths = current_intervals(read_latest(spark, data_dir), MONTHLY)
     table.write(widths, [*NODE, "horizon", "coverage"], F.max)
-    return table.melt().withColumn("is_narrowest", reports.is_narrowest())
+    return table.melt(is_narrowest=reports.is_narrowest)
 
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.relational import repartition_by_work
-from tallycast.session import checkpoint
+from tallycast.session import as_table
 from tallycast.sources.tables import AppendTable
 
 MAX_COLUMNS = 50_000
@@ -60,7 +60,7 @@ class WideTable:
         if self._files.has(self.PART):
             raise FileExistsError(f"{self._files.folder} already holds a report")
         amount = combine(self.value).alias(self.value)
-        cells = checkpoint(rows.groupBy(*keys, self.label).agg(amount))
+        cells = as_table(rows.groupBy(*keys, self.label).agg(amount))
         names = column_names(distinct_labels(cells.select(self.label)), keys, prefix=self.label)
         # Pivoting on numbers keeps apart the labels that differ only in case.
         numbers = list(range(1, len(names) + 1))
@@ -81,11 +81,17 @@ class WideTable:
         """The table as it is stored."""
         return self._files.read([self.PART])
 
-    def melt(self) -> DataFrame:
-        """Read the table as one row per cell, null cells included, with the exact labels."""
+    def melt(self, **derived: Callable[[Column, Column], Column]) -> DataFrame:
+        """Read the table as one row per cell, null cells included, with the exact labels.
+
+        Each ``derived`` column is a function of the cell's amount and the array of all amounts in
+        its row, so comparing the cells of a row takes no shuffle.
+        """
         table = self.read()
         labels = {f.name: f.metadata["label"] for f in table.schema if "label" in f.metadata}
         keys = [name for name in table.columns if name not in labels]
-        cells = F.posexplode(F.array(*labels).cast("array<double>")).alias("_index", self.value)
+        amounts, amount = F.array(*labels).cast("array<double>"), F.col("_amount")
+        cells = table.select("*", F.posexplode(amounts).alias("_index", "_amount"))
         text = F.lit(list(labels.values())).cast("array<string>")[F.col("_index")]
-        return table.select(*keys, cells).select(*keys, text.alias(self.label), self.value)
+        others = (derive(amount, amounts).alias(name) for name, derive in derived.items())
+        return cells.select(*keys, text.alias(self.label), amount.alias(self.value), *others)
