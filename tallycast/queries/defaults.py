@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,11 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_revenue(**{name: read_table(spark, data_dir, name) for name in names})
 
 
-def read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_latest(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = stored.AMOUNTS
+) -> DataFrame:
     """The stored forecast paths of every method, from each node's latest run."""
-    return stored.latest_paths(read_table(spark, data_dir, "stored_forecasts"))
+    return stored.latest_paths(read_table(spark, data_dir, "stored_forecasts"), fields)
 
 
 def read_preferred(spark: SparkSession, data_dir: str) -> DataFrame:

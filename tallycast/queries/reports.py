@@ -39,7 +39,7 @@ def method_width_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that each node's stored forecasts span at each horizon, and its ensemble's."""
-    return stored.period_bounds(read_latest(spark, data_dir))
+    return stored.period_bounds(read_latest(spark, data_dir, fields=()))
 
 
 def rerun_changes(spark: SparkSession, data_dir: str) -> DataFrame:
