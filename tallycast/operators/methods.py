@@ -37,6 +37,8 @@ FIT_TYPE = pa.struct(
 )
 # Values per kernel call: enough to hide Python's overhead, few enough to stay in the CPU's cache.
 VALUES_PER_CALL = 32_768
+# A series' results are several times its size, so a stream hands them on after this many series.
+SERIES_PER_RESULT = 1024
 
 
 @dataclass(frozen=True)
@@ -72,14 +74,19 @@ def first_backtest_origin(config: ForecastConfig) -> Column:
     return F.greatest(F.col("n_periods") - config.backtest_origins + 1, F.lit(1))
 
 
-def fit_method(method: Method, config: ForecastConfig, wanted: Column | bool = True) -> Column:
+def fit_method(
+    method: Method, config: ForecastConfig, wanted: Column | bool = True, streamed: bool = False
+) -> Column:
     """Backtest a method on every ``wanted`` series whose route uses it; null for the others.
 
     The result is a struct of ``forecasts`` (by horizon, then origin), ``forms`` (by origin) and the
     ``params`` fitted to the whole history, or else of the ``error`` that this series raised.
+
+    Args:
+        streamed: Hold the results of few series at a time, whatever the size of Spark's batches.
+            Such a column does not share its Python worker with those of other methods.
     """
 
-    @F.arrow_udf(from_arrow_type(FIT_TYPE))
     def fit(inputs: pa.Array) -> pa.Array:
         lengths = {row: len(item["values"]) for row, item in enumerate(inputs) if item.is_valid}
         places, results = {}, [pa.array([], FIT_TYPE)]
@@ -91,6 +98,12 @@ def fit_method(method: Method, config: ForecastConfig, wanted: Column | bool = T
         results = pa.concat_arrays(results)
         return results.take(pa.array(map(places.get, range(len(inputs))), pa.int64()))
 
+    def fit_stream(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), SERIES_PER_RESULT):
+                yield fit(batch.slice(start, SERIES_PER_RESULT))
+
+    fitted = F.arrow_udf(fit_stream if streamed else fit, from_arrow_type(FIT_TYPE))
     inputs = [F.col("values")]
     if method.uses_features:
         covariates = F.filter("features", lambda track: track["feature"] != config.target)
@@ -101,7 +114,7 @@ def fit_method(method: Method, config: ForecastConfig, wanted: Column | bool = T
         ]
     is_used = F.col("route").isin(*method.routes) & wanted
     # Without this mark the optimizer may copy the call into every expression that reads the result.
-    return fit.asNondeterministic()(F.when(is_used, F.struct(*inputs)))
+    return fitted.asNondeterministic()(F.when(is_used, F.struct(*inputs)))
 
 
 def count_stand_ins(fit: Column) -> Column:
@@ -158,7 +171,7 @@ def backtest_method(
     fitted = (
         with_routes(in_small_batches(series), config)
         .where(F.col("route").isin(*method.routes))
-        .withColumn("fit", fit_method(method, config))
+        .withColumn("fit", fit_method(method, config, streamed=True))
     )
     if report:
         fitted = checkpoint(fitted.drop("features", "events"))

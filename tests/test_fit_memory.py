@@ -4,6 +4,7 @@ import gc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,3 +29,17 @@ def test_a_task_unpacks_one_group_of_series_at_a_time(spark, method):
     most_held, n_rows = rows.agg(F.max("forecast"), F.count_if(F.col("model") == "n")).first()
     assert most_held <= methods.VALUES_PER_CALL // 80 and n_rows == 1500 * 25 * 12
     assert spark.conf.get(BATCH_BYTES_SETTING) == str(BATCH_BYTES)
+
+
+def test_results_are_handed_on_before_a_whole_batch_is_fitted(spark):
+    def measure_arrow_memory(backtest):
+        held = np.full((len(backtest.lengths), backtest.horizons), pa.total_allocated_bytes())
+        for known, rows in backtest.origins():
+            backtest.record(rows, known, held[rows], "n", {})
+
+    one = series_of(spark, {"a": seasonal_sales(30, seed=0)})
+    many = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9000))))
+    rows = methods.backtest_method(many, replace(methods.ETS, kernel=measure_arrow_memory), CONFIG)
+    growth = F.max("forecast") - F.min("forecast")
+    n_bytes, n_rows = rows.agg(growth, F.count_if(F.col("model") == "n")).first()
+    assert n_bytes < 12 * 2**20 and n_rows == 9000 * 25 * 12
