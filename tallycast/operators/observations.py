@@ -97,7 +97,11 @@ def count_corrected_cells(
     observations: DataFrame, corrections: DataFrame, config: ForecastConfig
 ) -> DataFrame:
     """Per series, ``n_corrected``: the current cells whose value the corrections change."""
-    cells = with_standing_corrections(current_cells(observations, config), config)
+    named = corrections.select("feature", config.input_frequency.floor("period").alias("period"))
+    # Only the cells that a correction names can change, so no others are shuffled and resolved.
+    rows = usable_rows(observations, config)
+    rows = rows.join(broadcast_if_small(named), named.columns, "left_semi")
+    cells = with_standing_corrections(resolve_cells(rows), config)
     corrected = apply_corrections(cells, corrections, config)
     changed = corrected.where(~F.col("value").eqNullSafe(F.col("old_value")))
     return changed.groupBy("series_id").agg(F.count("*").alias("n_corrected"))
