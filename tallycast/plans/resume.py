@@ -40,8 +40,7 @@ def resume_run(
 
 def attempt_log(store: RunStore, run: Run) -> DataFrame:
     """A run's recorded attempts, numbered per series, with the base rows that each has left."""
-    parts = store.base_forecasts.parts(run.name)
-    stored = store.base_forecasts.read(parts, "series_id string").groupBy("series_id").count()
+    stored = store.base_forecasts.count_rows(store.base_forecasts.parts(run.name))
     attempts = store.read_outcomes().where(F.col("run_id") == run.run_id)
     return attempts.join(stored, "series_id", "left").select(
         "series_id",

@@ -90,6 +90,18 @@ class ForecastTable:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return rows if schema is None else rows.select(*schema.names)
 
+    def count_rows(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """Per series, the ``count`` of the rows that ``read`` gives, without unpacking them."""
+
+        def sizes(stored: DataFrame) -> DataFrame:
+            is_packed = "points" in stored.columns
+            size = F.size("points.period") * F.size("widths.coverage") if is_packed else F.lit(1)
+            return stored.select("series_id", size.alias("count"))
+
+        counted = map(sizes, self.as_stored(parts, "series_id string"))
+        total = F.sum("count").alias("count")
+        return reduce(DataFrame.union, counted).groupBy("series_id").agg(total)
+
     def as_stored(
         self, parts: Sequence[str] | None = None, schema: StructType | str | None = None
     ) -> list[DataFrame]:
