@@ -64,11 +64,21 @@ def with_point_fields(paths: DataFrame, **arrays: Column) -> DataFrame:
 
 def keep_points(paths: DataFrame, is_kept: Column) -> DataFrame:
     """Keep the points for which the parallel array ``is_kept`` is true."""
-    kept = {
-        name: F.filter(values, lambda _, index: F.col("_is_kept")[index])
-        for name, values in point_fields(paths).items()
-    }
-    return with_point_fields(paths.withColumn("_is_kept", is_kept), **kept).drop("_is_kept")
+    flags, first, length = F.col("_is_kept"), F.col("_first"), F.col("_length")
+
+    def kept(values: Column) -> Column:
+        one_by_one = F.filter(values, lambda _, index: flags[index])
+        return F.when(F.col("_is_stretch"), F.slice(values, first, length)).otherwise(one_by_one)
+
+    # An unbroken stretch of points is cut out in bulk, which is far faster than a lambda per value.
+    measured = (
+        paths.withColumn("_is_kept", is_kept)
+        .withColumn("_first", F.greatest(F.array_position(flags, True).cast("int"), F.lit(1)))
+        .withColumn("_length", F.size(flags) - F.size(F.array_remove(flags, True)))
+        .withColumn("_is_stretch", F.size(F.array_remove(F.slice(flags, first, length), True)) == 0)
+    )
+    fields = {name: kept(values) for name, values in point_fields(paths).items()}
+    return with_point_fields(measured, **fields).select(*paths.columns)
 
 
 def latest_points(paths: DataFrame) -> DataFrame:
