@@ -8,7 +8,7 @@ row costs one hash and one memory access, in generated code.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,18 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     Null equals null. Under 1% of the other keys pass, up to 16 million wanted ones. The filter
     grows no further: it passes 15% at four times that many, and is left out at eight times.
     """
+    return sieve(wanted, keys)(rows)[0]
+
+
+def sieve(
+    wanted: DataFrame, keys: Sequence[str]
+) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """One filter that splits any table into the rows that ``sift`` keeps and those it drops."""
     n_keys = max(wanted.count(), 1)
     n_words = min(math.ceil(n_keys * BITS_PER_KEY / WORD_BITS), 8 * MAX_FILTER_BYTES // WORD_BITS)
     n_places = min(n_words * WORD_BITS // (2 * n_keys), MAX_PLACES)
     if not n_places:
-        return rows
+        return lambda rows: (rows, rows.limit(0))
 
     def word_and_bits(digest: Column) -> tuple[Column, Column]:
         bits = F.lit(0).cast("long")
@@ -44,9 +51,14 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     marks = wanted.select(*word_and_bits(F.xxhash64(*keys))).toDF("word", "bits")
     words = checkpoint(_as_array(marks, n_words)).scalar()
     word, bits = word_and_bits(F.col("_digest"))
-    # No filter is pushed through a generator, so the hash is not computed again for every bit.
-    hashed = rows.withColumn("_digest", F.explode(F.array(F.xxhash64(*keys))))
-    return hashed.where(bits.bitwiseAND(F.bitwise_not(F.get(words, word))) == 0).drop("_digest")
+    passes = bits.bitwiseAND(F.bitwise_not(F.get(words, word))) == 0
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # No filter is pushed through a generator, so the hash is not computed again for every bit.
+        hashed = rows.withColumn("_digest", F.explode(F.array(F.xxhash64(*keys))))
+        return hashed.where(passes).drop("_digest"), hashed.where(~passes).drop("_digest")
+
+    return split
 
 
 def _as_array(marks: DataFrame, n_words: int) -> DataFrame:

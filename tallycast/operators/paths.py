@@ -19,6 +19,7 @@ from tallycast.relational import pack
 
 POINT = ("period", "actual", "forecast")
 _NO_ERROR = -1.0
+_LOOSE = "_loose_"
 
 
 def as_points(rows: Column, fields: Sequence[str]) -> Column:
@@ -36,6 +37,15 @@ def to_paths(
     return packed.withColumn("points", as_points(F.col("points"), fields))
 
 
+def with_loose_points(paths: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add points that are plain ``rows`` already to a path table that only ``to_rows`` will read.
+
+    They keep their values in plain columns, since arrays of one value cost as much as the scan.
+    """
+    loose = rows.withColumnsRenamed({name: _LOOSE + name for name in point_fields(paths)})
+    return paths.unionByName(loose, allowMissingColumns=True)
+
+
 def to_rows(paths: DataFrame, index: str = "_index") -> DataFrame:
     """Unpack paths into one row per point, with its place in the path if ``index`` names that."""
     # A plain posexplode would have Spark compute the points twice more, to filter out empty paths.
@@ -45,7 +55,12 @@ def to_rows(paths: DataFrame, index: str = "_index") -> DataFrame:
         for name, values in point_fields(paths).items()
         if name != "period"
     }
-    return rows.where(F.col("period").isNotNull()).withColumns(others).drop("points", "_index")
+    loose = [name for name in paths.columns if name.startswith(_LOOSE)]
+    if loose:
+        rows = rows.withColumn("period", F.coalesce(_LOOSE + "period", "period"))
+        others = {name: F.coalesce(_LOOSE + name, value) for name, value in others.items()}
+    rows = rows.where(F.col("period").isNotNull()).withColumns(others)
+    return rows.drop("points", "_index", *loose)
 
 
 def on_standard_levels(nodes: DataFrame) -> DataFrame:

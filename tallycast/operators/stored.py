@@ -6,6 +6,9 @@ a broadcast join or else a Bloom filter. It packs the rest into pieces before th
 joins those into paths, and merges repeats inside each path. On the way a model is known only by a
 number, which is proved unique on the summary; its labels are put back once per path.
 
+A reader that only unpacks the paths does not need them whole. For it the summary also proves which
+models repeat no cell, and their points come straight from the scan, with no packing or shuffle.
+
 The table has one column of labels for each dimension of its hierarchy.
 """
 
@@ -17,12 +20,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.bloom import sift
+from tallycast.bloom import PLACE_BITS, WORD_BITS, sieve, sift
 from tallycast.functions.arrays import let, split_runs
 from tallycast.functions.keys import STANDARD, Hierarchy
 from tallycast.functions.numbers import finite, recorded_actual
 from tallycast.operators.methods import ENSEMBLE
-from tallycast.operators.paths import as_points, to_rows
+from tallycast.operators.paths import as_points, to_rows, with_loose_points
 from tallycast.operators.pieces import to_pieces
 from tallycast.relational import is_small, join_null_safe, repartition_by_work, thin_out
 from tallycast.session import checkpoint
@@ -32,6 +35,8 @@ POINT_COVERAGE = 0.8
 AMOUNTS = ("actual", "forecast")
 # A model has some hundred points, and a task that sums them holds an entry or more for each.
 MODELS_PER_TASK = 4000
+# Cells are ticked off in tiles of 2**4 horizons by 2**4 slots. No two months start in one slot.
+TILE_BITS, DAYS_PER_SLOT = 4, 28
 
 
 def _model_key(hierarchy: Hierarchy) -> tuple[str, ...]:
@@ -47,7 +52,41 @@ def _point_rows(stored: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     )
 
 
-def _summarise(stored: DataFrame, hierarchy: Hierarchy, first_choice: str = ENSEMBLE) -> DataFrame:
+def _tally(rows: DataFrame, hierarchy: Hierarchy, find_repeats: bool) -> DataFrame:
+    """Per model, its ``n_rows``, if it ``is_marked`` best, and on request if it ``may_repeat``.
+
+    Every row sets the bit of its cell. A model with as many bits as rows surely repeats no cell.
+    """
+    model, horizon = _model_key(hierarchy), F.col("horizon")
+    counts = F.count("*").alias("n_rows"), F.bool_or(F.col("is_best") == 1).alias("is_marked")
+    if not find_repeats:
+        return rows.groupBy(*model).agg(*counts)
+
+    slot, side = F.floor(F.unix_date("period") / DAYS_PER_SLOT).cast("int"), 2**TILE_BITS
+    cell = F.coalesce(horizon.bitwiseAND(side - 1) * side + slot.bitwiseAND(side - 1), F.lit(0))
+    place, word = F.col("cell").bitwiseAND(WORD_BITS - 1), F.shiftright("cell", PLACE_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = (F.bit_or(F.when(word == own, bit).otherwise(0)) for own in range(side**2 // WORD_BITS))
+    may_repeat = F.count("*") > sum(map(F.bit_count, words))
+    return (
+        rows.withColumn("cell", cell)
+        .groupBy(*model, F.shiftright(horizon, TILE_BITS), F.shiftright(slot, TILE_BITS))
+        .agg(*counts, may_repeat.alias("may_repeat"))
+        .repartition(*hierarchy.dimensions)
+        .groupBy(*model)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *(F.bool_or(name).alias(name) for name in ("is_marked", "may_repeat")),
+        )
+    )
+
+
+def _summarise(
+    stored: DataFrame,
+    hierarchy: Hierarchy,
+    first_choice: str = ENSEMBLE,
+    find_repeats: bool = False,
+) -> DataFrame:
     """One row per node, run and method: its size, its neighbouring runs, and if it is preferred."""
     method, start = F.col("method"), F.col("start_time")
     node = Window.partitionBy(*hierarchy.dimensions)
@@ -58,9 +97,7 @@ def _summarise(stored: DataFrame, hierarchy: Hierarchy, first_choice: str = ENSE
         F.min(F.when(F.col("is_marked"), method)).over(this_run),
     )
     return checkpoint(
-        _point_rows(stored, hierarchy)
-        .groupBy(*_model_key(hierarchy))
-        .agg(F.count("*").alias("n_rows"), F.bool_or(F.col("is_best") == 1).alias("is_marked"))
+        _tally(_point_rows(stored, hierarchy), hierarchy, find_repeats)
         .withColumn("run_number", F.dense_rank().over(node.orderBy(start)))
         .withColumns(
             {
@@ -89,19 +126,35 @@ def _read_paths(
     wanted: Column,
     fields: Sequence[str],
     hierarchy: Hierarchy,
+    whole: bool = True,
 ) -> DataFrame:
     """The paths of the ``wanted`` summary rows. Repeats merge into the largest of each field."""
     model, point = _model_key(hierarchy), ["period", *fields]
-    cell = [*model, "model_id", "horizon", "period"]
+    path = (*model, hierarchy.node_level().alias("node_level"), "horizon")
+    model_id = _model_id(summary, model)
+    summary = summary.withColumn("model_id", model_id)
+    rows = _point_rows(stored, hierarchy).withColumn("model_id", model_id)
+    if whole:
+        return _gather_paths(rows, summary, wanted, model, point).select(*path, "points")
+
+    # Rows and summary pass the same filter, so a model that it holds back by chance is gathered.
+    split = sieve(summary.where(~wanted | F.col("may_repeat")), ["model_id"])
+    (doubtful, clean), (listed, _) = split(rows), split(summary)
+    gathered = _gather_paths(doubtful, checkpoint(listed), wanted, model, point)
+    return with_loose_points(gathered.select(*path, "points"), clean.select(*path, *point))
+
+
+def _gather_paths(
+    rows: DataFrame, summary: DataFrame, wanted: Column, model: Sequence[str], point: Sequence[str]
+) -> DataFrame:
+    """Bring the rows of each ``wanted`` model and horizon together, by their ``model_id``."""
+    cell, fields = [*model, "model_id", "horizon", "period"], point[1:]
 
     def collapse(rows: DataFrame) -> DataFrame:
         largest = [F.max(name).alias(name) for name in fields]
         return rows.groupBy(*cell).agg(*largest) if fields else rows.distinct()
 
-    model_id = _model_id(summary, model)
-    summary = summary.withColumn("model_id", model_id)
-    rows = _point_rows(stored, hierarchy).withColumn("model_id", model_id).select(*cell, *fields)
-    models = summary.where(wanted).select(*model, "model_id")
+    rows, models = rows.select(*cell, *fields), summary.where(wanted).select(*model, "model_id")
     can_broadcast = is_small(models)
     if not can_broadcast:
         rows = sift(rows, models, ["model_id"])
@@ -111,11 +164,8 @@ def _read_paths(
         paths = _pack_paths(chosen, models, point).join(F.broadcast(models), "model_id")
     else:
         paths = _choose_after_packing(rows, models, point)
-    return (
-        paths.withColumn("points", _joined(F.col("pieces"), point))
-        .withColumn("points", as_points(F.col("points"), point))
-        .select(*model, hierarchy.node_level().alias("node_level"), "horizon", "points")
-    )
+    joined = paths.withColumn("points", _joined(F.col("pieces"), point))
+    return joined.withColumn("points", as_points(F.col("points"), point))
 
 
 def _joined(pieces: Column, point: Sequence[str]) -> Column:
@@ -156,11 +206,21 @@ def _choose_after_packing(rows: DataFrame, models: DataFrame, point: Sequence[st
 
 
 def latest_paths(
-    stored: DataFrame, fields: Sequence[str] = AMOUNTS, hierarchy: Hierarchy = STANDARD
+    stored: DataFrame,
+    fields: Sequence[str] = AMOUNTS,
+    hierarchy: Hierarchy = STANDARD,
+    whole: bool = True,
 ) -> DataFrame:
-    """One clean path per node, method and horizon. A rerun replaces its node whole."""
-    summary, is_latest = _summarise(stored, hierarchy), F.col("next_start_time").isNull()
-    return _read_paths(stored, summary, is_latest, fields, hierarchy).drop("start_time")
+    """One clean path per node, method and horizon. A rerun replaces its node whole.
+
+    Args:
+        whole: If false, only the models that may repeat a cell are shuffled into paths, and the
+            points of all others stay loose. Such a table is for ``to_rows``, which gives the same
+            rows either way.
+    """
+    summary = _summarise(stored, hierarchy, find_repeats=not whole)
+    is_latest = F.col("next_start_time").isNull()
+    return _read_paths(stored, summary, is_latest, fields, hierarchy, whole).drop("start_time")
 
 
 def preferred_paths(

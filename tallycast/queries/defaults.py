@@ -43,10 +43,10 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_latest(
-    spark: SparkSession, data_dir: str, fields: Sequence[str] = stored.AMOUNTS
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = stored.AMOUNTS, whole: bool = True
 ) -> DataFrame:
     """The stored forecast paths of every method, from each node's latest run."""
-    return stored.latest_paths(read_table(spark, data_dir, "stored_forecasts"), fields)
+    return stored.latest_paths(read_table(spark, data_dir, "stored_forecasts"), fields, whole=whole)
 
 
 def read_preferred(spark: SparkSession, data_dir: str) -> DataFrame:

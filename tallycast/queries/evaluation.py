@@ -36,7 +36,7 @@ def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every method's errors by hierarchy level and horizon."""
-    forecasts = to_rows(read_latest(spark, data_dir))
+    forecasts = to_rows(read_latest(spark, data_dir, whole=False))
     return evaluation.accuracy(forecasts, ["node_level", "method", "horizon"])
 
 
