@@ -20,7 +20,8 @@ POINT_FORECAST = (*NODE, "node_level", "period", "horizon", "method", "actual",
 
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean point forecast per node, month, horizon and method, from the node's latest run."""
-    paths = latest_paths(read_table(spark, data_dir, "stored_forecasts"), [*AMOUNTS, "is_best"])
+    stored = read_table(spark, data_dir, "stored_forecasts")
+    paths = latest_paths(stored, [*AMOUNTS, "is_best"], whole=False)
     return to_rows(paths).select(*POINT_FORECAST, "is_best").fillna({"is_best": 0})
 
 

@@ -9,6 +9,7 @@ from tallycast.functions.keys import STANDARD
 from tallycast.operators import stored
 from tallycast.operators.paths import to_rows
 from tallycast.queries.evaluation import forecast_accuracy
+from tallycast.queries.selection import latest_forecasts
 from tallycast.sources.inputs import read_table
 from tests.builders import LOADED, frame, month, write_tables
 from tests.comparison import assert_same_rows, tuples
@@ -51,6 +52,12 @@ def test_accuracy_packs_only_the_models_with_repeats(spark, one_retry, packed_co
     assert packed_counts == [2]
 
 
+def test_latest_forecasts_pack_only_the_models_with_repeats(spark, one_retry, packed_counts):
+    found = tuples(latest_forecasts(spark, one_retry), "product", "period", "horizon", "forecast")
+    assert found == [*(("A", *cell, 3.0) for cell in GRID), ("B", *GRID[0], 3.0)]
+    assert packed_counts == [2]
+
+
 def test_every_repeat_is_found_and_distinct_months_never_count_as_one(spark):
     cells = [(month(t), horizon) for t in range(70) for horizon in range(1, 37)]
     twice = [*cells[::7], *GRID[:6], (None, 1), (month(0), None), (None, None)]
